@@ -13,6 +13,7 @@ import tallyhouse
 from tallyhouse.errors import LoadError
 from tallyhouse.jobs import Job, all_jobs
 from tallyhouse.plans.ingestion.checked import ingest_and_check
+from tallyhouse.plans.ingestion.inspection import route_landing
 from tallyhouse.plans.ingestion.loading import adopt_tables, ingest_folder
 from tallyhouse.plans.quality.keys import key_profile_all
 from tallyhouse.plans.quality.relationships import format_report, quality_report
@@ -53,6 +54,13 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if refused else 0
 
 
+def _route(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show which files of a landing folder would be loaded or skipped, and which are missing."""
+    routes = route_landing(spark, arguments.landing)
+    for day, file_name, table, action in routes.orderBy(*routes.columns).collect():
+        print(day, action, file_name or "-", table or "-")
+
+
 def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy a folder of raw_<entity>.parquet tables into the warehouse."""
     adopt_tables(_warehouse(spark, arguments), ParquetTables(spark, arguments.folder))
@@ -110,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     add("setup", _set_up, "warehouse")
     add("ingest", _ingest, "folder", "warehouse").add_argument("--date", type=date.fromisoformat)
     add("catch-up", _catch_up, "landing", "warehouse")
+    add("route", _route, "landing")
     add("adopt", _adopt, "folder", "warehouse")
     add("check", _check, "source")
     add("truncate", _truncate, "warehouse")

@@ -2,11 +2,11 @@
 
 
 class LoadError(Exception):
-    """A table could not be loaded from a file. Its previous contents are still in place."""
+    """A load was refused. ``subject`` is the file, or else the table, that it concerned."""
 
-    def __init__(self, file_name: str, reason: str):
-        super().__init__(f"{file_name}: {reason}")
-        self.file_name = file_name
+    def __init__(self, subject: str, reason: str):
+        super().__init__(f"{subject}: {reason}")
+        self.subject = subject
         self.reason = reason
 
 

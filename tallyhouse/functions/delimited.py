@@ -24,19 +24,15 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. Lines without quotes skip the pattern."""
+    """The line's fields without their quoting. Lines without quotes skip the pattern."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
-    return F.when(line.contains(QUOTE), quoted).otherwise(F.split(line, SEPARATOR))
+    unquoted = F.transform(quoted, _unquote_column)
+    return F.when(line.contains(QUOTE), unquoted).otherwise(F.split(line, SEPARATOR))
 
 
 def field_text(field: Column) -> Column:
-    """The text that a field stands for: without its quoting, and null if empty."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", QUOTE * 2), None)
-        .when(field.like(f"{QUOTE}%{QUOTE}"), F.replace(inside, F.lit(QUOTE * 2), F.lit(QUOTE)))
-        .otherwise(field)
-    )
+    """The text that one of ``split_fields`` stands for: null if it is empty."""
+    return F.nullif(field, F.lit(""))
 
 
 def header_names(line: str) -> tuple[str | None, ...]:
@@ -44,6 +40,12 @@ def header_names(line: str) -> tuple[str | None, ...]:
     return tuple(_unquote(field) or None for field in re.findall(_FIELD, line + SEPARATOR))
 
 
+def _unquote_column(field: Column) -> Column:
+    is_quoted = field.startswith(QUOTE) & field.endswith(QUOTE) & (field != QUOTE)
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(is_quoted, F.replace(inside, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(field)
+
+
 def _unquote(field: str) -> str:
     if len(field) > 1 and field[0] == field[-1] == QUOTE:
         return field[1:-1].replace(QUOTE * 2, QUOTE)

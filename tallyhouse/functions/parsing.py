@@ -54,4 +54,6 @@ def _is_spelled(text: Column, pattern: str) -> Column:
 
 
 def _year_first(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")
+    day, month, year = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4)
+    time, dash = text.substr(11, 9), F.lit("-")
+    return F.when(text.contains("/"), F.concat(year, dash, month, dash, day, time)).otherwise(text)

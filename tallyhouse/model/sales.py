@@ -160,7 +160,10 @@ def _needs_rate(name: str, child: str, column: str) -> Coverage:
 # The checks under the labels and in the order in which the quality report shows them.
 CHECKS = (
     ForeignKey(
-        "Transaction lines missing transactions", "transactionline", "transaction_nsid", "transaction"
+        "Transaction lines missing transactions",
+        child="transactionline",
+        column="transaction_nsid",
+        parent="transaction",
     ),
     ForeignKey("Transaction lines missing items", "transactionline", "item_nsid", "item"),
     ForeignKey("Transactions missing customers", "transaction", "customer_nsid", "customer"),
@@ -168,7 +171,9 @@ CHECKS = (
     ForeignKey("Items missing item patterns", "item", "item_pattern_nsid", "item_pattern"),
     ForeignKey("Transactions missing subsidiaries", "transaction", "bu_nsid", "subsidiary"),
     ForeignKey("Sales budgets missing subsidiaries", "sales_budget", "bu_code", "subsidiary"),
-    _needs_rate("Transaction currencies missing USD FX rates", "transactionline", "foreign_currency"),
+    _needs_rate(
+        "Transaction currencies missing USD FX rates", "transactionline", "foreign_currency"
+    ),
     _needs_rate("Budget currencies missing USD FX rates", "sales_budget", "bu_currency"),
 )
 

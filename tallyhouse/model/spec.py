@@ -86,6 +86,11 @@ class Entity:
         """The business columns, in table order."""
         return [field.name for field in self.fields]
 
+    @property
+    def loaded_columns(self) -> list[str]:
+        """The business columns whose values come from a file: all but the identity."""
+        return [name for name in self.columns if name != self.identity]
+
     @property
     def delivered_fields(self) -> tuple[Field, ...]:
         """The fields that a file's header may name."""

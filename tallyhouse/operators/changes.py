@@ -15,9 +15,9 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     ``old_records`` and ``new_records`` count a key's distinct rows; rows with a null key are
     ignored. Two aggregations replace a join, which would pair up the rows of a repeated key.
     """
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    before, after = old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True))
     per_row = (
-        without_nulls(both, *key)
+        without_nulls(before.unionByName(after), *key)
         .groupBy(*old.columns)
         .agg(F.bool_or(~F.col("_is_new")).alias("_in_old"), F.bool_or("_is_new").alias("_in_new"))
     )

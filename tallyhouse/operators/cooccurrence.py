@@ -33,7 +33,7 @@ def frequent_pairs(members: DataFrame, least_baskets: int, chunk_size: int = 64)
 
 
 def _count_pairs(sized: DataFrame, chunk_size: int) -> DataFrame:
-    """Count pairs tile by tile, a tile being two chunks of a basket, so no task gets a whole one."""
+    """Count pairs in tiles of two chunks of a basket, so that no task gets a whole basket."""
     chunks = F.ceil(F.col("size") / chunk_size).cast("int")
     own, other, item = F.col("own"), F.col("other"), F.col("item")
     tiles = (

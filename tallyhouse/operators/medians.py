@@ -21,4 +21,6 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     # The one or two values whose span of ranks touches the group's midpoint.
     through, before = F.col("_through"), F.col("_through") - F.col("_rows")
     middle = ranked.where(F.col("_all").between(2 * before, 2 * through))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max("_all").alias("value_count"))
+    return middle.groupBy(*keys).agg(
+        F.avg(value).alias("median"), F.max("_all").alias("value_count")
+    )

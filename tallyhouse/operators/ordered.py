@@ -146,13 +146,5 @@ class SlicedWindow:
         return sliced.join(per_border, same_group, how).drop(*names.values())
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
-    """Add consecutive numbers from ``start`` in ascending ``order``, without a single-task sort."""
-    window = SlicedWindow([], order)
-    counted = window.slice(rows).withColumn("_one", F.lit(1))
-    numbered = window.measure(counted, _place=RunningSum("_one"))
-    return numbered.select(*rows.columns, (F.col("_place") + (start - 1)).alias(name))
-
-
 def _unbounded(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -107,7 +107,10 @@ def _typed_columns(entity: Entity) -> list[Column]:
 
 @cache
 def _first_fault(entity: Entity) -> Column:
-    faults = [F.when(~F.is_valid_utf8("line_text"), "bad_encoding").when(F.col("malformed"), FIELD_COUNT)]
+    faults = [
+        F.when(~F.is_valid_utf8("line_text"), "bad_encoding"),
+        F.when(F.col("malformed"), FIELD_COUNT),
+    ]
     for field in _read_fields(entity):
         is_cell = field not in entity.delivered_fields
         kind = field_fault(F.col(field.name), F.col(f"_typed_{field.name}"), field, is_cell)

@@ -36,6 +36,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores before a step that multiplies them.
+
+    Adaptive execution sizes a task by what it reads, and would leave such a step to a few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -54,7 +62,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Spark broadcasts ``table`` if it measures small enough. Otherwise adaptive execution splits
     the hot key's partition, but only when the join reads both sides straight from a shuffle, and
     a table just reduced to one row per key would be joined in place instead. Comparing the keys'
-    hash as well changes no result, but gives both sides a shuffle of their own.
+    hash as well changes no result, but gives both sides a shuffle of their own. Two lookups on
+    the same key would share theirs again, so do not feed one straight into the other.
     """
     theirs = [f"_lookup_{key}" for key in on]
     same_key = all_of(F.col(key) == F.col(other) for key, other in zip(on, theirs, strict=True))

@@ -30,7 +30,8 @@ def tally_values(table: TableByEntity, checks: Mapping[int, Check]) -> DataFrame
     for check_no, check in checks.items():
         child, parent = table(check.child), _parent_rows(table, check)
         # Integers are grouped as they are, which spares the largest tables a cast on every row.
-        is_integer = _holds_integers(child, check.column) and _holds_integers(parent, check.parent_key)
+        fields = child.schema[check.column], parent.schema[check.parent_key]
+        is_integer = all(isinstance(field.dataType, IntegralType) for field in fields)
         sides.append(_occurrences(child, check.column, check_no, is_integer, is_parent=False))
         sides.append(_occurrences(parent, check.parent_key, check_no, is_integer, is_parent=True))
     return (
@@ -53,10 +54,6 @@ def _parent_rows(table: TableByEntity, check: Check) -> DataFrame:
     return table(check.parent).where(all_of(F.col(c) == value for c, value in check.parent_scope))
 
 
-def _holds_integers(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.schema[column].dataType, IntegralType)
-
-
 def _occurrences(
     rows: DataFrame, column: str, check_no: int, is_integer: bool, is_parent: bool
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import lookup, union_all
+from tallyhouse.operators.relational import lookup, spread, union_all
 from tallyhouse.session import checkpoint
 
 MOST_EDITS = 2
@@ -70,7 +70,7 @@ def _signatures(strings: DataFrame, growths: tuple[int, ...]) -> DataFrame:
     def border(segment: Column) -> Column:
         return (segment * length / _SEGMENTS).cast("int")
 
-    gaps = strings.select(
+    gaps = spread(strings).select(
         "*", F.inline(F.expr(f"array({ways})")).alias("first", "second", "growth_1", "growth_2")
     ).withColumns(
         {

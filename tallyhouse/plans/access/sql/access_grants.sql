@@ -1,7 +1,8 @@
 WITH entries AS (
     SELECT
         lower(trim(user_email, ' ')) AS user_email,
-        upper(replace(trim(unnest(string_split(authorized_bu_code, ',')), ' '), 'ß', 'ss')) AS bu_code,
+        upper(replace(trim(unnest(string_split(authorized_bu_code, ',')), ' '), 'ß', 'ss'))
+            AS bu_code,
         lower(trim(authorized_customer_name, ' ')) AS customer_name,
         lower(trim(authorized_item_type, ' ')) AS item_type
     FROM raw_user_rls
@@ -17,7 +18,8 @@ grants AS (
 )
 SELECT
     *,
-    bu_code = 'All' OR EXISTS (FROM {{stg_subsidiary}} s WHERE s.bu_code = g.bu_code) AS known_bu_code,
+    bu_code = 'All' OR EXISTS (FROM {{stg_subsidiary}} s WHERE s.bu_code = g.bu_code)
+        AS known_bu_code,
     customer_name = 'All'
         OR EXISTS (FROM {{stg_customer}} c WHERE lower(c.customer_name) = g.customer_name)
         AS known_customer,

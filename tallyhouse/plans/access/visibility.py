@@ -5,14 +5,15 @@ as one join condition, that would compare every row with every grant. It is spli
 joins instead.
 """
 
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.relational import all_of, any_of, lookup, sum_or_zero, union_all
-from tallyhouse.plans.access.grants import SCOPES, WILDCARD, comparable, expand_grants
-from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import sales_lines
+from tallyhouse.plans.access.grants import SCOPES, WILDCARD, comparable
+from tallyhouse.plans.marts.star import mart
 from tallyhouse.session import checkpoint
 
 
@@ -26,7 +27,7 @@ def visible_to(fact: DataFrame, grants: DataFrame, user: str) -> DataFrame:
     rows = fact.withColumns({f"_{scope}": comparable(scope) for scope in SCOPES})
     admitted = []
     for n, shape in enumerate(sorted(own.select(*restricts.values()).distinct().collect())):
-        scopes = [scope for scope, is_restricted in zip(SCOPES, shape, strict=True) if is_restricted]
+        scopes = list(compress(SCOPES, shape))
         if not scopes:
             return fact
         keys = [f"_{scope}" for scope in scopes]
@@ -54,11 +55,10 @@ def access_filtered_sales(spark: SparkSession, source: str, user: str | None = N
 
     Without a user this is a preview for administrators, of the one with the most intricate grants.
     """
-    tables = open_tables(spark, source)
-    grants = expand_grants(tables.raw("user_rls"))
+    fact, grants = mart(spark, source, "sales_fact"), mart(spark, source, "grants")
     if user is None:
         user = most_restricted_user(grants) or ""
-    return visible_to(sales_lines(tables), grants, user).select(
+    return visible_to(fact, grants, user).select(
         F.lit(user).alias("user_email"),
         "transaction_nsid",
         "transaction_line_nsid",
@@ -92,7 +92,8 @@ def visible_totals(fact: DataFrame, grants: DataFrame) -> DataFrame:
     # A user who sees a whole block gains nothing from grants for single customers in it.
     is_whole = F.col("customer_name") == WILDCARD
     per_block = admitted.groupBy("user_email", "block").agg(
-        *(F.coalesce(F.sum(F.when(is_whole, F.col(c))), F.sum(c)).alias(c) for c in ("lines", "usd"))
+        F.coalesce(F.sum(F.when(is_whole, F.col("lines"))), F.sum("lines")).alias("lines"),
+        F.coalesce(F.sum(F.when(is_whole, F.col("usd"))), F.sum("usd")).alias("usd"),
     )
     all_lines = cells.agg(sum_or_zero("lines")).scalar()
     return (
@@ -109,5 +110,4 @@ def visible_totals(fact: DataFrame, grants: DataFrame) -> DataFrame:
 
 def access_user_totals(spark: SparkSession, source: str) -> DataFrame:
     """An access review: how much of the sales each user can see."""
-    tables = open_tables(spark, source)
-    return visible_totals(sales_lines(tables), expand_grants(tables.raw("user_rls")))
+    return visible_totals(mart(spark, source, "sales_fact"), mart(spark, source, "grants"))

@@ -57,12 +57,13 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01) -> DataFram
         .groupBy("key_value")
         .agg(F.count("*").alias("estimated_rows"))
     )
+    gathered = counts.agg(
+        F.sum("estimated_rows").alias("non_null_rows"), F.collect_list(F.struct("*")).alias("all")
+    )
+    is_hot = F.col("estimated_rows") / F.col("non_null_rows") >= share
     return (
-        counts.agg(
-            F.sum("estimated_rows").alias("non_null_rows"), F.collect_list(F.struct("*")).alias("all")
-        )
-        .select("non_null_rows", F.inline("all"))
-        .where(F.isnotnull("key_value") & (F.col("estimated_rows") / F.col("non_null_rows") >= share))
+        gathered.select("non_null_rows", F.inline("all"))
+        .where(F.isnotnull("key_value") & is_hot)
         .select("key_value", "non_null_rows", "estimated_rows")
     )
 

@@ -12,7 +12,8 @@ def draw_per_subsidiary(headers: DataFrame, size: int, seed: str) -> DataFrame:
 
     ``weight`` is the number of the subsidiary's transactions that each drawn one stands for.
     """
-    ids = without_nulls(headers, "transaction_nsid").select("bu_nsid", "transaction_nsid").distinct()
+    keyed = without_nulls(headers, "transaction_nsid")
+    ids = keyed.select("bu_nsid", "transaction_nsid").distinct()
     ticket = F.sha2(F.concat(F.lit(seed), F.col("transaction_nsid").cast("string")), 256)
     # With a limit on the rank, Spark keeps only each task's first draws before it shuffles.
     draw_no = F.row_number().over(Window.partitionBy("bu_nsid").orderBy(ticket))
@@ -27,6 +28,8 @@ def draw_per_subsidiary(headers: DataFrame, size: int, seed: str) -> DataFrame:
     )
 
 
-def audit_sample(spark: SparkSession, source: str, size: int = 25, seed: str = "audit-1:") -> DataFrame:
+def audit_sample(
+    spark: SparkSession, source: str, size: int = 25, seed: str = "audit-1:"
+) -> DataFrame:
     """Transactions to check by hand against the source system, equally many per subsidiary."""
     return draw_per_subsidiary(open_tables(spark, source).raw("transaction"), size, seed)

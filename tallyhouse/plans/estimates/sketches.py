@@ -59,7 +59,7 @@ def customer_sketches(headers: DataFrame) -> DataFrame:
 
 
 def active_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
-    """From ``customer_sketches`` alone: each month's customers, and those of the trailing months."""
+    """From ``customer_sketches`` alone: the customers of each month and its trailing period."""
     reach = months_from(F.col("own_month"), F.add_months("own_month", months - 1))
     is_own = F.col("month_start") == F.col("own_month")
     return (
@@ -75,7 +75,9 @@ def active_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def approx_active_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Store ``customer_sketches``, and estimate each subsidiary's active customers from them."""
     sketches = customer_sketches(open_tables(spark, source).raw("transaction"))
     return active_customers(store(sketches, output, "customer_sketches").read())

@@ -5,5 +5,6 @@ SELECT
     transaction_nsid,
     count(*) OVER (PARTITION BY bu_nsid) AS stratum_size,
     stratum_size / least(stratum_size, 25) AS weight
-FROM (SELECT DISTINCT bu_nsid, transaction_nsid FROM raw_transaction WHERE transaction_nsid IS NOT NULL)
+FROM (SELECT DISTINCT bu_nsid, transaction_nsid FROM raw_transaction)
+WHERE transaction_nsid IS NOT NULL
 QUALIFY draw_no <= 25

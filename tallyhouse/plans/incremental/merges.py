@@ -70,7 +70,7 @@ def set_null_keys_aside(rows: DataFrame, entity: Entity, folder: str, batch_name
     keyless = keyless.select(*entity.columns, F.lit(batch_name).alias("batch_name"))
     location = f"{folder}/{entity.name}_null_keys"
     quarantine = VersionedTable(rows.sparkSession, location, keyless.schema, F.col("batch_name"))
-    quarantine.overwrite(keyless, [batch_name])
+    quarantine.overwrite(keyless.hint("rebalance"), [batch_name])
 
 
 def transaction_merge(

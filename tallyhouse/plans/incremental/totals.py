@@ -37,7 +37,9 @@ class MonthlyTotals:
         by_month = month_label("month_start")
         self.table = VersionedTable(spark, f"{folder}/monthly_totals", _SCHEMA, by_month)
 
-    def merge(self, batch_name: str, headers: DataFrame, notices: DataFrame, lines: DataFrame) -> None:
+    def merge(
+        self, batch_name: str, headers: DataFrame, notices: DataFrame, lines: DataFrame
+    ) -> None:
         """Apply a batch of raw rows to both stores, and then to the totals."""
         side_by_side(
             lines.sparkSession,
@@ -55,8 +57,10 @@ class MonthlyTotals:
             *headers.current.partitions_changed_since(old_headers),
             *lines.current.partitions_changed_since(old_lines),
         }
-        before = _contributions(headers.read(changed, old_headers), lines.read(changed, old_lines), -1)
-        after = _contributions(headers.read(changed), lines.read(changed), +1)
+        before = _contributions(
+            headers.read(changed, old_headers), lines.read(changed, old_lines), sign=-1
+        )
+        after = _contributions(headers.read(changed), lines.read(changed), sign=1)
         self.table.merge(
             checkpoint(_add_up(before.unionByName(after))),
             _add_up,

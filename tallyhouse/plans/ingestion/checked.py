@@ -61,9 +61,9 @@ def ingest_and_check(warehouse: Warehouse, landing: str) -> dict[date, LoadError
             logger.info("Findings for %s:\n%s", day, format_findings(findings.read([str(day)])))
 
     # A crash between a run's end and its checks would otherwise leave it unchecked for good.
-    last = warehouse.audit.last_run(RUN_NAME)
-    if last and last.status == SUCCESS and last.delivery_date:
-        if str(last.delivery_date) not in findings.current.folders:
+    for last in warehouse.audit.runs_named(RUN_NAME)[-1:]:
+        is_unchecked = last.delivery_date and str(last.delivery_date) not in findings.partitions
+        if last.status == SUCCESS and is_unchecked:
             check(last.delivery_date)
     return ingest_deliveries(warehouse, landing, after_success=check)
 

@@ -45,7 +45,7 @@ def read_snapshots(archive: Archive, entity: Entity) -> Snapshots:
     readable = {file.delivery_date: file for file in headers if file not in refused}
 
     typed = typed_records(archive.records(list(readable.values())), entity)
-    columns = [name for name in entity.columns if name != entity.identity]
+    columns = entity.loaded_columns
     typed = typed.select("delivery_date", "line_no", *columns, FAULT)
     folder = scratch_folder(archive.spark, f"{entity.name}-snapshots")
     typed.write.partitionBy("delivery_date").parquet(folder)

@@ -17,9 +17,12 @@ from tallyhouse.operators.records import FIELD_COUNT, field_fault, text_records
 from tallyhouse.operators.relational import union_all, without_nulls
 from tallyhouse.session import small_frame
 from tallyhouse.sources.archive import Archive
+from tallyhouse.sources.deliveries import list_deliveries, list_files
 
 _LOCATION = ("delivery_date", "file_name", "line_no")
-_FAULT_SCHEMA = "delivery_date date, file_name string, line_no long, column_name string, fault string"
+_FAULT_SCHEMA = """
+    delivery_date date, file_name string, line_no bigint, column_name string, fault string
+"""
 
 # The kinds of value, as bits, so that the kinds found in a column combine with a bitwise or.
 _INTEGER, _NUMBER, _DATE, _TIMESTAMP, _OTHER = 1, 2, 4, 8, 16
@@ -57,6 +60,13 @@ def route_files(listing: DataFrame, model: Model = SALES) -> DataFrame:
     )
 
 
+def route_landing(spark: SparkSession, landing: str, model: Model = SALES) -> DataFrame:
+    """``route_files`` for the delivery folders in ``landing``: a dry run of their ingestion."""
+    folders = list_deliveries(spark, landing).items()
+    listing = [(day, name) for day, path in folders for name in list_files(spark, path) or [""]]
+    return route_files(small_frame(spark, listing, "delivery_date date, file_name string"), model)
+
+
 def source_routing(spark: SparkSession, source: str, model: Model = SALES) -> DataFrame:
     """Which file feeds which raw table in each delivery, and what is unknown or absent."""
     return route_files(Archive.open(spark, source).lines, model)
@@ -67,7 +77,7 @@ def csv_scan(spark: SparkSession, source: str, entity: str = "customer") -> Data
     declared = SALES.entity(entity)
     archive = Archive.open(spark, source, SALES.only(entity))
     texts = text_records(archive.records(archive.files), declared)
-    return texts.select(*_LOCATION, *(c for c in declared.columns if c in texts.columns), "malformed")
+    return texts.select(*_LOCATION, *declared.loaded_columns, "malformed")
 
 
 def infer_types(archive: Archive) -> DataFrame:

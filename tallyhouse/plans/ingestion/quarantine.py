@@ -28,27 +28,29 @@ def load_with_quarantine(
         if file.entity == entity
     }
     records = archive.records_with(details, f"{LAYOUT_SCHEMA}, header_fault string")
-    columns = [name for name in entity.columns if name != entity.identity]
     reason = F.coalesce("header_fault", FAULT)
     judged = checkpoint(
         typed_records(records, entity).select(
             "delivery_date",
             "file_name",
             "line_no",
-            *columns,
+            *entity.loaded_columns,
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         )
     )
 
     def replace_deliveries(name: str, rows: DataFrame) -> VersionedTable:
-        table = VersionedTable(archive.spark, f"{output}/{name}", rows.schema, F.col("delivery_date"))
+        by_delivery = F.col("delivery_date")
+        table = VersionedTable(archive.spark, f"{output}/{name}", rows.schema, by_delivery)
         table.overwrite(rows, [str(file.delivery_date) for file in details])
         return table
 
     good = judged.where(F.isnull("reason")).drop("reason", "line_text")
-    bad = judged.where(F.isnotnull("reason")).drop(*columns)
-    return replace_deliveries(entity.name, good), replace_deliveries(f"{entity.name}_quarantine", bad)
+    bad = judged.where(F.isnotnull("reason")).drop(*entity.loaded_columns)
+    # The quarantine comes first, so that no delivery is ever visible without its rejects.
+    quarantine = replace_deliveries(f"{entity.name}_quarantine", bad)
+    return replace_deliveries(entity.name, good), quarantine
 
 
 def quarantine_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

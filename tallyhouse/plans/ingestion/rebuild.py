@@ -3,6 +3,8 @@
 ``source`` is the folder that holds the archive, and ``output`` is the warehouse to build.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,7 +89,12 @@ def budget_load_surrogate_keys(
 def load_and_check(
     spark: SparkSession, source: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild all raw tables, and return what the checks found after each successful run."""
-    warehouse = Warehouse(spark, output_folder(spark, output), namespace)
+    """Rebuild all raw tables, and return what the checks found after each successful run.
+
+    The tables and staging views are left in ``namespace``, by default one named after the folder.
+    """
+    location = output_folder(spark, output)
+    namespace = namespace or f"warehouse_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
+    warehouse = Warehouse(spark, location, namespace)
     ingest_and_check(warehouse, Archive.open(spark, source).restore())
     return findings_table(warehouse).read()

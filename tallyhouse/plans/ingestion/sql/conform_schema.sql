@@ -3,7 +3,8 @@ declared AS MATERIALIZED {{declared_columns}},
 dates AS MATERIALIZED {{date_columns}},
 named AS (SELECT *, unnest(names) AS column_name FROM headers),
 header_faults AS MATERIALIZED (
-    SELECT delivery_date, file_name, header_line_no AS line_no, column_name, 'unknown_column' AS fault
+    SELECT delivery_date, file_name, header_line_no AS line_no, column_name,
+        'unknown_column' AS fault
     FROM named ANTI JOIN declared USING (entity, column_name)
     WHERE entity <> 'fx_avg_rate'
     UNION

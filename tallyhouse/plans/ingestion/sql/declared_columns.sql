@@ -15,14 +15,15 @@ FROM (
             ('sales_budget', 'customer_name:text:255 bu_code:text:50 bu_currency:text:3
                 budget_year:int budget_version:text:100 budget_date:date
                 sales_amount_bu_currency:money'),
-            ('subsidiary', 'bu_nsid:bigint bu_code:text:50 bu_currency:text:3 bu_country_code:text:10
-                bu_legal_name:text:255 bu_commercial_group:text:255'),
+            ('subsidiary', 'bu_nsid:bigint bu_code:text:50 bu_currency:text:3
+                bu_country_code:text:10 bu_legal_name:text:255 bu_commercial_group:text:255'),
             ('transaction', 'transaction_nsid:bigint bu_nsid:bigint customer_nsid:bigint
                 transaction_type:text:100 transaction_status:text:100 transaction_number:text:100
                 transaction_date:date transaction_last_modified_date:timestamp
                 expected_delivery_date:date'),
-            ('transactionline', 'transaction_nsid:bigint item_nsid:bigint transaction_line_nsid:bigint
-                quantity:quantity foreign_amount:money foreign_currency:text:3 bu_rate:rate
+            ('transactionline', 'transaction_nsid:bigint item_nsid:bigint
+                transaction_line_nsid:bigint quantity:quantity foreign_amount:money
+                foreign_currency:text:3 bu_rate:rate
                 transaction_line_last_modified_date:timestamp'),
             ('user_rls', 'user_email:text:255 authorized_bu_code:text:500
                 authorized_customer_name:text:255 authorized_item_type:text:255')

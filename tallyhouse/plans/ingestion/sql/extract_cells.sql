@@ -2,7 +2,9 @@
 WITH cells AS (
     SELECT
         delivery_date, file_name, entity, line_no,
-        generate_subscripts(names, 1) AS ordinal, unnest(names) AS column_name, unnest(fields) AS text
+        generate_subscripts(names, 1) AS ordinal,
+        unnest(names) AS column_name,
+        unnest(fields) AS text
     FROM {{extract_records}}
     WHERE NOT malformed
 ),

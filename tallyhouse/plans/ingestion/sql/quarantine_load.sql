@@ -8,7 +8,9 @@ bad AS MATERIALIZED (
         AND (f.line_no = r.line_no OR f.fault LIKE '%column')
     WHERE entity = 'transaction'
 )
-SELECT delivery_date, line_no, 'loaded' AS disposition, t.* EXCLUDE (delivery_date, file_name, line_no)
+SELECT
+    delivery_date, line_no, 'loaded' AS disposition,
+    t.* EXCLUDE (delivery_date, file_name, line_no)
 FROM {{delivered_transactions}} t ANTI JOIN bad USING (delivery_date, line_no)
 UNION ALL BY NAME
 SELECT *, 'quarantined' AS disposition FROM bad

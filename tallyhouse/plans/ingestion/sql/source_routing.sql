@@ -1,6 +1,9 @@
 WITH entities AS (SELECT DISTINCT entity FROM {{declared_columns}}),
 files AS (
-    SELECT *, entity IS NOT NULL AND file_name = max(file_name) OVER (PARTITION BY delivery_date, entity) AS loads
+    SELECT
+        *,
+        entity IS NOT NULL
+            AND file_name = max(file_name) OVER (PARTITION BY delivery_date, entity) AS loads
     FROM (SELECT DISTINCT delivery_date, file_name FROM extract_lines)
     LEFT JOIN entities ON lower(file_name) = entity || '.csv'
     WHERE lower(file_name) LIKE '%.csv' AND file_name NOT LIKE '%/%'

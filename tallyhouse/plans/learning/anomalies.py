@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.model.sales import TRANSACTION_LINE
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.relational import lookup
 from tallyhouse.plans.incremental.current import current_lines, latest_versions
 from tallyhouse.plans.io import open_tables
@@ -91,9 +91,8 @@ def score_lines(measures: DataFrame) -> DataFrame:
 def line_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """All current lines with an ``anomaly_rank`` from 1 for the oddest, and what makes it odd."""
     scored = checkpoint(score_lines(checkpoint(measure_lines(open_tables(spark, source)))))
-    ordered = scored.withColumn("oddest_first", -F.col("anomaly_score"))
-    ranked = number_rows(ordered, "anomaly_rank", ["oddest_first", *TRANSACTION_LINE.key])
-    return ranked.drop("oddest_first")
+    oddest_first = scored.orderBy(F.desc("anomaly_score"), *TRANSACTION_LINE.key)
+    return number_rows(oddest_first, "anomaly_rank")
 
 
 def _norm(signal: Signal, group: tuple[str, ...]) -> str:

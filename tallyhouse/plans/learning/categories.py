@@ -66,10 +66,8 @@ def item_category_suggestion(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _word_rules(training_words: DataFrame) -> DataFrame:
-    counts = training_words.groupBy("word", "known_category_nsid").count()
-    best = greatest_row(counts, ["word"], ["count", "known_category_nsid"], F.sum("count").alias("all"))
-    return best.select(
-        "word",
-        F.col("known_category_nsid").alias("suggested_category_nsid"),
-        (F.col("count") / (F.col("all") + _UNSEEN_COUNTEREXAMPLES)).alias("confidence"),
-    )
+    category = "suggested_category_nsid"
+    counts = training_words.groupBy("word", F.col("known_category_nsid").alias(category)).count()
+    best = greatest_row(counts, ["word"], ["count", category], F.sum("count").alias("all"))
+    confidence = F.col("count") / (F.col("all") + _UNSEEN_COUNTEREXAMPLES)
+    return best.select("word", category, confidence.alias("confidence"))

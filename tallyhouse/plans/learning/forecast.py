@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_number, months_from
 from tallyhouse.functions.money import TOTAL, or_zero, total
-from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import revenue_lines, sales_lines
+from tallyhouse.plans.marts.facts import revenue_lines
+from tallyhouse.plans.marts.star import mart
 from tallyhouse.session import checkpoint
 
 # A transaction counts for at most this many average ones, since a one-off deal will not recur.
@@ -67,7 +67,7 @@ def sales_forecast(
     spark: SparkSession, source: str, first_month: date = date(2025, 7, 1), months: int = 6
 ) -> DataFrame:
     """Monthly USD revenue to expect from each subsidiary, as a starting point for its budget."""
-    return forecast_revenue(sales_lines(open_tables(spark, source)), first_month, months)
+    return forecast_revenue(mart(spark, source, "sales_fact"), first_month, months)
 
 
 def _monthly_revenue(fact: DataFrame, first_month: date) -> DataFrame:
@@ -93,10 +93,8 @@ def _monthly_revenue(fact: DataFrame, first_month: date) -> DataFrame:
 
 def _seasonal_indexes(history: DataFrame) -> Column:
     """A map from calendar month to its revenue relative to an average month; always positive."""
-    per_month = history.groupBy(F.month("month_start")).agg(
-        F.greatest(F.sum("recurring_usd") / F.count_distinct("month_start"), F.lit(0)), F.sum("deals")
-    )
-    calendar = per_month.collect()
+    average = F.greatest(F.sum("recurring_usd") / F.count_distinct("month_start"), F.lit(0))
+    calendar = history.groupBy(F.month("month_start")).agg(average, F.sum("deals")).collect()
     whole_year = sum(usd for _, usd, _ in calendar)
     entries = []
     for month, usd, deals in calendar:

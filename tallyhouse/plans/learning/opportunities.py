@@ -25,13 +25,16 @@ _LONGEST_TELLING_LEAD_DAYS = 180
 _FEATURE_SLOTS = 1 << 13
 
 
-def score_opportunities(transactions: DataFrame, customers: DataFrame, test_from: date) -> DataFrame:
+def score_opportunities(
+    transactions: DataFrame, customers: DataFrame, test_from: date
+) -> DataFrame:
     """Each opportunity's ``win_probability``, from its subsidiary, customer tier and lead time.
 
     Closed opportunities dated before ``test_from`` train the model, and later ones test it. The
     rest are only scored.
     """
-    won = F.when(is_any_of("transaction_status", "Won", "Lost"), is_any_of("transaction_status", "Won"))
+    is_closed = is_any_of("transaction_status", "Won", "Lost")
+    won = F.when(is_closed, is_any_of("transaction_status", "Won"))
     split = (
         F.when(won.isNull() | F.isnull("transaction_date"), "score")
         .when(F.col("transaction_date") < test_from, "train")

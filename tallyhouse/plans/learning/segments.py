@@ -1,5 +1,7 @@
 """Customer segments by recency, frequency and value."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.operators.relational import without_nulls
-from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import sales_lines
-from tallyhouse.session import checkpoint
+from tallyhouse.plans.marts.star import mart
+from tallyhouse.session import checkpoint, side_by_side
 
 _MEASURES = ("recency_days", "invoice_count", "invoiced_usd")
+# K-means can settle on a poor split, so the best of several starts is taken.
+_STARTS = 4
 
 
 def buying_habits(fact: DataFrame) -> DataFrame:
@@ -38,12 +41,14 @@ def with_segment(habits: DataFrame, segments: int = 5) -> DataFrame:
     """
     logs = [F.log1p(measure) for measure in _MEASURES]
     moments = habits.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    if not any(deviation for _, deviation in moments):
+    if not any(spread for _, spread in moments):
         return habits.withColumn("segment", F.lit(1))
 
-    scaled = [(x - mean) / (deviation or 1) for x, (mean, deviation) in zip(logs, moments, strict=True)]
+    scaled = [(x - mean) / (spread or 1) for x, (mean, spread) in zip(logs, moments, strict=True)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=1, maxIter=100, tol=0.01).fit(points)
+    starts = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in range(_STARTS))
+    models = side_by_side(habits.sparkSession, *(partial(start.fit, points) for start in starts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
 
     values = [centre[-1] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])
@@ -53,4 +58,4 @@ def with_segment(habits: DataFrame, segments: int = 5) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
     """Groups of customers who buy alike, to hold against the tiers that were assigned by hand."""
-    return with_segment(buying_habits(sales_lines(open_tables(spark, source))), segments)
+    return with_segment(buying_habits(mart(spark, source, "sales_fact")), segments)

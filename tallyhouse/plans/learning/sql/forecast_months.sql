@@ -6,7 +6,9 @@ SELECT
     sum(if(r.month_start BETWEEN '2024-07-01' AND '2025-06-01', amount_usd, 0))::DOUBLE / 12
         AS baseline_usd
 FROM (
-    SELECT *, unnest(generate_series(DATE '2025-07-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS target
+    SELECT
+        *,
+        unnest(generate_series(DATE '2025-07-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS target
     FROM {{revenue_lines}}
     WHERE amount_usd IS NOT NULL
 ) r

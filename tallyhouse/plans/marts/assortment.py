@@ -8,7 +8,8 @@ from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.ordered import RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import lookup, without_nulls
 from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import revenue_lines, sales_lines
+from tallyhouse.plans.marts.facts import revenue_lines
+from tallyhouse.plans.marts.star import mart
 from tallyhouse.session import checkpoint
 
 
@@ -41,7 +42,7 @@ def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> Da
 
 def item_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """The few items that earn most of the revenue (A), the middle (B) and the long tail (C)."""
-    return abc_classes(sales_lines(open_tables(spark, source)))
+    return abc_classes(mart(spark, source, "sales_fact"))
 
 
 def seasonal_indexes(fact: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def seasonal_indexes(fact: DataFrame) -> DataFrame:
 
 def pattern_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Whether the items of each seasonal pattern really sell in their season."""
-    return seasonal_indexes(sales_lines(open_tables(spark, source)))
+    return seasonal_indexes(mart(spark, source, "sales_fact"))
 
 
 def item_associations(lines: DataFrame, least_baskets: int = 10) -> DataFrame:

@@ -7,13 +7,13 @@ from tallyhouse.functions.calendar import month_label, month_start
 from tallyhouse.functions.money import convert
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.model.sales import TRANSACTION_LINE
-from tallyhouse.operators.relational import lookup, without_nulls
+from tallyhouse.operators.relational import lookup, sum_or_zero, union_all, without_nulls
 from tallyhouse.plans.incremental.current import current_lines, live_transactions
-from tallyhouse.plans.incremental.tombstones import without_deleted
 from tallyhouse.plans.io import open_tables, store
 from tallyhouse.plans.marts.dimensions import code_leads, items, one_row_per_id
 from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
 from tallyhouse.sources.tables import RawTables
+from tallyhouse.warehouse import VersionedTable
 
 SALES_COLUMNS = (
     "transaction_nsid",
@@ -67,15 +67,16 @@ def sales_lines(tables: RawTables) -> DataFrame:
 def revenue_lines(fact: DataFrame, *required: str) -> DataFrame:
     """The fact's invoice and credit lines that have the ``required`` values, with their month."""
     revenue = fact.where(is_any_of("transaction_type", *REVENUE_TYPES))
-    return without_nulls(revenue.withColumn("month_start", month_start("transaction_date")), *required)
+    dated = revenue.withColumn("month_start", month_start("transaction_date"))
+    return without_nulls(dated, *required)
 
 
 def budget_lines(tables: RawTables) -> DataFrame:
     """The budget fact, not stored: every budget row with its commercial group and USD amount."""
-    groups = code_leads(one_row_per_id(tables, "subsidiary")).select("bu_code", "bu_commercial_group")
+    leads = code_leads(one_row_per_id(tables, "subsidiary"))
     rates = monthly_rates(tables.staged("fx_avg_rate"))
     budget = tables.staged("sales_budget").withColumn("month_start", month_start("budget_date"))
-    budget = lookup(budget, groups, ["bu_code"])
+    budget = lookup(budget, leads.select("bu_code", "bu_commercial_group"), ["bu_code"])
     return with_usd_rate(budget, rates, "bu_currency", F.col("month_start")).select(
         "sales_budget_id",
         "customer_name",
@@ -89,14 +90,15 @@ def budget_lines(tables: RawTables) -> DataFrame:
     )
 
 
-def sales_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the sales fact by month, so that ``read(["2025-03"])`` touches that month alone.
-
-    It is published only if it has exactly one row per live line, as counted from the keys.
-    """
-    tables = open_tables(spark, source)
+def store_sales(tables: RawTables, output: str | None) -> VersionedTable:
+    """Publish the sales fact, if it has exactly one row per live line as counted from the keys."""
     by_month = month_label("transaction_date")
-    return store(sales_lines(tables), output, "sales_fact", by_month, _live_line_count(tables)).read()
+    return store(sales_lines(tables), output, "sales_fact", by_month, _live_line_count(tables))
+
+
+def sales_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the sales fact by month, so that ``read(["2025-03"])`` touches that month alone."""
+    return store_sales(open_tables(spark, source), output).read()
 
 
 def budget_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -105,8 +107,16 @@ def budget_fact(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def _live_line_count(tables: RawTables) -> int:
-    ids = tables.raw("transaction").select("transaction_nsid").distinct()
-    live_ids = without_deleted(ids, tables.raw("deleted_records"))
-    keys = tables.raw(TRANSACTION_LINE.name).select(*TRANSACTION_LINE.key)
-    lines = without_nulls(keys, *TRANSACTION_LINE.key).distinct()
-    return lookup(lines, live_ids, ["transaction_nsid"], "left_semi").count()
+    """The number of rows that the fact must have, found from ids alone and without any join."""
+    key = TRANSACTION_LINE.key
+    mentions = {
+        "line": without_nulls(tables.raw(TRANSACTION_LINE.name), *key).select(*key).distinct(),
+        "header": tables.raw("transaction"),
+        "notice": tables.raw("deleted_records"),
+    }
+    stacked = union_all(
+        rows.select("transaction_nsid", F.lit(1).alias(kind)) for kind, rows in mentions.items()
+    )
+    counts = stacked.groupBy("transaction_nsid").agg(*(F.count(k).alias(k) for k in mentions))
+    is_live = (F.col("header") > 0) & (F.col("notice") == 0)
+    return counts.agg(sum_or_zero("line", where=is_live)).first()[0]

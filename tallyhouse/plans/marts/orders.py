@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import is_any_of
-from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import sales_lines
+from tallyhouse.plans.marts.star import mart
 
 
 def aged_backlog(fact: DataFrame, reporting_day: date) -> DataFrame:
@@ -38,4 +37,4 @@ def open_order_backlog(
     spark: SparkSession, source: str, reporting_day: date = date(2025, 12, 31)
 ) -> DataFrame:
     """How much is still to be delivered, and how overdue it is."""
-    return aged_backlog(sales_lines(open_tables(spark, source)), reporting_day)
+    return aged_backlog(mart(spark, source, "sales_fact"), reporting_day)

@@ -37,7 +37,8 @@ def monthly_rates(fx: DataFrame) -> DataFrame:
     )
     next_quote = F.lead("quoted_month").over(Window.partitionBy("currency").orderBy("quoted_month"))
     last_month = quotes.agg(F.max("quoted_month")).scalar()
-    foreign = quotes.withColumn("until", F.coalesce(F.add_months(next_quote, -1), last_month)).select(
+    until = F.coalesce(F.add_months(next_quote, -1), last_month)
+    foreign = quotes.withColumn("until", until).select(
         "currency",
         F.explode(months_from(F.col("quoted_month"), F.col("until"))).alias("month_start"),
         "usd_rate",
@@ -45,8 +46,12 @@ def monthly_rates(fx: DataFrame) -> DataFrame:
     )
     own = (
         quotes.agg(months_from(F.min("quoted_month"), F.max("quoted_month")).alias("months"))
-        .select(F.lit(REPORTING_CURRENCY).alias("currency"), F.explode("months").alias("month_start"))
-        .withColumns({"usd_rate": F.lit(1).cast(RATE), "quoted_month": F.col("month_start")})
+        .select(
+            F.lit(REPORTING_CURRENCY).alias("currency"),
+            F.explode("months").alias("month_start"),
+            F.lit(1).cast(RATE).alias("usd_rate"),
+        )
+        .withColumn("quoted_month", F.col("month_start"))
     )
     return foreign.unionByName(own)
 

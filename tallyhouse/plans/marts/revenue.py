@@ -11,9 +11,9 @@ from tallyhouse.functions.calendar import month_number
 from tallyhouse.functions.money import TOTAL, convert_total, or_zero, ratio, total
 from tallyhouse.functions.text import clean_lower, is_any_of
 from tallyhouse.operators.relational import lookup, union_all, without_nulls
-from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import budget_lines, revenue_lines, sales_lines
-from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
+from tallyhouse.plans.marts.facts import revenue_lines
+from tallyhouse.plans.marts.rates import with_usd_rate
+from tallyhouse.plans.marts.star import mart
 
 _HEADER_LEVELS = ("month_start", "bu_commercial_group", "bu_code")
 _LEVELS = (*_HEADER_LEVELS, "item_category")
@@ -38,7 +38,8 @@ def revenue_rollup(fact: DataFrame) -> DataFrame:
         )
     )
     counts = ("line_count", "transaction_count", "unconverted_lines")
-    sums = [*(F.sum(name).alias(name) for name in counts), total("revenue_usd").alias("revenue_usd")]
+    sums = [F.sum(name).alias(name) for name in counts]
+    sums.append(total("revenue_usd").alias("revenue_usd"))
     depths = F.when(F.col("by_category"), F.lit([4])).otherwise(F.lit([0, 1, 2, 3]))
     kept_levels = (F.when(F.col("depth") > n, F.col(c)).alias(c) for n, c in enumerate(_LEVELS))
     return (
@@ -52,7 +53,7 @@ def revenue_rollup(fact: DataFrame) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     """USD revenue with subtotals, and the number of lines left out for lack of a rate."""
-    return revenue_rollup(sales_lines(open_tables(spark, source)))
+    return revenue_rollup(mart(spark, source, "sales_fact"))
 
 
 def year_to_date(fact: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def year_to_date(fact: DataFrame) -> DataFrame:
 
 def sales_year_to_date(spark: SparkSession, source: str) -> DataFrame:
     """Which customers are ahead of last year and which are behind."""
-    return year_to_date(sales_lines(open_tables(spark, source)))
+    return year_to_date(mart(spark, source, "sales_fact"))
 
 
 def at_prior_year_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def at_prior_year_rates(fact: DataFrame, rates: DataFrame) -> DataFrame:
 
 def constant_currency_sales(spark: SparkSession, source: str) -> DataFrame:
     """How much of the change in USD revenue is due to exchange rates alone."""
-    tables = open_tables(spark, source)
-    return at_prior_year_rates(sales_lines(tables), monthly_rates(tables.staged("fx_avg_rate")))
+    fact, rates = mart(spark, source, "sales_fact"), mart(spark, source, "monthly_rates")
+    return at_prior_year_rates(fact, rates)
 
 
 def against_budget(fact: DataFrame, budget: DataFrame, version: str = "Plan") -> DataFrame:
@@ -133,8 +134,8 @@ def against_budget(fact: DataFrame, budget: DataFrame, version: str = "Plan") ->
 
 def budget_vs_actual(spark: SparkSession, source: str, version: str = "Plan") -> DataFrame:
     """Where invoiced sales beat the budget and where they fall short."""
-    tables = open_tables(spark, source)
-    return against_budget(sales_lines(tables), budget_lines(tables), version)
+    fact, budget = mart(spark, source, "sales_fact"), mart(spark, source, "budget_fact")
+    return against_budget(fact, budget, version)
 
 
 def leading_customers(fact: DataFrame, places: int = 10) -> DataFrame:
@@ -168,4 +169,4 @@ def leading_customers(fact: DataFrame, places: int = 10) -> DataFrame:
 
 def top_customers(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
     """The largest customers of each commercial group and year."""
-    return leading_customers(sales_lines(open_tables(spark, source)), places)
+    return leading_customers(mart(spark, source, "sales_fact"), places)

@@ -1,6 +1,8 @@
 WITH RECURSIVE quotes AS MATERIALIZED {{monthly_quotes}},
 chains AS (
-    SELECT month, [currency, target] AS route, rate::DOUBLE AS usd_rate FROM quotes WHERE target = 'USD'
+    SELECT month, [currency, target] AS route, rate::DOUBLE AS usd_rate
+    FROM quotes
+    WHERE target = 'USD'
     UNION ALL
     SELECT c.month, [q.currency] || c.route, q.rate::DOUBLE * c.usd_rate
     FROM chains c JOIN quotes q ON q.month = c.month AND q.target = c.route[1]

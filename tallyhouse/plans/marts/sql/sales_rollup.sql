@@ -1,5 +1,6 @@
 SELECT
-    (4 - bit_count(grouping(month_start, bu_commercial_group, bu_code, item_category)))::INT AS depth,
+    (4 - bit_count(grouping(month_start, bu_commercial_group, bu_code, item_category)))::INT
+        AS depth,
     month_start, bu_commercial_group, bu_code, item_category,
     count(*) AS line_count,
     count(DISTINCT transaction_nsid) AS transaction_count,

@@ -18,6 +18,7 @@ SELECT
     sum(if(years_back = 0, usd, 0))::DECIMAL(28, 2) AS ytd_usd,
     sum(if(years_back = 1 AND same_month, usd, 0))::DECIMAL(28, 2) AS prior_year_usd,
     sum(if(years_back = 1, usd, 0))::DECIMAL(28, 2) AS prior_ytd_usd,
-    if(prior_ytd_usd > 0, (ytd_usd - prior_ytd_usd)::DOUBLE / prior_ytd_usd::DOUBLE, NULL) AS ytd_growth
+    if(prior_ytd_usd > 0, (ytd_usd - prior_ytd_usd)::DOUBLE / prior_ytd_usd::DOUBLE, NULL)
+        AS ytd_growth
 FROM paired
 GROUP BY customer_nsid, month_start, revenue_usd

@@ -1,6 +1,7 @@
 WITH sums AS (
     SELECT
-        bu_commercial_group, year(transaction_date)::INT AS sales_year, customer_nsid, customer_name,
+        bu_commercial_group, year(transaction_date)::INT AS sales_year,
+        customer_nsid, customer_name,
         sum(amount_usd)::DECIMAL(28, 2) AS revenue_usd
     FROM {{revenue_lines}}
     WHERE customer_nsid IS NOT NULL AND transaction_date IS NOT NULL

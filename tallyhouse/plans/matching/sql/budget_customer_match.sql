@@ -23,7 +23,9 @@ pairs AS (
 nearest AS (
     SELECT *
     FROM (
-        SELECT *, levenshtein(translate(a, letters, bytes), translate(b, letters, bytes)) AS distance
+        SELECT
+            *,
+            levenshtein(translate(a, letters, bytes), translate(b, letters, bytes)) AS distance
         FROM pairs
     )
     WHERE distance <= 2

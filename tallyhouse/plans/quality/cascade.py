@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.model import ForeignKey
 from tallyhouse.model.sales import TRANSACTION_LINE
 from tallyhouse.operators.relational import any_null, any_of, lookup, without_nulls
-from tallyhouse.plans.io import open_tables, store
+from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.sources.tables import RawTables
+from tallyhouse.warehouse import VersionedTable
 
 CLEAN, QUARANTINED = "clean", "quarantined"
 
@@ -37,13 +38,12 @@ def quarantine_cascade(spark: SparkSession, source: str, output: str | None = No
     change together, and only if they add up to the input.
     """
     tables = open_tables(spark, source)
-    screened = store(
-        with_quarantine_reason(tables, TRANSACTION_LINE.name),
-        output,
-        "screened_lines",
-        partition_by=F.when(F.isnull("reason"), CLEAN).otherwise(QUARANTINED),
-        expected_rows=tables.raw(TRANSACTION_LINE.name).count(),
-    )
+    lines = with_quarantine_reason(tables, TRANSACTION_LINE.name)
+    verdict = F.when(F.isnull("reason"), CLEAN).otherwise(QUARANTINED)
+    location = f"{output_folder(spark, output)}/screened_lines"
+    screened = VersionedTable(spark, location, lines.schema, verdict)
+    line_count = tables.raw(TRANSACTION_LINE.name).count()
+    screened.overwrite(lines, [CLEAN, QUARANTINED], expected_rows=line_count)
     return screened.read([QUARANTINED]).select(*TRANSACTION_LINE.key, "item_nsid", "reason")
 
 

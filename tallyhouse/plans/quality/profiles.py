@@ -49,7 +49,9 @@ def load_reconciliation(spark: SparkSession, source: str, model: Model = SALES)
         )
     )
     # There is one row per entity by now, few enough to pass through a single row.
-    together = per_table.agg(F.collect_list(F.struct("*")).alias("all"), F.max("last").alias("newest"))
+    together = per_table.agg(
+        F.collect_list(F.struct("*")).alias("all"), F.max("last").alias("newest")
+    )
     loaded = F.coalesce("last.rows", F.lit(0))
     return together.select(F.inline("all"), "newest").select(
         "table_name",

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.money import ratio
 from tallyhouse.model import REPORTING_CURRENCY
-from tallyhouse.operators.relational import lookup, without_nulls
+from tallyhouse.operators.relational import without_nulls
 from tallyhouse.plans.io import open_tables
-from tallyhouse.plans.marts.facts import sales_lines
-from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
+from tallyhouse.plans.marts.rates import with_usd_rate
+from tallyhouse.plans.marts.star import mart
 
 
 def fx_month_coverage(spark: SparkSession, source: str) -> DataFrame:
@@ -74,6 +74,5 @@ def off_market_lines(fact: DataFrame, rates: DataFrame, tolerance_percent: int =
 
 def bu_rate_check(spark: SparkSession, source: str, tolerance_percent: int = 10) -> DataFrame:
     """Lines booked at a rate that the month's average rates do not support."""
-    tables = open_tables(spark, source)
-    rates = monthly_rates(tables.staged("fx_avg_rate"))
-    return off_market_lines(sales_lines(tables), rates, tolerance_percent)
+    fact, rates = mart(spark, source, "sales_fact"), mart(spark, source, "monthly_rates")
+    return off_market_lines(fact, rates, tolerance_percent)

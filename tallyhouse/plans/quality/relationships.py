@@ -40,6 +40,8 @@ def check_relationships(tables: RawTables) -> DataFrame:
             F.when(F.col("violation_count") == 0, "PASS").otherwise("FAIL").alias("status"),
             F.when(F.size("codes") > 0, F.array_join("codes", ", ")).alias("missing_values"),
         )
+        .coalesce(1)
+        .sortWithinPartitions("check_no")
     )
 
 
@@ -61,7 +63,8 @@ def quality_report(spark: SparkSession, source: str, model: Model = SALES) -> Da
 
 def orphans(spark: SparkSession, source: str, check_no: int, model: Model = SALES) -> DataFrame:
     """The rows that violate one check, in full, so that they can be repaired at their source."""
-    return orphan_rows(open_tables(spark, source, model).business, _numbered(model, Check)[check_no])
+    check = _numbered(model, Check)[check_no]
+    return orphan_rows(open_tables(spark, source, model).business, check)
 
 
 def orphan_line_transaction(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,9 @@
 WITH invoices AS (
     SELECT
         transaction_nsid, customer_nsid, transaction_date,
-        list_sort(list(json_array(item_nsid, quantity::TEXT, foreign_amount::TEXT, foreign_currency)::TEXT))
-            AS lines
+        list_sort(list(
+            json_array(item_nsid, quantity::TEXT, foreign_amount::TEXT, foreign_currency)::TEXT
+        )) AS lines
     FROM {{transaction_merge}} JOIN {{transactionline_upsert}} USING (transaction_nsid)
     WHERE lower(transaction_type) = 'invoice'
         AND customer_nsid IS NOT NULL

@@ -16,7 +16,8 @@ quotes AS (
 )
 SELECT *, CASE
     WHEN NOT EXISTS (FROM quotes WHERE quoted = currency) THEN 'never_quoted'
-    WHEN NOT EXISTS (FROM quotes WHERE quoted = currency AND month = month_start) THEN 'month_missing'
+    WHEN NOT EXISTS (FROM quotes WHERE quoted = currency AND month = month_start)
+        THEN 'month_missing'
     ELSE 'rate_unusable'
 END AS reason
 FROM used

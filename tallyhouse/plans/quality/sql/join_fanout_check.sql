@@ -1,6 +1,8 @@
 WITH parents AS MATERIALIZED {{parent_values}},
 children AS MATERIALIZED (
-    SELECT *, (SELECT count(*) FROM parents p WHERE p.check_no = c.check_no AND p.value = c.value) AS n
+    SELECT
+        *,
+        (SELECT count(*) FROM parents p WHERE p.check_no = c.check_no AND p.value = c.value) AS n
     FROM {{child_values}} c
 ),
 unused AS (SELECT DISTINCT * FROM parents ANTI JOIN children USING (check_no, value))

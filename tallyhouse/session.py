@@ -20,7 +20,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every Column operation doubles the time to build a plan.
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every Column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -62,7 +66,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Metadata, such as a list of files, as a DataFrame whose exact size Spark knows."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -71,10 +71,14 @@ class Archive:
     def headers(self) -> dict[ArchivedFile, Header]:
         # The list of line numbers reaches the scan, which can then skip nearly all of a file.
         line_no = F.col("line_no")
-        is_header = line_no.isin(list({file.header_line_no for file in self.files}))
-        rows = self._lines_of(self.files).where(is_header & (line_no == F.col("_header_line_no")))
-        texts = {(row.delivery_date, row.file_name): row.line_text for row in rows.collect()}
-        return {f: Header(f.entity, header_names(texts[f.delivery_date, f.name])) for f in self.files}
+        first_lines = (
+            self._lines_of(dict.fromkeys(self.files, ()))
+            .where(line_no.isin(list({file.header_line_no for file in self.files})))
+            .where(line_no == F.col("_header_line_no"))
+            .collect()
+        )
+        names = {(r.delivery_date, r.file_name): header_names(r.line_text) for r in first_lines}
+        return {f: Header(f.entity, names[f.delivery_date, f.name]) for f in self.files}
 
     def records(self, files: Sequence[ArchivedFile]) -> DataFrame:
         """The records of ``files`` with the layout of their file, from a single scan."""
@@ -82,7 +86,7 @@ class Archive:
 
     def records_with(self, details: dict[ArchivedFile, tuple], schema: str) -> DataFrame:
         """The records of the given files, each with its file's ``details`` as further columns."""
-        lines = self._lines_of(list(details), list(details.values()), schema)
+        lines = self._lines_of(details, schema)
         is_record = (F.col("line_no") > F.col("_header_line_no")) & ~is_blank(F.col("line_text"))
         return lines.where(is_record).drop("_header_line_no")
 
@@ -92,9 +96,9 @@ class Archive:
         Long files are written by many tasks and so come out in pieces.
         """
         workspace = scratch_folder(self.spark, "restored")
-        numbers = [(number,) for number in range(len(self.files))]
+        numbers = {file: (number,) for number, file in enumerate(self.files)}
         (
-            self._lines_of(self.files, numbers, "file_no int")
+            self._lines_of(numbers, "file_no int")
             .select("file_no", "line_no", "line_text")
             .repartitionByRange("file_no", "line_no")
             .sortWithinPartitions("file_no", "line_no")
@@ -116,14 +120,11 @@ class Archive:
             storage.rename(written, f"{landing}/{file.delivery_date}/{file.name}")
         return landing
 
-    def _lines_of(
-        self, files: Sequence[ArchivedFile], details: Sequence[tuple] = (), schema: str = ""
-    ) -> DataFrame:
-        rows = [
-            (file.delivery_date, file.name, file.header_line_no, *(details[i] if details else ()))
-            for i, file in enumerate(files)
-        ]
-        columns = filter(None, ["delivery_date date, file_name string, _header_line_no long", schema])
-        per_file = small_frame(self.spark, rows, ", ".join(columns))
-        named = self.lines.where(F.col("file_name").isin(list({file.name for file in files})))
+    def _lines_of(self, details: dict[ArchivedFile, tuple], *schema: str) -> DataFrame:
+        per_file = small_frame(
+            self.spark,
+            [(f.delivery_date, f.name, f.header_line_no, *more) for f, more in details.items()],
+            ", ".join(["delivery_date date, file_name string, _header_line_no bigint", *schema]),
+        )
+        named = self.lines.where(F.col("file_name").isin(list({file.name for file in details})))
         return named.join(F.broadcast(per_file), ["delivery_date", "file_name"])

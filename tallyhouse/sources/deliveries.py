@@ -22,8 +22,8 @@ from tallyhouse.sources.files import FileSystem, literal_path
 COMPLETE_MARKER = "_SUCCESS"
 PART_PREFIX = "part-"
 
-# Sorting the records by these columns gives their order in the file.
-FILE_ORDER = ("_part_name_length", "_part_name", "_split_start", "_scan_id")
+# These columns identify the split that a record was read from, and put the splits in file order.
+SPLIT_ORDER = ("_part_name_length", "_part_name", "_split_start")
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,9 @@ def read_header(spark: SparkSession, file: DeliveredFile, entity: Entity) -> Hea
 
 
 def read_records(spark: SparkSession, file: DeliveredFile) -> DataFrame:
-    """The file's lines but the header and blank ones, as ``line_text`` with ``FILE_ORDER``."""
-    lines = _scan(spark, file.parts[:1]).where(F.col("_scan_id") > 0)
+    """The file's lines but the header and blank ones, as ``line_text`` with ``SPLIT_ORDER``."""
+    # In the scan of a single file, only its first line has the id 0.
+    lines = _scan(spark, file.parts[:1]).where(F.monotonically_increasing_id() > 0)
     if file.parts[1:]:
         lines = lines.unionByName(_scan(spark, file.parts[1:]))
     return lines.where(~is_blank(F.col("line_text")))
@@ -114,5 +115,4 @@ def _scan(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
         "length(_metadata.file_name) AS _part_name_length",
         "_metadata.file_name AS _part_name",
         "_metadata.file_block_start AS _split_start",
-        "monotonically_increasing_id() AS _scan_id",
     )

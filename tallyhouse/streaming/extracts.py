@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import FaultyFile
 from tallyhouse.functions.text import is_any_of
@@ -17,6 +18,7 @@ from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.streaming.job import StreamingJob
 from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse.audit import RUNNING
 from tallyhouse.warehouse.journal import Journal
 
 RUN_NAME = "streamed_ingestion"
@@ -44,6 +46,10 @@ class SnapshotWatcher(StreamingJob):
         """What became of each file: LOADED, REFUSED with a reason, or SUPERSEDED by a newer one."""
         return self._outcomes.read(_OUTCOME_SCHEMA)
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._close_interrupted_runs()
+        return super().start(every)
+
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING_SCHEMA)
         files = reader.option("recursiveFileLookup", True).load(literal_path(self.landing))
@@ -52,17 +58,16 @@ class SnapshotWatcher(StreamingJob):
         return named.where(is_any_of("name", *(e.file_name for e in self.warehouse.model.entities)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._close_interrupted_runs()
         # Newest first, so that a backlog is not loaded only to be replaced at once.
         for folder, name in sorted(batch.distinct().collect(), reverse=True):
             day, key = deliveries.delivery_date_of(folder), f"{folder}-{name}"
             if day is None or self._outcomes.get(key):
                 continue
             files = deliveries.list_files(self.spark, f"{self.landing}/{folder}")
-            for entity, chosen in deliveries.choose_entity_files(files, self.warehouse.model).items():
-                if chosen == name:
-                    outcome = self._take_in(entity, day, files[name])
-                    self._outcomes.add(key, {"delivery_date": day, "source_file_name": name, **outcome})
+            chosen = deliveries.choose_entity_files(files, self.warehouse.model)
+            if entity := {file_name: entity for entity, file_name in chosen.items()}.get(name):
+                outcome = self._take_in(entity, day, files[name])
+                self._outcomes.add(key, {"delivery_date": day, "source_file_name": name, **outcome})
 
     def _take_in(self, entity: Entity, day: date, file: DeliveredFile) -> dict[str, str]:
         last = self.warehouse.audit.last_load(entity.raw_table)
@@ -83,9 +88,10 @@ class SnapshotWatcher(StreamingJob):
         audit = self.warehouse.audit
         loads = (audit.last_load(entity.raw_table) for entity in self.warehouse.model.entities)
         committed = {load.run_id for load in loads if load}
-        for run in audit.unfinished_runs(RUN_NAME):
-            error = None if run.run_id in committed else InterruptedError("stopped before its load")
-            audit.finish_run(run, error)
+        for run in audit.runs_named(RUN_NAME):
+            if run.status == RUNNING:
+                stopped = InterruptedError("stopped before its load")
+                audit.finish_run(run, None if run.run_id in committed else stopped)
 
 
 def stream_extract_ingest(spark: SparkSession, source: str, batches: int = 2) -> DataFrame:
@@ -94,15 +100,19 @@ def stream_extract_ingest(spark: SparkSession, source: str, batches: int = 2) ->
     The deliveries are dealt to ``batches`` instalments in turn, so some arrive after newer ones.
     """
     model = SALES.only(TRANSACTION.name)
-    restored = list(deliveries.list_deliveries(spark, Archive.open(spark, source, model).restore()).items())
+    restored = Archive.open(spark, source, model).restore()
+    folders = list(deliveries.list_deliveries(spark, restored).items())
     workspace = scratch_folder(spark, "replay")
     for number in range(batches):
         warehouse = Warehouse(spark, f"{workspace}/warehouse", model=model)
         watcher = SnapshotWatcher(warehouse, f"{workspace}/landing")
-        for day, folder in restored[number::batches]:
+        for day, folder in folders[number::batches]:
             FileSystem(spark, folder).rename(folder, f"{watcher.landing}/{day}")
         watcher.catch_up()
 
     load = warehouse.audit.last_load(TRANSACTION.raw_table)
-    delivery_date = F.lit(load and load.delivery_date).cast("date").alias("delivery_date")
-    return warehouse.raw(TRANSACTION.name).select(*TRANSACTION.columns, delivery_date, "source_file_name")
+    return warehouse.raw(TRANSACTION.name).select(
+        *TRANSACTION.columns,
+        F.lit(load and load.delivery_date).cast("date").alias("delivery_date"),
+        "source_file_name",
+    )

@@ -27,8 +27,8 @@ class LineDeduplication(ChangeFeedJob):
 
     def __init__(self, spark: SparkSession, landing: str, folder: str):
         super().__init__(spark, landing, folder)
-        stripes = id_stripes("transaction_nsid")
-        self.table = VersionedTable(spark, f"{folder}/distinct_lines", TRANSACTION_LINE.schema, stripes)
+        schema, stripes = TRANSACTION_LINE.schema, id_stripes("transaction_nsid")
+        self.table = VersionedTable(spark, f"{folder}/distinct_lines", schema, stripes)
 
     def stream(self) -> DataFrame:
         return self.arriving(TRANSACTION_LINE)
@@ -137,12 +137,16 @@ class QualityMonitor(ChangeFeedJob):
         )
 
 
-def stream_line_dedup(spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_line_dedup(
+    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Replay the raw lines through ``LineDeduplication``."""
     return replay(LineDeduplication, open_tables(spark, source), batches)
 
 
-def stream_daily_totals(spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Replay the raw lines through ``DailyTotals``."""
     return replay(DailyTotals, open_tables(spark, source), batches)
 

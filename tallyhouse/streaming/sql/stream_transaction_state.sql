@@ -5,8 +5,9 @@ SELECT
 FROM (
     SELECT
         transaction_nsid,
-        first(transaction_status ORDER BY transaction_last_modified_date DESC, transaction_status DESC)
-            AS transaction_status,
+        first(
+            transaction_status ORDER BY transaction_last_modified_date DESC, transaction_status DESC
+        ) AS transaction_status,
         min(transaction_last_modified_date) AS first_modified,
         max(transaction_last_modified_date) AS last_modified
     FROM {{stg_transaction}}

@@ -32,7 +32,8 @@ class TransactionState(ChangeFeedJob):
 
     def __init__(self, spark: SparkSession, landing: str, folder: str):
         super().__init__(spark, landing, folder)
-        self.table = VersionedTable(spark, f"{folder}/transaction_state", self._SCHEMA, id_stripes(_ID))
+        stripes = id_stripes(_ID)
+        self.table = VersionedTable(spark, f"{folder}/transaction_state", self._SCHEMA, stripes)
 
     def stream(self) -> DataFrame:
         versions = self.arriving(TRANSACTION).select(
@@ -81,13 +82,14 @@ class UnmatchedLines(ChangeFeedJob):
     def __init__(self, spark: SparkSession, landing: str, folder: str, days: int = 30):
         super().__init__(spark, landing, folder)
         self._days = days
-        self._spans = VersionedTable(spark, f"{folder}/header_spans", self._SPANS, id_stripes(_ID))
-        self.table = VersionedTable(spark, f"{folder}/unmatched_lines", self._LINES, id_stripes(_ID))
+        stripes = id_stripes(_ID)
+        self._spans = VersionedTable(spark, f"{folder}/header_spans", self._SPANS, stripes)
+        self.table = VersionedTable(spark, f"{folder}/unmatched_lines", self._LINES, stripes)
 
     def stream(self) -> DataFrame:
         lines = without_nulls(self.arriving(TRANSACTION_LINE), _ID, _LINE_TIME)
         headers = without_nulls(self.arriving(TRANSACTION), _ID, _HEADER_TIME)
-        return union_all([lines.select(*self.table.schema.names), headers.select(_ID, _HEADER_TIME)])
+        return union_all([lines, headers]).select(*self.table.schema.names, _HEADER_TIME)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The spans are committed first and can be merged twice; the lines can be added only once.

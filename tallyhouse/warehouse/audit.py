@@ -62,6 +62,11 @@ class Run:
     failed_file: str | None = None
     error_message: str | None = None
 
+    @property
+    def is_settled(self) -> bool:
+        """Whether it succeeded or refused a file, rather than being cut short by anything else."""
+        return self.status == SUCCESS or self.failed_file is not None
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -110,20 +115,12 @@ class AuditTrail:
         """One row per committed table load."""
         return self._loads.read(LOAD_SCHEMA)
 
-    def last_run(self, run_name: str) -> Run | None:
-        """Of the runs with that name, the latest one for the latest delivery."""
-        if not self._events.exists():
-            return None
-        named = self.runs().where(F.col("run_name") == run_name)
-        last = named.orderBy(F.desc("delivery_date"), F.desc("start_time")).first()
-        return Run(**last.asDict()) if last else None
-
-    def unfinished_runs(self, run_name: str) -> list[Run]:
-        """The runs with that name that are still going, or that a crash cut short."""
+    def runs_named(self, run_name: str) -> list[Run]:
+        """The runs with that name, oldest first."""
         if not self._events.exists():
             return []
-        runs = self.runs().where((F.col("run_name") == run_name) & (F.col("status") == RUNNING))
-        return [Run(**row.asDict()) for row in runs.collect()]
+        named = self.runs().where(F.col("run_name") == run_name).collect()
+        return sorted((Run(**row.asDict()) for row in named), key=lambda run: run.start_time)
 
     def last_load(self, table_name: str) -> TableLoad | None:
         return self._last_loads.get(table_name)
@@ -142,7 +139,7 @@ class AuditTrail:
             run,
             end_time=max(self._clock(), run.start_time),
             status=SUCCESS if error is None else FAILED,
-            failed_file=error.file_name if isinstance(error, LoadError) else None,
+            failed_file=error.subject if isinstance(error, LoadError) else None,
             error_message=None if error is None else f"{type(error).__name__}: {error}",
         )
         self._events.add(f"{run.run_id}-end", asdict(ended))

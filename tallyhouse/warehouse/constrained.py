@@ -69,4 +69,5 @@ class ConstrainedTable:
         refused_by = [f"NOT NULL ({column})" for flag, column in gaps.items() if found[flag]]
         if found["_duplicates"]:
             refused_by.append(f"PRIMARY KEY ({', '.join(self._key)})")
-        return AppendResult(found["_offered"], found["_null"], found["_duplicates"], tuple(refused_by))
+        counts = found["_offered"], found["_null"], found["_duplicates"]
+        return AppendResult(*counts, tuple(refused_by))

@@ -38,7 +38,9 @@ class Namespace:
 
     def point_table_at(self, table: str, folder: str) -> None:
         """Switch readers to other files in one step. Running queries keep the old ones."""
-        self._spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {string_literal(folder)}")
+        self._spark.sql(
+            f"ALTER TABLE {self.qualified(table)} SET LOCATION {string_literal(folder)}"
+        )
 
     def refresh_table(self, table: str) -> None:
         self._spark.catalog.refreshTable(self.qualified(table))

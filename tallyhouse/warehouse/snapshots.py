@@ -13,7 +13,7 @@ from tallyhouse.errors import RowCountMismatch
 from tallyhouse.functions.calendar import utc_now
 from tallyhouse.model import SALES, Entity, Model
 from tallyhouse.operators.columns import bind_by_name, raw_defaults, with_lineage
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.staging import staged_columns
 from tallyhouse.session import small_frame
 from tallyhouse.sources.files import FileSystem, literal_path
@@ -78,6 +78,13 @@ class Warehouse(RawTables):
             return small_frame(self.spark, [], declared.raw_schema)
         return self._read(declared, load.snapshot)
 
+    def staged(self, entity: str) -> DataFrame:
+        """The entity's staging view, which is the catalog's if it has been set up there."""
+        declared = self.model.entity(entity)
+        if self.namespace and self._is_set_up and declared.is_staged:
+            return self.spark.table(self.namespace.qualified(declared.staging_view))
+        return super().staged(entity)
+
     def set_up(self) -> "Warehouse":
         """Create whatever is absent. It is safe to repeat, and no rows are touched.
 
@@ -131,28 +138,27 @@ class Warehouse(RawTables):
         declared = self.model.entity(entity)
         start_time = self._clock()
         if declared.identity and declared.identity not in rows.columns:
-            rows = rows.withColumn("_scan_id", F.monotonically_increasing_id())
-            rows = self.with_identity(rows, declared, ["_scan_id"]).drop("_scan_id")
+            rows = number_rows(rows, declared.identity, self.next_identity(declared))
         if not keep_lineage:
             rows = with_lineage(rows, run.run_id, start_time, source_name)
         rows = bind_by_name(rows, declared.raw_schema, raw_defaults(start_time))
 
         folder = f"{declared.raw_table}/{uuid.uuid4().hex}"
         sent = Observation()
-        measures = F.count("*").alias("rows"), F.max(declared.identity or F.lit(0)).alias("identity")
-        self.write_rows(declared, rows.observe(sent, *measures), f"{self.folder}/{folder}")
+        greatest_id = F.coalesce(F.max(declared.identity or F.lit(0)), F.lit(0))
+        counted = rows.observe(sent, F.count("*").alias("rows"), greatest_id.alias("identity"))
+        self.write_rows(declared, counted, f"{self.folder}/{folder}")
+        expected, identity = sent.get["rows"], sent.get["identity"]
 
         stored = self._read(declared, folder)
-        if not keep_lineage:
-            stored = stored.where(F.col("run_id") == run.run_id)
-        (expected, identity), found = sent.get.values(), stored.count()
+        found = (stored if keep_lineage else stored.where(F.col("run_id") == run.run_id)).count()
         if found != expected:
             reason = f"expected {expected} rows in {declared.raw_table}, stored {found}"
             raise RowCountMismatch(source_name, reason)
-        return Snapshot(run, declared, source_name, expected, found, start_time, folder, identity or 0)
+        return Snapshot(run, declared, source_name, expected, found, start_time, folder, identity)
 
     def write_rows(self, entity: Entity, rows: DataFrame, path: str) -> None:
-        """Store rows as Parquet. Override it to sort a table or to pass options to the writer."""
+        """Store rows as Parquet. Override it to pass options, such as a codec, to the writer."""
         rows.write.parquet(path)
 
     def publish(self, snapshot: Snapshot) -> TableLoad:
@@ -170,16 +176,17 @@ class Warehouse(RawTables):
             end_time=max(self._clock(), snapshot.start_time),
             status=audit.SUCCESS,
             snapshot=snapshot.folder,
-            last_identity=max(self._last_identity(snapshot.entity), snapshot.greatest_identity),
+            last_identity=max(self.next_identity(snapshot.entity) - 1, snapshot.greatest_identity),
         )
         self.audit.record_load(load)
         if self.namespace:
             self.namespace.point_table_at(table, self._folder_of(table))
         return load
 
-    def with_identity(self, rows: DataFrame, entity: Entity, order: list[str]) -> DataFrame:
-        """Number ``rows`` in ``order``, carrying on after the last id the table ever gave."""
-        return number_rows(rows, entity.identity, order, start=self._last_identity(entity) + 1)
+    def next_identity(self, entity: Entity) -> int:
+        """The id after the last one that the entity's table ever gave to a row."""
+        load = self.audit.last_load(entity.raw_table)
+        return load.last_identity + 1 if load else 1
 
     def truncate_all(self) -> None:
         """Empty every table, the audit tables and any others in the namespace included.
@@ -226,10 +233,6 @@ class Warehouse(RawTables):
         path = literal_path(f"{self.folder}/{snapshot}")
         return self.spark.read.schema(entity.raw_schema).parquet(path)
 
-    def _last_identity(self, entity: Entity) -> int:
-        load = self.audit.last_load(entity.raw_table)
-        return load.last_identity if load else 0
-
     def _folder_of(self, table: str) -> str:
         """The existing folder in which the catalog should look for the table's rows."""
         if load := self.audit.last_load(table):

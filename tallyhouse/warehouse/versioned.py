@@ -14,11 +14,12 @@ from tallyhouse.session import small_frame
 from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.warehouse.journal import Journal
 
+_VERSIONS = "versions"
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
-# A write to only a few partitions is still shared among about this many tasks.
-_LEAST_WRITERS = 8
+# Up to this many partitions, every task may write a file to each, which saves a shuffle.
+_FEW_PARTITIONS = 4
 
 # The layout of tables partitioned by id. Changing it requires rebuilding those tables.
 _IDS_PER_STRIPE_BITS = 22
@@ -64,10 +65,10 @@ class VersionedTable:
         schema: StructType | str | None = None,
         partition_by: Column | None = None,
     ):
-        self.location = location
+        self.location = location.rstrip("/")
         self._spark = spark
         self._partition_by = None if partition_by is None else partition_by.cast("string")
-        self._versions = Journal(spark, f"{location}/versions")
+        self._versions = Journal(spark, f"{location}/{_VERSIONS}")
         self.current = self.version(self._versions.last_number())
         if schema is None and self.current.schema is None:
             raise FileNotFoundError(f"There is no table at {location}.")
@@ -75,6 +76,15 @@ class VersionedTable:
             schema = StructType.fromDDL(schema)
         self.schema = (schema or StructType.fromJson(self.current.schema)).toNullable()
 
+    @staticmethod
+    def exists_at(spark: SparkSession, location: str) -> bool:
+        return Journal(spark, f"{location}/{_VERSIONS}").last_number() > 0
+
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return sorted(self.current.folders)
+
     def version(self, number: int) -> Version:
         """An earlier state of the table. Version 0 is the empty table."""
         return Version(**self._versions.get(number)) if number else Version()
@@ -83,9 +93,7 @@ class VersionedTable:
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of some or all partitions. The files of the others are not even listed."""
-        folders = (version or self.current).folders
-        wanted = folders if partitions is None else set(partitions)
-        paths = [f"{self.location}/{f}" for name in sorted(wanted) for f in folders.get(name, [])]
+        paths = self._paths(version or self.current, partitions)
         if not paths:
             return small_frame(self._spark, [], self.schema)
         return self._spark.read.schema(self.schema).parquet(*map(literal_path, paths))
@@ -130,10 +138,27 @@ class VersionedTable:
 
     def compact(self, most_appends: int) -> None:
         """Rewrite each partition that is scattered over more than ``most_appends`` folders."""
-        scattered = [n for n, folders in self.current.folders.items() if len(folders) > most_appends]
+        folders = self.current.folders
+        scattered = [name for name in folders if len(folders[name]) > most_appends]
         if scattered:
             self.overwrite(self.read(scattered), scattered)
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the latest versions needs, for a retention job to delete."""
+        first = max(self.current.number - keep_versions + 1, 1)
+        versions = map(self.version, range(first, self.current.number + 1))
+        needed = {path for version in versions for path in self._paths(version, None)}
+        storage = FileSystem(self._spark, self.location)
+        unused = []
+        for write in storage.entries(f"{self.location}/data"):
+            partitions = [entry.path for entry in storage.entries(write.path) if entry.is_folder]
+            unused += [path for path in partitions or [write.path] if path not in needed]
+        return unused
+
+    def _paths(self, version: Version, partitions: Collection[str] | None) -> list[str]:
+        names = sorted(version.folders if partitions is None else set(partitions))
+        return [f"{self.location}/{f}" for name in names for f in version.folders.get(name, [])]
+
     def _write(self, rows: DataFrame, partitions: Collection[str] | None) -> dict[str, list[str]]:
         if partitions is not None and not partitions:
             return {}
@@ -144,12 +169,11 @@ class VersionedTable:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
 
-        # Rebalancing gathers a small partition into one file and splits a hot one among tasks.
-        shares = max(_LEAST_WRITERS // len(partitions), 1) if partitions else 1
-        share = F.pmod(F.hash(*rows.columns), F.lit(shares)) if shares > 1 else F.lit(0)
-        routed = rows.withColumns({_PARTITION: self._partition_by, "_share": share})
-        balanced = routed.hint("rebalance", _PARTITION, "_share").drop("_share")
-        balanced.write.partitionBy(_PARTITION).parquet(path)
+        routed = rows.withColumn(_PARTITION, self._partition_by)
+        if partitions is None or len(partitions) > _FEW_PARTITIONS:
+            # Rebalancing gathers a small partition into one file and splits a hot one.
+            routed = routed.hint("rebalance", _PARTITION)
+        routed.write.partitionBy(_PARTITION).parquet(path)
 
         written = {
             unquote(entry.name.removeprefix(f"{_PARTITION}=")): [f"{folder}/{entry.name}"]

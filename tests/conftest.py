@@ -10,10 +10,13 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with summer time, so that any dependence on zones shows."""
+    """A local session in a time zone with summer time, so that any dependence on zones shows.
+
+    As on a cluster, a task that fails is run again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -44,9 +44,9 @@ def write_archive(folder: Path, deliveries: Deliveries) -> str:
         for place, line in enumerate(lines)
     ]
     random.Random(0).shuffle(rows)
-    schema = pa.schema(
-        {"delivery_date": "date32", "file_name": "string", "line_no": "int64", "line_text": "string"}
-    )
+    types = ["date32", "string", "int64", "string"]
+    names = ["delivery_date", "file_name", "line_no", "line_text"]
+    schema = pa.schema(zip(names, types, strict=True))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), folder / "extract_lines.parquet")
@@ -68,23 +68,35 @@ def write_landing(folder: Path, deliveries: Deliveries) -> str:
     return str(folder)
 
 
-_NAMES = [
-    *("Acme Ltd", " acme, ltd. ", "ACME LTD", "Acme Ltée", "Akme Ltd", "Acme", "Straße & Söhne"),
-    *('Bolt; "Nut"', "Bolt\t", "\u00a0Bolt", "A", "b", "😀 Tools", "Tools", " ., ", "all", "  ", ""),
-]
+_SIMILAR_NAMES = ["Acme Ltd", " acme, ltd. ", "ACME LTD", "Acme Ltée", "Akme Ltd", "Acme"]
+_ODD_NAMES = ["Straße & Söhne", 'Bolt; "Nut"', "Bolt\t", "\u00a0Bolt", "A", "b", "😀 Tools"]
+_NAMES = [*_SIMILAR_NAMES, *_ODD_NAMES, "Tools", " ., ", "all", "  ", ""]
 _CURRENCIES = ["USD", "usd", "EKO", "eko", "BRK", "CIL", "DUN", "NIL", "É ", "\tX", " ", ""]
 _CODES = ["N-1", " n-1", "S-2", "süd", "Maß", "GONE", "all", " "]
 _TYPES = ["Stock", "stock ", "Kit", "Service", ""]
 _DAYS = [
-    *(date(2023, 1, 31), date(2023, 3, 1), date(2024, 1, 15), date(2024, 2, 29), date(2024, 3, 10)),
-    *(date(2024, 3, 31), date(2025, 1, 1), date(2025, 3, 5), date(2025, 10, 2), date(2025, 12, 1)),
+    date(2023, 1, 31),
+    date(2023, 3, 1),
+    date(2024, 1, 15),
+    date(2024, 2, 29),
+    date(2024, 3, 10),
+    date(2024, 3, 31),
+    date(2025, 1, 1),
+    date(2025, 3, 5),
+    date(2025, 10, 2),
+    date(2025, 12, 1),
 ]
 # The first of these times does not exist in New York, and the next two lie just 30 days from it.
 _GAP = datetime(2024, 3, 10, 2, 30)
 _TIMES = [
-    *(_GAP, _GAP + timedelta(days=30), _GAP - timedelta(days=30, microseconds=1)),
-    *(datetime(2023, 12, 31, 23, 59, 59), datetime(2025, 11, 2, 1, 30), datetime(1969, 12, 31, 23)),
+    _GAP,
+    _GAP + timedelta(days=30),
+    _GAP - timedelta(days=30, microseconds=1),
+    datetime(2023, 12, 31, 23, 59, 59),
+    datetime(2025, 11, 2, 1, 30),
+    datetime(1969, 12, 31, 23),
 ]
+_ODD_NUMBERS = ["inv-3", " CN-1 ", f"CN-{10**18 - 1}", f"CN-{10**18}", "CN-٣", "X-1\r", "7"]
 _TRANSACTIONS = [1] * 40 + [*range(2, 80), -7, 0, 2**22, 2**40, 2**63 - 1, -(2**63)]
 _AMOUNTS = ["0", "0.01", "0.05", "-0.05", "19.99", "20", "21", "-20", "2100", "1234567.89"]
 _RATES = ["0", "-1", "1", "1.1", "0.9", "0.5", "1.10000001", "0.33333333", "2"]
@@ -117,10 +129,7 @@ _CHOICES = {
     "sales_amount_bu_currency": [*map(Decimal, _AMOUNTS), Decimal("9999999999999999.99")],
     "transaction_type": ["Invoice", "INVOICE ", "credit note", "Sales Order", "Opportunity", ""],
     "transaction_status": ["Open", "open ", "Won", "LOST", " "],
-    "transaction_number": [
-        *(f"INV-{n:04}" for n in range(0, 90, 2)),
-        *("inv-3", " CN-1 ", "CN-999999999999999999", "CN-1000000000000000000", "CN-٣", "X-1\r", "7"),
-    ],
+    "transaction_number": [f"INV-{n:04}" for n in range(0, 90, 2)] + _ODD_NUMBERS,
     "transaction_date": _DAYS,
     "expected_delivery_date": [*_DAYS, date(2025, 12, 31), date(2025, 11, 30), date(2025, 10, 1)],
     "transaction_last_modified_date": _TIMES,
@@ -162,7 +171,8 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
     pick = random.Random(seed)
 
     def row(names: list[str]) -> dict:
-        return {n: pick.choice(_CHOICES[n]) for n in names if n in _CHOICES and pick.random() > 0.06}
+        filled = (name for name in names if name in _CHOICES and pick.random() > 0.06)
+        return {name: pick.choice(_CHOICES[name]) for name in filled}
 
     rows = {
         entity.name: [row(entity.raw_schema.names) for _ in range(_ROW_COUNTS[entity.name])]
@@ -205,7 +215,8 @@ def awkward_deliveries(seed: int = 0) -> Deliveries:
 
     def extract(entity: str, start: int = 0, backwards: bool = False, omit: str = "") -> list[str]:
         columns = [f.name for f in SALES.entity(entity).delivered_fields if f.name != omit]
-        return as_csv(rows[entity][start : start + 150], columns[:: -1 if backwards else 1], backwards)
+        header = columns[::-1] if backwards else columns
+        return as_csv(rows[entity][start : start + 150], header, day_first=backwards)
 
     sheet = "original_currency;target_currency"
     return {
@@ -213,7 +224,9 @@ def awkward_deliveries(seed: int = 0) -> Deliveries:
             **{e.file_name: extract(e.name) for e in SALES.entities if not e.sheet},
             "fx_avg_rate.csv": [
                 f'note;{sheet};"31/01/2024"; 29/02/2024 ;2024-03-31;1/4/2024',
-                *("x;EKO;USD;0.123456785;n/a;1;1", ';eko;"";-0.000000005;0,75;;', ";;;;7;;"),
+                "x;EKO;USD;0.123456785;n/a;1;1",
+                ';eko;"";-0.000000005;0,75;;',
+                ";;;;7;;",
             ],
             "notes.csv": ["topic", "stock take"],
             "old/customer.csv": ["whatever"],
@@ -221,22 +234,37 @@ def awkward_deliveries(seed: int = 0) -> Deliveries:
         "2025-02-01": {
             "Customer.csv": ["passed over for the next, whose name is greater"],
             "customer.CSV": [*extract("customer", 5, backwards=True), "", "   "],
-            "sales_budget.csv": [*extract("sales_budget", 20, omit="budget_year"), " ", ";;;;;1.005"],
+            "sales_budget.csv": [
+                *extract("sales_budget", 20, omit="budget_year"),
+                " ",
+                ";;;;;1.005",
+            ],
             "TRANSACTION.csv": extract("transaction", 10, backwards=True),
             "transactionline.csv": [
                 "quantity;foreign_amount;transaction_nsid;foreign_currency",
-                *("99999999999999.99995;1;1;", "1;1,5;1;", "1;1;9223372036854775808;EURO", "\t"),
+                "99999999999999.99995;1;1;",
+                "1;1,5;1;",
+                "1;1;9223372036854775808;EURO",
+                "\t",
             ],
             "user_rls.csv": extract("user_rls", 30),
         },
         "2025-03-01": {
             "customer.csv": ["customer_name;customer_name;colour;colour", "a;b;c;d", "a;b"],
             "fx_avg_rate.csv": ["original_currency;31/02/2024;31/02/2024", "EKO;1;1"],
-            "sales_budget.csv": ["budget_year;budget_date", "2147483648;29/02/2023", "2024.0;2024-13-01"],
+            "sales_budget.csv": [
+                "budget_year;budget_date",
+                "2147483648;29/02/2023",
+                "2024.0;2024-13-01",
+            ],
             "transaction.csv": [
                 *extract("transaction", 300),
-                *("x;;;;;;;;", "1;2", ";;;;;;2024-01-01 00:00:00;2024-01-01;", ";" * 9),
-                *(";;;;;;;01/01/2024 25:00:00;", f";;;{'é' * 100};{'😀' * 100} ;;;;"),
+                "x;;;;;;;;",
+                "1;2",
+                ";;;;;;2024-01-01 00:00:00;2024-01-01;",
+                ";" * 9,
+                ";;;;;;;01/01/2024 25:00:00;",
+                f";;;{'é' * 100};{'😀' * 100} ;;;;",
             ],
         },
         "2025-04-01": {"readme.txt": ["nothing this month"], " item.csv": ["item_nsid"]},
@@ -249,7 +277,7 @@ def awkward_deliveries(seed: int = 0) -> Deliveries:
         "2025-06-01": {
             "customer.csv": [*extract("customer"), "99;" + '"' + '""' * 255 + '";'],
             "fx_avg_rate.csv": [f"{sheet};30/06/2024"],
-            "sales_budget.csv": ["bu_code;sales_amount_bu_currency", "", "a;-1.005", "a;-1.005", ";"],
+            "sales_budget.csv": ["bu_code;sales_amount_bu_currency", "", *["a;-1.005"] * 2, ";"],
             "transaction.csv": extract("transaction", 10, omit="expected_delivery_date"),
             "transactionline.csv": extract("transactionline", 200, backwards=True),
         },

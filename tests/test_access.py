@@ -29,7 +29,9 @@ def test_each_shape_of_grant(spark, grant):
 def test_grants_add_up_without_combining_or_repeating_rows(spark):
     grants = [("n", "ACME", "kit"), ("s", "Bolt", "kit"), ("N, n,", " acme", "all")]
     assert seen(spark, grants, f" {USER.upper()}") == [
-        *(("N", "Acme", None), ("N", "Acme", "Kit"), ("S", "Bolt", "Kit"))
+        ("N", "Acme", None),
+        ("N", "Acme", "Kit"),
+        ("S", "Bolt", "Kit"),
     ]
 
 

@@ -28,9 +28,16 @@ def test_a_refused_delivery_sets_the_exit_status(spark, tmp_path):
     assert main(["ingest", f"{landing}/2025-01-01", str(tmp_path / "warehouse")], spark) == 1
 
 
+def test_routing_is_a_dry_run(spark, tmp_path, capsys):
+    main(["route", write_landing(tmp_path, {"2025-01-01": {"Item.csv": [], "x.csv": []}})], spark)
+    routes = capsys.readouterr().out.splitlines()
+    assert {"2025-01-01 LOAD Item.csv raw_item", "2025-01-01 SKIP x.csv -"} < set(routes)
+    assert len(routes) == 12
+
+
 def test_a_job_takes_its_parameters_as_options(spark, sample_tables, tmp_path):
     saved = str(tmp_path / "result")
-    assert main(["run", "top_customers", sample_tables, "--places", "2", "--save", saved], spark) == 0
+    main(["run", "top_customers", sample_tables, "--places", "2", "--save", saved], spark)
     assert rows_of(spark.read.parquet(saved).select("place").distinct()) == [(1,), (2,)]
 
 

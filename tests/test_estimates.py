@@ -48,7 +48,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, tables):
     quantiles = approx_amount_quantiles(spark, tables).collect()
     assert len(quantiles) == len(PERCENTILES) * len(amounts)
     for currency, percentile, count, amount in quantiles:
-        first, last = bisect_left(amounts[currency], amount) + 1, bisect_right(amounts[currency], amount)
+        first = bisect_left(amounts[currency], amount) + 1
+        last = bisect_right(amounts[currency], amount)
         slack = 0.002 * count + 1
         assert count == len(amounts[currency])
         assert first <= last

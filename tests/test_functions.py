@@ -5,8 +5,9 @@ import io
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+import hypothesis
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
@@ -24,7 +25,7 @@ from tallyhouse.functions.text import (
     string_literal,
 )
 
-few_examples = settings(max_examples=15, deadline=None, database=None)
+few_examples = hypothesis.settings(max_examples=15, deadline=None, database=None)
 
 
 def evaluate(spark, expression, values, schema="x string") -> list:
@@ -35,10 +36,22 @@ def evaluate(spark, expression, values, schema="x string") -> list:
 def test_cleaning_strips_only_outer_spaces(spark):
     values = [" a  b ", "   ", "", None, "\ta\t", "\u00a0a", " maß "]
     assert evaluate(spark, clean_text("x"), values) == [
-        *("a  b", None, None, None, "\ta\t", "\u00a0a", "maß")
+        "a  b",
+        None,
+        None,
+        None,
+        "\ta\t",
+        "\u00a0a",
+        "maß",
     ]
     assert evaluate(spark, clean_code("x"), values) == [
-        *("A  B", None, None, None, "\tA\t", "\u00a0A", "MASS")
+        "A  B",
+        None,
+        None,
+        None,
+        "\tA\t",
+        "\u00a0A",
+        "MASS",
     ]
 
 
@@ -93,7 +106,11 @@ def test_fields_survive_a_round_trip_through_csv(spark, records, quote_all):
         ),
         (
             "date",
-            {"29/02/2024": date(2024, 2, 29), "01/02/2024": date(2024, 2, 1), "0001-01-01": date.min},
+            {
+                "29/02/2024": date(2024, 2, 29),
+                "01/02/2024": date(2024, 2, 1),
+                "0001-01-01": date.min,
+            },
             ["29/02/2023", "1/2/2024", "2024-1", "2024-01-01 00:00:00", "2024/01/01", "0000-01-01"],
         ),
         (
@@ -103,9 +120,10 @@ def test_fields_survive_a_round_trip_through_csv(spark, records, quote_all):
         ),
     ],
 )
-def test_parsing_is_strict_and_never_raises(spark, request, ansi, data_type, accepted, refused):
-    with request.getfixturevalue("settings")({"spark.sql.ansi.enabled": ansi}):
-        parsed = evaluate(spark, parse(F.col("x"), DataType.fromDDL(data_type)), [*accepted, *refused])
+def test_parsing_is_strict_and_never_raises(spark, settings, ansi, data_type, accepted, refused):
+    with settings({"spark.sql.ansi.enabled": ansi}):
+        value = parse(F.col("x"), DataType.fromDDL(data_type))
+        parsed = evaluate(spark, value, [*accepted, *refused])
     assert parsed == [*accepted.values(), *(None for _ in refused)]
 
 
@@ -115,7 +133,7 @@ def test_parsing_refuses_a_type_that_extracts_do_not_have(spark):
 
 
 def test_conversion_rounds_away_from_zero_and_gives_null_on_overflow(spark):
-    cases = [("0.05", "0.1"), ("-0.05", "0.1"), ("0.01", "0.49999999"), ("9999999999999999.99", "2")]
+    cases = [("0.05", "0.1"), ("-0.05", "0.1"), ("0.01", "0.49999999"), ("5e15", "2")]
     values = [(Decimal(amount), Decimal(rate)) for amount, rate in cases]
     converted = evaluate(spark, convert(F.col("a"), F.col("r")), values, "a dec(18,2), r dec(18,8)")
     assert converted == [Decimal("0.01"), Decimal("-0.01"), Decimal("0.00"), None]
@@ -132,6 +150,7 @@ def test_totals_are_converted_with_a_single_rounding(spark, values):
 
 
 def test_calendar_helpers_ignore_the_time_zone(spark):
-    skipped_by_summer_time = datetime(2024, 3, 10, 2, 30)
-    assert evaluate(spark, timestamp_literal(skipped_by_summer_time), [""]) == [skipped_by_summer_time]
-    assert evaluate(spark, month_label("x"), [date(2025, 3, 31), None], "x date") == ["2025-03", "none"]
+    skipped_hour = datetime(2024, 3, 10, 2, 30)
+    assert evaluate(spark, timestamp_literal(skipped_hour), [""]) == [skipped_hour]
+    days = [date(2025, 3, 31), None]
+    assert evaluate(spark, month_label("x"), days, "x date") == ["2025-03", "none"]

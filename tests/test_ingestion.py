@@ -13,6 +13,7 @@ from tallyhouse.errors import FaultyFile
 from tallyhouse.model import SALES, Entity, Field, ForeignKey
 from tallyhouse.plans.ingestion import loading
 from tallyhouse.plans.ingestion.checked import findings_table, ingest_and_check
+from tallyhouse.plans.ingestion.inspection import route_landing
 from tallyhouse.plans.ingestion.loading import ingest_deliveries, ingest_folder
 from tallyhouse.plans.ingestion.rebuild import load_and_check, run_summary
 from tallyhouse.sources.deliveries import read_undeclared
@@ -69,7 +70,8 @@ def test_a_sheet_is_stored_with_one_row_per_date(warehouse, tmp_path):
 
 
 def test_windows_files_and_a_record_that_equals_the_header(warehouse, tmp_path):
-    (tmp_path / "item_pattern.csv").write_bytes("\ufeffitem_pattern\r\né\r\n\r\nitem_pattern".encode())
+    content = "\ufeffitem_pattern\r\né\r\n\r\nitem_pattern"
+    (tmp_path / "item_pattern.csv").write_bytes(content.encode())
     ingest_folder(warehouse, str(tmp_path))
     assert business(warehouse, "item_pattern") == [(None, "item_pattern"), (None, "é")]
 
@@ -86,7 +88,7 @@ def test_an_empty_file_or_one_that_is_not_utf8_is_refused(warehouse, tmp_path, c
 def test_a_missing_folder_fails_the_run(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_folder(warehouse, str(tmp_path / "nowhere"))
-    assert warehouse.audit.last_run(loading.RUN_NAME).status == "FAILED"
+    assert rows_of(warehouse.audit.runs().select("status")) == [("FAILED",)]
 
 
 @pytest.mark.parametrize("in_pieces", [False, True])
@@ -142,6 +144,31 @@ def test_an_interrupted_run_whose_folder_is_gone_is_closed(warehouse, tmp_path):
     assert rows_of(warehouse.audit.runs().select("status")) == [("FAILED",)]
 
 
+def test_a_delivery_is_tried_again_unless_one_of_its_files_was_to_blame(spark, tmp_path, caplog):
+    class Unreliable(Warehouse):
+        def write_rows(self, entity, rows, path):
+            if entity.name == "item":
+                raise OSError("storage is down")
+            super().write_rows(entity, rows, path)
+
+    files = {"customer.csv": ["customer_nsid", "1"], "item.csv": ["item_nsid", "1"]}
+    landing, location = write_landing(tmp_path / "in", {"2025-02-01": files}), f"{tmp_path}/w"
+    with pytest.raises(OSError):
+        ingest_deliveries(Unreliable(spark, location), landing)
+    write_landing(tmp_path / "in", {"2025-01-01": files})
+    warehouse = Warehouse(spark, location)
+    ingest_deliveries(warehouse, landing)
+
+    runs = run_summary(warehouse).select("status", "tables_loaded")
+    assert rows_of(runs) == [("FAILED", 1), ("SUCCESS", 1)]
+    assert "2025-01-01 is passed over for that of 2025-02-01" in caplog.text
+
+
+def test_real_folders_are_routed_as_their_archive_is(spark, tmp_path, awkward_tables):
+    routes = route_landing(spark, write_landing(tmp_path, awkward_deliveries()))
+    assert_matches_sql(routes, spec_sql("source_routing"), awkward_tables)
+
+
 def expected_findings(warehouse: Warehouse, day: date, folder: Path) -> list[tuple]:
     """The specified findings on the snapshots that were current after the delivery of ``day``."""
     with connect(write_tables(folder)) as tables:
@@ -152,13 +179,15 @@ def expected_findings(warehouse: Warehouse, day: date, folder: Path) -> list[tup
         checks = tables.sql(spec_sql("quality_report")).fetchall()
 
     measures = ("row_count", "null_key_count", "duplicate_groups")
-    findings = [(day, name, "violation_count", count, missing) for _, name, count, _, missing in checks]
+    findings = [(day, name, "violation_count", n, missing) for _, name, n, _, missing in checks]
     for view, _, *figures in profiles:
         findings += [(day, view, *pair, None) for pair in zip(measures, figures, strict=True)]
     return findings
 
 
-def test_each_good_run_is_checked_as_the_tables_then_stood(spark, sample_tables, tmp_path, namespace):
+def test_each_good_run_is_checked_as_the_tables_then_stood(
+    spark, sample_tables, tmp_path, namespace
+):
     location = str(tmp_path / "warehouse")
     findings = load_and_check(spark, sample_tables, location, namespace).collect()
 
@@ -173,7 +202,8 @@ def test_each_good_run_is_checked_as_the_tables_then_stood(spark, sample_tables,
 
 def test_a_run_that_a_crash_left_unchecked_is_checked_next_time(spark, tmp_path, caplog):
     vendor = Entity("vendor", (Field("code", StringType(), 5, is_code=True),), key=("code",))
-    order = Entity("purchase", (Field("id", LongType()), Field("seller", StringType(), is_code=True)))
+    seller = Field("seller", StringType(), is_code=True)
+    order = Entity("purchase", (Field("id", LongType()), seller))
     check = ForeignKey("Purchases missing vendors", "purchase", "seller", "vendor", "code")
     model = SALES.only().extend((vendor, order), (check,))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), model=model)
@@ -196,4 +226,5 @@ def test_a_run_that_a_crash_left_unchecked_is_checked_next_time(spark, tmp_path,
 
 def test_an_undeclared_extract_can_be_explored(spark, tmp_path):
     folder = write_folder(tmp_path, {"new.csv": ["id;day;name", '1;31/01/2024;"a;""b"", c"']})
-    assert rows_of(read_undeclared(spark, f"{folder}/new.csv")) == [(1, date(2024, 1, 31), 'a;"b", c')]
+    explored = read_undeclared(spark, f"{folder}/new.csv")
+    assert rows_of(explored) == [(1, date(2024, 1, 31), 'a;"b", c')]

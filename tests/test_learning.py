@@ -32,17 +32,20 @@ def test_every_subsidiary_with_a_past_gets_a_forecast(spark, tables):
     assert all(math.isfinite(row.forecast_usd) for row in forecast.collect())
 
 
-@pytest.mark.parametrize(("sample", "limit"), [("sample_tables", 1.25), ("large_sample_tables", 0.95)])
+@pytest.mark.parametrize(
+    ("sample", "limit"), [("sample_tables", 1.25), ("large_sample_tables", 0.95)]
+)
 def test_the_forecast_error_against_the_baseline(spark, request, sample, limit):
     months = sales_forecast(spark, request.getfixturevalue(sample)).collect()
     error = sum(abs(month.forecast_usd - float(month.actual_usd)) for month in months)
-    assert error <= limit * sum(abs(month.baseline_usd - float(month.actual_usd)) for month in months)
+    baseline_error = sum(abs(month.baseline_usd - float(month.actual_usd)) for month in months)
+    assert error <= limit * baseline_error
 
 
 def test_later_lines_never_change_a_forecast(spark, sample_tables):
     fact, start = sales_lines(ParquetTables(spark, sample_tables)), date(2025, 7, 1)
     past = fact.where(F.col("transaction_date") < start)
-    with_future, without = (forecast_revenue(rows, start).drop("actual_usd") for rows in (fact, past))
+    with_future, without = (forecast_revenue(f, start).drop("actual_usd") for f in (fact, past))
     assert rows_of(with_future) == rows_of(without)
 
 
@@ -55,7 +58,8 @@ def test_every_opportunity_gets_a_probability(spark, tables):
 def test_won_opportunities_rank_above_lost_ones(spark, sample_tables):
     scored = opportunity_win_model(spark, sample_tables)
     tested = scored.where("split = 'test'").collect()
-    won, lost = ([r.win_probability for r in tested if r.won is outcome] for outcome in (True, False))
+    won = [row.win_probability for row in tested if row.won]
+    lost = [row.win_probability for row in tested if not row.won]
     auc = (np.sign(np.subtract.outer(won, lost)).mean() + 1) / 2
     assert auc >= 0.70
     assert held_out_auc(scored) == pytest.approx(auc, abs=0.01)
@@ -68,7 +72,8 @@ def test_every_item_gets_a_category_seen_in_training(spark, tables):
 
     items = suggested.collect()
     trained = {item.known_category_nsid for item in items if item.split == "train"}
-    assert all(item.suggested_category_nsid in trained and 0 < item.confidence < 1 for item in items)
+    assert all(item.suggested_category_nsid in trained for item in items)
+    assert all(0 < item.confidence < 1 for item in items)
 
 
 def test_most_held_out_items_get_their_own_category(spark, sample_tables):
@@ -89,7 +94,8 @@ def test_every_invoiced_customer_gets_a_segment(spark, tables):
 
 @pytest.mark.parametrize("sample", ["sample_tables", "large_sample_tables"])
 def test_segments_are_tight(spark, request, sample):
-    rows = np.array(customer_segments(spark, request.getfixturevalue(sample)).collect(), dtype=float)
+    segmented = customer_segments(spark, request.getfixturevalue(sample))
+    rows = np.array(segmented.collect(), dtype=float)
     points, labels = np.log1p(rows[:, 1:4]), rows[:, 4].astype(int) - 1
     points = (points - points.mean(0)) / points.std(0)
     means = np.array([points[labels == label].mean(0) for label in range(5)])
@@ -102,7 +108,8 @@ def test_segments_are_tight(spark, request, sample):
 
 def test_every_current_line_gets_one_rank(spark, tables):
     scored = line_anomaly_scores(spark, tables)
-    keys = f"SELECT transaction_nsid, transaction_line_nsid FROM ({spec_sql('transactionline_upsert')})"
+    current = spec_sql("transactionline_upsert")
+    keys = f"SELECT transaction_nsid, transaction_line_nsid FROM ({current})"
     assert_matches_sql(scored.select("transaction_nsid", "transaction_line_nsid"), keys, tables)
 
     ranked = rows_of(scored.select("anomaly_rank", "anomaly_score"))
@@ -115,14 +122,26 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
     # Made-up ordinary lines of one item, of which the first four are then spoiled on purpose.
     pick, day = random.Random(0), date(2025, 1, 15)
     headers = [
-        {"transaction_nsid": n, "bu_nsid": 1, "customer_nsid": n, "transaction_date": day}
-        | {"transaction_type": "Invoice"}
+        {
+            "transaction_nsid": n,
+            "bu_nsid": 1,
+            "customer_nsid": n,
+            "transaction_type": "Invoice",
+            "transaction_date": day,
+        }
         for n in range(300)
     ]
     lines = [
-        {"transaction_nsid": n, "transaction_line_nsid": 1, "item_nsid": 1, "foreign_currency": "EKO"}
-        | {"quantity": Decimal(quantity), "foreign_amount": Decimal(quantity * pick.randint(90, 110))}
-        | {"bu_rate": Decimal(1), "transaction_line_last_modified_date": datetime(2025, 1, 15)}
+        {
+            "transaction_nsid": n,
+            "transaction_line_nsid": 1,
+            "item_nsid": 1,
+            "quantity": Decimal(quantity),
+            "foreign_amount": Decimal(quantity * pick.randint(90, 110)),
+            "foreign_currency": "EKO",
+            "bu_rate": Decimal(1),
+            "transaction_line_last_modified_date": datetime(2025, 1, 15),
+        }
         for n, quantity in enumerate(pick.choices(range(1, 6), k=300))
     ]
     lines[0] |= {"quantity": Decimal(900), "foreign_amount": Decimal(90_000)}
@@ -135,5 +154,8 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
 
     oddest = line_anomaly_scores(spark, tables).where("anomaly_rank <= 4")
     assert rows_of(oddest.select("transaction_nsid", "main_reason")) == [
-        *((0, "quantity"), (1, "price"), (2, "rate"), (3, "timing"))
+        (0, "quantity"),
+        (1, "price"),
+        (2, "rate"),
+        (3, "timing"),
     ]

@@ -31,7 +31,8 @@ def test_a_header_binds_by_name():
 
 
 def test_a_sheet_has_date_columns_of_one_shape_only():
-    names = (*CURRENCIES, " 29/02/2024 ", "2024-01-31", "1/1/2024", "\t31/01/2024", None, "31/03/2024")
+    others = ("2024-01-31", "1/1/2024", "\t31/01/2024", None)
+    names = (*CURRENCIES, " 29/02/2024 ", *others, "31/03/2024")
     assert Header(FX_AVG_RATE, names).date_columns() == {2: date(2024, 2, 29), 7: date(2024, 3, 31)}
     assert Header(FX_AVG_RATE, names).faults() == []
 

@@ -16,15 +16,8 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.keys import key_profile
 from tallyhouse.operators.medians import exact_medians
-from tallyhouse.operators.ordered import (
-    SLICE,
-    Next,
-    Previous,
-    RunningSum,
-    SlicedWindow,
-    Total,
-    number_rows,
-)
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.ordered import SLICE, Next, Previous, RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import greatest_row, lookup
 from tallyhouse.operators.similarity import near_pairs
 from tallyhouse.session import small_frame
@@ -47,15 +40,15 @@ def test_key_profile_counts_groups_and_each_null_row_once(spark, keys, expected)
 
 def test_greatest_row_never_mixes_rows(spark):
     rows = small_frame(spark, [(1, 2, None), (1, 1, "z"), (1, None, "z")], "k int, a int, b string")
-    assert rows_of(greatest_row(rows, ["k"], ["a", "b"], F.count("*").alias("n"))) == [(1, 2, None, 3)]
+    greatest = greatest_row(rows, ["k"], ["a", "b"], F.count("*").alias("n"))
+    assert rows_of(greatest) == [(1, 2, None, 3)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_even_when_the_table_was_just_aggregated(spark, settings, how):
     key = F.when(F.col("id") < 10_000, 7).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=30).select(key.alias("k"), F.hash("id").alias("noise"))
-    table = spark.range(20_000).groupBy(F.col("id").alias("k")).count().repartition(3).distinct()
-    table = table.groupBy("k").agg(F.max("count").alias("v"))
+    table = spark.range(40_000).groupBy((F.col("id") % 20_000).alias("k")).count()
     with settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -72,7 +65,9 @@ def test_lookup_splits_a_hot_key_even_when_the_table_was_just_aggregated(spark,
 def test_sliced_window_equals_a_plain_window(spark, keys):
     pick = random.Random(1)
     groups = [None] * 20 + [7] * 40 + list(range(40))
-    values = [(pick.choice(groups), t, pick.randint(-5, 5), pick.choice([None, "a"])) for t in range(900)]
+    values = [
+        (pick.choice(groups), t, pick.randint(-5, 5), pick.choice([None, "a"])) for t in range(900)
+    ]
     rows = small_frame(spark, values, "k int, t int, n int, s string")
 
     window = SlicedWindow(keys, ["t"])
@@ -97,13 +92,14 @@ def test_sliced_window_equals_a_plain_window(spark, keys):
 
 def test_rows_are_numbered_without_gaps(spark):
     rows = spark.range(1000).select((F.col("id") * -3).alias("x")).repartition(5)
-    numbered = number_rows(rows, "n", ["x"], start=2**40)
+    numbered = number_rows(rows.orderBy("x"), "n", start=2**40)
     assert rows_of(numbered) == [(x, 2**40 + i) for i, x in enumerate(range(-2997, 1, 3))]
 
 
 def test_medians_are_exact(spark):
     pick = random.Random(2)
-    values = [(pick.choice([0] * 50 + list(range(100))), pick.randint(0, 60) / 4) for _ in range(900)]
+    keys = [0] * 50 + list(range(100))
+    values = [(pick.choice(keys), pick.randint(0, 60) / 4) for _ in range(900)]
     groups = defaultdict(list)
     for key, value in values:
         groups[key].append(value)
@@ -132,7 +128,8 @@ def test_frequent_pairs_are_exact(spark, least_baskets, chunk_size):
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    found = frequent_pairs(small_frame(spark, members, "basket long, item long"), least_baskets, chunk_size)
+    rows = small_frame(spark, members, "basket long, item long")
+    found = frequent_pairs(rows, least_baskets, chunk_size)
     assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= least_baskets)
 
 
@@ -157,11 +154,12 @@ def test_no_near_pair_is_missed(spark, crowd):
         return text
 
     stems = ["".join(pick.choices("abé😀", k=length)) for length in (1, 2, 3, 5, 6, 7, 12, 13, 40)]
-    entries = {slipped(stem) for stem in stems * 8} | {f"branchoffice{n:03}" for n in range(0, 150, 7)}
+    entries = {slipped(stem) for stem in stems * 8}
+    entries |= {f"branchoffice{n:03}" for n in range(0, 150, 7)}
     probes = {slipped(entry) for entry in sorted(entries) * 2}
     expected = [(p, e, d) for p, e in product(probes, entries) if (d := edit_distance(p, e)) <= 2]
 
-    frames = (small_frame(spark, [(text,) for text in texts], "s string") for texts in (probes, entries))
+    frames = (small_frame(spark, zip(texts), "s string") for texts in (probes, entries))
     assert rows_of(near_pairs(*frames, crowd)) == sorted(expected)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import RowCountMismatch
+from tallyhouse.jobs import all_jobs
 from tallyhouse.model import SALES
 from tallyhouse.model.sales import CUSTOMER, FX_AVG_RATE, TRANSACTION
 from tallyhouse.plans.incremental.tombstones import apply_tombstones
@@ -14,7 +15,7 @@ from tallyhouse.plans.incremental.totals import MonthlyTotals
 from tallyhouse.plans.ingestion.history import HistoryTable, read_snapshots
 from tallyhouse.plans.ingestion.quarantine import load_with_quarantine
 from tallyhouse.plans.marts import facts
-from tallyhouse.plans.marts.revenue import revenue_rollup
+from tallyhouse.plans.marts.star import star_schema
 from tallyhouse.plans.quality.cascade import quarantine_cascade
 from tallyhouse.sources.archive import Archive
 from tallyhouse.specs import spec_sql
@@ -122,14 +123,19 @@ def test_each_refused_sheet_is_reported_with_its_reason(spark, awkward_tables, c
     assert "of 2025-07-01 was refused: header has no_date_columns" in caplog.text
 
 
-def test_the_stored_fact_serves_one_month_or_a_report(spark, awkward_tables, tmp_path):
+def test_one_month_of_the_stored_fact_can_be_read_alone(spark, awkward_tables, tmp_path):
     whole = facts.sales_fact(spark, awkward_tables, str(tmp_path))
     stored = VersionedTable(spark, f"{tmp_path}/sales_fact")
 
     march = stored.read(["2024-03"])
     assert all("2024-03" in file for file in march.inputFiles())
     assert rows_of(march) == rows_of(whole.where("trunc(transaction_date, 'month') = '2024-03-01'"))
-    assert_matches_sql(revenue_rollup(stored.read()), spec_sql("sales_rollup"), awkward_tables)
+
+
+def test_reports_run_on_a_stored_star_schema(spark, awkward_tables, tmp_path):
+    star_schema(spark, awkward_tables, str(tmp_path))
+    for name in ("sales_rollup", "budget_vs_actual", "bu_rate_check", "access_user_totals"):
+        assert_matches_sql(all_jobs()[name](spark, str(tmp_path)), spec_sql(name), awkward_tables)
 
 
 def test_a_dimension_that_multiplies_rows_keeps_the_fact_unpublished(
@@ -147,7 +153,8 @@ def test_clean_and_quarantined_lines_add_up_to_the_input(spark, awkward_tables,
     quarantine_cascade(spark, awkward_tables, str(tmp_path))
     screened = VersionedTable(spark, f"{tmp_path}/screened_lines")
     assert rows_of(screened.read(["clean"]).select("reason").distinct()) == [(None,)]
-    assert_matches_sql(screened.read().drop("reason"), spec_sql("stg_transactionline"), awkward_tables)
+    all_lines = screened.read().drop("reason")
+    assert_matches_sql(all_lines, spec_sql("stg_transactionline"), awkward_tables)
 
 
 def test_tombstones_also_remove_headers(spark, awkward_tables, tmp_path):

@@ -28,7 +28,9 @@ from tests.made_up import write_landing
         (UnmatchedLines, "stream_unmatched_lines"),
     ],
 )
-def test_a_batch_that_comes_again_after_a_crash_counts_once(spark, awkward_tables, job, specification):
+def test_a_batch_that_comes_again_after_a_crash_counts_once(
+    spark, awkward_tables, job, specification
+):
     tables = ParquetTables(spark, awkward_tables)
     options = {"tables": tables} if job is QualityMonitor else {}
     stored_before_a_crash = []
@@ -53,7 +55,9 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(spark, awkward_table
     assert_matches_sql(result, spec_sql(specification), awkward_tables)
 
 
-def watch(spark, tmp_path, files: dict[int, str], kind: type[Warehouse] = Warehouse) -> SnapshotWatcher:
+def watch(
+    spark, tmp_path, files: dict[int, str], kind: type[Warehouse] = Warehouse
+) -> SnapshotWatcher:
     deliveries = {f"2025-{m:02}-01": {"Item.csv": ["item_nsid", text]} for m, text in files.items()}
     warehouse = kind(spark, str(tmp_path / "warehouse"), model=SALES.only("item"))
     watcher = SnapshotWatcher(warehouse, write_landing(tmp_path / "landing zone", deliveries))
@@ -67,7 +71,11 @@ def test_the_table_holds_the_newest_good_file_whatever_the_order(spark, tmp_path
         assert rows_of(watcher.warehouse.raw("item").select("item_nsid")) == [(held,)]
     outcomes = rows_of(watcher.outcomes().select("delivery_date", "outcome"))
     assert [outcome for _, outcome in outcomes] == [
-        *("SUPERSEDED", "REFUSED", "LOADED", "LOADED", "REFUSED")
+        "SUPERSEDED",
+        "REFUSED",
+        "LOADED",
+        "LOADED",
+        "REFUSED",
     ]
 
 

@@ -68,6 +68,13 @@ def test_compaction_keeps_the_rows(table, frame):
     assert [len(table.current.folders[name]) for name in "ab"] == [1, 2]
 
 
+def test_unused_folders_spare_the_kept_versions(table, frame):
+    (replaced,) = table.current.folders["a"]
+    table.overwrite(frame(("a", 9)), ["a"])
+    assert table.unused_folders(keep_versions=2) == []
+    assert table.unused_folders() == [f"{table.location}/{replaced}"]
+
+
 def test_reading_a_table_that_does_not_exist(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path))

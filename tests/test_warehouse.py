@@ -3,6 +3,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, RowCountMismatch
@@ -47,7 +48,9 @@ def test_views_follow_every_reload(warehouse):
         load_names(warehouse, *names)
         assert query(warehouse, "customer_name", "stg_customer") == [(n.strip(),) for n in names]
     assert query(warehouse, "table_load_id, loaded_row_count", "audit_table_load") == [
-        *((1, 3), (2, 1), (3, 0))
+        (1, 3),
+        (2, 1),
+        (3, 0),
     ]
 
 
@@ -63,7 +66,8 @@ def test_a_run_is_recorded_as_running_and_then_by_its_outcome(warehouse):
         assert query(warehouse, "status, end_time", "audit_run") == [("RUNNING", None)]
     with pytest.raises(ZeroDivisionError), warehouse.run("bad"):
         raise ZeroDivisionError("oh\nno")
-    assert query(warehouse, "run_name, status, error_message, start_time <= end_time", "audit_run") == [
+    columns = "run_name, status, error_message, start_time <= end_time"
+    assert query(warehouse, columns, "audit_run") == [
         ("bad", "FAILED", "ZeroDivisionError: oh\nno", True),
         ("good", "SUCCESS", None, True),
     ]
@@ -80,7 +84,24 @@ def test_a_lost_row_fails_the_run_and_leaves_the_previous_snapshot(warehouse):
 
     assert query(warehouse, "customer_name", "raw_customer") == [("old",)]
     assert reopened(warehouse).audit.loads().count() == 1
-    assert reopened(warehouse).audit.last_run("test").status == "FAILED"
+    assert reopened(warehouse).audit.runs_named("test")[-1].status == "FAILED"
+
+
+@pytest.mark.parametrize("entity", ["customer", "sales_budget"])
+def test_tasks_that_die_halfway_and_run_again_count_once(spark, warehouse, entity):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    names = spark.range(1000, numPartitions=4).selectExpr("string(id) AS customer_name")
+    flaky = names.mapInArrow(die_on_first_attempt, names.schema)
+    with warehouse.run("test") as run:
+        load = warehouse.load(run, entity, flaky, "x.csv")
+    assert (load.source_row_count, load.loaded_row_count) == (1000, 1000)
+    if entity == "sales_budget":
+        ids = query(warehouse, "sales_budget_id", "raw_sales_budget")
+        assert ids == [(n,) for n in range(1, 1001)]
 
 
 def test_written_rows_are_invisible_until_published(spark, warehouse):
@@ -107,7 +128,7 @@ def test_the_audit_refuses_repeated_ids_and_missing_values(warehouse):
     with pytest.raises(ConstraintViolation, match="requires a value for table_name"):
         warehouse.audit.record_load(replace(load, table_load_id=2, table_name=None))
     with pytest.raises(ConstraintViolation, match="already holds"):
-        warehouse.audit.finish_run(warehouse.audit.last_run("test"))
+        warehouse.audit.finish_run(warehouse.audit.runs_named("test")[-1])
     assert rows_of(reopened(warehouse).raw("customer").select("customer_name")) == [("first",)]
 
 
@@ -145,7 +166,7 @@ def test_reset_covers_the_namespace_and_nothing_else(spark, warehouse, namespace
 
 def test_reset_stops_before_a_table_it_cannot_empty(spark, warehouse, namespace):
     load_names(warehouse, "a")
-    spark.range(1).withColumn("p", F.lit(1)).write.partitionBy("p").saveAsTable(f"{namespace}.other")
+    spark.sql("SELECT 1 AS v, 1 AS p").write.partitionBy("p").saveAsTable(f"{namespace}.other")
     with pytest.raises(ValueError, match="other is partitioned"):
         warehouse.truncate_all()
     assert query(warehouse, "customer_name", "raw_customer") == [("a",)]
@@ -166,4 +187,5 @@ def test_adopted_tables_serve_views_and_jobs(spark, tmp_path, namespace, awkward
     for entity in SALES.staged_entities:
         view = spark.table(f"{namespace}.{entity.staging_view}")
         assert_matches_sql(view, spec_sql(entity.staging_view), awkward_tables)
-    assert_matches_sql(quality_report(spark, str(tmp_path)), spec_sql("quality_report"), awkward_tables)
+    report = quality_report(spark, str(tmp_path))
+    assert_matches_sql(report, spec_sql("quality_report"), awkward_tables)

@@ -11,10 +11,12 @@ from tallyhouse.operators.relational import all_of, lookup, union_all, without_n
 
 TableByEntity = Callable[[str], DataFrame]
 
+TALLY_SCHEMA = "check_no int, value string, child_rows bigint, parent_rows bigint"
+
 
 def orphan_rows(table: TableByEntity, check: Check) -> DataFrame:
     """The child rows whose non-null value occurs in no parent row."""
-    known = _parent_rows(table, check).select(F.col(check.parent_key).alias(check.column))
+    known = parent_rows(table, check).select(F.col(check.parent_key).alias(check.column))
     children = without_nulls(table(check.child), check.column)
     return lookup(children, known.distinct(), [check.column], "left_anti")
 
@@ -22,13 +24,12 @@ def orphan_rows(table: TableByEntity, check: Check) -> DataFrame:
 def tally_values(table: TableByEntity, checks: Mapping[int, Check]) -> DataFrame:
     """How many child rows and parent rows hold each non-null value of the numbered checks.
 
-    Returns ``check_no``, ``value`` (as text), ``child_rows`` and ``parent_rows``. Orphans, unused
-    parents and join fan-out all follow from these counts, so no check needs a join: all of them
-    share one shuffle, in which a hot value is already a single row per task.
+    Orphans, unused parents and join fan-out all follow from these counts, so no check needs a
+    join: all of them share one shuffle, in which a hot value is already a single row per task.
     """
     sides = []
     for check_no, check in checks.items():
-        child, parent = table(check.child), _parent_rows(table, check)
+        child, parent = table(check.child), parent_rows(table, check)
         # Integers are grouped as they are, which spares the largest tables a cast on every row.
         fields = child.schema[check.column], parent.schema[check.parent_key]
         is_integer = all(isinstance(field.dataType, IntegralType) for field in fields)
@@ -50,7 +51,8 @@ def tally_values(table: TableByEntity, checks: Mapping[int, Check]) -> DataFrame
     )
 
 
-def _parent_rows(table: TableByEntity, check: Check) -> DataFrame:
+def parent_rows(table: TableByEntity, check: Check) -> DataFrame:
+    """The rows of the check's parent that are in its scope."""
     return table(check.parent).where(all_of(F.col(c) == value for c, value in check.parent_scope))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import ForeignKey
 from tallyhouse.model.sales import TRANSACTION_LINE
 from tallyhouse.operators.relational import any_null, any_of, lookup, without_nulls
+from tallyhouse.operators.relationships import parent_rows
 from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.sources.tables import RawTables
 from tallyhouse.warehouse import VersionedTable
@@ -53,10 +54,12 @@ def _foreign_keys(tables: RawTables, child: str) -> list[ForeignKey]:
 
 def _parent_verdicts(tables: RawTables, key: ForeignKey) -> DataFrame:
     """Each key of the parent table, and whether all of its rows have a broken reference."""
-    parents = without_nulls(tables.staged(key.parent), key.parent_key)
+    parents = without_nulls(parent_rows(tables.staged, key), key.parent_key)
     broken = []
     for n, onward in enumerate(_foreign_keys(tables, key.parent)):
-        known = tables.staged(onward.parent).select(onward.parent_key, F.lit(True)).distinct()
-        parents = lookup(parents, known.toDF(onward.column, f"_found_{n}"), [onward.column])
+        known = parent_rows(tables.staged, onward).select(
+            F.col(onward.parent_key).alias(onward.column), F.lit(True).alias(f"_found_{n}")
+        )
+        parents = lookup(parents, known.distinct(), [onward.column])
         broken.append(F.isnotnull(onward.column) & F.isnull(f"_found_{n}"))
     return parents.groupBy(key.parent_key).agg(F.bool_and(any_of(broken)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import SALES, Check, Coverage, ForeignKey, Model
 from tallyhouse.operators.relational import sum_or_zero, union_all
-from tallyhouse.operators.relationships import orphan_rows, tally_values
+from tallyhouse.operators.relationships import TALLY_SCHEMA, orphan_rows, tally_values
 from tallyhouse.plans.io import open_tables
 from tallyhouse.session import small_frame
 from tallyhouse.sources.tables import RawTables
@@ -95,7 +95,7 @@ def join_fanout_check(spark: SparkSession, source: str, model: Model = SALES) ->
     The size of the join is worked out from counts per key; the join itself is never run.
     """
     checks = _numbered(model, ForeignKey)
-    tally = tally_values(open_tables(spark, source, model).staged, checks)
+    tally = _tally(open_tables(spark, source, model), checks)
     registry = small_frame(spark, [(check_no,) for check_no in checks], "check_no int")
     children, parents = F.col("child_rows"), F.col("parent_rows")
     return (
@@ -115,5 +115,11 @@ def _numbered(model: Model, kind: type[Check]) -> dict[int, Check]:
     return {no: check for no, check in enumerate(model.checks, 1) if isinstance(check, kind)}
 
 
+def _tally(tables: RawTables, checks: dict[int, Check]) -> DataFrame:
+    if not checks:
+        return small_frame(tables.spark, [], TALLY_SCHEMA)
+    return tally_values(tables.staged, checks)
+
+
 def _missing_values(tables: RawTables, checks: dict[int, Check]) -> DataFrame:
-    return tally_values(tables.staged, checks).where(F.col("parent_rows") == 0)
+    return _tally(tables, checks).where(F.col("parent_rows") == 0)

@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Parquet unpacks to several times its size, which must count when Spark decides to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,5 +1,6 @@
 """Cutting a stored table into batches, to feed its history through an incremental job."""
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import scratch_folder, side_by_side
+from tallyhouse.session import shared_folder, side_by_side
 from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.sources.tables import RawTables
 
@@ -25,19 +26,22 @@ class Batch:
         return spark.read.schema(self.schema).parquet(literal_path(self.folder))
 
 
-def cut_into_batches(tables: RawTables, entities: list[str], count: int) -> list[dict[str, Batch]]:
+def cut_into_batches(
+    tables: RawTables, entities: list[str], count: int, below: str | None = None
+) -> list[dict[str, Batch]]:
     """Deal every row of the entities' raw tables to one of ``count`` batches of similar size.
 
-    Each table is read once. The batches are in no order of time, so only jobs that accept late
-    rows can be fed this way.
+    Each table is read once, and written to new folders ``below`` the given or the shared one. The
+    batches are in no order of time, so only jobs that accept late rows can be fed this way.
     """
-    cuts = side_by_side(tables.spark, *(partial(_cut_table, tables, e, count) for e in entities))
+    folder = f"{below or shared_folder(tables.spark)}/batches-{uuid.uuid4().hex}"
+    steps = (partial(_cut_table, tables, name, count, f"{folder}/{name}") for name in entities)
+    cuts = side_by_side(tables.spark, *steps)
     return [dict(zip(entities, batches, strict=True)) for batches in zip(*cuts, strict=True)]
 
 
-def _cut_table(tables: RawTables, entity: str, count: int) -> list[Batch]:
+def _cut_table(tables: RawTables, entity: str, count: int, folder: str) -> list[Batch]:
     schema = tables.model.entity(entity).schema
-    folder = scratch_folder(tables.spark, f"{entity}-batches")
     batch_no = F.floor(F.rand(seed=0) * count).alias("batch")
     tables.raw(entity).select(*schema.names, batch_no).write.partitionBy("batch").parquet(folder)
 

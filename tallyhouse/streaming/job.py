@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they start, resume, and are fed from stored tables."""
+"""What all streaming jobs share: how they start, resume, and are backfilled."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import Entity
 from tallyhouse.operators.staging import stage
-from tallyhouse.session import scratch_folder
-from tallyhouse.sources.batches import cut_into_batches
+from tallyhouse.plans.io import output_folder
+from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
 from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.sources.tables import RawTables
 
@@ -71,24 +71,28 @@ class ChangeFeedJob(StreamingJob):
         return stage(reader.parquet(literal_path(folder)), entity)
 
 
-def replay(
-    make_job: Callable[[SparkSession, str, str], ChangeFeedJob], tables: RawTables, batches: int
+def backfill(
+    make_job: Callable[[SparkSession, str, str], ChangeFeedJob],
+    tables: RawTables,
+    output: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Feed stored raw tables through a new job in the shared folder, and return its result.
+    """Start a new job off with the history in stored raw tables, and return its result so far.
 
-    The rows land in ``batches`` instalments, and the job is started afresh after each, as a
-    scheduler would do.
+    The job's folder is ``output`` and its landing folder ``<output>/landing``; a job made on these
+    carries on with whatever lands next. The history lands in ``batches`` instalments, each caught
+    up with by a run of its own.
     """
-    workspace = scratch_folder(tables.spark, "replay")
-    landing, folder = f"{workspace}/landing", f"{workspace}/job"
-    storage = FileSystem(tables.spark, workspace)
+    folder = output_folder(tables.spark, output)
+    landing = f"{folder}/landing"
+    storage = FileSystem(tables.spark, folder)
 
     job = make_job(tables.spark, landing, folder)
     entities = [entity.name for entity in job.entities]
-    for number, instalment in enumerate(cut_into_batches(tables, entities, batches)):
+    for number, instalment in enumerate(cut_into_batches(tables, entities, batches, folder)):
         for entity, batch in instalment.items():
             storage.make_folder(f"{landing}/{entity}")
-            storage.rename(batch.folder, f"{landing}/{entity}/{number}")
+            storage.rename(batch.folder, f"{landing}/{entity}/backfill-{number}")
         job = make_job(tables.spark, landing, folder)
         job.catch_up()
     return job.result()

@@ -10,9 +10,8 @@ from tallyhouse.functions.money import total
 from tallyhouse.model.sales import REPORTING_CURRENCY, TRANSACTION_LINE
 from tallyhouse.operators.relational import all_of, any_null, greatest_row, lookup
 from tallyhouse.plans.io import open_tables
-from tallyhouse.sources.batches import DEFAULT_BATCHES
 from tallyhouse.sources.tables import RawTables
-from tallyhouse.streaming.job import ChangeFeedJob, replay
+from tallyhouse.streaming.job import ChangeFeedJob, backfill
 from tallyhouse.warehouse import VersionedTable
 from tallyhouse.warehouse.versioned import id_stripes
 
@@ -137,23 +136,19 @@ class QualityMonitor(ChangeFeedJob):
         )
 
 
-def stream_line_dedup(
-    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Replay the raw lines through ``LineDeduplication``."""
-    return replay(LineDeduplication, open_tables(spark, source), batches)
+def stream_line_dedup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stream the raw lines into a table that holds each re-sent row only once."""
+    return backfill(LineDeduplication, open_tables(spark, source), output)
 
 
-def stream_daily_totals(
-    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Replay the raw lines through ``DailyTotals``."""
-    return replay(DailyTotals, open_tables(spark, source), batches)
+def stream_daily_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stream the raw lines into running totals per day of change and currency."""
+    return backfill(DailyTotals, open_tables(spark, source), output)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the raw lines through ``QualityMonitor``."""
+    """Stream the raw lines into running counts of null keys, unknown items and missing rates."""
     tables = open_tables(spark, source)
-    return replay(partial(QualityMonitor, tables=tables), tables, batches)
+    return backfill(partial(QualityMonitor, tables=tables), tables, output)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
 from tallyhouse.operators.relational import union_all, without_nulls
 from tallyhouse.plans.io import open_tables
-from tallyhouse.sources.batches import DEFAULT_BATCHES
-from tallyhouse.streaming.job import ChangeFeedJob, replay
+from tallyhouse.streaming.job import ChangeFeedJob, backfill
 from tallyhouse.warehouse import VersionedTable
 from tallyhouse.warehouse.versioned import id_stripes
 
@@ -133,14 +132,14 @@ class UnmatchedLines(ChangeFeedJob):
 
 
 def stream_transaction_state(
-    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the raw headers and deletion notices through ``TransactionState``."""
-    return replay(TransactionState, open_tables(spark, source), batches)
+    """Stream the raw headers and deletion notices into each transaction's current state."""
+    return backfill(TransactionState, open_tables(spark, source), output)
 
 
 def stream_unmatched_lines(
-    spark: SparkSession, source: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the raw lines and headers through ``UnmatchedLines``."""
-    return replay(UnmatchedLines, open_tables(spark, source), batches)
+    """Stream the raw lines and headers, and keep the lines that no header version came near."""
+    return backfill(UnmatchedLines, open_tables(spark, source), output)

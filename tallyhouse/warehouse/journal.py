@@ -1,7 +1,9 @@
 """An append-only table of small records, each a JSON file named after its primary key."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +38,16 @@ class Journal:
         return json.loads(self._storage.first_line(path)) if self._storage.exists(path) else None
 
     def last_number(self) -> int:
-        """The greatest key of a journal whose keys count from 1, or 0 if it is empty."""
-        names = (entry.name for entry in self._storage.entries(self.folder))
-        return max((int(n.removesuffix(_SUFFIX)) for n in names if n.endswith(_SUFFIX)), default=0)
+        """The greatest key of a journal whose keys are 1, 2, 3 and so on; 0 if it is empty.
+
+        It is found by bisection, because a stream adds more records than are quick to list.
+        """
+
+        def is_free(number: int) -> bool:
+            return not self._storage.exists(self._path(number))
+
+        free = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(1, free), True, key=is_free)
 
     def exists(self) -> bool:
         return self._storage.exists(self.folder)

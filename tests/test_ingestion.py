@@ -224,6 +224,12 @@ def test_a_run_that_a_crash_left_unchecked_is_checked_next_time(spark, tmp_path,
     assert "Purchases missing vendors" in caplog.text
 
 
+def test_a_model_without_checks_gets_only_its_keys_profiled(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), model=SALES.only("item"))
+    ingest_and_check(warehouse, write_landing(tmp_path / "in", {"2025-01-01": {}}))
+    assert rows_of(findings_table(warehouse).read().select("subject")) == [("stg_item",)] * 3
+
+
 def test_an_undeclared_extract_can_be_explored(spark, tmp_path):
     folder = write_folder(tmp_path, {"new.csv": ["id;day;name", '1;31/01/2024;"a;""b"", c"']})
     explored = read_undeclared(spark, f"{folder}/new.csv")

@@ -10,12 +10,17 @@ from tallyhouse.model import SALES
 from tallyhouse.sources.tables import ParquetTables
 from tallyhouse.specs import spec_sql
 from tallyhouse.streaming.extracts import SnapshotWatcher
-from tallyhouse.streaming.job import replay
-from tallyhouse.streaming.lines import DailyTotals, LineDeduplication, QualityMonitor
+from tallyhouse.streaming.job import backfill
+from tallyhouse.streaming.lines import (
+    DailyTotals,
+    LineDeduplication,
+    QualityMonitor,
+    stream_line_dedup,
+)
 from tallyhouse.streaming.transactions import TransactionState, UnmatchedLines
 from tallyhouse.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, rows_of
-from tests.made_up import write_landing
+from tests.made_up import entity_frame, write_landing
 
 
 @pytest.mark.parametrize(
@@ -50,11 +55,23 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(
         def result(self):
             return self.restarted.result()
 
-    result = replay(partial(Crashing, **options), tables, batches=2)
+    result = backfill(partial(Crashing, **options), tables, batches=2)
     assert stored_before_a_crash == [0, 1]
     assert_matches_sql(result, spec_sql(specification), awkward_tables)
 
 
+def test_a_backfilled_job_carries_on_with_new_files(spark, awkward_tables, tmp_path):
+    before = stream_line_dedup(spark, awkward_tables, str(tmp_path))
+    new_line = entity_frame(spark, "transactionline", [{"transaction_nsid": 12345}])
+    before.unionByName(new_line).write.parquet(f"{tmp_path}/landing/transactionline/today")
+
+    job = LineDeduplication(spark, f"{tmp_path}/landing", str(tmp_path))
+    query = job.start(every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(job.result()) == rows_of(before.unionByName(new_line))
+
+
 def watch(
     spark, tmp_path, files: dict[int, str], kind: type[Warehouse] = Warehouse
 ) -> SnapshotWatcher:

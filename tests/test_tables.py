@@ -11,6 +11,7 @@ from tallyhouse.errors import ConstraintViolation, RowCountMismatch
 from tallyhouse.session import small_frame
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.warehouse import AppendResult, ConstrainedTable, VersionedTable
+from tallyhouse.warehouse.journal import Journal
 from tests.comparing import in_order, rows_of
 
 SCHEMA = "k string, v int"
@@ -28,6 +29,13 @@ def table(spark, tmp_path, frame):
     return table
 
 
+def test_a_journal_finds_its_last_number(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(1, 20):
+        assert journal.last_number() == number - 1
+        journal.add(number, {})
+
+
 def test_only_the_named_partitions_are_replaced(spark, table, frame):
     before = table.current
     table.overwrite(frame(("a", 9)), ["a", "b"], note="kept")
@@ -97,7 +105,8 @@ def database_table(spark):
     """An empty table in an embedded database, which only this process can see."""
     table = JdbcTable(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", "budget")
     columns = "AMOUNT decimal(18,2), DUE date, NAME string, ID long"
-    small_frame(spark, [], columns).write.jdbc(table.url, table.name)
+    writer = small_frame(spark, [], columns).write
+    writer.option("createTableColumnTypes", "NAME varchar(20)").jdbc(table.url, table.name)
     return table
 
 
@@ -117,7 +126,24 @@ def test_values_survive_a_round_trip_through_a_database(spark, database_table):
     assert rows_of(stored.select(*rows.columns)) == in_order(values * 2)
 
 
-def test_a_database_that_loses_rows_is_noticed(spark, database_table, monkeypatch):
-    monkeypatch.setattr(JdbcTable, "count", lambda self, spark: 0)
-    with pytest.raises(RowCountMismatch, match="expected 2 rows, stored 0"):
-        database_table.append(spark.range(2))
+def test_a_database_table_is_replaced_whole_or_not_at_all(spark, database_table, monkeypatch):
+    def stored_ids() -> list[tuple]:
+        return rows_of(database_table.read(spark, "id").select("id"))
+
+    database_table.append(spark.range(5, 9))
+    database_table.replace(spark.range(2))
+    assert stored_ids() == [(0,), (1,)]
+
+    with pytest.raises(ValueError, match="no column named colour"):
+        database_table.replace(spark.range(3).toDF("colour"))
+    with pytest.raises(Exception, match="truncation"):
+        database_table.replace(spark.range(3).withColumn("name", F.lit("too long" * 9)))
+
+    write = JdbcTable._write
+    monkeypatch.setattr(JdbcTable, "_write", lambda t, rows, *to: write(t, rows.union(rows), *to))
+    with pytest.raises(RowCountMismatch, match="expected 3 rows, stored 6"):
+        database_table.replace(spark.range(3))
+
+    assert stored_ids() == [(0,), (1,)]
+    catalog = spark.read.jdbc(database_table.url, "sys.systables").where("tabletype = 'T'")
+    assert rows_of(catalog.select("tablename")) == [("BUDGET",)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That least node is its ``component``, and has no row of its own.
     """
     high, low = F.greatest(*edges.columns), F.least(*edges.columns)
-    links = checkpoint(edges.where(high != low).select(high, low).toDF("high", "low").distinct())
+    links = materialize(edges.where(high != low).select(high, low).toDF("high", "low").distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

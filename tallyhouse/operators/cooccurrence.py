@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def frequent_pairs(members: DataFrame, least_baskets: int, chunk_size: int = 64) -> DataFrame:
@@ -20,13 +20,13 @@ def frequent_pairs(members: DataFrame, least_baskets: int, chunk_size: int = 64)
     baskets up to that size are always paired up, and larger ones are handled in such chunks.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = checkpoint(lookup(members, sizes, ["basket"], "inner"))
+    sized = materialize(lookup(members, sizes, ["basket"], "inner"))
     in_large = sized.where(F.col("size") > chunk_size)
 
     spare = least_baskets - 1
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
-    set_aside = checkpoint(ranked.where(F.col("rank") <= spare))
+    set_aside = materialize(ranked.where(F.col("rank") <= spare))
 
     candidates = _count_pairs(sized.join(set_aside, ["basket", "item"], "left_anti"), chunk_size)
     return _add_set_aside(candidates, set_aside, in_large, least_baskets)

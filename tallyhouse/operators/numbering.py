@@ -1,7 +1,7 @@
 """Consecutive row numbers without passing the rows through one task.
 
 Every task numbers its own rows, and each block of rows is then shifted by the size of the blocks
-before it. The rows are checkpointed in between, so that a task that runs again after an executor
+before it. The rows are materialized in between, so that a task that runs again after an executor
 is lost cannot number them differently.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint, small_frame
+from tallyhouse.session import materialize, small_frame
 
 
 def number_rows(
@@ -22,7 +22,7 @@ def number_rows(
     order unbroken stretches of a partition, such as the splits of a file.
     """
     marks = {"_partition": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}
-    marked = checkpoint(rows.withColumns(marks))
+    marked = materialize(rows.withColumns(marks))
     blocks = list(blocks) or ["_partition"]
 
     # One row per task or split: no more than Spark itself holds in order to schedule them.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import all_of
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
@@ -101,13 +101,13 @@ class SlicedWindow:
     def slice(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the helper columns that ``measure`` needs.
 
-        The borders come from a sample, so they are checkpointed: all later readers, and tasks
+        The borders come from a sample, so they are materialized: all later readers, and tasks
         that run again after an executor is lost, see the same slices.
         """
         if self._keys == [_WHOLE_TABLE]:
             rows = rows.withColumn(_WHOLE_TABLE, F.lit(True))
         ranged = rows.repartitionByRange(*self._keys, *self._order)
-        return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def measure(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """``sliced`` with one more column for each named measure."""

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import lookup, spread, union_all
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 MOST_EDITS = 2
 _SEGMENTS = 6
 
 
-def near_pairs(probes: DataFrame, entries: DataFrame, crowd: int = 200) -> DataFrame:
+def near_pairs(probes: DataFrame, entries: DataFrame, crowd: int = 1000) -> DataFrame:
     """Each ``probe`` and ``entry`` within two edits of each other, with their ``distance``.
 
     Both inputs have a single column of distinct strings. ``crowd`` affects only speed: it is the
@@ -30,23 +30,26 @@ def near_pairs(probes: DataFrame, entries: DataFrame, crowd: int = 200) -> DataF
     candidates = []
     while True:
         probes, entries = _signatures(probes, (-1, 0, 1)), _signatures(entries, (0,))
-        crowded = checkpoint(
-            entries.where(F.length("rest") > MOST_EDITS)
-            .groupBy("signature")
-            .count()
-            .where(F.col("count") > crowd)
-        )
-        comparable = lookup(entries, crowded, ["signature"], "left_anti")
-        candidates.append(probes.join(comparable, "signature").select("probe", "entry"))
+        sizes = entries.where(F.length("rest") > MOST_EDITS).groupBy("signature").count()
+        crowded = sizes.where(F.col("count") > crowd)
         if crowded.isEmpty():
+            candidates.append(_sharing_a_signature(probes, entries))
             break
-        probes = checkpoint(lookup(probes, crowded, ["signature"], "left_semi").distinct())
+        crowded = materialize(crowded)
+        comparable = lookup(entries, crowded, ["signature"], "left_anti")
+        candidates.append(_sharing_a_signature(probes, comparable))
+        probes = materialize(lookup(probes, crowded, ["signature"], "left_semi").distinct())
         probed = probes.select("signature").distinct()
-        entries = checkpoint(lookup(entries, probed, ["signature"], "left_semi"))
+        entries = materialize(lookup(entries, probed, ["signature"], "left_semi"))
+
+    distance = F.levenshtein("probe", "entry", MOST_EDITS)
+    compared = union_all(candidates).withColumn("distance", distance)
+    return compared.where(F.col("distance") >= 0).distinct()
+
 
-    distance = F.min(F.levenshtein("probe", "entry", MOST_EDITS)).alias("distance")
-    compared = union_all(candidates).groupBy("probe", "entry").agg(distance)
-    return compared.where(F.col("distance") >= 0)
+def _sharing_a_signature(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+    return probes.join(entries.hint("merge"), "signature").select("probe", "entry")
 
 
 def _unsearched(strings: DataFrame, name: str) -> DataFrame:

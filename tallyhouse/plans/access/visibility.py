@@ -7,14 +7,16 @@ joins instead.
 
 from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.relational import all_of, any_of, lookup, sum_or_zero, union_all
 from tallyhouse.plans.access.grants import SCOPES, WILDCARD, comparable
 from tallyhouse.plans.marts.star import mart
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
+
+_FROM_THE_LEAVES = ("customer_name", "item_type")
 
 
 def visible_to(fact: DataFrame, grants: DataFrame, user: str) -> DataFrame:
@@ -22,7 +24,7 @@ def visible_to(fact: DataFrame, grants: DataFrame, user: str) -> DataFrame:
 
     There is one lookup for each set of scopes that the user's grants restrict: seven at most.
     """
-    own = checkpoint(grants.where(F.col("user_email") == user.strip(" ").lower()))
+    own = materialize(grants.where(F.col("user_email") == user.strip(" ").lower()))
     restricts = {scope: F.col(scope) != WILDCARD for scope in SCOPES}
     rows = fact.withColumns({f"_{scope}": comparable(scope) for scope in SCOPES})
     admitted = []
@@ -70,34 +72,38 @@ def access_filtered_sales(spark: SparkSession, source: str, user: str | None = N
 def visible_totals(fact: DataFrame, grants: DataFrame) -> DataFrame:
     """For every user, the number and USD value of the fact rows that they can see.
 
-    The fact is summed up first. Grants for all customers meet it by block, a block being a
-    subsidiary code and an item type, so users are never paired with customers they do not name.
+    The fact is summed up into a tree: subsidiary codes, their item types, and their customers. A
+    grant meets it at the highest level that it covers whole, so users are never paired with
+    customers that they do not name.
     """
-    sums = F.sum("lines").alias("lines"), F.sum("usd").alias("usd")
-    cells = checkpoint(
+    measures = ("lines", "usd")
+    cells = materialize(
         fact.groupBy(*(comparable(scope).alias(scope) for scope in SCOPES)).agg(
             F.count("*").alias("lines"), F.sum("amount_usd").alias("usd")
         )
     )
-    blocks = cells.withColumn("customer_name", F.lit(WILDCARD)).groupBy(*SCOPES).agg(*sums)
-    admitted = (
-        union_all([cells, blocks])
-        .select("*", F.struct("bu_code", "item_type").alias("block"))
-        .withColumn("bu_code", F.explode(F.array("bu_code", F.lit(WILDCARD))))
-        .withColumn("item_type", F.explode(F.array("item_type", F.lit(WILDCARD))))
+    levels = [cells]
+    for scope in _FROM_THE_LEAVES:
+        merged = levels[-1].withColumn(scope, F.lit(WILDCARD)).groupBy(*SCOPES)
+        levels.append(merged.agg(*(F.sum(name).alias(name) for name in measures)))
+
+    seen = (
+        union_all(levels)
+        .withColumn("node", F.struct(*SCOPES, *measures))
+        .withColumn("bu_code", _itself_and_wildcard("bu_code"))
+        .withColumn("item_type", _itself_and_wildcard("item_type"))
         .join(grants, list(SCOPES))
-        .select("user_email", "block", "customer_name", "lines", "usd")
+        .select("user_email", "node.*")
         .distinct()
     )
-    # A user who sees a whole block gains nothing from grants for single customers in it.
-    is_whole = F.col("customer_name") == WILDCARD
-    per_block = admitted.groupBy("user_email", "block").agg(
-        F.coalesce(F.sum(F.when(is_whole, F.col("lines"))), F.sum("lines")).alias("lines"),
-        F.coalesce(F.sum(F.when(is_whole, F.col("usd"))), F.sum("usd")).alias("usd"),
-    )
+    # A user who sees a whole branch gains nothing from grants for parts of it.
+    for scope in _FROM_THE_LEAVES:
+        branch = [name for name in seen.columns if name not in (scope, *measures)]
+        seen = seen.groupBy(*branch).agg(*(_whole_or_parts(scope, name) for name in measures))
+
     all_lines = cells.agg(sum_or_zero("lines")).scalar()
     return (
-        union_all([per_block, grants.select("user_email", F.lit(1).alias("grant"))])
+        union_all([seen, grants.select("user_email", F.lit(1).alias("grant"))])
         .groupBy("user_email")
         .agg(
             F.count("grant").alias("grant_count"),
@@ -111,3 +117,12 @@ def visible_totals(fact: DataFrame, grants: DataFrame) -> DataFrame:
 def access_user_totals(spark: SparkSession, source: str) -> DataFrame:
     """An access review: how much of the sales each user can see."""
     return visible_totals(mart(spark, source, "sales_fact"), mart(spark, source, "grants"))
+
+
+def _itself_and_wildcard(scope: str) -> Column:
+    return F.explode(F.array_distinct(F.array(scope, F.lit(WILDCARD))))
+
+
+def _whole_or_parts(scope: str, measure: str) -> Column:
+    whole = F.sum(F.when(F.col(scope) == WILDCARD, F.col(measure)))
+    return F.coalesce(whole, F.sum(measure)).alias(measure)

@@ -12,7 +12,7 @@ from tallyhouse.operators.relational import lookup
 from tallyhouse.plans.incremental.current import only_live
 from tallyhouse.plans.incremental.merges import LineStore, TransactionStore
 from tallyhouse.plans.io import open_tables, output_folder
-from tallyhouse.session import checkpoint, side_by_side
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
 from tallyhouse.warehouse import VersionedTable
 
@@ -28,7 +28,8 @@ class MonthlyTotals:
 
     Each commit notes the versions of the stores that it reflects. A refresh subtracts what the
     partitions changed since then used to contribute, and adds what they contribute now. So it is
-    right after any crash or replay, and rewrites only the months whose figures move.
+    right after any crash or replay, and rewrites only the months whose figures move. Retention
+    must keep the noted versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,7 +63,7 @@ class MonthlyTotals:
         )
         after = _contributions(headers.read(changed), lines.read(changed), sign=1)
         self.table.merge(
-            checkpoint(_add_up(before.unionByName(after))),
+            materialize(_add_up(before.unionByName(after))),
             _add_up,
             headers_version=headers.current.number,
             lines_version=lines.current.number,

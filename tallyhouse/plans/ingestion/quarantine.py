@@ -8,7 +8,7 @@ from tallyhouse.model.sales import TRANSACTION
 from tallyhouse.operators.records import FAULT, LAYOUT_SCHEMA, typed_records
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.io import output_folder
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.archive import Archive
 from tallyhouse.warehouse import VersionedTable
 
@@ -29,7 +29,7 @@ def load_with_quarantine(
     }
     records = archive.records_with(details, f"{LAYOUT_SCHEMA}, header_fault string")
     reason = F.coalesce("header_fault", FAULT)
-    judged = checkpoint(
+    judged = materialize(
         typed_records(records, entity).select(
             "delivery_date",
             "file_name",

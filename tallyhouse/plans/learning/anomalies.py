@@ -13,7 +13,7 @@ from tallyhouse.plans.incremental.current import current_lines, latest_versions
 from tallyhouse.plans.io import open_tables
 from tallyhouse.plans.marts.dimensions import one_row_per_id
 from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import RawTables
 
 
@@ -90,7 +90,7 @@ def score_lines(measures: DataFrame) -> DataFrame:
 
 def line_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """All current lines with an ``anomaly_rank`` from 1 for the oddest, and what makes it odd."""
-    scored = checkpoint(score_lines(checkpoint(measure_lines(open_tables(spark, source)))))
+    scored = materialize(score_lines(materialize(measure_lines(open_tables(spark, source)))))
     oddest_first = scored.orderBy(F.desc("anomaly_score"), *TRANSACTION_LINE.key)
     return number_rows(oddest_first, "anomaly_rank")
 

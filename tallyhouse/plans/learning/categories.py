@@ -14,7 +14,7 @@ from tallyhouse.functions.text import clean_lower
 from tallyhouse.operators.relational import greatest_row, lookup
 from tallyhouse.plans.io import open_tables
 from tallyhouse.plans.marts.dimensions import one_row_per_id
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def item_category_suggestion(spark: SparkSession, source: str) -> DataFrame:
     """Suggest categories to repair the items that lack one, and log how often that is right."""
     tables = open_tables(spark, source)
     items = one_row_per_id(tables, "item")
-    suggestions = checkpoint(suggest_categories(items, tables.raw("item_category")))
+    suggestions = materialize(suggest_categories(items, tables.raw("item_category")))
     logger.info("Accuracy on the test items: %s", held_out_accuracy(suggestions))
     return suggestions
 

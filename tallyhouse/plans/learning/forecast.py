@@ -9,7 +9,7 @@ from tallyhouse.functions.calendar import month_number, months_from
 from tallyhouse.functions.money import TOTAL, or_zero, total
 from tallyhouse.plans.marts.facts import revenue_lines
 from tallyhouse.plans.marts.star import mart
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 # A transaction counts for at most this many average ones, since a one-off deal will not recur.
 _LARGEST_RECURRING_DEAL = 20
@@ -25,7 +25,7 @@ def forecast_revenue(fact: DataFrame, first_month: date, months: int = 6) -> Dat
     Beside each stand the actual revenue and a baseline, the average of the last twelve months.
     Seasons are pooled because a single subsidiary's months are too noisy to show them.
     """
-    monthly = checkpoint(_monthly_revenue(fact, first_month))
+    monthly = materialize(_monthly_revenue(fact, first_month))
     history = monthly.where(F.col("age") > 0)
     seasons = _seasonal_indexes(history)
 
@@ -72,7 +72,7 @@ def sales_forecast(
 
 def _monthly_revenue(fact: DataFrame, first_month: date) -> DataFrame:
     """Revenue per subsidiary and month. ``age`` is 1 for the month before ``first_month``."""
-    deals = checkpoint(
+    deals = materialize(
         revenue_lines(fact, "amount_usd")
         .groupBy("bu_nsid", "month_start", "transaction_nsid")
         .agg(F.sum("amount_usd").alias("usd"))

@@ -15,7 +15,7 @@ from tallyhouse.operators.relational import lookup
 from tallyhouse.plans.incremental.current import live_transactions
 from tallyhouse.plans.io import open_tables
 from tallyhouse.plans.marts.dimensions import one_row_per_id
-from tallyhouse.session import checkpoint, scratch_folder
+from tallyhouse.session import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def score_opportunities(
     lead_days = F.datediff("expected_delivery_date", "transaction_date")
     lead_months = F.when(lead_days >= 0, F.least(lead_days, F.lit(_LONGEST_TELLING_LEAD_DAYS)) / 30)
     opportunities = transactions.where(is_any_of("transaction_type", "Opportunity"))
-    examples = checkpoint(
+    examples = materialize(
         lookup(opportunities, customers, ["customer_nsid"]).select(
             "transaction_nsid",
             split.alias("split"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.operators.relational import without_nulls
 from tallyhouse.plans.marts.star import mart
-from tallyhouse.session import checkpoint, side_by_side
+from tallyhouse.session import materialize, side_by_side
 
 _MEASURES = ("recency_days", "invoice_count", "invoiced_usd")
 # K-means can settle on a poor split, so the best of several starts is taken.
@@ -22,7 +22,7 @@ def buying_habits(fact: DataFrame) -> DataFrame:
     invoiced = without_nulls(fact, "customer_nsid").where(
         is_any_of("transaction_type", "Invoice") & (F.col("amount_usd") > 0)
     )
-    habits = checkpoint(
+    habits = materialize(
         invoiced.groupBy("customer_nsid").agg(
             F.max("transaction_date").alias("last_invoice"),
             F.count_distinct("transaction_nsid").alias("invoice_count"),

@@ -10,7 +10,7 @@ from tallyhouse.operators.relational import lookup, without_nulls
 from tallyhouse.plans.io import open_tables
 from tallyhouse.plans.marts.facts import revenue_lines
 from tallyhouse.plans.marts.star import mart
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -74,7 +74,7 @@ def pattern_seasonality(spark: SparkSession, source: str) -> DataFrame:
 
 def item_associations(lines: DataFrame, least_baskets: int = 10) -> DataFrame:
     """The pairs of items that share at least ``least_baskets`` transactions, and their lift."""
-    members = checkpoint(
+    members = materialize(
         without_nulls(lines, "transaction_nsid", "item_nsid")
         .select(F.col("transaction_nsid").alias("basket"), F.col("item_nsid").alias("item"))
         .distinct()

@@ -7,7 +7,7 @@ from tallyhouse.functions.calendar import month_start, months_from
 from tallyhouse.model.sales import RATE, REPORTING_CURRENCY
 from tallyhouse.operators.relational import greatest_row, lookup, union_all, without_nulls
 from tallyhouse.plans.io import open_tables
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def monthly_quotes(fx: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def chained_rates(fx: DataFrame) -> DataFrame:
     further currency is reached. Of equally short chains, the alphabetically first is taken.
     """
     place = ["currency", "month_start"]
-    quotes = checkpoint(monthly_quotes(fx).where(F.col("currency") != REPORTING_CURRENCY))
+    quotes = materialize(monthly_quotes(fx).where(F.col("currency") != REPORTING_CURRENCY))
     frontier = quotes.where(F.col("target") == REPORTING_CURRENCY).select(
         *place,
         F.array("currency", "target").alias("route"),
@@ -83,7 +83,7 @@ def chained_rates(fx: DataFrame) -> DataFrame:
             F.array_prepend("route", F.col("currency")).alias("route"),
             (F.col("rate") * F.col("usd_rate")).alias("usd_rate"),
         )
-        frontier = checkpoint(
+        frontier = materialize(
             quotes.join(union_all(reached), place, "left_anti")
             .join(frontier.withColumnRenamed("currency", "target"), ["target", "month_start"])
             .groupBy(*place)

@@ -8,12 +8,12 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import lookup, without_nulls
 from tallyhouse.operators.similarity import near_pairs
 from tallyhouse.plans.io import open_tables
-from tallyhouse.session import checkpoint
+from tallyhouse.session import materialize
 
 
 def match_names(budget: DataFrame, customers: DataFrame) -> DataFrame:
     """For each customer name in the budget, the nearest customer within two edits, if any."""
-    names = checkpoint(
+    names = materialize(
         without_nulls(budget, "customer_name")
         .groupBy(F.col("customer_name").alias("budget_name"))
         .agg(F.count("*").alias("budget_rows"))
@@ -21,7 +21,7 @@ def match_names(budget: DataFrame, customers: DataFrame) -> DataFrame:
     )
     holders = _key_holders(customers)
     wanted = without_nulls(names, "key").select("key").distinct()
-    nearest = checkpoint(_nearest_keys(wanted, checkpoint(holders.select("key").distinct())))
+    nearest = materialize(_nearest_keys(wanted, materialize(holders.select("key").distinct())))
 
     # Many spellings lead to the same keys, so the ids are counted once per set of keys.
     verdicts = (

@@ -12,22 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.files import literal_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_DEFAULT_SETTINGS = {
+# These can only be set before Spark starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every Column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to the cluster's own configuration.
+_SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Parquet unpacks to several times its size, which must count when Spark decides to broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column operation slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -38,7 +40,11 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +58,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by the cluster.")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -62,10 +67,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where a lost executor cannot take them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where a lost executor cannot take them.
+
+    ``DataFrame.checkpoint`` would keep the plan's estimated size, which knows nothing of explodes
+    and can get a huge result broadcast. A written table is judged by its real size.
+    """
+    folder = scratch_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def small_frame(

@@ -1,6 +1,7 @@
 """A namespace of Spark's catalog, through which SQL users see the warehouse."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import identifier, string_literal
 
@@ -30,12 +31,17 @@ class Namespace:
     def is_partitioned(self, table: str) -> bool:
         return any(c.isPartition for c in self._spark.catalog.listColumns(self.qualified(table)))
 
-    def create_table(self, table: str, columns: str, file_format: str, folder: str) -> None:
+    def create_table(self, table: str, schema: StructType, file_format: str, folder: str) -> None:
         self._spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({columns}) "
+            f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) "
             f"USING {file_format} LOCATION {string_literal(folder)}"
         )
 
+    def add_missing_columns(self, table: str, schema: StructType) -> None:
+        present = self._spark.table(self.qualified(table)).columns
+        if missing := StructType([field for field in schema if field.name not in present]):
+            self._spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({missing.toDDL()})")
+
     def point_table_at(self, table: str, folder: str) -> None:
         """Switch readers to other files in one step. Running queries keep the old ones."""
         self._spark.sql(

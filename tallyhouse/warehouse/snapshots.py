@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import RowCountMismatch
 from tallyhouse.functions.calendar import utc_now
@@ -246,14 +247,16 @@ class Warehouse(RawTables):
 
     def _register_tables(self) -> None:
         self.namespace.create_if_absent(f"{self.location}/namespace")
-        declared = {e.raw_table: (e.raw_schema.toDDL(), "parquet") for e in self.model.entities}
-        declared |= {table: (schema, "json") for table, (schema, _) in self.audit.tables.items()}
+        declared = {e.raw_table: (e.raw_schema, "parquet") for e in self.model.entities}
+        for table, (columns, _) in self.audit.tables.items():
+            declared[table] = StructType.fromDDL(columns), "json"
         existing = self.namespace.tables()
-        for table, (columns, file_format) in declared.items():
+        for table, (schema, file_format) in declared.items():
             if table in existing:
                 self.namespace.point_table_at(table, self._folder_of(table))
+                self.namespace.add_missing_columns(table, schema)
             else:
-                self.namespace.create_table(table, columns, file_format, self._folder_of(table))
+                self.namespace.create_table(table, schema, file_format, self._folder_of(table))
 
     def _refresh_audit_tables(self) -> None:
         """The catalog remembers a table's files, and would miss new audit rows."""

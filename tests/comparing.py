@@ -1,6 +1,8 @@
-"""Comparing a job's result with its SQL specification."""
+"""Looking at a job's rows and plan, and comparing the rows with a SQL specification."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as tuples, sorted with nulls first and with doubles deciding last."""
 

@@ -21,7 +21,7 @@ from tallyhouse.operators.ordered import SLICE, Next, Previous, RunningSum, Slic
 from tallyhouse.operators.relational import greatest_row, lookup
 from tallyhouse.operators.similarity import near_pairs
 from tallyhouse.session import small_frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -58,7 +58,7 @@ def test_lookup_splits_a_hot_key_even_when_the_table_was_just_aggregated(spark,
     ):
         joined = lookup(rows, table, ["k"], how)
         assert rows_of(joined) == rows_of(rows.join(table, "k", how))
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan(joined, "simple")
 
 
 @pytest.mark.parametrize("keys", [["k"], []])

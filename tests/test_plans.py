@@ -1,8 +1,6 @@
 """Properties of the physical plans that small data cannot show but large data depends on."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +8,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import all_jobs
 from tallyhouse.model import SALES
 from tallyhouse.operators.records import typed_records
+from tallyhouse.operators.similarity import near_pairs
 from tallyhouse.sources.archive import Archive
+from tests.comparing import plan
 
 JOBS = all_jobs()
 
@@ -18,12 +18,6 @@ JOBS = all_jobs()
 LARGEST_COMPILED_METHOD = 8000
 
 
-def plan(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def columns_read(rows: DataFrame) -> list[list[str]]:
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan(rows))
     return [re.findall(r"(\w+):", schema) for schema in schemas]
@@ -78,6 +72,11 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample_tables, job):
     assert re.search("WindowGroupLimit.*Partial", plan(JOBS[job](spark, sample_tables), "simple"))
 
 
+def test_signatures_of_similar_strings_are_never_broadcast(spark):
+    strings = spark.range(3).selectExpr("string(id)")
+    assert not re.search("BroadcastHashJoin.*Inner", plan(near_pairs(strings, strings), "simple"))
+
+
 @pytest.mark.parametrize("entity", ["transaction", "transactionline", "fx_avg_rate"])
 def test_the_code_that_parses_records_gets_compiled(spark, sample_tables, settings, entity):
     archive = Archive.open(spark, sample_tables, SALES.only(entity))

@@ -3,7 +3,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.session import checkpoint, shared_folder, side_by_side
+from tallyhouse.session import materialize, shared_folder, side_by_side
+from tests.comparing import plan
 
 
 def session_on(master: str, setting: str | None) -> Mock:
@@ -17,7 +18,7 @@ def session_on(master: str, setting: str | None) -> Mock:
 def test_the_shared_folder_comes_from_the_session():
     spark = session_on("yarn", "hdfs:///shared/")
     assert shared_folder(spark) == "hdfs:///shared"
-    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    spark.sparkContext.setCheckpointDir.assert_not_called()
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://somewhere", "local-cluster[2,1,1024]"])
@@ -31,13 +32,13 @@ def test_a_local_session_may_do_without(tmp_path, monkeypatch):
     assert Path(shared_folder(session_on("local[8]", None))).parent == tmp_path
 
 
-def test_checkpoints_are_written_to_storage(spark):
-    shared_folder(spark)
-    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    before = set(folder.iterdir())
-    rows = checkpoint(spark.range(5))
-    assert set(folder.iterdir()) - before
-    assert rows.count() == 5
+def test_a_materialized_table_is_shared_and_judged_by_its_real_size(spark, settings):
+    exploded = spark.range(1).selectExpr("explode(sequence(1L, 100000L)) AS id")
+    rows = materialize(exploded)
+    assert all(shared_folder(spark) in file for file in rows.inputFiles())
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert "Broadcast" in plan(spark.range(10**9).join(exploded, "id"))
+        assert "Broadcast" not in plan(spark.range(10**9).join(rows, "id"))
 
 
 def test_steps_side_by_side_keep_their_order_and_pass_on_errors(spark):

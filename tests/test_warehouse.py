@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.errors import ConstraintViolation, RowCountMismatch
-from tallyhouse.model import SALES
+from tallyhouse.model import SALES, Field, Model
+from tallyhouse.model.sales import CUSTOMER
 from tallyhouse.plans.ingestion.loading import adopt_tables
 from tallyhouse.plans.quality.relationships import quality_report
 from tallyhouse.session import small_frame
@@ -120,6 +122,13 @@ def test_set_up_repairs_a_catalog_that_missed_a_load(spark, warehouse):
     assert query(reopened(warehouse).set_up(), "customer_name", "stg_customer") == [("a",)]
 
 
+def test_a_field_added_to_the_model_is_null_until_the_next_load(spark, warehouse, namespace):
+    load_names(warehouse, "a")
+    wider = replace(CUSTOMER, fields=(Field("region", StringType()), *CUSTOMER.fields))
+    Warehouse(spark, warehouse.location, namespace, Model((wider,))).set_up()
+    assert query(warehouse, "region, customer_name", "stg_customer") == [(None, "a")]
+
+
 def test_the_audit_refuses_repeated_ids_and_missing_values(warehouse):
     stale_writer = reopened(warehouse)
     load = load_names(warehouse, "first")

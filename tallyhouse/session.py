@@ -22,6 +22,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One delivery or report generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

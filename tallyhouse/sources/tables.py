@@ -40,8 +40,12 @@ class ParquetTables(RawTables):
     def __init__(self, spark: SparkSession, folder: str, model: Model = SALES):
         super().__init__(spark, model)
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def raw(self, entity: str) -> DataFrame:
-        declared = self.model.entity(entity)
-        path = literal_path(f"{self.folder}/{declared.raw_table}.parquet")
-        return self.spark.read.schema(declared.raw_schema).parquet(path)
+        # Opening a table lists all of its files, which a job should pay for only once.
+        if entity not in self._opened:
+            declared = self.model.entity(entity)
+            path = literal_path(f"{self.folder}/{declared.raw_table}.parquet")
+            self._opened[entity] = self.spark.read.schema(declared.raw_schema).parquet(path)
+        return self._opened[entity]

@@ -15,6 +15,13 @@ def spark(tmp_path_factory):
     As on a cluster, a task that fails is run again.
     """
     folder = tmp_path_factory.mktemp("spark")
+    # Thousands of tiny queries gain nothing from the JVM's optimising compiler, only its cost.
+    java_options = [
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        f"-Dderby.stream.error.file={folder}/derby.log",
+    ]
     session = build_session(
         "local[*,2]",
         {
@@ -22,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -18,6 +18,8 @@ from tallyhouse.plans.ingestion.loading import adopt_tables, ingest_folder
 from tallyhouse.plans.quality.keys import key_profile_all
 from tallyhouse.plans.quality.relationships import format_report, quality_report
 from tallyhouse.session import build_session
+from tallyhouse.sources.archive import archive_delivery
+from tallyhouse.sources.deliveries import list_deliveries
 from tallyhouse.sources.tables import ParquetTables
 from tallyhouse.warehouse import Warehouse
 
@@ -61,6 +63,13 @@ def _route(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(day, action, file_name or "-", table or "-")
 
 
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the new deliveries of a landing folder to the archive, line by line."""
+    for day, delivery in list_deliveries(spark, arguments.landing).items():
+        if archive_delivery(spark, delivery, day, arguments.folder):
+            logger.info("Archived the delivery of %s.", day)
+
+
 def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy a folder of raw_<entity>.parquet tables into the warehouse."""
     adopt_tables(_warehouse(spark, arguments), ParquetTables(spark, arguments.folder))
@@ -119,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "folder", "warehouse").add_argument("--date", type=date.fromisoformat)
     add("catch-up", _catch_up, "landing", "warehouse")
     add("route", _route, "landing")
+    add("archive", _archive, "landing", "folder")
     add("adopt", _adopt, "folder", "warehouse")
     add("check", _check, "source")
     add("truncate", _truncate, "warehouse")

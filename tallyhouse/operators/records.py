@@ -38,20 +38,23 @@ def text_records(lines: DataFrame, entity: Entity) -> DataFrame:
 
     The fields of a malformed record are null. A sheet gives one row per record and date column.
     """
-    split = lines.withColumn("_fields", _fields()).withColumn("malformed", _is_malformed())
+    parser = _parser(entity)
+    split = lines.withColumn("_fields", parser.fields).withColumn("malformed", parser.is_malformed)
     if entity.sheet:
         cells = F.inline(F.arrays_zip("_date_slots", "_days"))
         split = split.select("*", cells.alias("_date_slot", entity.sheet.date_column))
-    return split.withColumns(_texts(entity)).drop("_fields", "_date_slot", *_LAYOUT_COLUMNS)
+    return split.withColumns(parser.texts).drop("_fields", "_date_slot", *_LAYOUT_COLUMNS)
 
 
 def typed_records(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's typed fields, and ``fault``: the record's first fault, or null."""
-    texts = text_records(lines, entity)
-    names = [field.name for field in _read_fields(entity)]
-    others = [name for name in texts.columns if name not in (*names, "malformed")]
-    return texts.withColumns(_values(entity)).select(
-        *others, *_typed_columns(entity), _first_fault(entity)
+    parser = _parser(entity)
+    return (
+        text_records(lines, entity)
+        .withColumns(parser.values)
+        .withColumn(FAULT, parser.first_fault)
+        .drop("malformed", *parser.texts)
+        .withColumnsRenamed(dict(zip(parser.values, parser.texts, strict=True)))
     )
 
 
@@ -68,51 +71,32 @@ def field_fault(text: Column, value: Column, field: Field, is_cell: bool) -> Col
     return F.when(F.length(text) > field.max_length, "too_long")
 
 
-def _read_fields(entity: Entity) -> tuple[Field, ...]:
-    """The fields whose values come from a record's text."""
-    cell = (entity.field(entity.sheet.value_column),) if entity.sheet else ()
-    return entity.delivered_fields + cell
+class _Parser:
+    """The expressions that read an entity's records, each in terms of the columns before it."""
 
+    def __init__(self, entity: Entity):
+        self.fields = split_fields(F.col("line_text"))
+        self.is_malformed = F.size("_fields") != F.col("_width")
 
-# Building a Column is a call into the JVM. These depend only on the entity and are needed again
-# for each of its files, so they are built once.
-@cache
-def _fields() -> Column:
-    return split_fields(F.col("line_text"))
-
-
-@cache
-def _is_malformed() -> Column:
-    return F.size("_fields") != F.col("_width")
+        slots = {field: F.get("_slots", n) for n, field in enumerate(entity.delivered_fields)}
+        if entity.sheet:
+            slots[entity.field(entity.sheet.value_column)] = F.col("_date_slot")
 
-
-@cache
-def _texts(entity: Entity) -> dict[str, Column]:
-    slots = {field.name: F.get("_slots", i) for i, field in enumerate(entity.delivered_fields)}
-    if entity.sheet:
-        slots[entity.sheet.value_column] = F.col("_date_slot")
-    is_whole = ~F.col("malformed")
-    return {n: F.when(is_whole, field_text(F.get("_fields", slot))) for n, slot in slots.items()}
-
-
-@cache
-def _values(entity: Entity) -> dict[str, Column]:
-    return {f"_typed_{f.name}": parse(F.col(f.name), f.data_type) for f in _read_fields(entity)}
-
-
-@cache
-def _typed_columns(entity: Entity) -> list[Column]:
-    return [F.col(f"_typed_{field.name}").alias(field.name) for field in _read_fields(entity)]
+        self.texts, self.values = {}, {}
+        faults = [
+            F.when(~F.is_valid_utf8("line_text"), "bad_encoding"),
+            F.when(F.col("malformed"), FIELD_COUNT),
+        ]
+        for field, slot in slots.items():
+            text, typed = F.col(field.name), f"_typed_{field.name}"
+            self.texts[field.name] = F.when(~F.col("malformed"), field_text(F.get("_fields", slot)))
+            self.values[typed] = parse(text, field.data_type)
+            kind = field_fault(text, F.col(typed), field, field not in entity.delivered_fields)
+            faults.append(F.concat(kind, F.lit(f" in {field.name}")))
+        self.first_fault = F.coalesce(*faults)
 
 
 @cache
-def _first_fault(entity: Entity) -> Column:
-    faults = [
-        F.when(~F.is_valid_utf8("line_text"), "bad_encoding"),
-        F.when(F.col("malformed"), FIELD_COUNT),
-    ]
-    for field in _read_fields(entity):
-        is_cell = field not in entity.delivered_fields
-        kind = field_fault(F.col(field.name), F.col(f"_typed_{field.name}"), field, is_cell)
-        faults.append(F.concat(kind, F.lit(f" in {field.name}")))
-    return F.coalesce(*faults).alias(FAULT)
+def _parser(entity: Entity) -> _Parser:
+    """Built once per entity rather than per file, since it takes hundreds of calls into the JVM."""
+    return _Parser(entity)

@@ -3,11 +3,11 @@
 Each job reads the archive once, however many files it holds and however their headers differ.
 """
 
-from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, LongType, TimestampNTZType
 
 from tallyhouse.functions.delimited import SEPARATOR, field_text, split_fields
 from tallyhouse.functions.parsing import is_number, parse
@@ -28,6 +28,18 @@ _FAULT_SCHEMA = """
 _INTEGER, _NUMBER, _DATE, _TIMESTAMP, _OTHER = 1, 2, 4, 8, 16
 
 
+class _Rule(NamedTuple):
+    """What a field's text must fit. Many columns share one, so a few cover all entities."""
+
+    data_type: DataType
+    max_length: int | None
+    is_cell: bool
+
+    def fault_of(self, text: Column) -> Column:
+        field = Field("", self.data_type, self.max_length)
+        return field_fault(text, parse(text, self.data_type), field, self.is_cell)
+
+
 def route_files(listing: DataFrame, model: Model = SALES) -> DataFrame:
     """What ingestion would do with a ``listing`` of ``delivery_date`` and ``file_name``.
 
@@ -133,19 +145,18 @@ def list_faults(archive: Archive) -> DataFrame:
         for file, header in archive.headers.items()
         for fault in header.faults()
     ]
-    readable = {file: header for file, header in archive.headers.items() if not header.faults()}
-    rules = list(dict.fromkeys(r for h in readable.values() for r in _rules(h).values()))
-    details = {
-        file: (len(h.names), h.names, {slot: rules.index(r) for slot, r in _rules(h).items()})
-        for file, h in readable.items()
-    }
+    rule_numbers: dict[_Rule, int] = {}
+    details = {}
+    for file, header in archive.headers.items():
+        if not header.faults():
+            rules = _rules(header).items()
+            numbers = {slot: rule_numbers.setdefault(r, len(rule_numbers)) for slot, r in rules}
+            details[file] = (len(header.names), header.names, numbers)
     records = archive.records_with(details, "width int, names array<string>, rules map<int,int>")
 
-    text, rule_no = F.col("text"), F.col("rule_no")
     fault = F.when(F.isnull("slot"), FIELD_COUNT)
-    for number, (field, is_cell) in enumerate(rules):
-        value = parse(text, field.data_type)
-        fault = fault.when(rule_no == number, field_fault(text, value, field, is_cell))
+    for rule, number in rule_numbers.items():
+        fault = fault.when(F.col("rule_no") == number, rule.fault_of(F.col("text")))
     # Exploding the fault, rather than filtering on it, keeps Spark from copying the parsing of
     # the field into each of the rules.
     record_faults = (
@@ -210,13 +221,16 @@ def _cells(records: DataFrame) -> DataFrame:
     )
 
 
-def _rules(header: Header) -> dict[int, tuple[Field, bool]]:
-    """By position, the nameless field that a value must fit and whether it is a sheet's cell."""
+def _rules(header: Header) -> dict[int, _Rule]:
+    """The rule for each position of a file that has one."""
     entity, layout = header.entity, header.layout()
-    fields = zip(layout.slots, entity.delivered_fields, strict=True)
-    rules = {slot: (field, False) for slot, field in fields if slot >= 0}
-    rules |= {slot: (entity.field(entity.sheet.value_column), True) for slot in layout.date_slots}
-    return {slot: (replace(f, name="", is_code=False), cell) for slot, (f, cell) in rules.items()}
+    fields = dict(zip(layout.slots, entity.delivered_fields, strict=True))
+    fields |= {slot: entity.field(entity.sheet.value_column) for slot in layout.date_slots}
+    return {
+        slot: _Rule(field.data_type, field.max_length, is_cell=slot in layout.date_slots)
+        for slot, field in fields.items()
+        if slot >= 0
+    }
 
 
 def _only_in(these: Column, those: Column) -> Column:

@@ -32,6 +32,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Parquet unpacks to several times its size, which must count when Spark decides to broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # The JVM does not compile longer methods, which parsing a wide entity would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

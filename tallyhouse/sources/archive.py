@@ -1,5 +1,6 @@
 """The archive of past deliveries: a table with one row for each line of each delivered file."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,11 +15,18 @@ from tallyhouse.functions.text import is_any_of
 from tallyhouse.model import SALES, Entity, Model
 from tallyhouse.model.header import Header
 from tallyhouse.operators.records import LAYOUT_SCHEMA
+from tallyhouse.operators.relational import union_all
 from tallyhouse.session import scratch_folder, small_frame
-from tallyhouse.sources.deliveries import COMPLETE_MARKER, PART_PREFIX, choose_entity_files
+from tallyhouse.sources.deliveries import (
+    COMPLETE_MARKER,
+    PART_PREFIX,
+    choose_entity_files,
+    list_files,
+    read_numbered_lines,
+)
 from tallyhouse.sources.files import FileSystem, literal_path
 
-ARCHIVE_TABLE = "extract_lines"
+ARCHIVE_TABLE = "extract_lines.parquet"
 ARCHIVE_SCHEMA = "delivery_date date, file_name string, line_no bigint, line_text string"
 
 
@@ -30,6 +38,24 @@ class ArchivedFile:
     header_line_no: int
 
 
+def archive_delivery(spark: SparkSession, delivery: str, day: date, folder: str) -> bool:
+    """Add a delivery's CSV files to the archive in ``folder``, all at once.
+
+    Returns whether there was anything to add; a day is archived only once.
+    """
+    storage, partition = FileSystem(spark, folder), f"{folder}/{ARCHIVE_TABLE}/delivery_date={day}"
+    delivered = list_files(spark, delivery).values()
+    files = [file for file in delivered if file.name.lower().endswith(".csv") and file.size]
+    if not files or storage.exists(partition):
+        return False
+
+    draft = f"{folder}/{ARCHIVE_TABLE}/_draft-{uuid.uuid4().hex}"
+    lines = (read_numbered_lines(spark, f).withColumn("file_name", F.lit(f.name)) for f in files)
+    union_all(lines).write.parquet(draft)
+    storage.rename(draft, partition)
+    return True
+
+
 class Archive:
     """The archived files that feed the entities of ``model``.
 
@@ -44,7 +70,7 @@ class Archive:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, model: Model = SALES) -> "Archive":
-        path = literal_path(f"{folder}/{ARCHIVE_TABLE}.parquet")
+        path = literal_path(f"{folder}/{ARCHIVE_TABLE}")
         return cls(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), model)
 
     @cached_property

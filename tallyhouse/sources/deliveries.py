@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.delimited import QUOTE, SEPARATOR, header_names, is_blank
 from tallyhouse.model import Entity, Model
 from tallyhouse.model.header import Header
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.files import FileSystem, literal_path
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -93,6 +94,12 @@ def read_records(spark: SparkSession, file: DeliveredFile) -> DataFrame:
     return lines.where(~is_blank(F.col("line_text")))
 
 
+def read_numbered_lines(spark: SparkSession, file: DeliveredFile) -> DataFrame:
+    """All of the file's lines, as ``line_no`` from 1 and ``line_text``."""
+    lines = number_rows(_scan(spark, file.parts), "line_no", blocks=SPLIT_ORDER)
+    return lines.select("line_no", "line_text")
+
+
 def read_undeclared(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """An extract that no entity describes yet, for exploration. A ragged record is an error."""
     return spark.read.csv(

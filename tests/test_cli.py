@@ -1,6 +1,10 @@
+from datetime import date
+
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.ingestion.inspection import conform_schema
+from tallyhouse.sources.archive import Archive
 from tests.comparing import rows_of
 from tests.made_up import write_folder, write_landing
 
@@ -35,6 +39,23 @@ def test_routing_is_a_dry_run(spark, tmp_path, capsys):
     assert len(routes) == 12
 
 
+def test_archived_deliveries_keep_every_line_in_its_place(spark, tmp_path, as_if_large):
+    # The damaged record is made up for the test.
+    lines = ["item_nsid", *map(str, range(3000)), "", "three"]
+    files = {"item.csv": lines, "a [1].csv": ["x"], "b.txt": ["y"], "c.csv": []}
+    landing = write_landing(tmp_path / "in", {"2025-01-01": files})
+    archive = str(tmp_path / "archive")
+    for _ in range(2):
+        main(["archive", landing, archive], spark)
+
+    stored = Archive.open(spark, archive).lines.select("file_name", "line_no", "line_text")
+    expected = [("item.csv", line_no, line) for line_no, line in enumerate(lines, 1)]
+    assert rows_of(stored) == [("a [1].csv", 1, "x"), *expected]
+    assert rows_of(conform_schema(spark, archive)) == [
+        (date(2025, 1, 1), "item.csv", len(lines), "item_nsid", "bad_value")
+    ]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, sample_tables, tmp_path):
     saved = str(tmp_path / "result")
     main(["run", "top_customers", sample_tables, "--places", "2", "--save", saved], spark)

@@ -24,16 +24,19 @@ _FEW_PARTITIONS = 4
 # The layout of tables partitioned by id. Changing it requires rebuilding those tables.
 _IDS_PER_STRIPE_BITS = 22
 _STRIPE_PARTITIONS = 1024
+_GREATEST_COUNTED_ID = 2**44
 
 
 def id_stripes(column: str) -> Column:
     """A partitioning that deals runs of some four million consecutive ids to partitions in turn.
 
     Ids are given out in order, so a day's changes fall into a few partitions, where a hash would
-    spread them over all. The number of partitions is bounded all the same.
+    spread them over all. The number of partitions is bounded all the same. Ids too large to come
+    from a counter have no such order, and share one partition with the nulls.
     """
-    stripe = F.shiftright(F.coalesce(column, F.lit(0)), _IDS_PER_STRIPE_BITS)
-    return F.pmod(stripe, F.lit(_STRIPE_PARTITIONS))
+    stripe = F.pmod(F.shiftright(column, _IDS_PER_STRIPE_BITS), F.lit(_STRIPE_PARTITIONS))
+    is_counted = F.col(column).between(0, _GREATEST_COUNTED_ID)
+    return F.when(is_counted, stripe.cast("string")).otherwise("other")
 
 
 @dataclass(frozen=True)

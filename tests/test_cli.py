@@ -26,6 +26,21 @@ def test_ingest_check_and_reset(spark, tmp_path, capsys):
     assert "FAIL" not in capsys.readouterr().out
 
 
+def test_set_up_adopt_and_drop(spark, tmp_path, awkward_tables, namespace, capsys):
+    warehouse = [str(tmp_path), "--namespace", namespace]
+    main(["setup", *warehouse], spark)
+    assert spark.table(f"{namespace}.stg_item").isEmpty()
+
+    main(["adopt", awkward_tables, *warehouse], spark)
+    main(["run", "stg_item_pattern", str(tmp_path)], spark)
+    assert "|Winter " in capsys.readouterr().out
+
+    main(["drop", *warehouse], spark)
+    main(["unused", *warehouse], spark)
+    assert not spark.catalog.tableExists(f"{namespace}.raw_item")
+    assert capsys.readouterr().out == f"file:{tmp_path}/generation-1\n"
+
+
 def test_a_refused_delivery_sets_the_exit_status(spark, tmp_path):
     landing = write_landing(tmp_path / "in", {"2025-01-01": {"item.csv": ["colour"]}})
     assert main(["catch-up", landing, str(tmp_path / "warehouse")], spark) == 1

@@ -3,6 +3,8 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
+from decimal import Decimal
 from itertools import combinations, product
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.model.sales import FX_AVG_RATE
 from tallyhouse.operators.columns import bind_by_name
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import frequent_pairs
@@ -19,6 +22,7 @@ from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ordered import SLICE, Next, Previous, RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import greatest_row, lookup
+from tallyhouse.operators.sheets import unpivot_sheet
 from tallyhouse.operators.similarity import near_pairs
 from tallyhouse.session import small_frame
 from tests.comparing import assert_same_rows, plan, rows_of
@@ -163,6 +167,21 @@ def test_no_near_pair_is_missed(spark, crowd):
     assert rows_of(near_pairs(*frames, crowd)) == sorted(expected)
 
 
+def test_a_sheet_keeps_a_row_for_every_cell_of_any_type(spark):
+    currencies = "target_currency string, original_currency string"
+    columns = f"{currencies}, ` 31/01/2024` string, note string, `29/02/2024` double"
+    values = [("USD", "A", "n/a", "x", 0.00001), ("USD", "B", "0.123456785", "x", None)]
+    wide = small_frame(spark, values, columns)
+    assert rows_of(unpivot_sheet(wide, FX_AVG_RATE)) == [
+        ("A", "USD", date(2024, 1, 31), None),
+        ("A", "USD", date(2024, 2, 29), Decimal("0.00001")),
+        ("B", "USD", date(2024, 1, 31), Decimal("0.12345679")),
+        ("B", "USD", date(2024, 2, 29), None),
+    ]
+    with pytest.raises(ValueError, match="no_date_columns"):
+        unpivot_sheet(small_frame(spark, [], currencies), FX_AVG_RATE)
+
+
 def test_binding_by_name_fills_only_omitted_columns(spark):
     target = StructType.fromDDL("a long, b string, c string, d string")
     offered = small_frame(spark, [(None, "1")], "b string, a string")

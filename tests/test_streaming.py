@@ -96,6 +96,18 @@ def test_the_table_holds_the_newest_good_file_whatever_the_order(spark, tmp_path
     ]
 
 
+def test_a_replayed_batch_does_not_judge_its_files_again(spark, tmp_path, monkeypatch):
+    apply = SnapshotWatcher.apply
+    with monkeypatch.context() as patched:
+        patched.setattr(SnapshotWatcher, "apply", lambda *batch: (apply(*batch), 1 / 0))
+        with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            watch(spark, tmp_path, {1: "1", 2: "two", 13: "in a folder that is no date"})
+    watcher = watch(spark, tmp_path, {})
+
+    assert rows_of(watcher.outcomes().select("outcome")) == [("LOADED",), ("REFUSED",)]
+    assert watcher.warehouse.audit.runs().count() == 2
+
+
 def test_a_file_loaded_just_before_a_crash_is_not_loaded_again(spark, tmp_path):
     class Doomed(Warehouse):
         def publish(self, snapshot):

@@ -12,6 +12,7 @@ from tallyhouse.session import small_frame
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.warehouse import AppendResult, ConstrainedTable, VersionedTable
 from tallyhouse.warehouse.journal import Journal
+from tallyhouse.warehouse.versioned import id_stripes
 from tests.comparing import in_order, rows_of
 
 SCHEMA = "k string, v int"
@@ -36,6 +37,15 @@ def test_a_journal_finds_its_last_number(spark, tmp_path):
         journal.add(number, {})
 
 
+def test_neighbouring_ids_share_a_stripe_and_scattered_ones_do_not_multiply_them(spark):
+    def stripes(ids) -> int:
+        return spark.range(2000).select(ids.alias("n")).select(id_stripes("n")).distinct().count()
+
+    assert stripes(F.col("id") + 5_000_000_000) == 1
+    assert stripes(F.col("id") * 2**22) == 1024
+    assert stripes(F.xxhash64("id")) == 1
+
+
 def test_only_the_named_partitions_are_replaced(spark, table, frame):
     before = table.current
     table.overwrite(frame(("a", 9)), ["a", "b"], note="kept")
@@ -103,9 +113,9 @@ def test_a_batch_with_any_violation_is_refused_whole(spark, tmp_path, frame):
 @pytest.fixture
 def database_table(spark):
     """An empty table in an embedded database, which only this process can see."""
-    table = JdbcTable(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", "budget")
+    table = JdbcTable(f"jdbc:derby:memory:test{uuid.uuid4().hex}", "budget", {"create": "true"})
     columns = "AMOUNT decimal(18,2), DUE date, NAME string, ID long"
-    writer = small_frame(spark, [], columns).write
+    writer = small_frame(spark, [], columns).write.options(**table.options)
     writer.option("createTableColumnTypes", "NAME varchar(20)").jdbc(table.url, table.name)
     return table
 

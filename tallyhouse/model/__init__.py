@@ -1,7 +1,7 @@
 """Declarations of tables and of the checks between them."""
 
 from tallyhouse.model.sales import REPORTING_CURRENCY, SALES
-from tallyhouse.model.spec import Check, Coverage, DateSheet, Entity, Field, ForeignKey, Model
+from tallyhouse.model.spec import Check, Coverage, DateSheet, Entity, Field, ForeignKey, Model, Rule
 
 __all__ = [
     "REPORTING_CURRENCY",
@@ -13,4 +13,5 @@ __all__ = [
     "Field",
     "ForeignKey",
     "Model",
+    "Rule",
 ]

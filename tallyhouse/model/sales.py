@@ -1,4 +1,4 @@
-"""The sales model: eleven entities of an ERP extract and the nine checks between them."""
+"""The sales model: the entities of an ERP extract, and what must hold between and within them."""
 
 from pyspark.sql.types import (
     DateType,
@@ -9,7 +9,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyhouse.model.spec import Coverage, DateSheet, Entity, Field, ForeignKey, Model
+from tallyhouse.model.spec import Coverage, DateSheet, Entity, Field, ForeignKey, Model, Rule
 
 REPORTING_CURRENCY = "USD"
 
@@ -177,6 +177,22 @@ CHECKS = (
     _needs_rate("Budget currencies missing USD FX rates", "sales_budget", "bu_currency"),
 )
 
+RULES = (
+    Rule(
+        "Delivery expected before the transaction date",
+        "transaction",
+        "expected_delivery_date < transaction_date",
+    ),
+    Rule(
+        "Quantity and amount of opposite sign",
+        "transactionline",
+        "sign(quantity) * sign(foreign_amount) < 0",
+    ),
+    Rule("Booked at a rate that is not positive", "transactionline", "bu_rate <= 0"),
+    Rule("Budget date outside the budget year", "sales_budget", "year(budget_date) <> budget_year"),
+    Rule("Average rate that is not positive", "fx_avg_rate", "avg_rate <= 0"),
+)
+
 SALES = Model(
     entities=(
         CUSTOMER,
@@ -192,4 +208,5 @@ SALES = Model(
         USER_RLS,
     ),
     checks=CHECKS,
+    rules=RULES,
 )

@@ -138,12 +138,22 @@ class Coverage(Check):
     """A check on a short code list that counts, and names, the distinct values that are missing."""
 
 
+@dataclass(frozen=True)
+class Rule:
+    """No staged row of ``entity`` may meet the SQL condition ``broken_if``."""
+
+    name: str
+    entity: str
+    broken_if: str
+
+
 @dataclass(frozen=True)
 class Model:
-    """The registry of entities and checks."""
+    """The registry of entities, the checks between them, and the rules for their rows."""
 
     entities: tuple[Entity, ...]
     checks: tuple[Check, ...] = ()
+    rules: tuple[Rule, ...] = ()
 
     def __post_init__(self):
         if len({entity.file_name for entity in self.entities}) != len(self.entities):
@@ -151,6 +161,8 @@ class Model:
         for check in self.checks:
             self.entity(check.child).field(check.column)
             self.entity(check.parent).field(check.parent_key)
+        for rule in self.rules:
+            self.entity(rule.entity)
 
     def entity(self, name: str) -> Entity:
         for entity in self.entities:
@@ -167,14 +179,20 @@ class Model:
         """The key columns of each staging view that has any."""
         return {entity.staging_view: entity.key for entity in self.staged_entities if entity.key}
 
-    def extend(self, entities: tuple[Entity, ...] = (), checks: tuple[Check, ...] = ()) -> "Model":
-        """This model with more entities and checks."""
-        return Model((*self.entities, *entities), (*self.checks, *checks))
+    def extend(
+        self,
+        entities: tuple[Entity, ...] = (),
+        checks: tuple[Check, ...] = (),
+        rules: tuple[Rule, ...] = (),
+    ) -> "Model":
+        """This model with more entities, checks and rules."""
+        return Model((*self.entities, *entities), (*self.checks, *checks), (*self.rules, *rules))
 
     def only(self, *names: str) -> "Model":
-        """This model cut down to the named entities and the checks among them."""
+        """This model cut down to the named entities and what concerns only them."""
         checks = tuple(c for c in self.checks if c.child in names and c.parent in names)
-        return Model(tuple(self.entity(name) for name in names), checks)
+        rules = tuple(rule for rule in self.rules if rule.entity in names)
+        return Model(tuple(self.entity(name) for name in names), checks, rules)
 
 
 def _schema_of(fields: tuple[Field, ...]) -> StructType:

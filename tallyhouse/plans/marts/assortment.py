@@ -1,9 +1,9 @@
 """Reports on the range of items: what earns the revenue, when it sells, and with what."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio
+from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.ordered import RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import lookup, without_nulls
@@ -45,6 +45,51 @@ def item_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     return abc_classes(mart(spark, source, "sales_fact"))
 
 
+def revenue_bridge(fact: DataFrame) -> DataFrame:
+    """Per category, the steps from one year's revenue to the next year's.
+
+    Items sold in only one of the two years are new or lost. For the others, ``volume_usd`` is the
+    change in quantity at the old price and ``price_usd`` is the rest. Lines without an item or a
+    quantity are left out.
+    """
+    yearly = materialize(
+        revenue_lines(fact, "item_nsid", "amount_usd", "quantity")
+        .groupBy("item_category", "item_nsid", F.year("transaction_date").alias("year"))
+        .agg(F.sum("amount_usd").alias("usd"), F.sum("quantity").alias("units"))
+    )
+    first_year, last_year = yearly.agg(F.min("year"), F.max("year")).first()
+    year, sales_year = F.col("year"), F.col("sales_year")
+
+    def years_back(years: int, measure: str) -> Column:
+        return F.max(F.when(year == sales_year - years, F.col(measure)))
+
+    per_item = (
+        yearly.withColumn("sales_year", F.explode(F.array(year, year + 1)))
+        .where((sales_year > F.lit(first_year)) & (sales_year <= F.lit(last_year)))
+        .groupBy("item_category", "item_nsid", "sales_year")
+        .agg(
+            years_back(1, "usd").alias("was"),
+            years_back(0, "usd").alias("now"),
+            (ratio(years_back(0, "units"), years_back(1, "units")) - 1).alias("unit_growth"),
+        )
+    )
+    was, now = F.col("was"), F.col("now")
+    volume = F.coalesce(was * F.col("unit_growth"), F.lit(0.0))
+    return per_item.groupBy("item_category", "sales_year").agg(
+        total(was).alias("prior_usd"),
+        total(F.when(was.isNull(), now)).alias("new_items_usd"),
+        total(F.when(now.isNull(), -was)).alias("lost_items_usd"),
+        F.sum(volume).alias("volume_usd"),
+        F.sum(F.coalesce(now - was - volume, F.lit(0.0))).alias("price_usd"),
+        total(now).alias("revenue_usd"),
+    )
+
+
+def price_volume_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each category's revenue moved with prices, quantities or the range of items."""
+    return revenue_bridge(mart(spark, source, "sales_fact"))
+
+
 def seasonal_indexes(fact: DataFrame) -> DataFrame:
     """Each pattern's net quantity per calendar month, and its ratio to an average month."""
     per_pattern = (

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from tallyhouse.plans.marts.assortment import abc_classes
+from tallyhouse.plans.marts.assortment import abc_classes, revenue_bridge
 from tallyhouse.plans.marts.orders import aged_backlog
 from tallyhouse.plans.marts.rates import chained_rates, monthly_rates
 from tallyhouse.plans.marts.revenue import year_to_date
@@ -12,7 +12,7 @@ from tallyhouse.plans.quality.cascade import quarantine_cascade
 from tallyhouse.plans.quality.rates import off_market_lines
 from tallyhouse.plans.quality.relationships import orphans, quality_report
 from tallyhouse.session import small_frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import entity_frame, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -26,6 +26,8 @@ _FACT_COLUMNS = {
     "expected_delivery_date": ("date", None),
     "customer_nsid": ("bigint", 1),
     "item_nsid": ("bigint", 1),
+    "item_category": ("string", None),
+    "quantity": ("decimal(18,4)", None),
     "bu_code": ("string", None),
     "bu_currency": ("string", "USD"),
     "foreign_currency": ("string", "EKO"),
@@ -128,6 +130,17 @@ def test_an_item_that_starts_exactly_at_a_limit_falls_into_the_next_class(spark)
     assert rows_of(classes) == [(1, 0, "A"), (2, 1, "B"), (3, 2, "C"), (4, 3, "C")]
 
 
+def test_the_bridge_leads_from_one_year_to_the_next(spark):
+    sold = [(1, 2024, 10, 100), (1, 2025, 12, 132), (2, 2024, 1, 7), (3, 2025, 1, 5)]
+    sales = (
+        {"item_nsid": item, "transaction_date": date(year, 6, 1)}
+        | {"quantity": Decimal(units), "amount_usd": Decimal(usd)}
+        for item, year, units, usd in sold
+    )
+    steps = revenue_bridge(fact(spark, *sales)).collect()
+    assert_same_rows(steps, [(None, 2025, 107, 5, -7, 20.0, 12.0, 137)])
+
+
 def test_the_prior_year_counts_even_where_its_month_has_no_sales(spark):
     days = [date(2023, 12, 5), date(2024, 1, 5), date(2024, 4, 5), FEBRUARY, MARCH]
     sales = ({"transaction_date": day, "amount_usd": Decimal(2**n)} for n, day in enumerate(days))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import Entity
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
 from tallyhouse.operators.relational import greatest_row, union_all, without_nulls
+from tallyhouse.operators.salting import hot_values, salted_lookup
 from tallyhouse.sources.tables import RawTables
 
 
@@ -54,6 +55,13 @@ def current_lines(tables: RawTables) -> DataFrame:
     return latest_lines(tables.business(TRANSACTION_LINE.name))
 
 
+def join_headers(tables: RawTables, lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
+    """Join current lines of ``tables`` to one header each, spreading out the huge transactions."""
+    transaction, line = TRANSACTION_LINE.key
+    huge = hot_values(tables.raw(TRANSACTION_LINE.name), transaction)
+    return salted_lookup(lines, headers, transaction, how, huge, spread_by=line)
+
+
 def _latest(rows: DataFrame, entity: Entity, *precedence: str) -> DataFrame:
     tie_breakers = [name for name in entity.columns if name not in (*entity.key, *precedence)]
     return greatest_row(rows, entity.key, [*precedence, *tie_breakers]).select(*rows.columns)

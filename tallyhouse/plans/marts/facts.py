@@ -8,7 +8,7 @@ from tallyhouse.functions.money import convert
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.model.sales import TRANSACTION_LINE
 from tallyhouse.operators.relational import lookup, sum_or_zero, union_all, without_nulls
-from tallyhouse.plans.incremental.current import current_lines, live_transactions
+from tallyhouse.plans.incremental.current import current_lines, join_headers, live_transactions
 from tallyhouse.plans.io import open_tables, store
 from tallyhouse.plans.marts.dimensions import code_leads, items, one_row_per_id
 from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
@@ -57,7 +57,7 @@ def sales_lines(tables: RawTables) -> DataFrame:
 
     lines = lookup(current_lines(tables), items(tables), ["item_nsid"])
     return (
-        lookup(lines, headers, ["transaction_nsid"], "inner")
+        join_headers(tables, lines, headers, "inner")
         .withColumn("amount_bu", convert(F.col("foreign_amount"), F.col("bu_rate")))
         .withColumn("amount_usd", convert(F.col("amount_bu"), F.col("usd_rate")))
         .select(*SALES_COLUMNS)

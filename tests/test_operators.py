@@ -22,6 +22,7 @@ from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ordered import SLICE, Next, Previous, RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import greatest_row, lookup
+from tallyhouse.operators.salting import hot_values, salted_lookup
 from tallyhouse.operators.sheets import unpivot_sheet
 from tallyhouse.operators.similarity import near_pairs
 from tallyhouse.session import small_frame
@@ -65,6 +66,20 @@ def test_lookup_splits_a_hot_key_even_when_the_table_was_just_aggregated(spark,
     assert "skew=true" in plan(joined, "simple")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_balances_a_hot_key_and_changes_no_row(spark, how):
+    key = F.when(F.col("id") < 10_000, 7).when(F.col("id") < 29_990, F.col("id"))
+    rows = spark.range(30_000).withColumn("k", key)
+    table = spark.range(25_000).select(F.col("id").alias("k"), F.hash("id").alias("v"))
+
+    hot = hot_values(rows, "k", least_rows=1000)
+    assert hot == [7]
+    joined = salted_lookup(rows, table, "k", how, [*hot, 12_345, 29_000], spread_by="id")
+    assert rows_of(joined) == rows_of(lookup(rows, table, ["k"], how))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 10_000
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_sliced_window_equals_a_plain_window(spark, keys):
     pick = random.Random(1)

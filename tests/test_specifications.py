@@ -1,13 +1,15 @@
 """Every job that has a SQL specification returns what it states."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 import tallyhouse
 from tallyhouse.jobs import all_jobs
+from tallyhouse.plans.incremental import current
 from tallyhouse.specs import spec_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan
 
 JOBS = all_jobs()
 SPECIFIED = sorted(JOBS.keys() & {p.stem for p in Path(tallyhouse.__file__).parent.rglob("*.sql")})
@@ -36,6 +38,12 @@ def test_on_awkward_rows_spread_over_many_tasks(spark, awkward_tables, as_if_lar
     assert_meets_specification(spark, job, awkward_tables)
 
 
+def test_the_fact_when_its_largest_transaction_is_salted(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(current, "hot_values", partial(current.hot_values, least_rows=50))
+    assert "_salt" in plan(JOBS["mart"](spark, awkward_tables, "sales_fact"))
+    assert_meets_specification(spark, "sales_fact", awkward_tables)
+
+
 @pytest.mark.parametrize("job", ALL)
 def test_on_empty_tables(spark, empty_tables, job):
     assert_meets_specification(spark, job, empty_tables)

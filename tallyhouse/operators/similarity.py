@@ -67,15 +67,15 @@ def _signatures(strings: DataFrame, growths: tuple[int, ...]) -> DataFrame:
         for first, second in combinations(range(_SEGMENTS), 2)
         for growth_1, growth_2 in product(growths, repeat=2)
     )
-    first, second, growth_1, growth_2 = map(F.col, ("first", "second", "growth_1", "growth_2"))
+    way = ("first", "second", "growth_1", "growth_2")
+    first, second, growth_1, growth_2 = map(F.col, way)
     length = F.length("rest") - growth_1 - growth_2
 
     def border(segment: Column) -> Column:
         return (segment * length / _SEGMENTS).cast("int")
 
-    gaps = spread(strings).select(
-        "*", F.inline(F.expr(f"array({ways})")).alias("first", "second", "growth_1", "growth_2")
-    ).withColumns(
+    each_way = spread(strings).select("*", F.inline(F.expr(f"array({ways})")).alias(*way))
+    gaps = each_way.withColumns(
         {
             "start_1": border(first),
             "end_1": border(first + 1) + growth_1,

@@ -39,7 +39,7 @@ def visible_to(fact: DataFrame, grants: DataFrame, user: str) -> DataFrame:
     return rows.where(any_of(admitted)).select(*fact.columns)
 
 
-def most_restricted_user(grants: DataFrame) -> str | None:
+def user_with_most_grants(grants: DataFrame) -> str | None:
     """Of the users who cannot simply see everything, the one with the most grants."""
     is_unrestricted = all_of(F.col(scope) == WILDCARD for scope in SCOPES)
     first = (
@@ -59,7 +59,7 @@ def access_filtered_sales(spark: SparkSession, source: str, user: str | None = N
     """
     fact, grants = mart(spark, source, "sales_fact"), mart(spark, source, "grants")
     if user is None:
-        user = most_restricted_user(grants) or ""
+        user = user_with_most_grants(grants) or ""
     return visible_to(fact, grants, user).select(
         F.lit(user).alias("user_email"),
         "transaction_nsid",

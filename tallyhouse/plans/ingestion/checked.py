@@ -61,10 +61,10 @@ def ingest_and_check(warehouse: Warehouse, landing: str) -> dict[date, LoadError
             logger.info("Findings for %s:\n%s", day, format_findings(findings.read([str(day)])))
 
     # A crash between a run's end and its checks would otherwise leave it unchecked for good.
-    for last in warehouse.audit.runs_named(RUN_NAME)[-1:]:
-        is_unchecked = last.delivery_date and str(last.delivery_date) not in findings.partitions
-        if last.status == SUCCESS and is_unchecked:
-            check(last.delivery_date)
+    runs = warehouse.audit.runs_named(RUN_NAME)
+    last_loaded = runs[-1].delivery_date if runs and runs[-1].status == SUCCESS else None
+    if last_loaded and str(last_loaded) not in findings.partitions:
+        check(last_loaded)
     return ingest_deliveries(warehouse, landing, after_success=check)
 
 

@@ -57,7 +57,8 @@ def ingest_directory(spark: SparkSession, source: str, output: str | None = None
 
 def audit_table_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rebuild all raw tables, and return the audit row of every table load that was committed."""
-    return rebuild_warehouse(spark, source, output).audit.loads().select(
+    loads = rebuild_warehouse(spark, source, output).audit.loads()
+    return loads.select(
         "table_load_id",
         "delivery_date",
         "run_id",

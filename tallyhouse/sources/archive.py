@@ -116,12 +116,13 @@ class Archive:
         is_record = (F.col("line_no") > F.col("_header_line_no")) & ~is_blank(F.col("line_text"))
         return lines.where(is_record).drop("_header_line_no")
 
-    def restore(self) -> str:
+    def restore(self, below: str | None = None) -> str:
         """Write the entity files out again, and return a new folder with one folder per delivery.
 
-        Long files are written by many tasks and so come out in pieces.
+        It lies ``below`` the given or the shared folder. Long files are written by many tasks and
+        so come out in pieces.
         """
-        workspace = scratch_folder(self.spark, "restored")
+        workspace = scratch_folder(self.spark, "restored", below)
         numbers = {file: (number,) for number, file in enumerate(self.files)}
         (
             self._lines_of(numbers, "file_no int")

@@ -1,6 +1,5 @@
 """Cutting a stored table into batches, to feed its history through an incremental job."""
 
-import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import shared_folder, side_by_side
+from tallyhouse.session import scratch_folder, side_by_side
 from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.sources.tables import RawTables
 
@@ -34,7 +33,7 @@ def cut_into_batches(
     Each table is read once, and written to new folders ``below`` the given or the shared one. The
     batches are in no order of time, so only jobs that accept late rows can be fed this way.
     """
-    folder = f"{below or shared_folder(tables.spark)}/batches-{uuid.uuid4().hex}"
+    folder = scratch_folder(tables.spark, "batches", below)
     steps = (partial(_cut_table, tables, name, count, f"{folder}/{name}") for name in entities)
     cuts = side_by_side(tables.spark, *steps)
     return [dict(zip(entities, batches, strict=True)) for batches in zip(*cuts, strict=True)]

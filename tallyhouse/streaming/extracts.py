@@ -11,7 +11,7 @@ from tallyhouse.functions.text import is_any_of
 from tallyhouse.model import SALES, Entity
 from tallyhouse.model.sales import TRANSACTION
 from tallyhouse.plans.ingestion.loading import validate_file, write_file
-from tallyhouse.session import scratch_folder
+from tallyhouse.plans.io import output_folder
 from tallyhouse.sources import deliveries
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.deliveries import DeliveredFile
@@ -94,20 +94,22 @@ class SnapshotWatcher(StreamingJob):
                 audit.finish_run(run, None if run.run_id in committed else stopped)
 
 
-def stream_extract_ingest(spark: SparkSession, source: str, batches: int = 2) -> DataFrame:
-    """Replay the archived transaction files through a ``SnapshotWatcher``; return its table.
+def stream_extract_ingest(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Stream the archived transaction files into a warehouse, and return its raw table.
 
-    The deliveries are dealt to ``batches`` instalments in turn, so some arrive after newer ones.
+    The warehouse is ``output``, and a watcher on ``<output>/landing`` carries on from there. The
+    deliveries land in ``batches`` instalments, each caught up with by a run of its own.
     """
-    model = SALES.only(TRANSACTION.name)
-    restored = Archive.open(spark, source, model).restore()
+    model, location = SALES.only(TRANSACTION.name), output_folder(spark, output)
+    restored = Archive.open(spark, source, model).restore(below=location)
     folders = list(deliveries.list_deliveries(spark, restored).items())
-    workspace = scratch_folder(spark, "replay")
     for number in range(batches):
-        warehouse = Warehouse(spark, f"{workspace}/warehouse", model=model)
-        watcher = SnapshotWatcher(warehouse, f"{workspace}/landing")
+        warehouse = Warehouse(spark, location, model=model)
+        watcher = SnapshotWatcher(warehouse, f"{location}/landing")
         for day, folder in folders[number::batches]:
-            FileSystem(spark, folder).rename(folder, f"{watcher.landing}/{day}")
+            FileSystem(spark, location).rename(folder, f"{watcher.landing}/{day}")
         watcher.catch_up()
 
     load = warehouse.audit.last_load(TRANSACTION.raw_table)

@@ -12,8 +12,7 @@ from tallyhouse.plans.incremental import current
 from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
-from tallyhouse.warehouse import VersionedTable
-from tallyhouse.warehouse.versioned import id_stripes
+from tallyhouse.warehouse import KeyedTable, VersionedTable
 
 
 class TransactionStore:
@@ -25,15 +24,15 @@ class TransactionStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = TRANSACTION.schema.add("is_deleted", "boolean")
-        stripes = id_stripes("transaction_nsid")
-        self.table = VersionedTable(spark, f"{folder}/transactions", schema, stripes)
+        location = f"{folder}/transactions"
+        self.table = KeyedTable(spark, location, schema, "transaction_nsid", current.latest_headers)
 
     def merge(self, batch_name: str, headers: DataFrame, notices: DataFrame) -> None:
         """Apply a batch of raw header versions and deletion notices. Replaying it is harmless."""
         changes = current.header_changes(stage(headers, TRANSACTION), notices)
         side_by_side(
             headers.sparkSession,
-            lambda: self.table.merge(changes, current.latest_headers),
+            lambda: self.table.merge(changes),
             lambda: set_null_keys_aside(headers, TRANSACTION, self._folder, batch_name),
             lambda: set_null_keys_aside(notices, DELETED_RECORDS, self._folder, batch_name),
         )
@@ -47,8 +46,8 @@ class LineStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        stripes = id_stripes("transaction_nsid")
-        self.table = VersionedTable(spark, f"{folder}/lines", TRANSACTION_LINE.schema, stripes)
+        location, schema = f"{folder}/lines", TRANSACTION_LINE.schema
+        self.table = KeyedTable(spark, location, schema, "transaction_nsid", current.latest_lines)
 
     def merge(self, batch_name: str, lines: DataFrame) -> None:
         """Apply a batch of raw line versions. Replaying it is harmless."""
@@ -56,7 +55,7 @@ class LineStore:
         changes = without_nulls(staged, *TRANSACTION_LINE.key)
         side_by_side(
             lines.sparkSession,
-            lambda: self.table.merge(changes, current.latest_lines),
+            lambda: self.table.merge(changes),
             lambda: set_null_keys_aside(lines, TRANSACTION_LINE, self._folder, batch_name),
         )
 

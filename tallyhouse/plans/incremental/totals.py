@@ -1,5 +1,6 @@
 """Monthly totals that follow the stored transactions and lines without being recomputed."""
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_label, month_start
 from tallyhouse.functions.money import total
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
-from tallyhouse.operators.relational import lookup
+from tallyhouse.operators.relational import lookup, union_all
 from tallyhouse.plans.incremental.current import only_live
 from tallyhouse.plans.incremental.merges import LineStore, TransactionStore
 from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
-from tallyhouse.warehouse import VersionedTable
+from tallyhouse.warehouse import KeyedTable, VersionedTable
+from tallyhouse.warehouse.versioned import Version
 
 _GROUP = ("month_start", "bu_nsid", "transaction_type", "foreign_currency")
 _SCHEMA = """
@@ -27,7 +29,7 @@ class MonthlyTotals:
     """The table ``monthly_totals`` below ``folder``, with the two stores that it sums up.
 
     Each commit notes the versions of the stores that it reflects. A refresh subtracts what the
-    partitions changed since then used to contribute, and adds what they contribute now. So it is
+    transactions changed since then used to contribute, and adds what they contribute now. So it is
     right after any crash or replay, and rewrites only the months whose figures move. Retention
     must keep the noted versions.
     """
@@ -35,6 +37,8 @@ class MonthlyTotals:
     def __init__(self, spark: SparkSession, folder: str):
         self.transactions = TransactionStore(spark, folder)
         self.lines = LineStore(spark, folder)
+        # Both are partitioned alike, so a partition's lines meet only its own headers.
+        self._stores = (self.transactions.table, self.lines.table)
         by_month = month_label("month_start")
         self.table = VersionedTable(spark, f"{folder}/monthly_totals", _SCHEMA, by_month)
 
@@ -50,25 +54,23 @@ class MonthlyTotals:
         self.refresh()
 
     def refresh(self) -> None:
-        headers, lines = self.transactions.table, self.lines.table
-        old_headers = headers.version(self.table.current.notes.get("headers_version", 0))
-        old_lines = lines.version(self.table.current.notes.get("lines_version", 0))
-        # Both stores are partitioned alike, so a partition's lines meet only its own headers.
-        changed = {
-            *headers.current.partitions_changed_since(old_headers),
-            *lines.current.partitions_changed_since(old_lines),
-        }
-        before = _contributions(
-            headers.read(changed, old_headers), lines.read(changed, old_lines), sign=-1
-        )
-        after = _contributions(headers.read(changed), lines.read(changed), sign=1)
-        self.table.merge(
-            materialize(_add_up(before.unionByName(after))),
-            _add_up,
-            headers_version=headers.current.number,
-            lines_version=lines.current.number,
+        """Bring the totals up to the stores' current versions."""
+        movements = materialize(_add_up(union_all(self._movements())))
+        months = self.table.rows_per_partition(movements)
+        self.table.overwrite(
+            _add_up(self.table.read(months).unionByName(movements)),
+            months,
+            versions=[store.layers.current.number for store in self._stores],
         )
 
+    def _movements(self) -> Iterator[DataFrame]:
+        """What the changed transactions contribute now and, negated, what they did before."""
+        noted = zip(self._stores, self.table.current.notes.get("versions", [0, 0]), strict=True)
+        earlier = {store: store.layers.version(number) for store, number in noted}
+        for partitions, ids in _changed_since(earlier):
+            yield _contributions(*(s.read(partitions, ids=ids) for s in self._stores), sign=1)
+            yield _contributions(*(s.read(partitions, v, ids) for s, v in earlier.items()), sign=-1)
+
 
 def monthly_totals_refresh(
     spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
@@ -81,6 +83,22 @@ def monthly_totals_refresh(
     return totals.table.read()
 
 
+def _changed_since(
+    earlier: dict[KeyedTable, Version],
+) -> Iterator[tuple[set[str], DataFrame | None]]:
+    """The partitions that were rewritten, and then those that only got layers, with their ids."""
+    rewritten, added = set(), {}
+    for store, version in earlier.items():
+        current = store.layers.current
+        added[store] = current.appended_since(version)
+        rewritten |= set(current.partitions_changed_since(version)) - added[store].folders.keys()
+    yield rewritten, None
+
+    if layered := {name for layers in added.values() for name in layers.folders} - rewritten:
+        late_rows = union_all(store.layers.read(layered, layers) for store, layers in added.items())
+        yield layered, materialize(late_rows.select("transaction_nsid").distinct())
+
+
 def _contributions(headers: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
     live = only_live(headers).withColumn("month_start", month_start("transaction_date"))
     return lookup(lines, live, ["transaction_nsid"], "inner").select(

@@ -13,7 +13,7 @@ from tallyhouse.plans.io import open_tables
 from tallyhouse.sources.tables import RawTables
 from tallyhouse.streaming.job import ChangeFeedJob, backfill
 from tallyhouse.warehouse import VersionedTable
-from tallyhouse.warehouse.versioned import id_stripes
+from tallyhouse.warehouse.keyed import id_stripes
 
 _CHANGED_AT = "transaction_line_last_modified_date"
 
@@ -33,10 +33,13 @@ class LineDeduplication(ChangeFeedJob):
         return self.arriving(TRANSACTION_LINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.table.partitions_of(batch)
-        offered, stored = batch.distinct(), self.table.read(touched)
-        same = all_of(offered[name].eqNullSafe(stored[name]) for name in batch.columns)
-        self.table.append(offered.join(stored, same, "left_anti"), touched)
+        touched = self.table.rows_per_partition(batch)
+        # As structs, rows compare with nulls equal. Looking for the re-sent rows first lets a
+        # small batch be broadcast, so that the stored rows are only scanned and not shuffled.
+        whole_row = F.struct("*").alias("row")
+        offered = batch.distinct().select(whole_row)
+        resent = self.table.read(touched).select(whole_row).join(offered, "row", "left_semi")
+        self.table.append(offered.join(resent, "row", "left_anti").select("row.*"), touched)
         self.table.compact(self.appends_before_compaction)
 
     def result(self) -> DataFrame:

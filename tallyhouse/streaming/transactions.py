@@ -7,8 +7,8 @@ from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LIN
 from tallyhouse.operators.relational import union_all, without_nulls
 from tallyhouse.plans.io import open_tables
 from tallyhouse.streaming.job import ChangeFeedJob, backfill
-from tallyhouse.warehouse import VersionedTable
-from tallyhouse.warehouse.versioned import id_stripes
+from tallyhouse.warehouse import KeyedTable, VersionedTable
+from tallyhouse.warehouse.keyed import id_stripes
 
 _ID = "transaction_nsid"
 _HEADER_TIME = "transaction_last_modified_date"
@@ -31,8 +31,8 @@ class TransactionState(ChangeFeedJob):
 
     def __init__(self, spark: SparkSession, landing: str, folder: str):
         super().__init__(spark, landing, folder)
-        stripes = id_stripes(_ID)
-        self.table = VersionedTable(spark, f"{folder}/transaction_state", self._SCHEMA, stripes)
+        location = f"{folder}/transaction_state"
+        self.table = KeyedTable(spark, location, self._SCHEMA, _ID, self._combine)
 
     def stream(self) -> DataFrame:
         versions = self.arriving(TRANSACTION).select(
@@ -46,7 +46,7 @@ class TransactionState(ChangeFeedJob):
         return without_nulls(union_all([versions, notices]), _ID)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, self._combine)
+        self.table.merge(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -82,7 +82,7 @@ class UnmatchedLines(ChangeFeedJob):
         super().__init__(spark, landing, folder)
         self._days = days
         stripes = id_stripes(_ID)
-        self._spans = VersionedTable(spark, f"{folder}/header_spans", self._SPANS, stripes)
+        self._spans = KeyedTable(spark, f"{folder}/header_spans", self._SPANS, _ID, self._widen)
         self.table = VersionedTable(spark, f"{folder}/unmatched_lines", self._LINES, stripes)
 
     def stream(self) -> DataFrame:
@@ -95,13 +95,13 @@ class UnmatchedLines(ChangeFeedJob):
         if batch_id <= self.table.current.notes.get("batch_id", -1):
             return
         moments = without_nulls(batch, _HEADER_TIME).select(_ID, _HEADER_TIME, _HEADER_TIME)
-        self._spans.merge(moments.toDF(*self._spans.schema.names), self._widen)
+        self._spans.merge(moments.toDF(_ID, "first_time", "last_time"))
 
-        touched = self.table.partitions_of(batch)
+        touched = self.table.rows_per_partition(batch)
         arrived = without_nulls(batch, _LINE_TIME).drop(_HEADER_TIME)
         waiting = self.table.read(touched).unionByName(arrived)
-        unmatched = self._out_of_reach(waiting, self._spans.read(touched))
-        self.table.overwrite(unmatched, touched, batch_id=batch_id)
+        spans = self._spans.read(touched, ids=waiting.select(_ID).distinct())
+        self.table.overwrite(self._out_of_reach(waiting, spans), touched, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -110,9 +110,10 @@ class UnmatchedLines(ChangeFeedJob):
         return F.floor(F.unix_date(F.col(time).cast("date")) / self._days)
 
     def _widen(self, spans: DataFrame) -> DataFrame:
-        per_window = spans.groupBy(_ID, self._window("first_time"))
-        return per_window.agg(
-            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        return (
+            spans.groupBy(_ID, self._window("first_time").alias("window"))
+            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+            .drop("window")
         )
 
     def _out_of_reach(self, lines: DataFrame, spans: DataFrame) -> DataFrame:

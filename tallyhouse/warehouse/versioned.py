@@ -1,12 +1,11 @@
 """A Parquet table whose partitions can be replaced in one step."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import RowCountMismatch
@@ -21,23 +20,6 @@ _WHOLE_TABLE = "all"
 # Up to this many partitions, every task may write a file to each, which saves a shuffle.
 _FEW_PARTITIONS = 4
 
-# The layout of tables partitioned by id. Changing it requires rebuilding those tables.
-_IDS_PER_STRIPE_BITS = 22
-_STRIPE_PARTITIONS = 1024
-_GREATEST_COUNTED_ID = 2**44
-
-
-def id_stripes(column: str) -> Column:
-    """A partitioning that deals runs of some four million consecutive ids to partitions in turn.
-
-    Ids are given out in order, so a day's changes fall into a few partitions, where a hash would
-    spread them over all. The number of partitions is bounded all the same. Ids too large to come
-    from a counter have no such order, and share one partition with the nulls.
-    """
-    stripe = F.pmod(F.shiftright(column, _IDS_PER_STRIPE_BITS), F.lit(_STRIPE_PARTITIONS))
-    is_counted = F.col(column).between(0, _GREATEST_COUNTED_ID)
-    return F.when(is_counted, stripe.cast("string")).otherwise("other")
-
 
 @dataclass(frozen=True)
 class Version:
@@ -52,6 +34,15 @@ class Version:
         names = self.folders.keys() | earlier.folders.keys()
         return sorted(name for name in names if self.folders.get(name) != earlier.folders.get(name))
 
+    def appended_since(self, earlier: "Version") -> "Version":
+        """Only what was added on top of partitions that have kept all of their earlier rows."""
+        added = {
+            name: self.folders[name][len(before) :]
+            for name, before in earlier.folders.items()
+            if self.folders.get(name, [])[: len(before)] == before
+        }
+        return Version(folders={name: folders for name, folders in added.items() if folders})
+
 
 class VersionedTable:
     """The table at ``location``, for one writer at a time and any number of readers.
@@ -101,9 +92,9 @@ class VersionedTable:
             return small_frame(self._spark, [], self.schema)
         return self._spark.read.schema(self.schema).parquet(*map(literal_path, paths))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which ``rows`` would fall."""
-        return sorted(row[0] for row in rows.select(self._partition_by).distinct().collect())
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions into which ``rows`` would fall, and how many into each."""
+        return dict(rows.groupBy(self._partition_by).count().collect())
 
     def overwrite(
         self,
@@ -123,21 +114,20 @@ class VersionedTable:
             if found != expected_rows:
                 reason = f"expected {expected_rows} rows, stored {found}"
                 raise RowCountMismatch(self.location, reason)
-        replaced = self.current.folders if partitions is None else set(partitions)
-        kept = {name: f for name, f in self.current.folders.items() if name not in replaced}
-        self._commit(kept | written, notes)
-
-    def append(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes) -> None:
-        """Add ``rows``, which fall into ``partitions`` if these are given."""
-        folders = dict(self.current.folders)
-        for name, added in self._write(rows, partitions).items():
-            folders[name] = folders.get(name, []) + added
-        self._commit(folders, notes)
+        self._commit(written, self.partitions if partitions is None else partitions, notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine`` of their rows and those."""
-        touched = self.partitions_of(changes)
-        self.overwrite(combine(self.read(touched).unionByName(changes)), touched, **notes)
+    def append(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        replacing: Collection[str] = (),
+        **notes,
+    ) -> None:
+        """Add ``rows``, which fall into ``partitions`` if these are given.
+
+        The partitions named in ``replacing`` lose their earlier rows in the same step.
+        """
+        self._commit(self._write(rows, partitions), replacing, notes)
 
     def compact(self, most_appends: int) -> None:
         """Rewrite each partition that is scattered over more than ``most_appends`` folders."""
@@ -187,7 +177,12 @@ class VersionedTable:
             raise ValueError(f"Some rows fall outside the named partitions: {sorted(stray)}.")
         return written
 
-    def _commit(self, folders: dict[str, list[str]], notes: dict) -> None:
+    def _commit(
+        self, written: dict[str, list[str]], replaced: Collection[str], notes: dict
+    ) -> None:
+        folders = {name: f for name, f in self.current.folders.items() if name not in replaced}
+        for name, added in written.items():
+            folders[name] = folders.get(name, []) + added
         number = self.current.number + 1
         version = Version(number, self.schema.jsonValue(), folders, self.current.notes | notes)
         self._versions.add(number, asdict(version))

@@ -11,7 +11,7 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.model import SALES
 from tallyhouse.model.sales import CUSTOMER, FX_AVG_RATE, TRANSACTION
 from tallyhouse.plans.incremental.tombstones import apply_tombstones
-from tallyhouse.plans.incremental.totals import MonthlyTotals
+from tallyhouse.plans.incremental.totals import MonthlyTotals, monthly_totals_refresh
 from tallyhouse.plans.ingestion.history import HistoryTable, read_snapshots
 from tallyhouse.plans.ingestion.quarantine import load_with_quarantine
 from tallyhouse.plans.marts import facts
@@ -19,7 +19,7 @@ from tallyhouse.plans.marts.star import star_schema
 from tallyhouse.plans.quality.cascade import quarantine_cascade
 from tallyhouse.sources.archive import Archive
 from tallyhouse.specs import spec_sql
-from tallyhouse.warehouse import VersionedTable
+from tallyhouse.warehouse import VersionedTable, keyed
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import entity_frame, write_archive
 
@@ -74,12 +74,39 @@ def test_totals_catch_up_after_a_crash_between_the_tables(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_partitions_of_its_ids(spark, tmp_path):
-    first = merge(spark, tmp_path, "a", lines=[line(1, 1), line(10**8, 1)]).lines.table
-    second = merge(spark, tmp_path, "b", lines=[line(10**8 + 1, 1)]).lines.table
+    first = merge(spark, tmp_path, "a", lines=[line(1, 1), line(10**8, 1)]).lines.table.layers
+    second = merge(spark, tmp_path, "b", lines=[line(10**8 + 1, 1)]).lines.table.layers
     assert len(second.current.folders) == 2
     assert len(second.current.partitions_changed_since(first.current)) == 1
 
 
+def test_a_few_late_changes_are_stored_alone_until_enough_have_gathered(spark, tmp_path):
+    ids = range(1, 51)
+    merge(spark, tmp_path, "a", [header(n, month=1) for n in ids], lines=[line(n, 1) for n in ids])
+
+    for _ in range(2):
+        late = merge(spark, tmp_path, "b", [header(1, month=2, changed=2)], [2], [line(3, 5)])
+        assert by_month(late) == {1: 52, 2: 1}
+        assert (late.transactions.read().count(), late.lines.read().count()) == (49, 50)
+    assert late.lines.table.layers.read().count() == 52
+
+    many = merge(spark, tmp_path, "c", [header(2, 3, 9)], lines=[line(n, 2) for n in (1, 2, 3, 4)])
+    assert by_month(many) == {1: 53, 2: 2}
+    assert many.lines.table.layers.read().count() == 50
+
+
+def test_many_small_batches_end_like_one_large_one(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_REWRITE_AT_SHARE", 100)
+    monkeypatch.setattr(keyed, "_REWRITE_AT_LAYERS", 3)
+    totals = monthly_totals_refresh(spark, awkward_tables, str(tmp_path), batches=5)
+    assert_matches_sql(totals, spec_sql("monthly_totals_refresh"), awkward_tables)
+
+    stored = MonthlyTotals(spark, str(tmp_path))
+    assert stored.lines.table.layers.read().count() > stored.lines.read().count()
+    assert_matches_sql(stored.lines.read(), spec_sql("transactionline_upsert"), awkward_tables)
+    assert_matches_sql(stored.transactions.read(), spec_sql("transaction_merge"), awkward_tables)
+
+
 def test_rows_without_a_key_are_set_aside_once_per_batch(spark, tmp_path):
     for name in ("a", "b", "a"):
         merge(spark, tmp_path, name, [header(None, month=1)], [None], [line(None, 1)])

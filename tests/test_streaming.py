@@ -17,8 +17,13 @@ from tallyhouse.streaming.lines import (
     QualityMonitor,
     stream_line_dedup,
 )
-from tallyhouse.streaming.transactions import TransactionState, UnmatchedLines
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.streaming.transactions import (
+    TransactionState,
+    UnmatchedLines,
+    stream_transaction_state,
+    stream_unmatched_lines,
+)
+from tallyhouse.warehouse import Warehouse, keyed
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import entity_frame, write_landing
 
@@ -60,6 +65,12 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(
     assert_matches_sql(result, spec_sql(specification), awkward_tables)
 
 
+@pytest.mark.parametrize("job", [stream_transaction_state, stream_unmatched_lines])
+def test_state_that_lies_in_layers_gives_the_same_result(spark, awkward_tables, monkeypatch, job):
+    monkeypatch.setattr(keyed, "_REWRITE_AT_SHARE", 100)
+    assert_matches_sql(job(spark, awkward_tables), spec_sql(job.__name__), awkward_tables)
+
+
 def test_a_backfilled_job_carries_on_with_new_files(spark, awkward_tables, tmp_path):
     before = stream_line_dedup(spark, awkward_tables, str(tmp_path))
     new_line = entity_frame(spark, "transactionline", [{"transaction_nsid": 12345}])

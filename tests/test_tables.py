@@ -12,7 +12,7 @@ from tallyhouse.session import small_frame
 from tallyhouse.sources.jdbc import JdbcTable
 from tallyhouse.warehouse import AppendResult, ConstrainedTable, VersionedTable
 from tallyhouse.warehouse.journal import Journal
-from tallyhouse.warehouse.versioned import id_stripes
+from tallyhouse.warehouse.keyed import id_stripes
 from tests.comparing import in_order, rows_of
 
 SCHEMA = "k string, v int"

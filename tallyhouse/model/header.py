@@ -61,6 +61,8 @@ class Header:
         if not self.entity.sheet:
             return faults + [Fault("unknown_column", n) for n in counts if n not in declared]
 
+        # A sheet may have further columns, but one with a carriage return has swallowed a record.
+        faults += [Fault("unknown_column", name) for name in counts if "\r" in (name or "")]
         dates = self.date_columns()
         unreal = dict.fromkeys(self.names[slot] for slot, day in dates.items() if day is None)
         faults += [Fault("missing_column", name) for name in declared if name not in counts]

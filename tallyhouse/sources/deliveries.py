@@ -14,14 +14,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import QUOTE, SEPARATOR, header_names, is_blank
+from tallyhouse.functions.delimited import header_names, is_blank
 from tallyhouse.model import Entity, Model
 from tallyhouse.model.header import Header
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.session import scratch_folder
 from tallyhouse.sources.files import FileSystem, literal_path
 
 COMPLETE_MARKER = "_SUCCESS"
 PART_PREFIX = "part-"
+# A file without any line feed must not be read into memory as one header.
+_HEADER_BYTES = 2**24
 
 # These columns identify the split that a record was read from, and put the splits in file order.
 SPLIT_ORDER = ("_part_name_length", "_part_name", "_split_start")
@@ -81,8 +84,14 @@ def choose_entity_files(file_names: Iterable[str], model: Model) -> dict[Entity,
 
 def read_header(spark: SparkSession, file: DeliveredFile, entity: Entity) -> Header:
     """The file's first line. An empty file has one nameless column, which no entity accepts."""
-    line = FileSystem(spark, file.parts[0]).first_line(file.parts[0]) if file.parts else ""
-    return Header(entity, header_names(line))
+    return Header(entity, read_column_names(spark, file))
+
+
+def read_column_names(spark: SparkSession, file: DeliveredFile) -> tuple[str | None, ...]:
+    """The fields of the file's first line, which ends by the same rule as a record."""
+    if not file.parts:
+        return header_names("")
+    return header_names(FileSystem(spark, file.parts[0]).first_line(file.parts[0], _HEADER_BYTES))
 
 
 def read_records(spark: SparkSession, file: DeliveredFile) -> DataFrame:
@@ -100,23 +109,18 @@ def read_numbered_lines(spark: SparkSession, file: DeliveredFile) -> DataFrame:
     return lines.select("line_no", "line_text")
 
 
-def read_undeclared(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """An extract that no entity describes yet, for exploration. A ragged record is an error."""
-    return spark.read.csv(
-        literal_path(path),
-        sep=SEPARATOR,
-        quote=QUOTE,
-        escape=QUOTE,
-        header=True,
-        mode="FAILFAST",
-        inferSchema=infer_types,
-        dateFormat="dd/MM/yyyy",
-    )
+def _visible(spark: SparkSession, path: str) -> str:
+    """The path, or that of a copy if Spark's readers would take the file for a hidden one."""
+    if not path.rpartition("/")[2].startswith(("_", ".")):
+        return path
+    copy = scratch_folder(spark, "unhidden")
+    FileSystem(spark, path).copy(path, copy)
+    return copy
 
 
 def _scan(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
     # Only "\n" ends a line, so that a carriage return inside a field stays data.
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+    lines = spark.read.text([literal_path(_visible(spark, path)) for path in paths], lineSep="\n")
     return lines.selectExpr(
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         "length(_metadata.file_name) AS _part_name_length",

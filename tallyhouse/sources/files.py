@@ -58,27 +58,33 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
 
-    def create(self, path: str, text: str) -> None:
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a free path, which may lie on another file system."""
+        settings, to = self._fs.getConf(), self._path(target)
+        copy = self._class("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path(source), to.getFileSystem(settings), to, False, settings)
+
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file so that readers see all of it or none of it."""
         if self.exists(path):
             raise FileExistsError(path)
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, path)
 
-    def first_line(self, path: str) -> str | None:
-        """A UTF-8 file's first line without byte order mark, or None if the file is empty."""
-        stream = self._fs.open(self._path(path))
+    def first_line(self, path: str, most_bytes: int = 2**31 - 1) -> str:
+        """A UTF-8 file's text up to the first line feed, without byte order mark or line end."""
+        stream, line = self._fs.open(self._path(path)), self._class("org.apache.hadoop.io.Text")()
         try:
-            characters = self._class("java.io.InputStreamReader")(stream, "UTF-8")
-            line = self._class("java.io.BufferedReader")(characters).readLine()
+            reader = self._class("org.apache.hadoop.util.LineReader")(stream, b"\n")
+            reader.readLine(line, most_bytes, most_bytes)
         finally:
             stream.close()
-        return None if line is None else line.removeprefix("\ufeff")
+        return line.toString().removeprefix("\ufeff").removesuffix("\r")
 
     def _class(self, name: str):
         return getattr(self._jvm, name)

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import LoadError
+from tallyhouse.errors import FaultyFile
 from tallyhouse.warehouse.journal import Journal
 
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
@@ -24,7 +24,8 @@ LOAD_TABLE = "audit_table_load"
 
 RUN_SCHEMA = """
     run_id string, run_name string, delivery_date date, start_time timestamp_ntz,
-    end_time timestamp_ntz, status string, failed_file string, error_message string
+    end_time timestamp_ntz, status string, failed_file string, error_message string,
+    superseded_files string
 """
 LOAD_SCHEMA = """
     table_load_id bigint, run_id string, delivery_date date, table_name string,
@@ -61,10 +62,11 @@ class Run:
     status: str = RUNNING
     failed_file: str | None = None
     error_message: str | None = None
+    superseded_files: str | None = None
 
     @property
     def is_settled(self) -> bool:
-        """Whether it succeeded or refused a file, rather than being cut short by anything else."""
+        """Whether it succeeded or met a faulty file, so that trying again would change nothing."""
         return self.status == SUCCESS or self.failed_file is not None
 
 
@@ -98,6 +100,7 @@ class AuditTrail:
         self._events = Journal(spark, f"{folder}/{RUN_EVENT_TABLE}", _REQUIRED_OF_RUN)
         self._loads = Journal(spark, f"{folder}/{LOAD_TABLE}", _REQUIRED_OF_LOAD)
         self._last_loads = self._read_last_loads()
+        self._superseded: dict[str, str] = {}
 
     @property
     def tables(self) -> dict[str, tuple[str, str]]:
@@ -133,14 +136,19 @@ class AuditTrail:
         self._events.add(f"{run.run_id}-start", asdict(run))
         return run
 
+    def note_superseded(self, run: Run, file_names: list[str]) -> None:
+        """Have the run's end record that it left these files out, because newer ones are loaded."""
+        self._superseded[run.run_id] = ", ".join(file_names)
+
     def finish_run(self, run: Run, error: Exception | None = None) -> Run:
         """Record the run's end: ``FAILED`` with the ``error``, or else ``SUCCESS``."""
         ended = replace(
             run,
             end_time=max(self._clock(), run.start_time),
             status=SUCCESS if error is None else FAILED,
-            failed_file=error.subject if isinstance(error, LoadError) else None,
+            failed_file=error.subject if isinstance(error, FaultyFile) else None,
             error_message=None if error is None else f"{type(error).__name__}: {error}",
+            superseded_files=self._superseded.pop(run.run_id, None),
         )
         self._events.add(f"{run.run_id}-end", asdict(ended))
         return ended

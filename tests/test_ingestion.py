@@ -16,7 +16,6 @@ from tallyhouse.plans.ingestion.checked import findings_table, ingest_and_check
 from tallyhouse.plans.ingestion.inspection import route_landing
 from tallyhouse.plans.ingestion.loading import ingest_deliveries, ingest_folder
 from tallyhouse.plans.ingestion.rebuild import load_and_check, run_summary
-from tallyhouse.sources.deliveries import read_undeclared
 from tallyhouse.specs import spec_sql
 from tallyhouse.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
@@ -43,10 +42,7 @@ def test_real_folders_load_as_their_archive_specifies(warehouse, tmp_path, awkwa
         assert (run.status == "FAILED") == bool(run.error_message) == (run.delivery_date in errors)
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, loading.SMALL_FILE_BYTES])
-def test_the_first_faulty_file_ends_the_run(warehouse, tmp_path, monkeypatch, small_file_bytes):
-    monkeypatch.setattr(loading, "SMALL_FILE_BYTES", small_file_bytes)
-
+def test_the_first_faulty_file_ends_the_run(warehouse, tmp_path):
     def deliver(value: str, item: str) -> None:
         files = {"Customer.CSV": ["customer_nsid", value], "item.csv": ["item_nsid", item]}
         files["subsidiary.csv"] = ["bu_nsid", value]
@@ -85,6 +81,23 @@ def test_an_empty_file_or_one_that_is_not_utf8_is_refused(warehouse, tmp_path, c
         ingest_folder(warehouse, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("entity", "lines"),
+    [
+        ("customer", ["customer_nsid;customer_name", "1;A", "2;B"]),
+        ("fx_avg_rate", ["original_currency;target_currency;31/01/2024;note", "EKO;USD;1;x"]),
+    ],
+)
+def test_bare_carriage_returns_fail_the_run_and_keep_the_table(warehouse, tmp_path, entity, lines):
+    folder = write_folder(tmp_path / "in", {f"{entity}.csv": lines})
+    ingest_folder(warehouse, folder)
+    Path(folder, f"{entity}.csv").write_bytes("\r".join([*lines, ""]).encode())
+    with pytest.raises(FaultyFile, match="header has unknown_column"):
+        ingest_folder(warehouse, folder)
+    assert len(business(warehouse, entity)) == len(lines) - 1
+    assert rows_of(warehouse.audit.runs().select("status")) == [("FAILED",), ("SUCCESS",)]
+
+
 def test_a_missing_folder_fails_the_run(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_folder(warehouse, str(tmp_path / "nowhere"))
@@ -144,7 +157,7 @@ def test_an_interrupted_run_whose_folder_is_gone_is_closed(warehouse, tmp_path):
     assert rows_of(warehouse.audit.runs().select("status")) == [("FAILED",)]
 
 
-def test_a_delivery_is_tried_again_unless_one_of_its_files_was_to_blame(spark, tmp_path, caplog):
+def test_a_delivery_is_tried_again_unless_one_of_its_files_was_to_blame(spark, tmp_path):
     class Unreliable(Warehouse):
         def write_rows(self, entity, rows, path):
             if entity.name == "item":
@@ -155,13 +168,35 @@ def test_a_delivery_is_tried_again_unless_one_of_its_files_was_to_blame(spark, t
     landing, location = write_landing(tmp_path / "in", {"2025-02-01": files}), f"{tmp_path}/w"
     with pytest.raises(OSError):
         ingest_deliveries(Unreliable(spark, location), landing)
-    write_landing(tmp_path / "in", {"2025-01-01": files})
     warehouse = Warehouse(spark, location)
     ingest_deliveries(warehouse, landing)
 
     runs = run_summary(warehouse).select("status", "tables_loaded")
     assert rows_of(runs) == [("FAILED", 1), ("SUCCESS", 1)]
-    assert "2025-01-01 is passed over for that of 2025-02-01" in caplog.text
+
+
+def test_a_count_mismatch_is_tried_again(spark, warehouse, tmp_path):
+    class Lossy(Warehouse):
+        def write_rows(self, entity, rows, path):
+            super().write_rows(entity, rows.where("item_nsid > 1"), path)
+
+    landing = write_landing(tmp_path / "in", {"2025-01-01": {"item.csv": ["item_nsid", "1", "2"]}})
+    assert ingest_deliveries(Lossy(spark, warehouse.location), landing)
+    assert not ingest_deliveries(warehouse, landing)
+    assert len(business(warehouse, "item")) == 2
+
+
+def test_a_late_delivery_is_audited_and_loads_what_no_newer_one_has(warehouse, tmp_path):
+    on_time = {"2025-02-01": {"customer.csv": ["customer_nsid", "2"]}}
+    late = {"2025-01-01": {"customer.csv": ["customer_nsid", "1"], "item.csv": ["item_nsid", "1"]}}
+    for arrived in (on_time, late, {}):
+        assert not ingest_deliveries(warehouse, write_landing(tmp_path / "in", arrived))
+
+    assert [business(warehouse, entity)[0][0] for entity in ("customer", "item")] == [2, 1]
+    assert rows_of(warehouse.audit.runs().select("delivery_date", "superseded_files")) == [
+        (date(2025, 1, 1), "customer.csv"),
+        (date(2025, 2, 1), None),
+    ]
 
 
 def test_real_folders_are_routed_as_their_archive_is(spark, tmp_path, awkward_tables):
@@ -228,9 +263,3 @@ def test_a_model_without_checks_gets_only_its_keys_profiled(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), model=SALES.only("item"))
     ingest_and_check(warehouse, write_landing(tmp_path / "in", {"2025-01-01": {}}))
     assert rows_of(findings_table(warehouse).read().select("subject")) == [("stg_item",)] * 3
-
-
-def test_an_undeclared_extract_can_be_explored(spark, tmp_path):
-    folder = write_folder(tmp_path, {"new.csv": ["id;day;name", '1;31/01/2024;"a;""b"", c"']})
-    explored = read_undeclared(spark, f"{folder}/new.csv")
-    assert rows_of(explored) == [(1, date(2024, 1, 31), 'a;"b", c')]

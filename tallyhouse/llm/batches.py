@@ -6,15 +6,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Ask for small batches unless the session says otherwise: work arrays are ten times larger."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
 
 
 class Words(NamedTuple):

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, code_points, limit_batch_bytes
+from tallyhouse.llm.batches import Words, code_points
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize
 
 ORDER = 5
@@ -141,7 +142,7 @@ def count_ngrams(texts: DataFrame, max_ngrams: int) -> pa.Table:
     At most ``max_ngrams`` rows are returned, which bounds the models. If there are more, each
     corpus gets an equal share for its most frequent, and its model backs off for the others.
     """
-    limit_batch_bytes(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     counts = materialize(
         texts.select("corpus", "text")
         .mapInArrow(_count_batches, "corpus string, gram string, count long")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import limit_batch_bytes
+from tallyhouse.llm.workers import prepare_workers
 
 OPENING, CLOSING = "### ", "</turn>"
 # A backslash goes before each of these characters, which breaks up both control strings.
@@ -166,6 +166,6 @@ def _fold_groups(
                 results = []
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    limit_batch_bytes(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(fold_partition, schema)

@@ -112,7 +112,7 @@ def _matches(
 
 
 def _tokenize(texts: DataFrame, matching: Matching) -> DataFrame:
-    """Replace ``text`` by the hashes of its tokens, as ``values`` and with slots as ``template``."""
+    """Replace ``text`` by its hashed tokens, as ``values`` and with slots as ``template``."""
     units = [F.xxhash64(F.lit(unit + ending)) for unit in matching.units for ending in ("", "s")]
 
     def canonical(token: Column, value: Column) -> Column:

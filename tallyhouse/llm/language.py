@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, limit_batch_bytes, struct_of
+from tallyhouse.llm.batches import Words, struct_of
 from tallyhouse.llm.character_model import CharacterModel, count_ngrams, ngrams
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize
 
 UNDETERMINED = "und"
@@ -112,7 +113,7 @@ def drop_unidentified(
 
 
 def _verdict(spark: SparkSession, text: Column, models: LanguageModels) -> Column:
-    limit_batch_bytes(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(models)
 
     @F.arrow_udf("lang_pred string, score double, cross_entropy double, rejected boolean")

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import limit_batch_bytes
 from tallyhouse.llm.page_tree import HEADINGS, Block, Element, parse_page
+from tallyhouse.llm.workers import prepare_workers
 
 # Tags and roles of elements that are never part of an article's text.
 _INVISIBLE_TAGS = set(
@@ -24,7 +24,8 @@ _INVISIBLE_TAGS = set(
 )
 _FURNITURE_TAGS = set("nav menu aside header footer form dialog".split())
 _FURNITURE_ROLES = set(
-    "navigation menu menubar banner contentinfo complementary search dialog alertdialog alert".split()
+    """navigation menu menubar banner contentinfo complementary search dialog alertdialog
+    alert""".split()
 )
 # Words in a class or id that mark furniture, that mark it unless a content word stands beside
 # them, and the content words.
@@ -40,6 +41,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Text in one of these is a paragraph of the container around it.
 _PARAGRAPH_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
+_MENU_TAGS = set("ul ol div section table".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 1.5
 _SIBLING_SHARE = 0.2
@@ -61,7 +63,7 @@ def extract_main_text(
     one. Null or empty HTML and pages that are all furniture give an empty text. Pages of any length
     and depth are read in full, each on its own, and of equally good containers the first wins.
     """
-    limit_batch_bytes(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(batch: pa.Array) -> pa.Array:
@@ -86,9 +88,7 @@ def main_text(html: str) -> str:
         if sibling.parent is best.parent and _belongs_with(sibling, best, scores, density)
     }
     for element in elements:
-        is_menu = element.tag in ("ul", "ol", "div", "section", "table") and (
-            density.get(element, 0) > _MENU_LINK_DENSITY
-        )
+        is_menu = element.tag in _MENU_TAGS and density.get(element, 0) > _MENU_LINK_DENSITY
         if element.parent in kept and not is_menu:
             kept.add(element)
     return " ".join(p.text for p in paragraphs if p.box in kept) if scores[best] > 0 else ""
@@ -168,8 +168,9 @@ def _link_densities(elements: list[Element], paragraphs: list[_Paragraph]) -> di
 
 def _scores(paragraphs: list[_Paragraph], density: dict[Element, float]) -> dict[Element, float]:
     points = Counter()
-    for container, text, _ in paragraphs:
+    for container, text, linked in paragraphs:
         earned = 1 + sum(map(text.count, ",，、،")) + len(text) / 100
+        earned *= 1 - linked / len(text)
         while container.tag in _PARAGRAPH_TAGS:
             container = container.parent.box
         for share in _ANCESTOR_SHARES:

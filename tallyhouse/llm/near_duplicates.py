@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import bounds_of, limit_batch_bytes, ranges, struct_of
+from tallyhouse.llm.batches import bounds_of, ranges, struct_of
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.rows import document_key, join_side
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import lookup, sum_or_zero
 from tallyhouse.session import materialize
@@ -82,7 +83,7 @@ def _with_keepers(
     documents: DataFrame, minhash: MinHash, id_column: str, text_column: str, block_shingles: int
 ) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the key of its component's ``keeper``."""
-    limit_batch_bytes(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(
         document_key(documents, id_column, text_column).alias("key"),
         documents[text_column].cast("binary").alias("text"),

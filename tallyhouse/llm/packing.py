@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import limit_batch_bytes
 from tallyhouse.llm.packing_plan import Placement, plan_packing
 from tallyhouse.llm.token_ids import ID_TYPE, encoder_for
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize, small_frame
 
 SEQUENCE_TOKENS = 2048
@@ -36,7 +36,7 @@ def cut_into_pieces(
     its own pieces, also a repeated one or one without id. Only the caller reads ``tokenizer_file``.
     """
     spark = documents.sparkSession
-    limit_batch_bytes(spark)
+    prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     end = np.array([end_id], ID_TYPE).tobytes()

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import crf
-from tallyhouse.llm.batches import limit_batch_bytes
 from tallyhouse.llm.identifiers import KINDS, Span, identifier_spans
+from tallyhouse.llm.workers import prepare_workers
 
 _TOKEN = re.compile(r"\w++(?:[-.@/]\w++)*+|\S")
 _SPACE = re.compile(r"\s|\Z")
@@ -104,7 +104,7 @@ def redact_personal_data(
 
     Overlapping spans are replaced together, under the first one's kind. A null text stays null.
     """
-    limit_batch_bytes(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
     @F.arrow_udf("string")
@@ -116,7 +116,7 @@ def redact_personal_data(
 
 
 def _spans(spark: SparkSession, text: Column, tagger: Tagger) -> Column:
-    limit_batch_bytes(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(tagger)
     fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}
 

@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, bounds_of, limit_batch_bytes, ranges, struct_of
+from tallyhouse.llm.batches import Words, bounds_of, ranges, struct_of
 from tallyhouse.llm.character_model import CharacterModel, count_ngrams
 from tallyhouse.llm.deobfuscation import as_texts, restore
 from tallyhouse.llm.rows import join_side, label_sample
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize
 
 # A stem is a word's beginning of one of these lengths, or the whole word followed by a space.
@@ -99,7 +100,7 @@ def score_toxicity(
     The whole text counts, and nothing else does, so repeated rows score alike. Null and empty texts
     get the model's base rate. On request ``restored`` shows the text as it was understood.
     """
-    limit_batch_bytes(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("score double, predicted int" + ", restored string" * with_restored_text)

@@ -55,7 +55,7 @@ class DecisionList:
 def learn_decision_list(
     features: _Examples, positive: np.ndarray, min_precision: float = 0.8, min_covered: int = 3
 ) -> DecisionList:
-    """Rules for the ``positive`` examples. Earlier features and lower thresholds win ties.
+    """Rules for the ``positive`` examples. Of equally good cuts, that in the widest gap wins.
 
     Each rule is grown on two thirds of the examples still uncovered and pruned on the others. It
     must reach ``min_precision`` on those, and cover ``min_covered`` positive examples in all.
@@ -92,7 +92,7 @@ def _grow(features: _Examples, positive: np.ndarray, covered: np.ndarray) -> lis
             for name, values in features.items()
             for above in (True, False)
         ]
-        gain, condition = max(offers, key=lambda offer: offer[0])
+        gain, _, condition = max(offers, key=lambda offer: offer[:2])
         if gain <= 0:
             break
         conditions.append(condition)
@@ -102,17 +102,19 @@ def _grow(features: _Examples, positive: np.ndarray, covered: np.ndarray) -> lis
 
 def _best_cut(
     feature: str, above: bool, values: np.ndarray, positive: np.ndarray
-) -> tuple[float, Condition | None]:
-    """The threshold of greatest FOIL gain, among all that separate two values."""
+) -> tuple[float, float, Condition | None]:
+    """The threshold of greatest FOIL gain, with that gain and the relative gap that it lies in."""
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
-        return 0.0, None
+        return 0.0, 0.0, None
     hits, total = np.bincount(level, positive).cumsum()[:-1], np.bincount(level).cumsum()[:-1]
     if above:
         hits, total = positive.sum() - hits, len(values) - total
     gains = hits * np.log2(np.maximum(hits, 1e-9) / total / positive.mean())
     cut = gains.argmax()
-    return gains[cut], Condition(feature, above, _round_between(*levels[cut : cut + 2].tolist()))
+    low, high = levels[cut : cut + 2].tolist()
+    gap = (high - low) / values.std()
+    return gains[cut], gap, Condition(feature, above, _round_between(low, high))
 
 
 def _round_between(low: float, high: float) -> float:

@@ -1,8 +1,8 @@
 """Toxicity scores that disguised spellings do not fool.
 
 Texts are restored by ``deobfuscation`` under a character model of the corpus itself. The score is a
-noisy OR over learned word stems: each stem in a text has its own chance of making it toxic. Unlike
-an average over words, that does not let a long text dilute an insult.
+noisy OR over learned cues, a cue being a word stem's first or second use in a text: each has its
+own chance of making the text toxic. Unlike an average, that lets no long text dilute an insult.
 """
 
 from collections.abc import Iterator
@@ -22,26 +22,26 @@ from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize
 
 # A stem is a word's beginning of one of these lengths, or the whole word followed by a space.
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = (4, 5, 6, 7, 8, 10)
 # The log-likelihood ratio from which a stem is taken to be commoner in toxic texts.
-_MIN_EVIDENCE = 7.0
+_MIN_EVIDENCE = 5.0
 _FITTING_STEPS = 30
-# Each stem's weight is estimated as if it had explained a text less and had been in a clean one.
+# Each cue's weight is estimated as if it had explained a text less and had been in a clean one.
 _DOUBTED_TEXTS, _PRIOR_CLEAN_TEXTS = 0.5, 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each stem's chance of making a text toxic, and the ``base_rate`` without any."""
+    """Each stem's chances at its first and second use, and the ``base_rate`` without any."""
 
     spelling: CharacterModel
-    weights: dict[str, float]
+    weights: dict[str, tuple[float, float]]
     base_rate: float
 
     def scores(self, restored: Words) -> np.ndarray:
-        texts, stems, _ = _stems_present(restored, pa.array(self.weights, pa.string()))
-        harmless = np.log1p(-np.array(list(self.weights.values())))
-        clean = np.exp(np.bincount(texts, harmless[stems], len(restored.bounds) - 1))
+        texts, cues, _ = _cues(restored, pa.array(self.weights, pa.string()))
+        harmless = np.log1p(-np.ravel(list(self.weights.values())))
+        clean = np.exp(np.bincount(texts, harmless[cues], len(restored.bounds) - 1))
         return 1 - (1 - self.base_rate) * clean
 
 
@@ -83,8 +83,9 @@ def train_toxicity_model(
     labelled = texts.join(sample, "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     examples = materialize(labelled.select("label", restored("text").alias("text")).distinct())
     stems = _telling_stems(examples, max_stems)
-    weights, base_rate = _fit_noisy_or(_stem_patterns(examples, stems), len(stems))
-    kept = {stem: float(weight) for stem, weight in zip(stems, weights, strict=True) if weight > 0}
+    weights, base_rate = _fit_noisy_or(_cue_patterns(examples, stems), 2 * len(stems))
+    by_stem = zip(stems, weights.reshape(-1, 2).tolist(), strict=True)
+    kept = {stem: tuple(chances) for stem, chances in by_stem if any(chances)}
     return ToxicityModel(spelling, kept, base_rate)
 
 
@@ -115,10 +116,13 @@ def score_toxicity(
     return judged.select(F.col("id").alias(id_column), "verdict.*")
 
 
-def _stems_present(
+def _cues(
     restored: Words, known: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text and a stem in it, among the ``known`` stems or else all."""
+    """Pairs of a text and a cue in it, for the ``known`` stems or else all, and these stems.
+
+    Stem ``n`` has the cues ``2n`` and ``2n + 1``.
+    """
     lists = pc.ascii_split_whitespace(restored.distinct)
     words, entries = lists.flatten(), lists.value_parent_indices().to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
@@ -132,24 +136,21 @@ def _stems_present(
 
     per_entry = np.bincount(entries, minlength=len(restored.distinct))
     relevant = per_entry[restored.ids] > 0
-    texts, used = _distinct_pairs(restored.text_numbers()[relevant], restored.ids[relevant])
+    texts, used = restored.text_numbers()[relevant], restored.ids[relevant]
     found = stem_ids[np.argsort(entries)][ranges(bounds_of(per_entry)[used], per_entry[used])]
-    return *_distinct_pairs(np.repeat(texts, per_entry[used]), found), known
-
-
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(firsts << 32 | seconds)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    uses = np.sort(np.repeat(texts, per_entry[used]) << 32 | 2 * found)
+    uses += np.diff(uses, prepend=-1) == 0
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    return uses >> 32, uses & 0xFFFFFFFF, known
 
 
 def _telling_stems(examples: DataFrame, limit: int) -> list[str]:
-    """The stems with the best evidence of being commoner in toxic texts."""
+    """The stems with the best evidence of being commoner in toxic texts, longest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, stems, known = _stems_present(Words.of(batch["text"]))
-            toxic = batch["label"].to_numpy(zero_copy_only=False)[texts]
+            texts, cues, known = _cues(Words.of(batch["text"]))
+            stems, toxic = cues // 2, batch["label"].to_numpy(zero_copy_only=False)[texts]
             counts = [np.bincount(stems[side], minlength=len(known)) for side in (toxic, ~toxic)]
             yield pa.record_batch([known, *counts], ["stem", "toxic", "clean"])
 
@@ -168,36 +169,41 @@ def _telling_stems(examples: DataFrame, limit: int) -> list[str]:
         .withColumn("evidence", surprise(toxic, share) + surprise(clean, 1 - share))
         .where((toxic * (1 - share) > 2 * clean * share) & (F.col("evidence") >= _MIN_EVIDENCE))
     )
-    return [row.stem for row in telling.orderBy(F.desc("evidence"), "stem").limit(limit).collect()]
+    best = telling.orderBy(F.desc("evidence"), "stem").limit(limit).collect()
+    return sorted((row.stem for row in best), key=lambda stem: (-len(stem.strip()), stem))
 
 
-def _stem_patterns(examples: DataFrame, stems: list[str]) -> pa.Table:
-    """For each combination of ``stems``, the number of ``texts`` with it and of ``toxic`` ones."""
+def _cue_patterns(examples: DataFrame, stems: list[str]) -> pa.Table:
+    """For each combination of ``cues``, the number of ``texts`` with it and of ``toxic`` ones."""
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
-        owners, found, _ = _stems_present(Words.of(texts), pa.array(stems, pa.string()))
+        owners, cues, _ = _cues(Words.of(texts), pa.array(stems, pa.string()))
         bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), found.astype(np.int32))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), cues.astype(np.int32))
 
-    patterns = examples.select("label", present("text").alias("stems")).groupBy("stems")
+    patterns = examples.select("label", present("text").alias("cues")).groupBy("cues")
     return patterns.agg(F.count("*").alias("texts"), F.count_if("label").alias("toxic")).toArrow()
 
 
-def _fit_noisy_or(patterns: pa.Table, n_stems: int) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation: share the blame for each toxic text among its stems, and repeat.
+def _fit_noisy_or(patterns: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+    """Expectation-maximisation: share the blame for each toxic text among its cues, and repeat.
 
-    A stem that merely accompanies insults loses its share to them, until its weight is 0.
+    A cue that merely accompanies insults loses its share to them, until its weight is 0. Of cues
+    that always occur together only the first takes part, which is the most specific.
     """
-    lists = patterns["stems"].combine_chunks()
-    stems, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    lists = patterns["cues"].combine_chunks()
+    cues, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
     texts, toxic = patterns["texts"].to_numpy(), patterns["toxic"].to_numpy()
-    seen_in = np.bincount(stems, texts[owners], n_stems) + _PRIOR_CLEAN_TEXTS
-    weights, base_rate = np.full(n_stems, 0.01), 0.01
-    for _ in range(_FITTING_STEPS):
-        clean = np.exp(np.bincount(owners, np.log1p(-weights)[stems], len(texts)))
+    seen_in = np.bincount(cues, texts[owners], n_cues) + _PRIOR_CLEAN_TEXTS
+    whereabouts = np.bincount(cues, np.random.default_rng(0).random(len(texts))[owners], n_cues)
+    weights, base_rate = np.zeros(n_cues), 0.01
+    weights[np.unique(whereabouts, return_index=True)[1]] = 0.5
+    for step in range(_FITTING_STEPS):
+        clean = np.exp(np.bincount(owners, np.log1p(-weights)[cues], len(texts)))
         blame = toxic / (1 - (1 - base_rate) * clean)
-        explained = weights * np.bincount(stems, blame[owners], n_stems)
-        weights = np.maximum(explained - _DOUBTED_TEXTS, 0) / seen_in
+        explained = weights * np.bincount(cues, blame[owners], n_cues)
+        # Doubt sets in gradually, or cues that begin with thin shares would all drop out at once.
+        weights = np.maximum(explained - _DOUBTED_TEXTS * step / _FITTING_STEPS, 0) / seen_in
         base_rate = (base_rate * blame.sum() + 0.01) / (texts.sum() + 1)
     return weights, float(base_rate)

@@ -23,7 +23,7 @@ from tallyhouse.llm import crf
 from tallyhouse.llm.identifiers import KINDS, Span, identifier_spans
 from tallyhouse.llm.workers import prepare_workers
 
-_TOKEN = re.compile(r"\w++(?:[-.@/]\w++)*+|\S")
+_TOKEN = re.compile(r"(?:Mrs?|Ms|Dr)\.|[(\[](?:at|dot)[)\]]|\w++(?:[-.@/]\w++)*+|\S")
 _SPACE = re.compile(r"\s|\Z")
 _CONSPICUOUS = re.compile(
     r"""[0-9@=(\[A-ZÀ-ÖØ-Þ]

@@ -102,10 +102,14 @@ def _word(draw: random.Random) -> str:
 
 
 def _filler(draw: random.Random) -> str:
+    """A few words as they come on the web: in sentences, but also stuttered or ornamented."""
     words = []
-    for _ in range(draw.choice([0, 2, 3, 4])):
+    for _ in range(draw.choice([0, 2, 3, 5])):
         word = draw.choice(_COMMON_WORDS) if draw.random() < 0.35 else _word(draw)
         word = draw.choices([word, word.capitalize(), word.upper()], [17, 2, 1])[0]
+        if words and words[-1].endswith("."):
+            word = word.capitalize()
         ornament = draw.choice(string.punctuation) * draw.randint(1, 3)
-        words.append(word + draw.choices(["", ",", ".", ornament], [20, 2, 2, 3])[0])
+        words += [word] * draw.choices([0, 2, 9], [30, 1, 1])[0]
+        words.append(word + draw.choices(["", ",", ".", ornament], [20, 2, 4, 3])[0])
     return " ".join(words)

@@ -14,6 +14,17 @@ class FaultyFile(LoadError):
     """The file's header or one of its records breaks the declared schema."""
 
 
+class UnfitRows(LoadError):
+    """Offered rows hold text that is too long, or values that their column's type cannot keep."""
+
+    def __init__(self, subject: str, columns: list[str], too_long_rows: int, bad_value_rows: int):
+        counts = f"rows with text too long: {too_long_rows:,}, with bad values: {bad_value_rows:,}"
+        super().__init__(subject, f"values do not fit {', '.join(columns)} ({counts})")
+        self.columns = columns
+        self.too_long_rows = too_long_rows
+        self.bad_value_rows = bad_value_rows
+
+
 class RowCountMismatch(LoadError):
     """The number of rows found in storage is not the number that was sent there."""
 

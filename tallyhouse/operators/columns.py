@@ -1,13 +1,23 @@
 """Fitting offered rows to the columns of a target table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    FractionalType,
+    IntegralType,
+    StructField,
+    StructType,
+)
 
+from tallyhouse.errors import UnfitRows
 from tallyhouse.functions.calendar import timestamp_literal
+from tallyhouse.model import Field
+from tallyhouse.operators.relational import any_of
 
 
 def bind_by_name(
@@ -16,8 +26,8 @@ def bind_by_name(
     """``rows`` in the target's column order and types, as an insert would store them.
 
     An omitted column takes its default, or null without one; an explicit null stays null. A
-    column that the target lacks is an error now, and a value that does not fit its type is an
-    error when the rows are computed.
+    column that the target lacks is an error now, and a value that is not ``fitted`` is an error
+    when the rows are computed.
     """
     unknown = [name for name in rows.columns if name not in target.names]
     if unknown:
@@ -28,7 +38,7 @@ def bind_by_name(
             return (defaults or {}).get(field.name, F.lit(None)).cast(field.dataType)
         if rows.schema[field.name].dataType == field.dataType:
             return F.col(field.name)
-        return _cast_or_fail(field)
+        return _fit_or_fail(rows.schema[field.name], field.dataType)
 
     return rows.select(*(value(field).alias(field.name) for field in target))
 
@@ -49,9 +59,49 @@ def with_lineage(rows: DataFrame, run_id: str, moment: datetime, file_name: str)
     )
 
 
-def _cast_or_fail(field: StructField) -> Column:
-    offered = F.col(field.name)
-    complaint = f"{field.name} holds a value that is no {field.dataType.simpleString()}"
-    return F.when(
-        offered.isNotNull(), F.coalesce(offered.try_cast(field.dataType), F.raise_error(complaint))
-    )
+def fitted(offered: StructField, target: DataType) -> Column:
+    """The column as ``target``, or null if it is out of range or would lose more than by rounding.
+
+    Decimals round half away from zero, but an integer takes no fraction and a date no time of day.
+    """
+    value, source = F.col(offered.name), offered.dataType
+    cast = value.try_cast(target)
+    cuts_fraction = isinstance(target, IntegralType) and isinstance(source, FractionalType)
+    cuts_time = isinstance(target, DateType) and source.typeName().startswith("timestamp")
+    return F.when(cast.try_cast(source) == value, cast) if cuts_fraction or cuts_time else cast
+
+
+class FitCheck:
+    """Counts what does not fit the declared ``fields``, while the other ``rows`` are written."""
+
+    def __init__(self, offered: DataFrame, fields: Sequence[Field]):
+        too_long, bad, self._columns = {}, {}, []
+        for field in (field for field in fields if field.name in offered.columns):
+            name, source = field.name, offered.schema[field.name]
+            if field.max_length is not None:
+                too_long[name] = F.length(F.col(name).cast("string")) > field.max_length
+            elif source.dataType != field.data_type:
+                bad[name] = F.isnotnull(name) & fitted(source, field.data_type).isNull()
+            else:
+                continue
+            self._columns.append(name)
+
+        faults = too_long | bad
+        self._seen, self.rows = Observation(), offered
+        if faults:
+            self.rows = offered.observe(
+                self._seen,
+                F.count_if(any_of(too_long.values())).alias("_too_long"),
+                F.count_if(any_of(bad.values())).alias("_bad"),
+                *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+            ).where(~any_of(bad.values()))
+
+    def refuse_if_unfit(self, subject: str) -> None:
+        """Once ``rows`` have been computed, raise ``UnfitRows`` if any offered value was unfit."""
+        if columns := [name for name in self._columns if self._seen.get[name]]:
+            raise UnfitRows(subject, columns, self._seen.get["_too_long"], self._seen.get["_bad"])
+
+
+def _fit_or_fail(offered: StructField, target: DataType) -> Column:
+    complaint = F.raise_error(f"{offered.name} holds a value that is no {target.simpleString()}")
+    return F.when(F.isnotnull(offered.name), F.coalesce(fitted(offered, target), complaint))

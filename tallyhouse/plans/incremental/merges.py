@@ -11,8 +11,9 @@ from tallyhouse.operators.staging import stage
 from tallyhouse.plans.incremental import current
 from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, ID, History
 from tallyhouse.warehouse import KeyedTable, VersionedTable
+from tallyhouse.warehouse.striped import STRIPE_BITS
 
 
 class TransactionStore:
@@ -21,11 +22,11 @@ class TransactionStore:
     A deleted transaction stays as a row with only its id, so that no late version can revive it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stripe_bits: int = STRIPE_BITS):
         self._folder = folder
         schema = TRANSACTION.schema.add("is_deleted", "boolean")
         location = f"{folder}/transactions"
-        self.table = KeyedTable(spark, location, schema, "transaction_nsid", current.latest_headers)
+        self.table = KeyedTable(spark, location, schema, ID, current.latest_headers, stripe_bits)
 
     def merge(self, batch_name: str, headers: DataFrame, notices: DataFrame) -> None:
         """Apply a batch of raw header versions and deletion notices. Replaying it is harmless."""
@@ -44,10 +45,10 @@ class TransactionStore:
 class LineStore:
     """The table ``lines`` below ``folder``: the current version of each transaction line."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stripe_bits: int = STRIPE_BITS):
         self._folder = folder
         location, schema = f"{folder}/lines", TRANSACTION_LINE.schema
-        self.table = KeyedTable(spark, location, schema, "transaction_nsid", current.latest_lines)
+        self.table = KeyedTable(spark, location, schema, ID, current.latest_lines, stripe_bits)
 
     def merge(self, batch_name: str, lines: DataFrame) -> None:
         """Apply a batch of raw line versions. Replaying it is harmless."""
@@ -76,10 +77,10 @@ def transaction_merge(
     spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Backfill a ``TransactionStore`` from the raw tables, and return the live transactions."""
-    transactions = TransactionStore(spark, output_folder(spark, output))
-    entities = [TRANSACTION.name, DELETED_RECORDS.name]
-    for number, batch in enumerate(cut_into_batches(open_tables(spark, source), entities, batches)):
-        transactions.merge(f"backfill-{number}", *(batch[name].read(spark) for name in entities))
+    history = History(open_tables(spark, source), (TRANSACTION, DELETED_RECORDS), batches)
+    transactions = TransactionStore(spark, output_folder(spark, output), history.stripe_bits)
+    for number in range(batches):
+        transactions.merge(f"backfill-{number}", *history.batch(number))
     return transactions.read()
 
 
@@ -87,8 +88,8 @@ def transactionline_upsert(
     spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Backfill a ``LineStore`` from the raw table, and return the current lines."""
-    lines = LineStore(spark, output_folder(spark, output))
-    entities = [TRANSACTION_LINE.name]
-    for number, batch in enumerate(cut_into_batches(open_tables(spark, source), entities, batches)):
-        lines.merge(f"backfill-{number}", batch[TRANSACTION_LINE.name].read(spark))
+    history = History(open_tables(spark, source), (TRANSACTION_LINE,), batches)
+    lines = LineStore(spark, output_folder(spark, output), history.stripe_bits)
+    for number in range(batches):
+        lines.merge(f"backfill-{number}", *history.batch(number))
     return lines.read()

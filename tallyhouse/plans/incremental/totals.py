@@ -1,6 +1,5 @@
 """Monthly totals that follow the stored transactions and lines without being recomputed."""
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,9 @@ from tallyhouse.plans.incremental.current import only_live
 from tallyhouse.plans.incremental.merges import LineStore, TransactionStore
 from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.session import materialize, side_by_side
-from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, ID, History
 from tallyhouse.warehouse import KeyedTable, VersionedTable
+from tallyhouse.warehouse.striped import STRIPE_BITS
 from tallyhouse.warehouse.versioned import Version
 
 _GROUP = ("month_start", "bu_nsid", "transaction_type", "foreign_currency")
@@ -34,10 +34,9 @@ class MonthlyTotals:
     must keep the noted versions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.transactions = TransactionStore(spark, folder)
-        self.lines = LineStore(spark, folder)
-        # Both are partitioned alike, so a partition's lines meet only its own headers.
+    def __init__(self, spark: SparkSession, folder: str, stripe_bits: int = STRIPE_BITS):
+        self.transactions = TransactionStore(spark, folder, stripe_bits)
+        self.lines = LineStore(spark, folder, stripe_bits)
         self._stores = (self.transactions.table, self.lines.table)
         by_month = month_label("month_start")
         self.table = VersionedTable(spark, f"{folder}/monthly_totals", _SCHEMA, by_month)
@@ -45,17 +44,38 @@ class MonthlyTotals:
     def merge(
         self, batch_name: str, headers: DataFrame, notices: DataFrame, lines: DataFrame
     ) -> None:
-        """Apply a batch of raw rows to both stores, and then to the totals."""
-        side_by_side(
+        """Apply a batch of raw rows to both stores, and then its transactions to the totals."""
+        self.refresh()
+        ids = union_all(rows.select(ID) for rows in (headers, notices, lines)).distinct()
+        changed, *_ = side_by_side(
             lines.sparkSession,
+            partial(materialize, ids),
             partial(self.transactions.merge, batch_name, headers, notices),
             partial(self.lines.merge, batch_name, lines),
         )
-        self.refresh()
+        self._move(changed)
 
     def refresh(self) -> None:
-        """Bring the totals up to the stores' current versions."""
-        movements = materialize(_add_up(union_all(self._movements())))
+        """Catch up with stores that changed without the totals, as a crash in ``merge`` leaves."""
+        behind = [
+            store.layers.read(store.layers.current.partitions_changed_since(version)).select(ID)
+            for store, version in self._reflected().items()
+            if version.number != store.layers.current.number
+        ]
+        if behind:
+            self._move(materialize(union_all(behind).distinct()))
+
+    def _reflected(self) -> dict[KeyedTable, Version]:
+        noted = zip(self._stores, self.table.current.notes.get("versions", [0, 0]), strict=True)
+        return {store: store.layers.version(number) for store, number in noted}
+
+    def _move(self, ids: DataFrame) -> None:
+        """Add what these transactions contribute now, and take off what they did before."""
+        reach = {store: store.layers.footprint(ids) for store in self._stores}
+        now = (store.read_ids(ids, reach[store]) for store in self._stores)
+        before = (s.read_ids(ids, reach[s], version) for s, version in self._reflected().items())
+        both = _contributions(*now, sign=1).union(_contributions(*before, sign=-1))
+        movements = materialize(_add_up(both))
         months = self.table.rows_per_partition(movements)
         self.table.overwrite(
             _add_up(self.table.read(months).unionByName(movements)),
@@ -63,45 +83,22 @@ class MonthlyTotals:
             versions=[store.layers.current.number for store in self._stores],
         )
 
-    def _movements(self) -> Iterator[DataFrame]:
-        """What the changed transactions contribute now and, negated, what they did before."""
-        noted = zip(self._stores, self.table.current.notes.get("versions", [0, 0]), strict=True)
-        earlier = {store: store.layers.version(number) for store, number in noted}
-        for partitions, ids in _changed_since(earlier):
-            yield _contributions(*(s.read(partitions, ids=ids) for s in self._stores), sign=1)
-            yield _contributions(*(s.read(partitions, v, ids) for s, v in earlier.items()), sign=-1)
-
 
 def monthly_totals_refresh(
     spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Backfill ``MonthlyTotals`` from the raw tables, and return the totals."""
-    totals = MonthlyTotals(spark, output_folder(spark, output))
-    entities = [TRANSACTION.name, DELETED_RECORDS.name, TRANSACTION_LINE.name]
-    for number, batch in enumerate(cut_into_batches(open_tables(spark, source), entities, batches)):
-        totals.merge(f"backfill-{number}", *(batch[name].read(spark) for name in entities))
+    entities = (TRANSACTION, DELETED_RECORDS, TRANSACTION_LINE)
+    history = History(open_tables(spark, source), entities, batches)
+    totals = MonthlyTotals(spark, output_folder(spark, output), history.stripe_bits)
+    for number in range(batches):
+        totals.merge(f"backfill-{number}", *history.batch(number))
     return totals.table.read()
 
 
-def _changed_since(
-    earlier: dict[KeyedTable, Version],
-) -> Iterator[tuple[set[str], DataFrame | None]]:
-    """The partitions that were rewritten, and then those that only got layers, with their ids."""
-    rewritten, added = set(), {}
-    for store, version in earlier.items():
-        current = store.layers.current
-        added[store] = current.appended_since(version)
-        rewritten |= set(current.partitions_changed_since(version)) - added[store].folders.keys()
-    yield rewritten, None
-
-    if layered := {name for layers in added.values() for name in layers.folders} - rewritten:
-        late_rows = union_all(store.layers.read(layered, layers) for store, layers in added.items())
-        yield layered, materialize(late_rows.select("transaction_nsid").distinct())
-
-
 def _contributions(headers: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
     live = only_live(headers).withColumn("month_start", month_start("transaction_date"))
-    return lookup(lines, live, ["transaction_nsid"], "inner").select(
+    return lookup(lines, live, [ID], "inner").select(
         *_GROUP,
         F.lit(sign).alias("line_count"),
         (F.col("foreign_amount") * sign).alias("foreign_total"),

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadError
 from tallyhouse.operators.relational import union_all
-from tallyhouse.plans.ingestion.loading import RUN_NAME, ingest_deliveries
-from tallyhouse.plans.quality.keys import profile_staging_views
+from tallyhouse.plans.ingestion.loading import ingest_deliveries, last_good_delivery
+from tallyhouse.plans.quality.keys import list_repeated_keys, profile_keys
 from tallyhouse.plans.quality.relationships import check_relationships
+from tallyhouse.sources.tables import RawTables
 from tallyhouse.warehouse import VersionedTable, Warehouse
-from tallyhouse.warehouse.audit import SUCCESS
 
 logger = logging.getLogger(__name__)
 
@@ -28,16 +28,11 @@ def findings_table(warehouse: Warehouse) -> VersionedTable:
     return VersionedTable(warehouse.spark, location, _FINDINGS_SCHEMA, F.col("delivery_date"))
 
 
-def current_findings(warehouse: Warehouse) -> DataFrame:
+def current_findings(tables: RawTables) -> DataFrame:
     """The key profile and the relationship checks of the staging views, one figure per row."""
-    if not warehouse.namespace:
-        warehouse.register_temporary_views()
-    keys = (
-        profile_staging_views(warehouse.spark, warehouse.model.view_keys, warehouse.namespace)
-        .withColumnRenamed("table_name", "subject")
-        .unpivot("subject", _KEY_MEASURES, "measure", "result")
-    )
-    relationships = check_relationships(warehouse).select(
+    profiles = profile_keys(tables).withColumnRenamed("table_name", "subject")
+    keys = profiles.unpivot("subject", _KEY_MEASURES, "measure", "result")
+    relationships = check_relationships(tables).select(
         F.col("check_name").alias("subject"),
         F.lit("violation_count").alias("measure"),
         F.col("violation_count").alias("result"),
@@ -46,6 +41,15 @@ def current_findings(warehouse: Warehouse) -> DataFrame:
     return union_all([keys, relationships])
 
 
+def full_report(tables: RawTables) -> DataFrame:
+    """``current_findings`` and a ``duplicate_count`` for each repeated key, in ``key_1`` and on."""
+    repeated = list_repeated_keys(tables).withColumn("measure", F.lit("duplicate_count"))
+    names = {"table_name": "subject", "duplicate_count": "result"}
+    report = union_all([current_findings(tables), repeated.withColumnsRenamed(names)])
+    keys = [name for name in report.columns if name.startswith("key_")]
+    return report.select("subject", "measure", *keys, "result", "missing_values")
+
+
 def ingest_and_check(warehouse: Warehouse, landing: str) -> dict[date, LoadError]:
     """Set up the warehouse, ingest the new deliveries, and record findings after each success.
 
@@ -61,8 +65,7 @@ def ingest_and_check(warehouse: Warehouse, landing: str) -> dict[date, LoadError
             logger.info("Findings for %s:\n%s", day, format_findings(findings.read([str(day)])))
 
     # A crash between a run's end and its checks would otherwise leave it unchecked for good.
-    runs = warehouse.audit.runs_named(RUN_NAME)
-    last_loaded = runs[-1].delivery_date if runs and runs[-1].status == SUCCESS else None
+    last_loaded = last_good_delivery(warehouse)
     if last_loaded and str(last_loaded) not in findings.partitions:
         check(last_loaded)
     return ingest_deliveries(warehouse, landing, after_success=check)

@@ -1,7 +1,6 @@
 """Are the declared keys really keys?"""
 
 import logging
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tallyhouse.operators.keys import key_counts, key_profile, repeated_keys, ro
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.io import open_tables
 from tallyhouse.session import small_frame
-from tallyhouse.warehouse.namespace import Namespace
+from tallyhouse.sources.tables import RawTables
 
 logger = logging.getLogger(__name__)
 
@@ -23,25 +22,15 @@ _PROFILE_SCHEMA = """
 """
 
 
-def find_staging_views(spark: SparkSession, namespace: Namespace | None = None) -> dict[str, str]:
-    """The ``stg_`` views of a namespace, or the session's temporary ones, with their SQL names."""
-    if namespace:
-        names = {view: namespace.qualified(view) for view in namespace.views()}
-    else:
-        listing = spark.sql("SHOW VIEWS").collect()
-        names = {row.viewName: row.viewName for row in listing if row.isTemporary}
-    return {view: name for view, name in sorted(names.items()) if view.startswith(STAGING_PREFIX)}
-
-
-def profile_staging_views(
-    spark: SparkSession, keys: Mapping[str, Sequence[str]], namespace: Namespace | None = None
-) -> DataFrame:
-    """The key profile of every staging view found. One without ``keys`` is logged and skipped."""
-    profiles = [small_frame(spark, [], _PROFILE_SCHEMA)]
-    for view, sql_name in find_staging_views(spark, namespace).items():
-        if key := keys.get(view):
+def profile_keys(tables: RawTables) -> DataFrame:
+    """The key profile of every ``stg_`` view found. One without a key is logged and skipped."""
+    profiles = [small_frame(tables.spark, [], _PROFILE_SCHEMA)]
+    for view, rows in tables.views().items():
+        if not view.startswith(STAGING_PREFIX):
+            continue
+        if key := tables.model.view_keys.get(view):
             labels = {"table_name": F.lit(view), "primary_key": F.lit(", ".join(key))}
-            profiles.append(key_profile(spark.table(sql_name), key).withColumns(labels))
+            profiles.append(key_profile(rows, key).withColumns(labels))
         else:
             logger.warning("%s is not profiled, because the registry has no key for it.", view)
     return union_all(profiles)
@@ -49,24 +38,28 @@ def profile_staging_views(
 
 def key_profile_all(spark: SparkSession, source: str, model: Model = SALES) -> DataFrame:
     """For each staging view: its rows, those with a null in the key, and the keys that repeat."""
-    open_tables(spark, source, model).register_temporary_views()
-    return profile_staging_views(spark, model.view_keys)
+    return profile_keys(open_tables(spark, source, model))
 
 
-def duplicate_keys(spark: SparkSession, source: str, model: Model = SALES) -> DataFrame:
-    """The detail behind the key profile: each repeated key as text, with its number of rows."""
-    tables = open_tables(spark, source, model)
-    entities = [entity for entity in model.staged_entities if entity.key]
-    listed = union_all(
+def list_repeated_keys(tables: RawTables) -> DataFrame:
+    """Each repeated key of each staging view as text, in ``key_1`` and on, with its row count."""
+    per_view = (
         repeated_keys(tables.staged(entity.name), entity.key).select(
             F.lit(entity.staging_view).alias("table_name"),
             *(F.col(c).cast("string").alias(f"key_{n}") for n, c in enumerate(entity.key, 1)),
             "duplicate_count",
         )
-        for entity in entities
+        for entity in tables.model.staged_entities
+        if entity.key
     )
-    key_columns = [name for name in listed.columns if name.startswith("key_")]
-    return listed.select("table_name", *key_columns, "duplicate_count")
+    nothing = small_frame(tables.spark, [], "table_name string, duplicate_count bigint")
+    listed = union_all([nothing, *per_view])
+    return listed.select("table_name", *listed.columns[2:], "duplicate_count")
+
+
+def duplicate_keys(spark: SparkSession, source: str, model: Model = SALES) -> DataFrame:
+    """The detail behind the key profile: each repeated key as text, with its number of rows."""
+    return list_repeated_keys(open_tables(spark, source, model))
 
 
 def customer_key_check(spark: SparkSession, source: str) -> DataFrame:

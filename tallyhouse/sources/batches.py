@@ -1,51 +1,66 @@
-"""Cutting a stored table into batches, to feed its history through an incremental job."""
+"""Cutting stored tables into batches, to feed their history through an incremental job."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyhouse.model import Entity
+from tallyhouse.operators.relational import union_all
 from tallyhouse.session import scratch_folder, side_by_side
-from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.sources.tables import RawTables
+from tallyhouse.warehouse.striped import STRIPE_BITS, STRIPE_PARTITIONS
 
 DEFAULT_BATCHES = 3
+ID = "transaction_nsid"
 
+_STRIPES_PER_BATCH = 4
+_ROWS_PER_STRIPE = 4_000_000
+_LEAST_STRIPE_BITS = 10
+# A few stray ids at either end must not decide how wide the stripes are.
+_STRAY_SHARE = 0.02
 
-@dataclass(frozen=True)
-class Batch:
-    """A folder of Parquet files with some of a raw table's rows, without lineage."""
 
-    folder: str
-    schema: StructType
+class History:
+    """The raw tables of ``entities`` as ``count`` batches of similar size, by transaction id.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(literal_path(self.folder))
+    The first batch also has the rows without id. Each stripe of ids is filled by one or two
+    batches, so a backfill writes a row about once. ``stripe_bits`` suits these ids, whether they
+    come from a counter or are spread over all 64 bits.
+    """
 
+    def __init__(self, tables: RawTables, entities: Sequence[Entity], count: int):
+        self._spark = tables.spark
+        self._rows = {e.name: tables.raw(e.name).select(*e.columns) for e in entities}
+        self._count = count
 
-def cut_into_batches(
-    tables: RawTables, entities: list[str], count: int, below: str | None = None
-) -> list[dict[str, Batch]]:
-    """Deal every row of the entities' raw tables to one of ``count`` batches of similar size.
+        shares = [_STRAY_SHARE, 1 - _STRAY_SHARE, *(n / count for n in range(1, count))]
+        ids = union_all(rows.select(ID) for rows in self._rows.values())
+        size, quantiles = ids.agg(F.count("*"), F.percentile_approx(ID, shares, 1000)).first()
+        low, high, *self._borders = quantiles or [0] * len(shares)
+        stripes = min(max(size // _ROWS_PER_STRIPE, count * _STRIPES_PER_BATCH), STRIPE_PARTITIONS)
+        bits = max(((high - low) // stripes).bit_length(), _LEAST_STRIPE_BITS)
+        self.stripe_bits = bits if quantiles else STRIPE_BITS
 
-    Each table is read once, and written to new folders ``below`` the given or the shared one. The
-    batches are in no order of time, so only jobs that accept late rows can be fed this way.
-    """
-    folder = scratch_folder(tables.spark, "batches", below)
-    steps = (partial(_cut_table, tables, name, count, f"{folder}/{name}") for name in entities)
-    cuts = side_by_side(tables.spark, *steps)
-    return [dict(zip(entities, batches, strict=True)) for batches in zip(*cuts, strict=True)]
-
-
-def _cut_table(tables: RawTables, entity: str, count: int, folder: str) -> list[Batch]:
-    schema = tables.model.entity(entity).schema
-    batch_no = F.floor(F.rand(seed=0) * count).alias("batch")
-    tables.raw(entity).select(*schema.names, batch_no).write.partitionBy("batch").parquet(folder)
-
-    batches = [Batch(f"{folder}/batch={n}", schema) for n in range(count)]
-    storage = FileSystem(tables.spark, folder)
-    for batch in batches:
-        storage.make_folder(batch.folder)
-    return batches
+    def batch(self, number: int) -> list[DataFrame]:
+        """Each entity's rows of that batch, without lineage. The range reaches the file scan."""
+        return [rows.where(self._is_in(number)) for rows in self._rows.values()]
+
+    def write_batches(self, below: str) -> str:
+        """Write and return a new folder with Parquet files below ``<batch number>/<entity>``."""
+        folder = scratch_folder(self._spark, "batches", below)
+        writes = (
+            partial(rows.write.parquet, f"{folder}/{number:04}/{entity}")
+            for number in range(self._count)
+            for entity, rows in zip(self._rows, self.batch(number), strict=True)
+        )
+        side_by_side(self._spark, *writes)
+        return folder
+
+    def _is_in(self, number: int) -> Column:
+        ids = F.col(ID)
+        below_next = ids < self._borders[number] if number < len(self._borders) else F.lit(True)
+        if number == 0:
+            return below_next | ids.isNull()
+        return below_next & (ids >= self._borders[number - 1])

@@ -28,10 +28,9 @@ class RawTables(ABC):
         """The staged rows without lineage."""
         return self.staged(entity).select(*self.model.entity(entity).columns)
 
-    def register_temporary_views(self) -> None:
-        """Make the staging views queryable by name in this session."""
-        for entity in self.model.staged_entities:
-            self.staged(entity.name).createOrReplaceTempView(entity.staging_view)
+    def views(self) -> dict[str, DataFrame]:
+        """All views of these tables by name."""
+        return {e.staging_view: self.staged(e.name) for e in self.model.staged_entities}
 
 
 class ParquetTables(RawTables):

@@ -16,7 +16,7 @@ from tallyhouse.sources import deliveries
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.deliveries import DeliveredFile
 from tallyhouse.sources.files import FileSystem, literal_path
-from tallyhouse.streaming.job import StreamingJob
+from tallyhouse.streaming.job import StreamingJob, prepared_once
 from tallyhouse.warehouse import Warehouse
 from tallyhouse.warehouse.audit import RUNNING
 from tallyhouse.warehouse.journal import Journal
@@ -100,11 +100,13 @@ def stream_extract_ingest(
     """Stream the archived transaction files into a warehouse, and return its raw table.
 
     The warehouse is ``output``, and a watcher on ``<output>/landing`` carries on from there. The
-    deliveries land in ``batches`` instalments, each caught up with by a run of its own.
+    deliveries land in ``batches`` instalments, each caught up with by a run of its own. Called
+    again after a stop, it lands only those that still wait.
     """
     model, location = SALES.only(TRANSACTION.name), output_folder(spark, output)
-    restored = Archive.open(spark, source, model).restore(below=location)
-    folders = list(deliveries.list_deliveries(spark, restored).items())
+    archive = Archive.open(spark, source, model)
+    waiting = prepared_once(spark, location, lambda: archive.restore(below=location))
+    folders = list(deliveries.list_deliveries(spark, waiting).items())
     for number in range(batches):
         warehouse = Warehouse(spark, location, model=model)
         watcher = SnapshotWatcher(warehouse, f"{location}/landing")

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.model import Entity
 from tallyhouse.operators.staging import stage
 from tallyhouse.plans.io import output_folder
-from tallyhouse.sources.batches import DEFAULT_BATCHES, cut_into_batches
+from tallyhouse.sources.batches import DEFAULT_BATCHES, History
 from tallyhouse.sources.files import FileSystem, literal_path
 from tallyhouse.sources.tables import RawTables
+from tallyhouse.warehouse.journal import Journal
+from tallyhouse.warehouse.striped import STRIPE_BITS
 
 
 class StreamingJob(ABC):
@@ -52,10 +54,24 @@ class StreamingJob(ABC):
 
 
 class ChangeFeedJob(StreamingJob):
-    """A job on Parquet files of changed rows, which land below ``<landing>/<entity>``."""
+    """A job on Parquet files of changed rows, which land below ``<landing>/<entity>``.
+
+    ``stripe_bits`` lays out the tables that the job keeps by id, if they do not exist yet.
+    """
 
     entities: tuple[Entity, ...]
     files_per_batch = 10_000
+    appends_before_compaction = 50
+
+    def __init__(
+        self, spark: SparkSession, landing: str, folder: str, stripe_bits: int = STRIPE_BITS
+    ):
+        super().__init__(spark, landing, folder)
+        self.open_tables(stripe_bits)
+
+    @abstractmethod
+    def open_tables(self, stripe_bits: int) -> None:
+        """Open what the job stores below its folder."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -71,28 +87,36 @@ class ChangeFeedJob(StreamingJob):
         return stage(reader.parquet(literal_path(folder)), entity)
 
 
+def prepared_once(spark: SparkSession, output: str, prepare: Callable[[], str]) -> str:
+    """The folder that ``prepare`` fills and returns. Once it has, ``output`` remembers it."""
+    marks = Journal(spark, f"{output}/backfill")
+    if not marks.get("instalments"):
+        marks.add("instalments", {"folder": prepare()})
+    return marks.get("instalments")["folder"]
+
+
 def backfill(
-    make_job: Callable[[SparkSession, str, str], ChangeFeedJob],
-    tables: RawTables,
+    kind: type[ChangeFeedJob],
+    raw: RawTables,
     output: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    **options,
 ) -> DataFrame:
-    """Start a new job off with the history in stored raw tables, and return its result so far.
+    """Start a job off with the history in stored raw tables, and return its result so far.
 
     The job's folder is ``output`` and its landing folder ``<output>/landing``; a job made on these
     carries on with whatever lands next. The history lands in ``batches`` instalments, each caught
-    up with by a run of its own.
+    up with by a run of its own. Called again after a stop, it lands only those that still wait.
     """
-    folder = output_folder(tables.spark, output)
-    landing = f"{folder}/landing"
-    storage = FileSystem(tables.spark, folder)
-
-    job = make_job(tables.spark, landing, folder)
-    entities = [entity.name for entity in job.entities]
-    for number, instalment in enumerate(cut_into_batches(tables, entities, batches, folder)):
-        for entity, batch in instalment.items():
-            storage.make_folder(f"{landing}/{entity}")
-            storage.rename(batch.folder, f"{landing}/{entity}/backfill-{number}")
-        job = make_job(tables.spark, landing, folder)
+    spark, folder = raw.spark, output_folder(raw.spark, output)
+    storage, landing = FileSystem(spark, folder), f"{folder}/landing"
+    history = History(raw, kind.entities, batches)
+    waiting = prepared_once(spark, folder, lambda: history.write_batches(below=folder))
+
+    job = kind(spark, landing, folder, history.stripe_bits, **options)
+    for instalment in storage.entries(waiting):
+        for entity in storage.entries(instalment.path):
+            storage.make_folder(f"{landing}/{entity.name}")
+            storage.rename(entity.path, f"{landing}/{entity.name}/backfill-{instalment.name}")
         job.catch_up()
     return job.result()

@@ -1,7 +1,5 @@
 """Jobs on the stream of changed transaction lines."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from tallyhouse.operators.relational import all_of, any_null, greatest_row, look
 from tallyhouse.plans.io import open_tables
 from tallyhouse.sources.tables import RawTables
 from tallyhouse.streaming.job import ChangeFeedJob, backfill
-from tallyhouse.warehouse import VersionedTable
-from tallyhouse.warehouse.keyed import id_stripes
+from tallyhouse.warehouse import StripedTable, VersionedTable
 
 _CHANGED_AT = "transaction_line_last_modified_date"
 
@@ -22,24 +19,22 @@ class LineDeduplication(ChangeFeedJob):
     """Appends each distinct line version to ``distinct_lines`` once, however late it is re-sent."""
 
     entities = (TRANSACTION_LINE,)
-    appends_before_compaction = 50
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str):
-        super().__init__(spark, landing, folder)
-        schema, stripes = TRANSACTION_LINE.schema, id_stripes("transaction_nsid")
-        self.table = VersionedTable(spark, f"{folder}/distinct_lines", schema, stripes)
+    def open_tables(self, stripe_bits: int) -> None:
+        location, schema = f"{self.folder}/distinct_lines", TRANSACTION_LINE.schema
+        self.table = StripedTable(self.spark, location, schema, "transaction_nsid", stripe_bits)
 
     def stream(self) -> DataFrame:
         return self.arriving(TRANSACTION_LINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.table.rows_per_partition(batch)
+        reach = self.table.footprint(batch)
         # As structs, rows compare with nulls equal. Looking for the re-sent rows first lets a
         # small batch be broadcast, so that the stored rows are only scanned and not shuffled.
         whole_row = F.struct("*").alias("row")
         offered = batch.distinct().select(whole_row)
-        resent = self.table.read(touched).select(whole_row).join(offered, "row", "left_semi")
-        self.table.append(offered.join(resent, "row", "left_anti").select("row.*"), touched)
+        resent = self.table.read_within(reach).select(whole_row).join(offered, "row", "left_semi")
+        self.table.append(offered.join(resent, "row", "left_anti").select("row.*"), reach.rows)
         self.table.compact(self.appends_before_compaction)
 
     def result(self) -> DataFrame:
@@ -60,9 +55,8 @@ class DailyTotals(ChangeFeedJob):
         foreign_total decimal(28,2)
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str):
-        super().__init__(spark, landing, folder)
-        self.table = VersionedTable(spark, f"{folder}/daily_totals", self._SCHEMA)
+    def open_tables(self, stripe_bits: int) -> None:
+        self.table = VersionedTable(self.spark, f"{self.folder}/daily_totals", self._SCHEMA)
 
     def stream(self) -> DataFrame:
         return (
@@ -97,11 +91,13 @@ class QualityMonitor(ChangeFeedJob):
     _VIOLATIONS = ("null_key_rows", "missing_item_rows", "missing_rate_rows")
     _COUNTS = ("line_rows", *_VIOLATIONS)
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, tables: RawTables):
-        super().__init__(spark, landing, folder)
+    def __init__(self, *places, tables: RawTables):
+        super().__init__(*places)
         self._tables = tables
+
+    def open_tables(self, stripe_bits: int) -> None:
         schema = ", ".join(["month_start date", *(f"{name} bigint" for name in self._COUNTS)])
-        self.table = VersionedTable(spark, f"{folder}/line_quality", schema)
+        self.table = VersionedTable(self.spark, f"{self.folder}/line_quality", schema)
 
     def stream(self) -> DataFrame:
         return self.arriving(TRANSACTION_LINE)
@@ -154,4 +150,4 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Stream the raw lines into running counts of null keys, unknown items and missing rates."""
     tables = open_tables(spark, source)
-    return backfill(partial(QualityMonitor, tables=tables), tables, output)
+    return backfill(QualityMonitor, tables, output, tables=tables)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
 from tallyhouse.operators.relational import union_all, without_nulls
 from tallyhouse.plans.io import open_tables
+from tallyhouse.session import materialize
 from tallyhouse.streaming.job import ChangeFeedJob, backfill
-from tallyhouse.warehouse import KeyedTable, VersionedTable
-from tallyhouse.warehouse.keyed import id_stripes
+from tallyhouse.warehouse import KeyedTable, StripedTable
 
 _ID = "transaction_nsid"
 _HEADER_TIME = "transaction_last_modified_date"
@@ -29,10 +29,9 @@ class TransactionState(ChangeFeedJob):
         last_modified timestamp_ntz, is_deleted boolean, deleted_date date
     """
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str):
-        super().__init__(spark, landing, folder)
-        location = f"{folder}/transaction_state"
-        self.table = KeyedTable(spark, location, self._SCHEMA, _ID, self._combine)
+    def open_tables(self, stripe_bits: int) -> None:
+        location = f"{self.folder}/transaction_state"
+        self.table = KeyedTable(self.spark, location, self._SCHEMA, _ID, self._combine, stripe_bits)
 
     def stream(self) -> DataFrame:
         versions = self.arriving(TRANSACTION).select(
@@ -78,12 +77,14 @@ class UnmatchedLines(ChangeFeedJob):
     _LINES = f"{_ID} bigint, transaction_line_nsid bigint, {_LINE_TIME} timestamp_ntz"
     _SPANS = f"{_ID} bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str, days: int = 30):
-        super().__init__(spark, landing, folder)
+    def __init__(self, *places, days: int = 30):
+        super().__init__(*places)
         self._days = days
-        stripes = id_stripes(_ID)
-        self._spans = KeyedTable(spark, f"{folder}/header_spans", self._SPANS, _ID, self._widen)
-        self.table = VersionedTable(spark, f"{folder}/unmatched_lines", self._LINES, stripes)
+
+    def open_tables(self, stripe_bits: int) -> None:
+        spans, lines = f"{self.folder}/header_spans", f"{self.folder}/unmatched_lines"
+        self._spans = KeyedTable(self.spark, spans, self._SPANS, _ID, self._widen, stripe_bits)
+        self.table = StripedTable(self.spark, lines, self._LINES, _ID, stripe_bits)
 
     def stream(self) -> DataFrame:
         lines = without_nulls(self.arriving(TRANSACTION_LINE), _ID, _LINE_TIME)
@@ -97,11 +98,16 @@ class UnmatchedLines(ChangeFeedJob):
         moments = without_nulls(batch, _HEADER_TIME).select(_ID, _HEADER_TIME, _HEADER_TIME)
         self._spans.merge(moments.toDF(_ID, "first_time", "last_time"))
 
-        touched = self.table.rows_per_partition(batch)
+        ids = materialize(batch.select(_ID).distinct())
+        spans = self._spans.read_ids(ids, self._spans.layers.footprint(ids))
+        reach = self.table.footprint(ids)
+        # Only a partition from which a waiting line is released has to be rewritten.
+        released = self._join_spans(self.table.read_within(reach), spans, "left_semi")
+        stale = self.table.rows_per_partition(released)
         arrived = without_nulls(batch, _LINE_TIME).drop(_HEADER_TIME)
-        waiting = self.table.read(touched).unionByName(arrived)
-        spans = self._spans.read(touched, ids=waiting.select(_ID).distinct())
-        self.table.overwrite(self._out_of_reach(waiting, spans), touched, batch_id=batch_id)
+        waiting = self._join_spans(self.table.read(stale).unionByName(arrived), spans, "left_anti")
+        self.table.append(waiting, reach.rows, replacing=stale, batch_id=batch_id)
+        self.table.compact(self.appends_before_compaction)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -116,7 +122,7 @@ class UnmatchedLines(ChangeFeedJob):
             .drop("window")
         )
 
-    def _out_of_reach(self, lines: DataFrame, spans: DataFrame) -> DataFrame:
+    def _join_spans(self, lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
         window, reach = self._window("first_time"), F.make_dt_interval(F.lit(self._days))
         reached = spans.select(
             F.col(_ID).alias("header_id"),
@@ -129,7 +135,7 @@ class UnmatchedLines(ChangeFeedJob):
             & (self._window(_LINE_TIME) == F.col("header_window"))
             & F.col(_LINE_TIME).between(F.col("from_time"), F.col("until_time"))
         )
-        return lines.join(reached, matches, "left_anti")
+        return lines.join(reached, matches, how)
 
 
 def stream_transaction_state(

@@ -7,16 +7,20 @@ folder is created. Nothing is ever overwritten or deleted.
 
 from tallyhouse.warehouse.audit import Run, TableLoad
 from tallyhouse.warehouse.constrained import AppendResult, ConstrainedTable
+from tallyhouse.warehouse.editions import Editions
 from tallyhouse.warehouse.keyed import KeyedTable
 from tallyhouse.warehouse.snapshots import Snapshot, Warehouse
+from tallyhouse.warehouse.striped import StripedTable
 from tallyhouse.warehouse.versioned import VersionedTable
 
 __all__ = [
     "AppendResult",
     "ConstrainedTable",
+    "Editions",
     "KeyedTable",
     "Run",
     "Snapshot",
+    "StripedTable",
     "TableLoad",
     "VersionedTable",
     "Warehouse",

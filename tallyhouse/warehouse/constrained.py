@@ -38,11 +38,14 @@ class ConstrainedTable:
         self._required = list(dict.fromkeys([*primary_key, *required]))
 
     def append(self, batch: DataFrame) -> AppendResult:
-        """Store the whole batch, or nothing of it if any row breaks a constraint."""
-        batch = bind_by_name(batch, self.table.schema)
-        result = self.check(batch)
+        """Store the whole batch, or nothing of it if any row breaks a constraint.
+
+        The batch is computed once, and the very files that were checked are published.
+        """
+        draft = self.table.draft(bind_by_name(batch, self.table.schema))
+        result = self.check(self.table.read(version=draft))
         if result.accepted:
-            self.table.append(batch)
+            self.table.commit(draft)
         return result
 
     def check(self, batch: DataFrame) -> AppendResult:

@@ -2,34 +2,17 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.warehouse.versioned import Version, VersionedTable
-
-# The layout of tables partitioned by id. Changing it requires rebuilding those tables.
-_IDS_PER_STRIPE_BITS = 22
-_STRIPE_PARTITIONS = 1024
-_GREATEST_COUNTED_ID = 2**44
+from tallyhouse.warehouse.striped import STRIPE_BITS, Footprint, StripedTable
+from tallyhouse.warehouse.versioned import Version
 
 # A partition is rewritten once its waiting changes reach this share of it, or this many layers.
 _REWRITE_AT_SHARE = 0.1
 _REWRITE_AT_LAYERS = 50
 
 
-def id_stripes(column: str) -> Column:
-    """A partitioning that deals runs of some four million consecutive ids to partitions in turn.
-
-    Ids are given out in order, so most of a day's changes fall into a few partitions, where a hash
-    would spread them over all. The number of partitions is bounded all the same. Ids too large to
-    come from a counter have no such order, and share one partition with the nulls.
-    """
-    stripe = F.pmod(F.shiftright(column, _IDS_PER_STRIPE_BITS), F.lit(_STRIPE_PARTITIONS))
-    is_counted = F.col(column).between(0, _GREATEST_COUNTED_ID)
-    return F.when(is_counted, stripe.cast("string")).otherwise("other")
-
-
 class KeyedTable:
     """The table at ``location``, striped by ``id_column``.
 
@@ -45,9 +28,9 @@ class KeyedTable:
         schema: StructType | str,
         id_column: str,
         combine: Callable[[DataFrame], DataFrame],
+        stripe_bits: int = STRIPE_BITS,
     ):
-        self.layers = VersionedTable(spark, location, schema, id_stripes(id_column))
-        self._id_column = id_column
+        self.layers = StripedTable(spark, location, schema, id_column, stripe_bits)
         self._combine = combine
 
     def merge(self, changes: DataFrame) -> None:
@@ -68,22 +51,29 @@ class KeyedTable:
         rows = self._combine(self.layers.read(due).unionByName(changes))
         self.layers.append(rows, arriving, replacing=due, tallies=tallies)
 
-    def read(
-        self,
-        partitions: Collection[str] | None = None,
-        version: Version | None = None,
-        ids: DataFrame | None = None,
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._combined(self.layers.current, self.layers.partitions, lambda rows: rows)
+
+    def read_ids(
+        self, ids: DataFrame, footprint: Footprint, version: Version | None = None
     ) -> DataFrame:
-        """One row per key, of all or some ``partitions`` and of all or the given ``ids``."""
-        version = version or self.layers.current
-        wanted = set(version.folders if partitions is None else partitions)
-        layered = {name for name in wanted if len(version.folders.get(name, [])) > 1}
+        """One row per key with one of ``ids``. Only files within their ``footprint`` are read."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            near = rows.where(footprint.bounds)
+            return near.join(ids, self.layers.id_column, "left_semi").select(*rows.columns)
 
-        def stored(names: set[str]) -> DataFrame:
-            rows = self.layers.read(names, version)
-            if ids is None:
-                return rows
-            return rows.join(ids, self._id_column, "left_semi").select(*rows.columns)
+        return self._combined(version or self.layers.current, footprint.rows, wanted)
 
-        flat = stored(wanted - layered)
-        return flat.unionByName(self._combine(stored(layered))) if layered else flat
+    def _combined(
+        self,
+        version: Version,
+        partitions: Collection[str],
+        wanted: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        layered = {name for name in partitions if len(version.folders.get(name, [])) > 1}
+        flat = wanted(self.layers.read(set(partitions) - layered, version))
+        if not layered:
+            return flat
+        return flat.unionByName(self._combine(wanted(self.layers.read(layered, version))))

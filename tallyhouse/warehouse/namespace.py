@@ -1,5 +1,7 @@
 """A namespace of Spark's catalog, through which SQL users see the warehouse."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,6 +50,18 @@ class Namespace:
             f"ALTER TABLE {self.qualified(table)} SET LOCATION {string_literal(folder)}"
         )
 
+    def point_partitions_at(self, table: str, folder: str) -> None:
+        """Detach a managed table's partitions from their files. Other tables own no files."""
+        name = self.qualified(table)
+        if self._spark.catalog.getTable(name).tableType != "MANAGED":
+            return
+        for (path,) in self._spark.sql(f"SHOW PARTITIONS {name}").collect():
+            steps = (map(unquote, step.split("=")) for step in path.split("/"))
+            values = ", ".join(f"{identifier(key)} = {string_literal(v)}" for key, v in steps)
+            self._spark.sql(
+                f"ALTER TABLE {name} PARTITION ({values}) SET LOCATION {string_literal(folder)}"
+            )
+
     def refresh_table(self, table: str) -> None:
         self._spark.catalog.refreshTable(self.qualified(table))
 

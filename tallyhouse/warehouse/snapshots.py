@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import RowCountMismatch
 from tallyhouse.functions.calendar import utc_now
 from tallyhouse.model import SALES, Entity, Model
-from tallyhouse.operators.columns import bind_by_name, raw_defaults, with_lineage
+from tallyhouse.operators.columns import FitCheck, bind_by_name, raw_defaults, with_lineage
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.staging import staged_columns
 from tallyhouse.session import small_frame
@@ -86,6 +86,12 @@ class Warehouse(RawTables):
             return self.spark.table(self.namespace.qualified(declared.staging_view))
         return super().staged(entity)
 
+    def views(self) -> dict[str, DataFrame]:
+        """All views by name. In a namespace they include those that its users have added."""
+        if not (self.namespace and self._is_set_up):
+            return super().views()
+        return {v: self.spark.table(self.namespace.qualified(v)) for v in self.namespace.views()}
+
     def set_up(self) -> "Warehouse":
         """Create whatever is absent. It is safe to repeat, and no rows are touched.
 
@@ -133,8 +139,9 @@ class Warehouse(RawTables):
     ) -> Snapshot:
         """Write ``rows`` to a new folder and check that every one of them arrived there.
 
-        Columns bind by name. The rows are stamped with this run's lineage, unless they come from
-        another raw table and ``keep_lineage``. Different tables may be written at the same time.
+        Columns bind by name, and one value that does not fit its declaration raises ``UnfitRows``.
+        The rows are stamped with this run's lineage, unless they come from another raw table and
+        ``keep_lineage``. Different tables may be written at the same time.
         """
         declared = self.model.entity(entity)
         start_time = self._clock()
@@ -142,13 +149,15 @@ class Warehouse(RawTables):
             rows = number_rows(rows, declared.identity, self.next_identity(declared))
         if not keep_lineage:
             rows = with_lineage(rows, run.run_id, start_time, source_name)
-        rows = bind_by_name(rows, declared.raw_schema, raw_defaults(start_time))
+        fit = FitCheck(rows, declared.fields)
+        rows = bind_by_name(fit.rows, declared.raw_schema, raw_defaults(start_time))
 
         folder = f"{declared.raw_table}/{uuid.uuid4().hex}"
         sent = Observation()
         greatest_id = F.coalesce(F.max(declared.identity or F.lit(0)), F.lit(0))
         counted = rows.observe(sent, F.count("*").alias("rows"), greatest_id.alias("identity"))
         self.write_rows(declared, counted, f"{self.folder}/{folder}")
+        fit.refuse_if_unfit(source_name)
         expected, identity = sent.get["rows"], sent.get["identity"]
 
         stored = self._read(declared, folder)
@@ -199,16 +208,15 @@ class Warehouse(RawTables):
         for table in set(tables) - ours:
             if self.namespace.is_partitioned(table):
                 raise ValueError(f"{table} is partitioned; only deleting its files can empty it.")
-        generation = self._generations.last_number() + 1
-        self._generations.add(generation, {"start_time": self._clock()})
-        self._open_generation(generation)
-        for table in tables:
-            self.namespace.point_table_at(table, self._folder_of(table))
+        self._start_generation()
 
     def drop_all(self) -> None:
         """Remove every table and view of the namespace. A later ``set_up`` starts from nothing."""
-        self.truncate_all()
+        self._start_generation()
         if self.namespace:
+            # Spark would delete the files of a managed table's partitions with it.
+            for table in filter(self.namespace.is_partitioned, self.namespace.tables()):
+                self.namespace.point_partitions_at(table, self._folder_of(table))
             self.namespace.drop_everything()
         self._is_set_up = False
 
@@ -225,6 +233,13 @@ class Warehouse(RawTables):
             unused += [entry.path for entry in snapshots if entry.name not in in_use]
         return unused
 
+    def _start_generation(self) -> None:
+        generation = self._generations.last_number() + 1
+        self._generations.add(generation, {"start_time": self._clock()})
+        self._open_generation(generation)
+        for table in self.namespace.tables() if self.namespace else []:
+            self.namespace.point_table_at(table, self._folder_of(table))
+
     def _open_generation(self, generation: int) -> None:
         self._generation = generation
         self.folder = f"{self.location}/generation-{generation}"

@@ -34,15 +34,6 @@ class Version:
         names = self.folders.keys() | earlier.folders.keys()
         return sorted(name for name in names if self.folders.get(name) != earlier.folders.get(name))
 
-    def appended_since(self, earlier: "Version") -> "Version":
-        """Only what was added on top of partitions that have kept all of their earlier rows."""
-        added = {
-            name: self.folders[name][len(before) :]
-            for name, before in earlier.folders.items()
-            if self.folders.get(name, [])[: len(before)] == before
-        }
-        return Version(folders={name: folders for name, folders in added.items() if folders})
-
 
 class VersionedTable:
     """The table at ``location``, for one writer at a time and any number of readers.
@@ -62,6 +53,7 @@ class VersionedTable:
         self.location = location.rstrip("/")
         self._spark = spark
         self._partition_by = None if partition_by is None else partition_by.cast("string")
+        self._sort_by: list[str] = []
         self._versions = Journal(spark, f"{location}/{_VERSIONS}")
         self.current = self.version(self._versions.last_number())
         if schema is None and self.current.schema is None:
@@ -108,13 +100,13 @@ class VersionedTable:
         A named partition for which there are no rows ends up empty. With ``expected_rows``, the
         table changes only if that many rows were written.
         """
-        written = self._write(rows, partitions)
+        draft = self.draft(rows, partitions)
         if expected_rows is not None:
-            found = self.read(version=Version(folders=written)).count()
+            found = self.read(version=draft).count()
             if found != expected_rows:
                 reason = f"expected {expected_rows} rows, stored {found}"
                 raise RowCountMismatch(self.location, reason)
-        self._commit(written, self.partitions if partitions is None else partitions, notes)
+        self.commit(draft, self.partitions if partitions is None else partitions, **notes)
 
     def append(
         self,
@@ -127,7 +119,7 @@ class VersionedTable:
 
         The partitions named in ``replacing`` lose their earlier rows in the same step.
         """
-        self._commit(self._write(rows, partitions), replacing, notes)
+        self.commit(self.draft(rows, partitions), replacing, **notes)
 
     def compact(self, most_appends: int) -> None:
         """Rewrite each partition that is scattered over more than ``most_appends`` folders."""
@@ -148,25 +140,23 @@ class VersionedTable:
             unused += [path for path in partitions or [write.path] if path not in needed]
         return unused
 
-    def _paths(self, version: Version, partitions: Collection[str] | None) -> list[str]:
-        names = sorted(version.folders if partitions is None else set(partitions))
-        return [f"{self.location}/{f}" for name in names for f in version.folders.get(name, [])]
-
-    def _write(self, rows: DataFrame, partitions: Collection[str] | None) -> dict[str, list[str]]:
+    def draft(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Version:
+        """Write ``rows`` where no reader looks. The draft can be read, and then committed."""
         if partitions is not None and not partitions:
-            return {}
+            return Version()
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.location}/{folder}"
         rows = rows.to(self.schema)
         if self._partition_by is None:
             rows.write.parquet(path)
-            return {_WHOLE_TABLE: [folder]}
+            return Version(folders={_WHOLE_TABLE: [folder]})
 
         routed = rows.withColumn(_PARTITION, self._partition_by)
         if partitions is None or len(partitions) > _FEW_PARTITIONS:
             # Rebalancing gathers a small partition into one file and splits a hot one.
             routed = routed.hint("rebalance", _PARTITION)
-        routed.write.partitionBy(_PARTITION).parquet(path)
+        ordered = routed.sortWithinPartitions(_PARTITION, *self._sort_by)
+        ordered.write.partitionBy(_PARTITION).parquet(path)
 
         written = {
             unquote(entry.name.removeprefix(f"{_PARTITION}=")): [f"{folder}/{entry.name}"]
@@ -175,15 +165,18 @@ class VersionedTable:
         }
         if partitions is not None and (stray := written.keys() - set(partitions)):
             raise ValueError(f"Some rows fall outside the named partitions: {sorted(stray)}.")
-        return written
+        return Version(folders=written)
 
-    def _commit(
-        self, written: dict[str, list[str]], replaced: Collection[str], notes: dict
-    ) -> None:
-        folders = {name: f for name, f in self.current.folders.items() if name not in replaced}
-        for name, added in written.items():
+    def commit(self, draft: Version, replacing: Collection[str] = (), **notes) -> None:
+        """Add the draft's rows, in place of those of the partitions named in ``replacing``."""
+        folders = {name: f for name, f in self.current.folders.items() if name not in replacing}
+        for name, added in draft.folders.items():
             folders[name] = folders.get(name, []) + added
         number = self.current.number + 1
         version = Version(number, self.schema.jsonValue(), folders, self.current.notes | notes)
         self._versions.add(number, asdict(version))
         self.current = version
+
+    def _paths(self, version: Version, partitions: Collection[str] | None) -> list[str]:
+        names = sorted(version.folders if partitions is None else set(partitions))
+        return [f"{self.location}/{f}" for name in names for f in version.folders.get(name, [])]

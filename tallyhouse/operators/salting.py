@@ -1,29 +1,40 @@
 """Salting, for a join of two large tables that should stay balanced in any session.
 
 Adaptive execution splits a hot partition only above a size that the session sets. Here the hot
-keys are found beforehand and spread over all partitions, and only their partners are copied.
+keys are found beforehand and spread over several partitions, and only their partners are copied.
+
+A key is hot if it holds more than half a shuffle partition's share of all rows. So there are fewer
+than two hot keys per partition, and none of them needs to be left out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tallyhouse.operators.relational import lookup, sum_or_zero
 
-from tallyhouse.operators.relational import lookup, without_nulls
 
-# A key with just enough rows to be hot shows up this often in the sample.
-_SIGHTINGS = 100
-# Further hot keys are joined like any other, and left to adaptive execution.
-_MOST_SALTED_KEYS = 200
+def hot_keys_among(counts: DataFrame, key: str, count: str, *others: Column) -> tuple:
+    """From one ``count`` per ``key``: the salts of each hot key, and then the sums of ``others``.
+
+    One pass adds up the totals and keeps as many of the greatest counts as can be hot at all.
+    """
+    slots = 2 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = Observation()
+    sums = (sum_or_zero(column).alias(f"sum_{n}") for n, column in enumerate((count, *others)))
+    greatest = counts.observe(totals, *sums).select(key, count).orderBy(F.desc(count)).take(slots)
+    rows, *other_sums = totals.get.values() if greatest else [0] * (1 + len(others))
+    salts = {value: -(-n // (rows // slots + 1)) for value, n in greatest if value is not None}
+    return {value: n for value, n in salts.items() if n > 1}, *other_sums
 
 
-def hot_values(rows: DataFrame, column: str, least_rows: int = 100_000) -> list:
-    """The commonest values that hold about ``least_rows`` or more, judged from a sample."""
-    sample = without_nulls(rows, column).sample(min(_SIGHTINGS / least_rows, 1.0), seed=0)
-    sighted = sample.groupBy(column).count().where(F.col("count") >= min(_SIGHTINGS, least_rows))
-    return [row[column] for row in sighted.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)]
+def hot_values(rows: DataFrame, column: str) -> dict:
+    """All hot values of the column, each with the number of salts that it needs."""
+    return hot_keys_among(rows.groupBy(column).count(), column, "count")[0]
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: list, spread_by: str
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: dict, spread_by: str
 ) -> DataFrame:
     """``lookup`` with the rows of the ``hot`` keys spread out by their ``spread_by`` column.
 
@@ -31,8 +42,9 @@ def salted_lookup(
     """
     if not hot:
         return lookup(rows, table, [key], how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hot), partitions).otherwise(1)
+    keys = F.lit(list(hot)).cast(ArrayType(rows.schema[key].dataType))
+    by_key = F.map_from_arrays(keys, F.lit(list(hot.values())))
+    salts = F.when(F.col(key).isin(list(hot)), by_key[F.col(key)]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copied, [key, "_salt"], how).drop("_salt")

@@ -1,6 +1,6 @@
 """A cheap look at the join columns of the large tables. No key is shuffled, only sketches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import union_all, without_nulls
@@ -43,40 +43,37 @@ def approx_key_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
-    """Exactly the values that hold at least ``share`` of a column's non-null rows.
+def heavy_hitters(rows: DataFrame, columns: tuple[str, ...], share: float = 0.01) -> DataFrame:
+    """Exactly the values that hold at least ``share`` of the non-null rows of each id column.
 
-    A first pass finds candidates with a Misra-Gries summary, and a second one counts only those.
-    The summary has room for ``2 / share`` values, which bounds what is broadcast and gathered.
+    A first pass over all columns finds candidates with a Misra-Gries summary, and a second one
+    counts only those. The summary has room for ``2 / share`` values per column, which bounds what
+    is broadcast and gathered.
     """
-    values = without_nulls(rows, column).select(F.col(column).alias("value"))
-    summary = values.freqItems(["value"], share / 2).toDF("candidates")
-    candidates = summary.select(F.explode("candidates").alias("key_value"))
+    cells = rows.unpivot([], list(columns), "column_name", "value")
+    summaries = rows.freqItems(list(columns), share / 2).toDF(*columns)
+    candidates = summaries.unpivot([], None, "of", "values").select(
+        "of", F.explode("values").alias("key_value")
+    )
+    is_candidate = (F.col("column_name") == F.col("of")) & (F.col("value") == F.col("key_value"))
     counts = (
-        values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")
-        .groupBy("key_value")
+        without_nulls(cells, "value")
+        .join(F.broadcast(candidates), is_candidate, "left")
+        .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
     )
-    gathered = counts.agg(
-        F.sum("estimated_rows").alias("non_null_rows"), F.collect_list(F.struct("*")).alias("all")
-    )
+    total = F.sum("estimated_rows").over(Window.partitionBy("column_name")).alias("non_null_rows")
     is_hot = F.col("estimated_rows") / F.col("non_null_rows") >= share
-    return (
-        gathered.select("non_null_rows", F.inline("all"))
-        .where(F.isnotnull("key_value") & is_hot)
-        .select("key_value", "non_null_rows", "estimated_rows")
-    )
+    counted = counts.select("column_name", "key_value", total, "estimated_rows")
+    return counted.where(F.isnotnull("key_value") & is_hot)
 
 
 def hot_keys(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
     """The catch-all items, customers and transactions that will skew joins on the large tables."""
     tables = open_tables(spark, source)
     return union_all(
-        heavy_hitters(tables.raw(entity), column, share).select(
-            F.lit(tables.model.entity(entity).raw_table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "*",
+        heavy_hitters(tables.raw(entity), columns, share).select(
+            F.lit(tables.model.entity(entity).raw_table).alias("table_name"), "*"
         )
         for entity, columns in JOIN_COLUMNS.items()
-        for column in columns
     )

@@ -5,6 +5,8 @@ maximum does not depend on order, grouping or repetition, so the same rule serve
 at once and a table merged batch by batch, with late and replayed rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def latest_headers(changes: DataFrame) -> DataFrame:
     return _latest(changes, TRANSACTION, "is_deleted", "transaction_last_modified_date")
 
 
-def latest_versions(headers: DataFrame) -> DataFrame:
+def latest_versions(headers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The current version of each header, whether or not its transaction was deleted."""
     keyed = without_nulls(headers, *TRANSACTION.key)
-    return _latest(keyed, TRANSACTION, "transaction_last_modified_date")
+    return _latest(keyed, TRANSACTION, "transaction_last_modified_date", within=within)
 
 
 def only_live(headers: DataFrame) -> DataFrame:
@@ -38,16 +40,21 @@ def only_live(headers: DataFrame) -> DataFrame:
     return headers.where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """The current version of each line that has a whole key."""
+def latest_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The current version of each line that has a whole key, or its last ``within`` each group."""
     keyed = without_nulls(lines, *TRANSACTION_LINE.key)
-    return _latest(keyed, TRANSACTION_LINE, "transaction_line_last_modified_date")
+    return _latest(keyed, TRANSACTION_LINE, "transaction_line_last_modified_date", within=within)
+
+
+def transaction_states(tables: RawTables) -> DataFrame:
+    """The ``latest_headers`` of all transactions that a header or a notice names."""
+    changes = header_changes(tables.staged(TRANSACTION.name), tables.staged(DELETED_RECORDS.name))
+    return latest_headers(changes)
 
 
 def live_transactions(tables: RawTables) -> DataFrame:
     """The current header of every transaction that has not been deleted."""
-    changes = header_changes(tables.staged(TRANSACTION.name), tables.staged(DELETED_RECORDS.name))
-    return only_live(latest_headers(changes))
+    return only_live(transaction_states(tables))
 
 
 def current_lines(tables: RawTables) -> DataFrame:
@@ -55,13 +62,22 @@ def current_lines(tables: RawTables) -> DataFrame:
     return latest_lines(tables.business(TRANSACTION_LINE.name))
 
 
-def join_headers(tables: RawTables, lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
-    """Join current lines of ``tables`` to one header each, spreading out the huge transactions."""
+def join_headers(
+    tables: RawTables, lines: DataFrame, headers: DataFrame, how: str, huge: dict | None = None
+) -> DataFrame:
+    """Join lines of ``tables`` to their headers, spreading out the ``huge`` transactions.
+
+    Unless the caller knows these already, the lines' ids are counted to find them.
+    """
     transaction, line = TRANSACTION_LINE.key
-    huge = hot_values(tables.raw(TRANSACTION_LINE.name), transaction)
+    if huge is None:
+        huge = hot_values(tables.raw(TRANSACTION_LINE.name), transaction)
     return salted_lookup(lines, headers, transaction, how, huge, spread_by=line)
 
 
-def _latest(rows: DataFrame, entity: Entity, *precedence: str) -> DataFrame:
+def _latest(
+    rows: DataFrame, entity: Entity, *precedence: str, within: Sequence[str] = ()
+) -> DataFrame:
     tie_breakers = [name for name in entity.columns if name not in (*entity.key, *precedence)]
-    return greatest_row(rows, entity.key, [*precedence, *tie_breakers]).select(*rows.columns)
+    latest = greatest_row(rows, [*entity.key, *within], [*precedence, *tie_breakers])
+    return latest.select(*rows.columns)

@@ -7,7 +7,8 @@ from tallyhouse.functions.calendar import month_label, month_start
 from tallyhouse.functions.money import convert
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.model.sales import TRANSACTION_LINE
-from tallyhouse.operators.relational import lookup, sum_or_zero, union_all, without_nulls
+from tallyhouse.operators.relational import lookup, union_all, without_nulls
+from tallyhouse.operators.salting import hot_keys_among
 from tallyhouse.plans.incremental.current import current_lines, join_headers, live_transactions
 from tallyhouse.plans.io import open_tables, store
 from tallyhouse.plans.marts.dimensions import code_leads, items, one_row_per_id
@@ -43,25 +44,30 @@ SALES_COLUMNS = (
 REVENUE_TYPES = ("Invoice", "Credit Note")
 
 
-def sales_lines(tables: RawTables) -> DataFrame:
+def sales_lines(tables: RawTables, huge: dict | None = None) -> DataFrame:
     """The sales fact, not stored: the current lines of live transactions with their dimensions.
 
     What depends only on the header is joined before the lines are, on far fewer rows. Spark knows
     that each dimension has one row per id, and so leaves out those that a report does not use.
     """
+    customers = one_row_per_id(tables, "customer")
+    headers = lookup(live_transactions(tables), customers, ["customer_nsid"])
+    lines = lookup(current_lines(tables), items(tables), ["item_nsid"])
+    joined = join_headers(tables, lines, with_subsidiary_rate(headers, tables), "inner", huge)
+    return with_amounts(joined).select(*SALES_COLUMNS)
+
+
+def with_subsidiary_rate(headers: DataFrame, tables: RawTables) -> DataFrame:
+    """Add each header's subsidiary, and the ``usd_rate`` of its currency in the header's month."""
     rates = monthly_rates(tables.staged("fx_avg_rate"))
-    headers = live_transactions(tables)
-    headers = lookup(headers, one_row_per_id(tables, "customer"), ["customer_nsid"])
     headers = lookup(headers, one_row_per_id(tables, "subsidiary"), ["bu_nsid"])
-    headers = with_usd_rate(headers, rates, "bu_currency", month_start("transaction_date"))
+    return with_usd_rate(headers, rates, "bu_currency", month_start("transaction_date"))
 
-    lines = lookup(current_lines(tables), items(tables), ["item_nsid"])
-    return (
-        join_headers(tables, lines, headers, "inner")
-        .withColumn("amount_bu", convert(F.col("foreign_amount"), F.col("bu_rate")))
-        .withColumn("amount_usd", convert(F.col("amount_bu"), F.col("usd_rate")))
-        .select(*SALES_COLUMNS)
-    )
+
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add each line's amount in its subsidiary's currency, and that amount in USD."""
+    booked = lines.withColumn("amount_bu", convert(F.col("foreign_amount"), F.col("bu_rate")))
+    return booked.withColumn("amount_usd", convert(F.col("amount_bu"), F.col("usd_rate")))
 
 
 def revenue_lines(fact: DataFrame, *required: str) -> DataFrame:
@@ -92,8 +98,8 @@ def budget_lines(tables: RawTables) -> DataFrame:
 
 def store_sales(tables: RawTables, output: str | None) -> VersionedTable:
     """Publish the sales fact, if it has exactly one row per live line as counted from the keys."""
-    by_month = month_label("transaction_date")
-    return store(sales_lines(tables), output, "sales_fact", by_month, _live_line_count(tables))
+    by_month, (live_lines, huge) = month_label("transaction_date"), _line_census(tables)
+    return store(sales_lines(tables, huge), output, "sales_fact", by_month, live_lines)
 
 
 def sales_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -106,11 +112,11 @@ def budget_fact(spark: SparkSession, source: str, output: str | None = None) ->
     return store(budget_lines(open_tables(spark, source)), output, "budget_fact").read()
 
 
-def _live_line_count(tables: RawTables) -> int:
-    """The number of rows that the fact must have, found from ids alone and without any join."""
-    key = TRANSACTION_LINE.key
+def _line_census(tables: RawTables) -> tuple[int, dict]:
+    """The number of rows that the fact must have, and the huge transactions, from ids alone."""
+    key, lines = TRANSACTION_LINE.key, tables.raw(TRANSACTION_LINE.name)
     mentions = {
-        "line": without_nulls(tables.raw(TRANSACTION_LINE.name), *key).select(*key).distinct(),
+        "line": without_nulls(lines, *key).select(*key).distinct(),
         "header": tables.raw("transaction"),
         "notice": tables.raw("deleted_records"),
     }
@@ -118,5 +124,6 @@ def _live_line_count(tables: RawTables) -> int:
         rows.select("transaction_nsid", F.lit(1).alias(kind)) for kind, rows in mentions.items()
     )
     counts = stacked.groupBy("transaction_nsid").agg(*(F.count(k).alias(k) for k in mentions))
-    is_live = (F.col("header") > 0) & (F.col("notice") == 0)
-    return counts.agg(sum_or_zero("line", where=is_live)).first()[0]
+    live = F.when((F.col("header") > 0) & (F.col("notice") == 0), F.col("line"))
+    huge, live_lines = hot_keys_among(counts, "transaction_nsid", "line", live)
+    return live_lines, huge

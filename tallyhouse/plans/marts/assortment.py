@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio, total
+from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.ordered import RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import lookup, without_nulls
@@ -49,12 +49,13 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
     """Per category, the steps from one year's revenue to the next year's.
 
     Items sold in only one of the two years are new or lost. For the others, ``volume_usd`` is the
-    change in quantity at the old price and ``price_usd`` is the rest. Lines without an item or a
-    quantity are left out.
+    change in quantity at the old price and ``price_usd`` is the rest. ``other_usd`` is the change
+    in lines without an item or a quantity, so the steps add up to the cent.
     """
+    explained_item = F.when(F.isnotnull("quantity"), F.col("item_nsid")).alias("item_nsid")
     yearly = materialize(
-        revenue_lines(fact, "item_nsid", "amount_usd", "quantity")
-        .groupBy("item_category", "item_nsid", F.year("transaction_date").alias("year"))
+        revenue_lines(fact, "amount_usd")
+        .groupBy("item_category", explained_item, F.year("transaction_date").alias("year"))
         .agg(F.sum("amount_usd").alias("usd"), F.sum("quantity").alias("units"))
     )
     first_year, last_year = yearly.agg(F.min("year"), F.max("year")).first()
@@ -74,13 +75,16 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
         )
     )
     was, now = F.col("was"), F.col("now")
-    volume = F.coalesce(was * F.col("unit_growth"), F.lit(0.0))
+    change, is_item = or_zero(now) - or_zero(was), F.isnotnull("item_nsid")
+    # The first cast removes the noise of doubles, which would otherwise decide half cents.
+    volume = or_zero((was * F.col("unit_growth")).try_cast("decimal(24,6)"))
     return per_item.groupBy("item_category", "sales_year").agg(
         total(was).alias("prior_usd"),
-        total(F.when(was.isNull(), now)).alias("new_items_usd"),
-        total(F.when(now.isNull(), -was)).alias("lost_items_usd"),
-        F.sum(volume).alias("volume_usd"),
-        F.sum(F.coalesce(now - was - volume, F.lit(0.0))).alias("price_usd"),
+        total(F.when(is_item & was.isNull(), change)).alias("new_items_usd"),
+        total(F.when(is_item & now.isNull(), change)).alias("lost_items_usd"),
+        total(F.when(is_item, volume)).alias("volume_usd"),
+        total(F.when(is_item, now - was - volume)).alias("price_usd"),
+        total(F.when(~is_item, change)).alias("other_usd"),
         total(now).alias("revenue_usd"),
     )
 

@@ -1,6 +1,6 @@
 """The star schema as a whole: built once after each load, and then read by every report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tallyhouse.plans.marts import dimensions, facts
 from tallyhouse.plans.marts.rates import monthly_rates
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import RawTables
-from tallyhouse.warehouse import VersionedTable
+from tallyhouse.warehouse import Editions, VersionedTable
 
 _DERIVATIONS: dict[str, Callable[[RawTables], DataFrame]] = {
     "dim_customer": dimensions.customers,
@@ -26,25 +26,41 @@ _DERIVATIONS: dict[str, Callable[[RawTables], DataFrame]] = {
 }
 
 
+def star_editions(spark: SparkSession, output: str) -> Editions:
+    return Editions(spark, f"{output}/star")
+
+
 def mart(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of the star schema: as stored below ``source``, or else from the raw tables there."""
+    editions = star_editions(spark, source)
+    if name in editions.versions:
+        return editions.read(name)
     if VersionedTable.exists_at(spark, f"{source}/{name}"):
         return VersionedTable(spark, f"{source}/{name}").read()
     return _DERIVATIONS[name](open_tables(spark, source))
 
 
+def build_tables(
+    tables: RawTables, editions: Editions, names: Iterable[str] = tuple(_DERIVATIONS)
+) -> dict[str, VersionedTable]:
+    """Write new versions of the named tables, which no report sees until they are published."""
+
+    def build(name: str) -> tuple[str, VersionedTable]:
+        if name == "sales_fact":
+            return name, facts.store_sales(tables, editions.folder)
+        return name, store(_DERIVATIONS[name](tables), editions.folder, name)
+
+    return dict(side_by_side(tables.spark, *(partial(build, name) for name in names)))
+
+
 def star_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store all dimensions and facts, and return the number of rows in each.
+    """Store all dimensions and facts, together or not at all, and return the rows in each.
 
     Reports that are given ``output`` as their source skip all deduplication and joins.
     """
-    tables, folder = open_tables(spark, source), output_folder(spark, output)
-
-    def build(name: str) -> DataFrame:
-        if name == "sales_fact":
-            table = facts.store_sales(tables, folder)
-        else:
-            table = store(_DERIVATIONS[name](tables), folder, name)
-        return table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-
-    return union_all(side_by_side(spark, *(partial(build, name) for name in _DERIVATIONS)))
+    editions = star_editions(spark, output_folder(spark, output))
+    editions.publish(build_tables(open_tables(spark, source), editions))
+    return union_all(
+        editions.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in editions.versions
+    )

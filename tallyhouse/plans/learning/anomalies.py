@@ -20,7 +20,8 @@ from tallyhouse.sources.tables import RawTables
 class Signal(NamedTuple):
     """A measure of a line, judged among the first of its ``peer_groups`` that is large enough.
 
-    Differences below ``least_spread`` are never remarkable, even where all peers are equal.
+    Failing all of them, it is judged among all lines. Differences below ``least_spread`` are never
+    remarkable, even where all peers are equal.
     """
 
     name: str
@@ -28,16 +29,27 @@ class Signal(NamedTuple):
     least_spread: float
 
 
-_ITEM, _CATEGORY = ("item_nsid",), ("item_category_nsid",)
+_ITEM, _CATEGORY, _CURRENCY = ("item_nsid",), ("item_category_nsid",), ("foreign_currency",)
 
 # All measures are logarithms, so a spread of 0.1 is about ten per cent.
 SIGNALS = (
     Signal("quantity", (_ITEM, _CATEGORY), 0.5),
     Signal("price", (_ITEM, _CATEGORY), 0.1),
-    Signal("rate", (("bu_nsid", "foreign_currency"),), 0.05),
+    Signal("rate", (("bu_nsid", *_CURRENCY), _CURRENCY), 0.05),
     Signal("customer", (("customer_nsid",),), 0.5),
     Signal("timing", (("transaction_type",),), 1.0),
 )
+# Stands in for the price in USD where a line's currency has no rate.
+_LOCAL_PRICE = Signal("local_price", (_ITEM + _CURRENCY, _CATEGORY + _CURRENCY, _CURRENCY), 0.1)
+
+# Values that have no logarithm or contradict each other. Such lines rank above all others.
+IMPOSSIBLE = {
+    "zero_amount": "foreign_amount = 0 AND quantity <> 0",
+    "zero_quantity": "quantity = 0 AND foreign_amount <> 0",
+    "opposite_signs": "sign(quantity) * sign(foreign_amount) < 0",
+    "rate_not_positive": "bu_rate <= 0",
+}
+_IMPOSSIBLE_SCORE = 1000.0
 _LEAST_PEERS = 8
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -52,16 +64,19 @@ def measure_lines(tables: RawTables) -> DataFrame:
     lines = with_usd_rate(lines, rates, "foreign_currency", month_start("transaction_date"))
 
     log_quantity = F.log(F.abs("quantity"))
-    log_usd = F.log(F.abs("foreign_amount")) + F.log("usd_rate")
+    log_amount = F.log(F.abs("foreign_amount"))
+    log_usd = log_amount + F.log("usd_rate")
     delay = F.datediff("transaction_line_last_modified_date", "transaction_date")
     return lines.select(
         *TRANSACTION_LINE.key,
         *dict.fromkeys(name for s in SIGNALS for group in s.peer_groups for name in group),
         log_quantity.alias("quantity"),
         (log_usd - log_quantity).alias("price"),
+        (log_amount - log_quantity).alias("local_price"),
         F.log("bu_rate").alias("rate"),
         log_usd.alias("customer"),
         (F.signum(delay) * F.log1p(F.abs(delay))).alias("timing"),
+        F.coalesce(*(F.when(F.expr(sql), name) for name, sql in IMPOSSIBLE.items())).alias("flaw"),
     )
 
 
@@ -69,22 +84,30 @@ def score_lines(measures: DataFrame) -> DataFrame:
     """Per line, each signal's distance from its peers' median, and their Euclidean length.
 
     Distances are in standard deviations as estimated from the quartiles, which the anomalies
-    themselves hardly move. A signal that is unknown or has too few peers counts as normal.
+    themselves hardly move. Only a signal that is unknown counts as normal.
     """
-    compared = measures
-    for group in dict.fromkeys(group for signal in SIGNALS for group in signal.peer_groups):
-        norms = (_quartiles(s).alias(_norm(s, group)) for s in SIGNALS if group in s.peer_groups)
+    signals, compared = (*SIGNALS, _LOCAL_PRICE), measures
+    for group in dict.fromkeys(group for signal in signals for group in signal.peer_groups):
+        norms = (
+            F.when(F.count(s.name) >= _LEAST_PEERS, _quartiles(s)).alias(_norm(s, group))
+            for s in signals
+            if group in s.peer_groups
+        )
         compared = lookup(compared, measures.groupBy(*group).agg(*norms), group)
+    overall = dict(zip(signals, measures.agg(*map(_quartiles, signals)).first(), strict=True))
 
-    distances = {f"{signal.name}_z": _distance(signal) for signal in SIGNALS}
+    distances = {f"{signal.name}_z": _distance(signal, overall[signal]) for signal in signals}
+    distances["price_z"] = F.coalesce(distances["price_z"], distances.pop("local_price_z"))
     strongest = F.greatest(*(F.struct(F.abs(f"{s.name}_z"), F.lit(s.name)) for s in SIGNALS))
-    return compared.withColumns(distances).select(
+    length = F.sqrt(sum(F.col(name) ** 2 for name in distances))
+    scored = compared.withColumns(distances).fillna(0.0, list(distances))
+    return scored.select(
         *TRANSACTION_LINE.key,
         "item_nsid",
         "customer_nsid",
         *distances,
-        F.sqrt(sum(F.col(name) ** 2 for name in distances)).alias("anomaly_score"),
-        F.when(strongest["col1"] > 0, strongest["col2"]).alias("main_reason"),
+        (length + F.isnotnull("flaw").cast("int") * _IMPOSSIBLE_SCORE).alias("anomaly_score"),
+        F.coalesce("flaw", F.when(strongest["col1"] > 0, strongest["col2"])).alias("main_reason"),
     )
 
 
@@ -100,11 +123,11 @@ def _norm(signal: Signal, group: tuple[str, ...]) -> str:
 
 
 def _quartiles(signal: Signal) -> Column:
-    quartiles = F.percentile_approx(signal.name, [0.25, 0.5, 0.75], accuracy=200)
-    return F.when(F.count(signal.name) >= _LEAST_PEERS, quartiles)
+    return F.percentile_approx(signal.name, [0.25, 0.5, 0.75], accuracy=200)
 
 
-def _distance(signal: Signal) -> Column:
-    quartiles = F.coalesce(*(_norm(signal, group) for group in signal.peer_groups))
+def _distance(signal: Signal, overall: list[float] | None) -> Column:
+    norms = (_norm(signal, group) for group in signal.peer_groups)
+    quartiles = F.coalesce(*norms, F.lit(overall))
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(signal.least_spread))
-    return F.coalesce((F.col(signal.name) - quartiles[1]) / spread, F.lit(0.0))
+    return (F.col(signal.name) - quartiles[1]) / spread

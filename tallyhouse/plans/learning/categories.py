@@ -5,19 +5,16 @@ item follows its strongest word. Brands, sizes and adjectives occur everywhere o
 they have little say, where a model that adds up all words would be swayed by them.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_lower
 from tallyhouse.operators.relational import greatest_row, lookup
 from tallyhouse.plans.io import open_tables
+from tallyhouse.plans.learning.reporting import report_quality
 from tallyhouse.plans.marts.dimensions import one_row_per_id
 from tallyhouse.session import materialize
 
-logger = logging.getLogger(__name__)
-
 # Every word is taken to have this many unseen items against it, so that rare words stay weak.
 _UNSEEN_COUNTEREXAMPLES = 2
 # Every item has this word, so a name that says nothing gets the commonest category.
@@ -56,12 +53,14 @@ def held_out_accuracy(suggestions: DataFrame) -> float | None:
     return suggestions.where(F.col("split") == "test").agg(F.avg(is_right.cast("int"))).first()[0]
 
 
-def item_category_suggestion(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest categories to repair the items that lack one, and log how often that is right."""
+def item_category_suggestion(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Suggest categories to repair the items that lack one, and report how often that is right."""
     tables = open_tables(spark, source)
     items = one_row_per_id(tables, "item")
     suggestions = materialize(suggest_categories(items, tables.raw("item_category")))
-    logger.info("Accuracy on the test items: %s", held_out_accuracy(suggestions))
+    report_quality(spark, output, "category_model", accuracy=held_out_accuracy(suggestions))
     return suggestions
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_number, months_from
-from tallyhouse.functions.money import TOTAL, or_zero, total
+from tallyhouse.functions.money import or_zero, ratio, total
+from tallyhouse.operators.relational import lookup
 from tallyhouse.plans.marts.facts import revenue_lines
 from tallyhouse.plans.marts.star import mart
 from tallyhouse.session import materialize
 
-# A transaction counts for at most this many average ones, since a one-off deal will not recur.
-_LARGEST_RECURRING_DEAL = 20
+# Beyond about this many of its subsidiary's average deals, a deal is ever less likely to recur.
+_UNUSUAL_DEAL = 20
 # Each month further back has this much of the next one's say in a subsidiary's level.
 _MONTHLY_DECAY = 0.95
 # A calendar month's seasonal swing is half believed when it rests on this many transactions.
@@ -78,10 +79,12 @@ def _monthly_revenue(fact: DataFrame, first_month: date) -> DataFrame:
         .agg(F.sum("amount_usd").alias("usd"))
         .withColumn("age", month_number(F.lit(first_month)) - month_number("month_start"))
     )
-    average_deal = deals.where(F.col("age") > 0).agg(F.avg(F.abs("usd"))).scalar()
-    limit = (average_deal * _LARGEST_RECURRING_DEAL).cast(TOTAL)
+    past = deals.where(F.col("age") > 0)
+    usual = past.groupBy("bu_nsid").agg(F.avg(F.abs("usd")).alias("usual_usd"))
+    weight = 1 / F.hypot(F.lit(1.0), ratio(F.col("usd"), F.col("usual_usd")) / _UNUSUAL_DEAL)
     return (
-        deals.withColumn("recurring_usd", F.greatest(F.least("usd", limit), -limit))
+        lookup(deals, usual, ["bu_nsid"])
+        .withColumn("recurring_usd", or_zero(F.col("usd") * weight))
         .groupBy("bu_nsid", "month_start", "age")
         .agg(
             F.sum("usd").alias("usd"),

@@ -1,6 +1,5 @@
 """How likely an opportunity is to be won, by logistic regression on the closed ones."""
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,13 +13,10 @@ from tallyhouse.functions.text import clean_lower, is_any_of
 from tallyhouse.operators.relational import lookup
 from tallyhouse.plans.incremental.current import live_transactions
 from tallyhouse.plans.io import open_tables
+from tallyhouse.plans.learning.reporting import report_quality
 from tallyhouse.plans.marts.dimensions import one_row_per_id
 from tallyhouse.session import materialize, scratch_folder
 
-logger = logging.getLogger(__name__)
-
-# Longer lead times say no more than this one does, and would otherwise pull the slope flat.
-_LONGEST_TELLING_LEAD_DAYS = 180
 # Subsidiaries and tiers are hashed into this many weights, so unseen ones need no special care.
 _FEATURE_SLOTS = 1 << 13
 
@@ -41,7 +37,7 @@ def score_opportunities(
         .otherwise("test")
     )
     lead_days = F.datediff("expected_delivery_date", "transaction_date")
-    lead_months = F.when(lead_days >= 0, F.least(lead_days, F.lit(_LONGEST_TELLING_LEAD_DAYS)) / 30)
+    log_lead = F.when(lead_days >= 0, F.log1p(lead_days / 30))
     opportunities = transactions.where(is_any_of("transaction_type", "Opportunity"))
     examples = materialize(
         lookup(opportunities, customers, ["customer_nsid"]).select(
@@ -50,8 +46,8 @@ def score_opportunities(
             won.alias("won"),
             F.col("bu_nsid").cast("string").alias("subsidiary"),
             clean_lower("customer_tier").alias("tier"),
-            F.coalesce(lead_months, F.lit(0.0)).alias("lead_months"),
-            lead_months.isNull().cast("double").alias("lead_unknown"),
+            F.coalesce(log_lead, F.lit(0.0)).alias("log_lead"),
+            log_lead.isNull().cast("double").alias("lead_unknown"),
         )
     )
     return _with_probability(examples).select("transaction_nsid", "split", "won", "win_probability")
@@ -66,13 +62,13 @@ def held_out_auc(scored: DataFrame) -> float | None:
 
 
 def opportunity_win_model(
-    spark: SparkSession, source: str, test_from: date = date(2025, 1, 1)
+    spark: SparkSession, source: str, test_from: date = date(2025, 1, 1), output: str | None = None
 ) -> DataFrame:
-    """Score all live opportunities, and log how well the model ranks those it has not seen."""
+    """Score all live opportunities, and report how well the model ranks those it has not seen."""
     tables = open_tables(spark, source)
     customers = one_row_per_id(tables, "customer")
     scored = score_opportunities(live_transactions(tables), customers, test_from)
-    logger.info("Area under the ROC curve on the test rows: %s", held_out_auc(scored))
+    report_quality(spark, output, "win_model", area_under_roc=held_out_auc(scored))
     return scored
 
 
@@ -84,7 +80,7 @@ def _with_probability(examples: DataFrame) -> DataFrame:
 
     hasher = FeatureHasher(
         numFeatures=_FEATURE_SLOTS,
-        inputCols=["subsidiary", "tier", "lead_months", "lead_unknown"],
+        inputCols=["subsidiary", "tier", "log_lead", "lead_unknown"],
         outputCol="features",
     )
     encoded = hasher.transform(examples).withColumn("label", F.col("won").cast("double"))

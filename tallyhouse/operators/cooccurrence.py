@@ -4,12 +4,13 @@ Pairing up all items of a basket takes the square of its size, which one huge ba
 hopeless. But a pair found in ``n`` baskets is still found in one after each of its items has set
 its ``n - 1`` largest baskets aside (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). So the
 largest baskets never form pairs. They are only asked about pairs that other baskets brought up.
+Large baskets with the same items, such as standing orders, are paired up once, with a weight.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import lookup
+from tallyhouse.operators.relational import lookup, sum_or_zero
 from tallyhouse.session import materialize
 
 
@@ -19,76 +20,101 @@ def frequent_pairs(members: DataFrame, least_baskets: int, chunk_size: int = 64)
     ``members`` holds distinct rows of ``basket`` and ``item``. ``chunk_size`` affects only speed:
     baskets up to that size are always paired up, and larger ones are handled in such chunks.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(lookup(members, sizes, ["basket"], "inner"))
+    baskets = _weighted_baskets(members, chunk_size)
+    sized = materialize(lookup(members, baskets, ["basket"], "inner"))
     in_large = sized.where(F.col("size") > chunk_size)
 
     spare = least_baskets - 1
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
-    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
-    set_aside = materialize(ranked.where(F.col("rank") <= spare))
+    largest = materialize(
+        in_large.withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") <= least_baskets)
+        .withColumn("is_aside", F.sum("weight").over(largest_first) <= spare)
+    )
+    paired = sized.join(largest.where("is_aside"), ["basket", "item"], "left_anti")
+    return _add_set_aside(_count_pairs(paired, chunk_size), largest, in_large, least_baskets)
+
 
-    candidates = _count_pairs(sized.join(set_aside, ["basket", "item"], "left_anti"), chunk_size)
-    return _add_set_aside(candidates, set_aside, in_large, least_baskets)
+def _weighted_baskets(members: DataFrame, chunk_size: int) -> DataFrame:
+    """Each basket's ``size`` and ``weight``. Of equal large baskets, the first stands for all."""
+    sizes = materialize(
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("item")).alias("contents"))
+        .where(F.col("size") > 1)
+    )
+    large = sizes.where(F.col("size") > chunk_size)
+    firsts = large.groupBy("size", "contents").agg(F.min("basket").alias("first"))
+    alike = lookup(large, firsts, ["size", "contents"]).where(F.col("basket") != F.col("first"))
+    in_first = members.select(F.col("basket").alias("first"), "item")
+    in_alike = lookup(members, alike, ["basket"], "inner")
+    twins = materialize(
+        lookup(in_alike, in_first, ["first", "item"], "left_semi")
+        .groupBy("basket", "first", "size")
+        .count()
+        .where(F.col("count") == F.col("size"))
+    )
+    weights = twins.groupBy(F.col("first").alias("basket")).agg((F.count("*") + 1).alias("weight"))
+    kept = sizes.join(twins, "basket", "left_anti").join(weights, "basket", "left")
+    return kept.select("basket", "size", F.coalesce("weight", F.lit(1)).alias("weight"))
 
 
 def _count_pairs(sized: DataFrame, chunk_size: int) -> DataFrame:
     """Count pairs in tiles of two chunks of a basket, so that no task gets a whole basket."""
     chunks = F.ceil(F.col("size") / chunk_size).cast("int")
     own, other, item = F.col("own"), F.col("other"), F.col("item")
-    tiles = (
-        sized.select(
-            "basket",
-            item,
-            F.pmod(F.hash(item), chunks).alias("own"),
-            F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
-        )
-        .groupBy("basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-        .agg(
-            F.collect_list(F.when(own <= other, item)).alias("lows"),
-            F.collect_list(F.when(own >= other, item)).alias("highs"),
-        )
+    copies = sized.select(
+        "*",
+        F.pmod(F.hash(item), chunks).alias("own"),
+        F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
+    )
+    low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    tiles = copies.groupBy("basket", "weight", low, high).agg(
+        F.collect_list(F.when(own <= other, item)).alias("lows"),
+        F.collect_list(F.when(own >= other, item)).alias("highs"),
     )
     return (
         tiles.withColumn("x", F.explode("lows"))
         .withColumn("y", F.explode("highs"))
         .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-        .agg(F.count("*").alias("counted"))
+        .agg(F.sum("weight").alias("counted"))
     )
 
 
 def _add_set_aside(
-    candidates: DataFrame, set_aside: DataFrame, in_large: DataFrame, least_baskets: int
+    candidates: DataFrame, largest: DataFrame, in_large: DataFrame, least_baskets: int
 ) -> DataFrame:
     """Complete the candidates' counts with the baskets that either of their items set aside."""
-    # An item's list holds all of its large baskets down to the floor; without one, all of them.
-    basket = F.struct("size", "basket")
-    lists = set_aside.groupBy("item").agg(
-        F.collect_list(basket), F.when(F.count("*") == least_baskets - 1, F.min(basket))
+    # An item's list holds all of its large baskets above the ceiling; without one, all of them.
+    basket, is_aside = F.struct("size", "basket", "weight"), F.col("is_aside")
+    lists = largest.groupBy("item").agg(
+        F.collect_list(F.when(is_aside, basket)), F.max(F.when(~is_aside, basket))
     )
     for side in "ab":
-        renamed = lists.toDF(f"item_{side}", f"list_{side}", f"floor_{side}")
+        renamed = lists.toDF(f"item_{side}", f"list_{side}", f"ceiling_{side}")
         candidates = lookup(candidates, renamed, [f"item_{side}"])
 
     def open_questions(listed: str, asked: str) -> Column:
-        """Baskets in one item's list that lie below the other's floor, and so may hold it too."""
-        below = F.filter(f"list_{listed}", lambda entry: entry < F.col(f"floor_{asked}"))
+        """Baskets in one item's list that are not above the other's ceiling, and may hold it."""
+        below = F.filter(f"list_{listed}", lambda entry: entry <= F.col(f"ceiling_{asked}"))
         item = F.col(f"item_{asked}").alias("item")
         questions = F.transform(below, lambda entry: F.struct(entry.basket.alias("basket"), item))
         return F.coalesce(questions, F.array())
 
-    in_both_lists = F.coalesce(F.array_size(F.array_intersect("list_a", "list_b")), F.lit(0))
+    shared, nothing = F.array_intersect("list_a", "list_b")["weight"], F.lit(0).cast("bigint")
+    in_both_lists = F.coalesce(F.aggregate(shared, nothing, lambda a, b: a + b), nothing)
     hopeful = candidates.select(
         "item_a",
         "item_b",
         (F.col("counted") + in_both_lists).alias("certain"),
         F.concat(open_questions("a", "b"), open_questions("b", "a")).alias("questions"),
-    ).where(F.col("certain") + F.size("questions") >= least_baskets)
+    )
+    heaviest = in_large.agg(F.coalesce(F.max("weight"), nothing)).scalar()
+    hopeful = hopeful.where(F.col("certain") + heaviest * F.size("questions") >= least_baskets)
     return (
         hopeful.select("item_a", "item_b", "certain", F.inline_outer("questions"))
         .join(in_large, ["basket", "item"], "left")
         .groupBy("item_a", "item_b")
-        .agg((F.max("certain") + F.count("size")).alias("pair_baskets"))
+        .agg((F.max("certain") + sum_or_zero("weight")).alias("pair_baskets"))
         .where(F.col("pair_baskets") >= least_baskets)
     )

@@ -8,6 +8,7 @@ Strings with much in common, such as "Branch 0001" to "Branch 9999", crowd under
 There the search repeats on what the two gaps hold, which is all that can still differ.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -24,36 +25,45 @@ def near_pairs(probes: DataFrame, entries: DataFrame, crowd: int = 200) -> DataF
     """Each ``probe`` and ``entry`` within two edits of each other, with their ``distance``.
 
     Both inputs have a single column of distinct strings. ``crowd`` affects only speed: it is the
-    number of entries under one signature above which searching on is cheaper than comparing.
+    number of entries under one signature above which searching on is cheaper than comparing them
+    with a tenth as many probes. The search carries only numbers for the strings.
     """
-    probes, entries = _unsearched(probes, "probe"), _unsearched(entries, "entry")
-    candidates = []
+    probes, entries = _numbered(probes, "probe"), _numbered(entries, "entry")
+    candidates = union_all(_candidates(_unsearched(probes), _unsearched(entries), crowd)).distinct()
+    spelled = lookup(lookup(candidates, probes, ["probe_id"]), entries, ["entry_id"])
+    distance = F.levenshtein("probe", "entry", MOST_EDITS).alias("distance")
+    return spelled.select("probe", "entry", distance).where(F.col("distance") >= 0)
+
+
+def _candidates(probes: DataFrame, entries: DataFrame, crowd: int) -> Iterator[DataFrame]:
+    """Level by level, the pairs of ids that share a signature which is not crowded."""
     while True:
-        probes, entries = _signatures(probes, (-1, 0, 1)), _signatures(entries, (0,))
-        sizes = entries.where(F.length("rest") > MOST_EDITS).groupBy("signature").count()
-        crowded = sizes.where(F.col("count") > crowd)
+        entries = materialize(_signatures(entries, (0,)))
+        sizes = materialize(
+            entries.groupBy("signature").agg(
+                F.count_if(F.length("rest") > MOST_EDITS).alias("divisible")
+            )
+        )
+        probes = _signatures(probes, (-1, 0, 1))
+        probes = materialize(lookup(probes, sizes, ["signature"], "left_semi").distinct())
+        busy = probes.groupBy("signature").count().where(F.col("count") > crowd // 10)
+        crowded = materialize(sizes.where(F.col("divisible") > crowd).join(busy, "signature"))
+        comparable = lookup(probes, crowded, ["signature"], "left_anti")
+        yield comparable.join(entries, "signature").select("probe_id", "entry_id")
         if crowded.isEmpty():
-            candidates.append(_sharing_a_signature(probes, entries))
-            break
-        crowded = materialize(crowded)
-        comparable = lookup(entries, crowded, ["signature"], "left_anti")
-        candidates.append(_sharing_a_signature(probes, comparable))
-        probes = materialize(lookup(probes, crowded, ["signature"], "left_semi").distinct())
-        probed = probes.select("signature").distinct()
-        entries = materialize(lookup(entries, probed, ["signature"], "left_semi"))
-
-    distance = F.levenshtein("probe", "entry", MOST_EDITS)
-    compared = union_all(candidates).withColumn("distance", distance)
-    return compared.where(F.col("distance") >= 0).distinct()
+            return
+        probes = lookup(probes, crowded, ["signature"], "left_semi")
+        entries = lookup(entries, crowded, ["signature"], "left_semi")
 
 
-def _sharing_a_signature(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
-    return probes.join(entries.hint("merge"), "signature").select("probe", "entry")
+def _numbered(strings: DataFrame, name: str) -> DataFrame:
+    number = F.monotonically_increasing_id().alias(f"{name}_id")
+    return materialize(strings.toDF(name).select(number, name))
 
 
-def _unsearched(strings: DataFrame, name: str) -> DataFrame:
-    return strings.toDF(name).select(name, F.lit(0).alias("signature"), F.col(name).alias("rest"))
+def _unsearched(numbered: DataFrame) -> DataFrame:
+    number, string = numbered.columns
+    return numbered.select(number, F.lit(0).alias("signature"), F.col(string).alias("rest"))
 
 
 def _signatures(strings: DataFrame, growths: tuple[int, ...]) -> DataFrame:

@@ -78,11 +78,11 @@ def _nearest_keys(wanted: DataFrame, known: DataFrame) -> DataFrame:
     exact = wanted.join(known, "key", "left_semi").select(
         "key", F.lit(0).alias("distance"), F.array("key").alias("nearest")
     )
+    pairs = materialize(near_pairs(wanted.join(known, "key", "left_anti"), known))
+    least = pairs.groupBy("probe").agg(F.min("distance").alias("distance"))
     near = (
-        near_pairs(wanted.join(known, "key", "left_anti"), known)
+        pairs.join(least, ["probe", "distance"])
         .groupBy(F.col("probe").alias("key"), "distance")
         .agg(F.sort_array(F.collect_list("entry")).alias("nearest"))
-        .groupBy("key")
-        .agg(F.min("distance").alias("distance"), F.min_by("nearest", "distance").alias("nearest"))
     )
     return exact.unionByName(near)

@@ -12,12 +12,17 @@ from pyspark.sql import SparkSession
 import tallyhouse
 from tallyhouse.errors import LoadError
 from tallyhouse.jobs import Job, all_jobs
-from tallyhouse.plans.ingestion.checked import ingest_and_check
+from tallyhouse.model import SALES, Model
+from tallyhouse.model.file import read_model
+from tallyhouse.plans.ingestion.checked import full_report, ingest_and_check
 from tallyhouse.plans.ingestion.inspection import route_landing
 from tallyhouse.plans.ingestion.loading import adopt_tables, ingest_folder
-from tallyhouse.plans.quality.keys import key_profile_all
-from tallyhouse.plans.quality.relationships import format_report, quality_report
-from tallyhouse.session import build_session
+from tallyhouse.plans.ingestion.undeclared import load_undeclared_folder
+from tallyhouse.plans.io import open_tables
+from tallyhouse.plans.marts.publishing import ingest_and_publish
+from tallyhouse.plans.quality.keys import profile_keys
+from tallyhouse.plans.quality.relationships import check_relationships, format_report
+from tallyhouse.session import build_session, scratch_folders
 from tallyhouse.sources.archive import archive_delivery
 from tallyhouse.sources.deliveries import list_deliveries
 from tallyhouse.sources.tables import ParquetTables
@@ -56,9 +61,21 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if refused else 0
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load all new deliveries, and publish the sales and budget facts after each good one."""
+    refused = ingest_and_publish(_warehouse(spark, arguments), arguments.landing, arguments.output)
+    return 1 if refused else 0
+
+
+def _infer(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load any folder of CSV files into tables with inferred types, and describe their columns."""
+    described = load_undeclared_folder(spark, arguments.folder, arguments.output)
+    described.show(described.count(), truncate=False)
+
+
 def _route(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show which files of a landing folder would be loaded or skipped, and which are missing."""
-    routes = route_landing(spark, arguments.landing)
+    routes = route_landing(spark, arguments.landing, _model(arguments))
     for day, file_name, table, action in routes.orderBy(*routes.columns).collect():
         print(day, action, file_name or "-", table or "-")
 
@@ -72,7 +89,8 @@ def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy a folder of raw_<entity>.parquet tables into the warehouse."""
-    adopt_tables(_warehouse(spark, arguments), ParquetTables(spark, arguments.folder))
+    warehouse = _warehouse(spark, arguments)
+    adopt_tables(warehouse, ParquetTables(spark, arguments.folder, warehouse.model))
 
 
 def _truncate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,18 +105,26 @@ def _drop(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
-    print(*_warehouse(spark, arguments).unused_folders(), sep="\n")
+    scratch = scratch_folders(spark) if arguments.scratch else []
+    print(*_warehouse(spark, arguments).unused_folders(), *scratch, sep="\n")
 
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the key profile and the relationship checks."""
-    key_profile_all(spark, arguments.source).orderBy("table_name").show(1000, truncate=False)
-    print(format_report(quality_report(spark, arguments.source)))
+    tables = open_tables(spark, arguments.source, _model(arguments))
+    profile_keys(tables).orderBy("table_name").show(1000, truncate=False)
+    print(format_report(check_relationships(tables)))
+    if arguments.save:
+        full_report(tables).write.parquet(arguments.save)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job, and show the first rows of its result or save all of it."""
     options = {option.name: getattr(arguments, option.name) for option in _options(arguments.job)}
+    if "model" in inspect.signature(arguments.job).parameters:
+        options["model"] = _model(arguments)
+    elif arguments.model:
+        raise SystemExit(f"{arguments.job.__name__} does not take a model.")
     result = arguments.job(spark, arguments.source, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -107,12 +133,17 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, arguments.warehouse, arguments.namespace)
+    return Warehouse(spark, arguments.warehouse, arguments.namespace, _model(arguments))
+
+
+def _model(arguments: argparse.Namespace) -> Model:
+    return read_model(arguments.model) if arguments.model else SALES
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=tallyhouse.__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    parser.add_argument("--model", help="a TOML file that declares your own entities and checks")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *positional: str) -> argparse.ArgumentParser:
@@ -127,13 +158,19 @@ def _parser() -> argparse.ArgumentParser:
     add("setup", _set_up, "warehouse")
     add("ingest", _ingest, "folder", "warehouse").add_argument("--date", type=date.fromisoformat)
     add("catch-up", _catch_up, "landing", "warehouse")
+    add("publish", _publish, "landing", "warehouse", "output")
+    add("infer", _infer, "folder", "output")
     add("route", _route, "landing")
     add("archive", _archive, "landing", "folder")
     add("adopt", _adopt, "folder", "warehouse")
-    add("check", _check, "source")
+    add("check", _check, "source").add_argument(
+        "--save", help="a new folder for all findings with every repeated key, as Parquet"
+    )
     add("truncate", _truncate, "warehouse")
     add("drop", _drop, "warehouse")
-    add("unused", _unused, "warehouse")
+    add("unused", _unused, "warehouse").add_argument(
+        "--scratch", action="store_true", help="also list what jobs have left in the shared folder"
+    )
 
     jobs = add("run", _run).add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():

@@ -14,7 +14,7 @@ TableByEntity = Callable[[str], DataFrame]
 TALLY_SCHEMA = "check_no int, value string, child_rows bigint, parent_rows bigint"
 
 
-def orphan_rows(table: TableByEntity, check: Check) -> DataFrame:
+def offending_rows(table: TableByEntity, check: Check) -> DataFrame:
     """The child rows whose non-null value occurs in no parent row."""
     known = parent_rows(table, check).select(F.col(check.parent_key).alias(check.column))
     children = without_nulls(table(check.child), check.column)

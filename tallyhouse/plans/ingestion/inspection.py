@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, LongType, TimestampNTZType
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.delimited import SEPARATOR, field_text, split_fields
-from tallyhouse.functions.parsing import is_number, parse
+from tallyhouse.functions.inference import inferred_type
+from tallyhouse.functions.parsing import parse
 from tallyhouse.model import SALES, Field, Model
 from tallyhouse.model.header import Header
 from tallyhouse.operators.records import FIELD_COUNT, field_fault, text_records
@@ -24,9 +25,6 @@ _FAULT_SCHEMA = """
     delivery_date date, file_name string, line_no bigint, column_name string, fault string
 """
 
-# The kinds of value, as bits, so that the kinds found in a column combine with a bitwise or.
-_INTEGER, _NUMBER, _DATE, _TIMESTAMP, _OTHER = 1, 2, 4, 8, 16
-
 
 class _Rule(NamedTuple):
     """What a field's text must fit. Many columns share one, so a few cover all entities."""
@@ -98,37 +96,22 @@ def infer_types(archive: Archive) -> DataFrame:
     details = {file: (file_no, len(header.names)) for file_no, (file, header) in numbered}
     records = archive.records_with(details, "file_no int, width int")
     text = F.col("text")
-    kind = (
-        F.when(parse(text, LongType()).isNotNull(), _INTEGER)
-        .when(is_number(text), _NUMBER)
-        .when(parse(text, DateType()).isNotNull(), _DATE)
-        .when(parse(text, TimestampNTZType()).isNotNull(), _TIMESTAMP)
-        .when(text.isNotNull(), _OTHER)
-    )
     found = (
         _cells(records)
         .groupBy("file_no", "slot")
-        .agg(F.bit_or(kind).alias("kinds"), F.count(text).alias("value_count"))
+        .agg(inferred_type(text).alias("type"), F.count(text).alias("value_count"))
     )
     columns = small_frame(
         archive.spark,
         [(file_no, file.delivery_date, file.name, h.names) for file_no, (file, h) in numbered],
         "file_no int, delivery_date date, file_name string, names array<string>",
     ).select("*", F.posexplode("names").alias("slot", "column_name"))
-    kinds = F.col("kinds")
-    inferred = (
-        F.when(kinds == _INTEGER, "bigint")
-        .when(kinds.isin(_NUMBER, _NUMBER | _INTEGER), "double")
-        .when(kinds == _DATE, "date")
-        .when(kinds == _TIMESTAMP, "timestamp")
-        .otherwise("string")
-    )
     return columns.join(found, ["file_no", "slot"], "left").select(
         "delivery_date",
         "file_name",
         (F.col("slot") + 1).alias("ordinal"),
         "column_name",
-        inferred.alias("inferred_type"),
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
         F.coalesce("value_count", F.lit(0)).alias("value_count"),
     )
 

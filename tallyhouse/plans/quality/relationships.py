@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import SALES, Check, Coverage, ForeignKey, Model
 from tallyhouse.operators.relational import sum_or_zero, union_all
-from tallyhouse.operators.relationships import TALLY_SCHEMA, orphan_rows, tally_values
+from tallyhouse.operators.relationships import TALLY_SCHEMA, offending_rows, tally_values
 from tallyhouse.plans.io import open_tables
 from tallyhouse.session import small_frame
 from tallyhouse.sources.tables import RawTables
@@ -64,7 +64,24 @@ def quality_report(spark: SparkSession, source: str, model: Model = SALES) -> Da
 def orphans(spark: SparkSession, source: str, check_no: int, model: Model = SALES) -> DataFrame:
     """The rows that violate one check, in full, so that they can be repaired at their source."""
     check = _numbered(model, Check)[check_no]
-    return orphan_rows(open_tables(spark, source, model).business, check)
+    return offending_rows(open_tables(spark, source, model).business, check)
+
+
+def orphan_rows(spark: SparkSession, source: str, model: Model = SALES) -> DataFrame:
+    """The rows that violate any check, once per check. Other tables' columns are null."""
+    tables = open_tables(spark, source, model)
+    per_check = (
+        offending_rows(tables.business, check).withColumns(
+            {
+                "check_no": F.lit(check_no),
+                "table_name": F.lit(model.entity(check.child).staging_view),
+                "missing_key": F.col(check.column).cast("string"),
+            }
+        )
+        for check_no, check in _numbered(model, Check).items()
+    )
+    nothing = small_frame(spark, [], "check_no int, table_name string, missing_key string")
+    return union_all([nothing, *per_check])
 
 
 def orphan_line_transaction(spark: SparkSession, source: str) -> DataFrame:

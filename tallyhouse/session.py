@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import literal_path
+from tallyhouse.sources.files import FileSystem, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -71,6 +72,13 @@ def scratch_folder(spark: SparkSession, purpose: str, below: str | None = None)
     return f"{below or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folders(spark: SparkSession) -> list[str]:
+    """What jobs have left in the shared folder. Only a result that is still in use reads it."""
+    folder = shared_folder(spark)
+    entries = FileSystem(spark, folder).entries(folder)
+    return [entry.path for entry in entries if re.fullmatch(r".+-[0-9a-f]{32}", entry.name)]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where a lost executor cannot take them.
 

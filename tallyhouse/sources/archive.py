@@ -122,10 +122,22 @@ class Archive:
         It lies ``below`` the given or the shared folder. Long files are written by many tasks and
         so come out in pieces.
         """
+        return self._restore([(file.delivery_date, file.name) for file in self.files], below)
+
+    def restore_every_csv(self) -> str:
+        """``restore`` for all CSV files outside subfolders, whether or not the model knows them."""
+        name = F.col("file_name")
+        listing = self.lines.where(F.lower(name).endswith(".csv") & ~name.contains("/"))
+        return self._restore(listing.select("delivery_date", name).distinct().collect(), None)
+
+    def _restore(self, files: Sequence[tuple[date, str]], below: str | None) -> str:
         workspace = scratch_folder(self.spark, "restored", below)
-        numbers = {file: (number,) for number, file in enumerate(self.files)}
+        numbered = [(number, day, name) for number, (day, name) in enumerate(files)]
+        schema = "file_no int, delivery_date date, file_name string"
+        numbers = F.broadcast(small_frame(self.spark, numbered, schema))
         (
-            self._lines_of(numbers, "file_no int")
+            self.lines.where(F.col("file_name").isin(list({name for _, name in files})))
+            .join(numbers, ["delivery_date", "file_name"])
             .select("file_no", "line_no", "line_text")
             .repartitionByRange("file_no", "line_no")
             .sortWithinPartitions("file_no", "line_no")
@@ -137,14 +149,14 @@ class Archive:
         landing = f"{workspace}/deliveries"
         for day in self.deliveries:
             storage.make_folder(f"{landing}/{day}")
-        for number, file in enumerate(self.files):
+        for number, day, name in numbered:
             written = f"{workspace}/written/file_no={number}"
             parts = [e for e in storage.entries(written) if e.name.startswith(PART_PREFIX)]
             if len(parts) == 1:
                 written = parts[0].path
             else:
                 storage.create(f"{written}/{COMPLETE_MARKER}", "")
-            storage.rename(written, f"{landing}/{file.delivery_date}/{file.name}")
+            storage.rename(written, f"{landing}/{day}/{name}")
         return landing
 
     def _lines_of(self, details: dict[ArchivedFile, tuple], *schema: str) -> DataFrame:

@@ -42,7 +42,8 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
         trimmed = pc.ascii_rtrim(words.distinct, _TRAILING_MARKS)
-        plain = pc.utf8_is_alpha(trimmed)
+        last = pc.utf8_slice_codeunits(trimmed, -1)
+        plain = pc.and_(pc.utf8_is_alpha(last), pc.utf8_is_lower(last))
         marks = pc.extract_regex(words.distinct, f"(?P<marks>[{_TRAILING_MARKS}]*)$").field(0)
         ids = pc.binary_join_element_wise(
             self._look_up(pc.if_else(plain, trimmed, words.distinct)),

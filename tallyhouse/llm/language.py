@@ -69,9 +69,9 @@ def train_language_models(
     """Learn from all rows that have a language and a letter; repeated rows count each time.
 
     A tenth of the texts, chosen by hash so that copies stay together, is scored by models of the
-    rest, and the tolerance is set to reject at most the share ``false_rejections`` of them. The
-    final models count all texts. A language with no text in that tenth rejects nothing.
-    ``max_ngrams`` bounds the size of all models together.
+    rest, and the tolerance is set to reject at most the share ``false_rejections`` of those that
+    are identified as labelled. The final models count all texts. A language with no text in that
+    tenth rejects nothing. ``max_ngrams`` bounds the size of all models together.
     """
     texts = documents.select(
         documents[language_column].cast("string").alias("language"),
@@ -163,12 +163,13 @@ def _calibrate(
     """Each language's median cost, the tolerance above it, and the temperature of least loss."""
     shared = unseen.sparkSession.sparkContext.broadcast(models)
 
-    @F.arrow_udf("bits double, length long, losses array<double>")
+    @F.arrow_udf("is_right boolean, bits double, length long, losses array<double>")
     def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
         entropies, lengths = _cross_entropies(shared.value, texts)
         own = np.arange(len(texts)), pc.index_in(languages, pa.array(list(shared.value))).to_numpy()
         chances = np.column_stack([_chances(entropies, lengths, t)[own] for t in _TEMPERATURES])
         return struct_of(
+            is_right=pa.array(entropies[own] == entropies.min(axis=1)),
             bits=pa.array(entropies[own]),
             length=pa.array(lengths),
             losses=pa.array(list(-np.log2(chances + 1e-6))),
@@ -182,8 +183,8 @@ def _calibrate(
     usual_bits = F.create_map(*(F.lit(part) for entry in usual.items() for part in entry))
     excess = (F.col("bits") - usual_bits[F.col("language")]) / _scatter(F.col("length"))
     tolerance, *losses = trials.agg(
-        F.percentile_approx(excess, 1 - false_rejections, 100_000),
+        F.percentile_approx(F.when(F.col("is_right"), excess), 1 - false_rejections, 100_000),
         *(F.avg(F.col("losses")[place]) for place in range(len(_TEMPERATURES))),
     ).first()
     temperature = _TEMPERATURES[np.round(losses, 4).argmin()]
-    return usual, max(tolerance, _LEAST_TOLERANCE), float(temperature)
+    return usual, max(tolerance or 0, _LEAST_TOLERANCE), float(temperature)

@@ -18,11 +18,11 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
-            jobs.update(inspect.getmembers(module, _is_job))
+            jobs.update(inspect.getmembers(module, is_job))
     return dict(sorted(jobs.items()))
 
 
-def _is_job(member: object) -> bool:
+def is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)

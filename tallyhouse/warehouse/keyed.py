@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.warehouse.striped import STRIPE_BITS, Footprint, StripedTable
@@ -61,8 +62,9 @@ class KeyedTable:
         """One row per key with one of ``ids``. Only files within their ``footprint`` are read."""
 
         def wanted(rows: DataFrame) -> DataFrame:
-            near = rows.where(footprint.bounds)
-            return near.join(ids, self.layers.id_column, "left_semi").select(*rows.columns)
+            # Later steps would reuse a shuffle by the plain id, which keeps a hot id unsplit.
+            ours, theirs = (F.bitwise_not(side[self.layers.id_column]) for side in (rows, ids))
+            return rows.where(footprint.bounds).join(ids, ours == theirs, "left_semi")
 
         return self._combined(version or self.layers.current, footprint.rows, wanted)
 

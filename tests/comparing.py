@@ -1,8 +1,6 @@
 """Looking at a job's rows and plan, and comparing the rows with a SQL specification."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,9 +19,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def plan(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """What ``explain`` prints. Capturing the print would not work in jobs that use threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def in_order(rows) -> list[tuple]:

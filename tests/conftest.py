@@ -1,11 +1,16 @@
 import os
+import re
 import uuid
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.batches import History
 from tests import made_up
+from tests.comparing import plan
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +76,31 @@ def as_if_large(settings):
         yield
 
 
+@pytest.fixture
+def scalable_plans_only(spark, monkeypatch):
+    """Fail if anything that is written or collected compares all pairs or calls Python."""
+
+    def checked(rows: DataFrame) -> DataFrame:
+        unscalable = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+        assert not re.search(unscalable, plan(rows, "simple"))
+        return rows
+
+    frame = type(spark.range(0))
+    write, collect = frame.write.fget, frame.collect
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(checked(rows))))
+    monkeypatch.setattr(frame, "collect", lambda rows: collect(checked(rows)))
+
+
+@pytest.fixture
+def mixed_batches(monkeypatch):
+    """Deal a backfill's rows out in no order, so that versions of a row come early and late."""
+
+    def is_in(history: History, number: int):
+        return F.pmod(F.xxhash64("*", F.monotonically_increasing_id()), history._count) == number
+
+    monkeypatch.setattr(History, "_is_in", is_in)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.ingestion.inspection import conform_schema
+from tallyhouse.session import materialize
 from tallyhouse.sources.archive import Archive
 from tests.comparing import rows_of
 from tests.made_up import write_folder, write_landing
@@ -81,3 +82,37 @@ def test_the_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert "quality_report" in capsys.readouterr().out
+
+
+MODEL_FILE = """
+[[entities]]
+name = "vendor"
+key = ["code"]
+fields = { code = { type = "string", max_length = 3, is_code = true } }
+"""
+
+
+def test_a_users_model_is_loaded_and_its_repeated_keys_are_saved(spark, tmp_path):
+    (tmp_path / "model.toml").write_text(MODEL_FILE)
+    model, warehouse = ["--model", f"{tmp_path}/model.toml"], f"{tmp_path}/warehouse"
+    landing = write_landing(tmp_path / "in", {"2025-01-01": {"vendor.csv": ["code", "a", " A"]}})
+    assert main([*model, "catch-up", landing, warehouse], spark) == 0
+    main([*model, "check", warehouse, "--save", f"{tmp_path}/report"], spark)
+    repeated = spark.read.parquet(f"{tmp_path}/report").where("measure = 'duplicate_count'")
+    assert rows_of(repeated) == [("stg_vendor", "duplicate_count", "A", 2, None)]
+
+    (tmp_path / "model.toml").write_text(MODEL_FILE.replace("max_length", "longest"))
+    with pytest.raises(ValueError, match="unknown setting.*longest"):
+        main([*model, "check", warehouse], spark)
+
+
+def test_types_are_inferred_from_a_folder(spark, tmp_path, capsys):
+    folder = write_folder(tmp_path / "in", {"new.csv": ["due", "31/01/2024"]})
+    main(["infer", folder, f"{tmp_path}/out"], spark)
+    assert "|due|date|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_scratch_folders_are_listed_on_request(spark, tmp_path, capsys):
+    (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    main(["unused", str(tmp_path), "--scratch"], spark)
+    assert file.split("/")[-2] in capsys.readouterr().out

@@ -15,11 +15,15 @@ from tallyhouse.plans.learning.forecast import forecast_revenue, sales_forecast
 from tallyhouse.plans.learning.opportunities import held_out_auc, opportunity_win_model
 from tallyhouse.plans.learning.segments import customer_segments
 from tallyhouse.plans.marts.facts import sales_lines
+from tallyhouse.session import small_frame
 from tallyhouse.sources.tables import ParquetTables
 from tallyhouse.specs import spec_sql
+from tallyhouse.warehouse import VersionedTable
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import write_tables
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 
 @pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
 def tables(request) -> str:
@@ -49,6 +53,17 @@ def test_later_lines_never_change_a_forecast(spark, sample_tables):
     assert rows_of(with_future) == rows_of(without)
 
 
+def test_a_subsidiary_with_large_ordinary_deals_is_not_forecast_too_low(spark):
+    # Made-up steady sales: a hundred small deals a month in one unit, and one large in another.
+    deals = [(1, n, Decimal(10)) for n in range(100)] + [(2, 100, Decimal(500_000))]
+    lines = [(*deal, "Invoice", date(2025, month, 9)) for deal in deals for month in range(1, 7)]
+    schema = """bu_nsid long, transaction_nsid long, amount_usd decimal(18,2),
+        transaction_type string, transaction_date date"""
+    forecast = forecast_revenue(small_frame(spark, lines, schema), date(2025, 7, 1), months=1)
+    by_unit = dict(forecast.select("bu_nsid", "forecast_usd").collect())
+    assert by_unit == pytest.approx({1: 1000, 2: 500_000}, rel=0.02)
+
+
 def test_every_opportunity_gets_a_probability(spark, tables):
     scored = opportunity_win_model(spark, tables)
     assert_matches_sql(scored.drop("win_probability"), spec_sql("opportunity_outcomes"), tables)
@@ -76,8 +91,11 @@ def test_every_item_gets_a_category_seen_in_training(spark, tables):
     assert all(0 < item.confidence < 1 for item in items)
 
 
-def test_most_held_out_items_get_their_own_category(spark, sample_tables):
-    assert held_out_accuracy(item_category_suggestion(spark, sample_tables)) > 0.6
+def test_most_held_out_items_get_their_own_category(spark, sample_tables, tmp_path):
+    accuracy = held_out_accuracy(item_category_suggestion(spark, sample_tables, str(tmp_path)))
+    assert accuracy > 0.6
+    stored = VersionedTable(spark, f"{tmp_path}/category_model_quality").read()
+    assert rows_of(stored) == [("accuracy", accuracy)]
 
 
 def test_held_out_items_teach_nothing(spark, tmp_path):
@@ -119,7 +137,7 @@ def test_every_current_line_gets_one_rank(spark, tables):
 
 
 def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
-    # Made-up ordinary lines of one item, of which the first four are then spoiled on purpose.
+    # Made-up ordinary lines of one item, of which the first nine are then spoiled on purpose.
     pick, day = random.Random(0), date(2025, 1, 15)
     headers = [
         {
@@ -129,7 +147,7 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
             "transaction_type": "Invoice",
             "transaction_date": day,
         }
-        for n in range(300)
+        for n in range(900)
     ]
     lines = [
         {
@@ -142,20 +160,34 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
             "bu_rate": Decimal(1),
             "transaction_line_last_modified_date": datetime(2025, 1, 15),
         }
-        for n, quantity in enumerate(pick.choices(range(1, 6), k=300))
+        for n, quantity in enumerate(pick.choices(range(1, 6), k=900))
     ]
     lines[0] |= {"quantity": Decimal(900), "foreign_amount": Decimal(90_000)}
     lines[1]["foreign_amount"] *= 10
     lines[2]["bu_rate"] = Decimal(2)
+    # These two have no peers in their own subsidiary or type of transaction.
+    headers[2]["bu_nsid"], headers[3]["transaction_type"] = 2, "Credit Note"
     lines[3]["transaction_line_last_modified_date"] = datetime(2026, 6, 1)
+    lines[4]["foreign_amount"] = Decimal(0)
+    lines[5]["quantity"] = Decimal(0)
+    lines[6]["bu_rate"] = Decimal(-1)
+    lines[7]["quantity"] *= -1
+    for unquoted in lines[8:30]:
+        unquoted |= {"foreign_currency": "ZAK", "foreign_amount": unquoted["foreign_amount"] * 70}
+    lines[8]["foreign_amount"] /= 10
     quote = {"original_currency": "EKO", "target_currency": "USD", "rate_date": day}
     rates = [{**quote, "avg_rate": Decimal(2)}]
     tables = write_tables(tmp_path, transaction=headers, transactionline=lines, fx_avg_rate=rates)
 
-    oddest = line_anomaly_scores(spark, tables).where("anomaly_rank <= 4")
+    oddest = line_anomaly_scores(spark, tables).where("anomaly_rank <= 9")
     assert rows_of(oddest.select("transaction_nsid", "main_reason")) == [
         (0, "quantity"),
         (1, "price"),
         (2, "rate"),
         (3, "timing"),
+        (4, "zero_amount"),
+        (5, "zero_quantity"),
+        (6, "rate_not_positive"),
+        (7, "opposite_signs"),
+        (8, "price"),
     ]

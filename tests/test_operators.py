@@ -72,14 +72,20 @@ def test_salting_balances_a_hot_key_and_changes_no_row(spark, how):
     rows = spark.range(30_000).withColumn("k", key)
     table = spark.range(25_000).select(F.col("id").alias("k"), F.hash("id").alias("v"))
 
-    hot = hot_values(rows, "k", least_rows=1000)
-    assert hot == [7]
-    joined = salted_lookup(rows, table, "k", how, [*hot, 12_345, 29_000], spread_by="id")
+    hot = hot_values(rows, "k")
+    assert hot == {7: 6}
+    joined = salted_lookup(rows, table, "k", how, hot | {12_345: 2, 29_000: 9}, spread_by="id")
     assert rows_of(joined) == rows_of(lookup(rows, table, ["k"], how))
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark, settings):
+    rows = spark.range(30_000).select((F.col("id") % 250).alias("k"))
+    with settings({"spark.sql.shuffle.partitions": "200"}):
+        assert hot_values(rows, "k") == dict.fromkeys(range(250), 2)
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_sliced_window_equals_a_plain_window(spark, keys):
     pick = random.Random(1)
@@ -143,7 +149,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 def test_frequent_pairs_are_exact(spark, least_baskets, chunk_size):
     pick = random.Random(4)
     baskets = [pick.sample(range(40), pick.choice([1, 2, 3, 5, 8, 9, 9, 20])) for _ in range(40)]
-    baskets.append(range(300))
+    baskets += [range(300), *baskets[:8], *baskets[:3], *[range(30, 50)] * 5]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
@@ -211,3 +217,5 @@ def test_binding_by_name_refuses_unknown_columns_and_unfit_values(spark, setting
     with settings({"spark.sql.ansi.enabled": "false"}):
         with pytest.raises(PySparkException, match="a holds a value that is no bigint"):
             bind_by_name(small_frame(spark, [("x",)], "a string"), target).collect()
+        with pytest.raises(PySparkException, match="a holds a value that is no bigint"):
+            bind_by_name(small_frame(spark, [(1.9,)], "a double"), target).collect()

@@ -23,26 +23,6 @@ def columns_read(rows: DataFrame) -> list[list[str]]:
     return [re.findall(r"(\w+):", schema) for schema in schemas]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "access_filtered_sales",
-        "access_user_totals",
-        "budget_customer_match",
-        "conform_schema",
-        "fx_monthly_rates",
-        "item_abc_classes",
-        "items_bought_together",
-        "load_reconciliation",
-        "sales_rollup",
-        "source_routing",
-    ],
-)
-def test_no_job_compares_all_pairs_or_calls_python(spark, sample_tables, job):
-    text = plan(JOBS[job](spark, sample_tables))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", text)
-
-
 def test_staging_is_a_projection_on_the_scan(spark, sample_tables):
     text = plan(JOBS["stg_transactionline"](spark, sample_tables).where("item_nsid = 1"))
     assert "Exchange" not in text

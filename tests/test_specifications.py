@@ -1,13 +1,11 @@
 """Every job that has a SQL specification returns what it states."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
 
 import tallyhouse
 from tallyhouse.jobs import all_jobs
-from tallyhouse.plans.incremental import current
 from tallyhouse.specs import spec_sql
 from tests.comparing import assert_matches_sql, plan
 
@@ -29,7 +27,7 @@ def assert_meets_specification(spark, job: str, tables: str) -> None:
 
 
 @pytest.mark.parametrize("job", ALL)
-def test_on_the_sample_tables(spark, sample_tables, job):
+def test_on_the_sample_tables(spark, sample_tables, scalable_plans_only, job):
     assert_meets_specification(spark, job, sample_tables)
 
 
@@ -38,8 +36,7 @@ def test_on_awkward_rows_spread_over_many_tasks(spark, awkward_tables, as_if_lar
     assert_meets_specification(spark, job, awkward_tables)
 
 
-def test_the_fact_when_its_largest_transaction_is_salted(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(current, "hot_values", partial(current.hot_values, least_rows=50))
+def test_the_fact_when_its_largest_transaction_is_salted(spark, awkward_tables):
     assert "_salt" in plan(JOBS["mart"](spark, awkward_tables, "sales_fact"))
     assert_meets_specification(spark, "sales_fact", awkward_tables)
 

@@ -10,18 +10,19 @@ from tallyhouse.errors import RowCountMismatch
 from tallyhouse.jobs import all_jobs
 from tallyhouse.model import SALES
 from tallyhouse.model.sales import CUSTOMER, FX_AVG_RATE, TRANSACTION
+from tallyhouse.plans.incremental.merges import LineStore, transactionline_upsert
 from tallyhouse.plans.incremental.tombstones import apply_tombstones
 from tallyhouse.plans.incremental.totals import MonthlyTotals, monthly_totals_refresh
 from tallyhouse.plans.ingestion.history import HistoryTable, read_snapshots
 from tallyhouse.plans.ingestion.quarantine import load_with_quarantine
 from tallyhouse.plans.marts import facts
-from tallyhouse.plans.marts.star import star_schema
+from tallyhouse.plans.marts.star import mart, star_schema
 from tallyhouse.plans.quality.cascade import quarantine_cascade
 from tallyhouse.sources.archive import Archive
 from tallyhouse.specs import spec_sql
 from tallyhouse.warehouse import VersionedTable, keyed
-from tests.comparing import assert_matches_sql, rows_of
-from tests.made_up import entity_frame, write_archive
+from tests.comparing import assert_matches_sql, plan, rows_of
+from tests.made_up import entity_frame, write_archive, write_tables
 
 
 def header(nsid, month: int, changed: int = 1) -> dict:
@@ -80,6 +81,21 @@ def test_a_merge_rewrites_only_the_partitions_of_its_ids(spark, tmp_path):
     assert len(second.current.partitions_changed_since(first.current)) == 1
 
 
+@pytest.mark.parametrize("step", [50, 2**64 // 3000])
+def test_a_backfill_writes_a_row_about_once_and_a_small_batch_reads_little(spark, tmp_path, step):
+    lines = [line(n * step, 1) for n in range(-1500, 1500)]
+    transactionline_upsert(spark, write_tables(tmp_path, transactionline=lines), f"{tmp_path}/out")
+    everything_written = spark.read.option("recursiveFileLookup", True)
+    assert everything_written.parquet(f"{tmp_path}/out/lines/data").count() < 1.25 * len(lines)
+
+    table = LineStore(spark, f"{tmp_path}/out").table
+    ids = entity_frame(spark, "transactionline", lines[700:703]).select("transaction_nsid")
+    found = table.read_ids(ids, table.layers.footprint(ids))
+    assert found.count() == 3
+    assert len(found.inputFiles()) <= len(table.read().inputFiles()) / 4
+    assert f"LessThanOrEqual(transaction_nsid,{-798 * step})" in plan(found)
+
+
 def test_a_few_late_changes_are_stored_alone_until_enough_have_gathered(spark, tmp_path):
     ids = range(1, 51)
     merge(spark, tmp_path, "a", [header(n, month=1) for n in ids], lines=[line(n, 1) for n in ids])
@@ -95,7 +111,9 @@ def test_a_few_late_changes_are_stored_alone_until_enough_have_gathered(spark, t
     assert many.lines.table.layers.read().count() == 50
 
 
-def test_many_small_batches_end_like_one_large_one(spark, awkward_tables, tmp_path, monkeypatch):
+def test_many_small_batches_end_like_one_large_one(
+    spark, awkward_tables, mixed_batches, tmp_path, monkeypatch
+):
     monkeypatch.setattr(keyed, "_REWRITE_AT_SHARE", 100)
     monkeypatch.setattr(keyed, "_REWRITE_AT_LAYERS", 3)
     totals = monthly_totals_refresh(spark, awkward_tables, str(tmp_path), batches=5)
@@ -165,6 +183,18 @@ def test_reports_run_on_a_stored_star_schema(spark, awkward_tables, tmp_path):
         assert_matches_sql(all_jobs()[name](spark, str(tmp_path)), spec_sql(name), awkward_tables)
 
 
+def test_a_failed_build_leaves_the_previous_star_schema_whole(spark, tmp_path, monkeypatch):
+    def build(customer: int) -> None:
+        tables = write_tables(tmp_path / str(customer), customer=[{"customer_nsid": customer}])
+        star_schema(spark, tables, str(tmp_path))
+
+    build(1)
+    monkeypatch.setattr(facts, "store_sales", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        build(2)
+    assert mart(spark, str(tmp_path), "dim_customer").first().customer_nsid == 1
+
+
 def test_a_dimension_that_multiplies_rows_keeps_the_fact_unpublished(
     spark, awkward_tables, tmp_path, monkeypatch
 ):

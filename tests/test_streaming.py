@@ -1,16 +1,16 @@
 """Streams under crashes and late files. The landed files are made up for the tests."""
 
 from datetime import date
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.jobs import all_jobs
 from tallyhouse.model import SALES
 from tallyhouse.sources.tables import ParquetTables
 from tallyhouse.specs import spec_sql
 from tallyhouse.streaming.extracts import SnapshotWatcher
-from tallyhouse.streaming.job import backfill
+from tallyhouse.streaming.job import StreamingJob, backfill
 from tallyhouse.streaming.lines import (
     DailyTotals,
     LineDeduplication,
@@ -39,7 +39,7 @@ from tests.made_up import entity_frame, write_landing
     ],
 )
 def test_a_batch_that_comes_again_after_a_crash_counts_once(
-    spark, awkward_tables, job, specification
+    spark, awkward_tables, mixed_batches, job, specification
 ):
     tables = ParquetTables(spark, awkward_tables)
     options = {"tables": tables} if job is QualityMonitor else {}
@@ -60,17 +60,34 @@ def test_a_batch_that_comes_again_after_a_crash_counts_once(
         def result(self):
             return self.restarted.result()
 
-    result = backfill(partial(Crashing, **options), tables, batches=2)
+    result = backfill(Crashing, tables, batches=2, **options)
     assert stored_before_a_crash == [0, 1]
     assert_matches_sql(result, spec_sql(specification), awkward_tables)
 
 
 @pytest.mark.parametrize("job", [stream_transaction_state, stream_unmatched_lines])
-def test_state_that_lies_in_layers_gives_the_same_result(spark, awkward_tables, monkeypatch, job):
+def test_state_that_lies_in_layers_gives_the_same_result(
+    spark, awkward_tables, mixed_batches, monkeypatch, job
+):
     monkeypatch.setattr(keyed, "_REWRITE_AT_SHARE", 100)
     assert_matches_sql(job(spark, awkward_tables), spec_sql(job.__name__), awkward_tables)
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_stopped_job_is_simply_called_again(spark, awkward_tables, tmp_path, monkeypatch, name):
+    def stored_files() -> set:
+        return set(tmp_path.rglob("*.parquet")) | set(tmp_path.rglob("*.json"))
+
+    job, catch_up = all_jobs()[name], StreamingJob.catch_up
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(StreamingJob, "catch_up", lambda self: (catch_up(self), 1 / 0))
+        job(spark, awkward_tables, str(tmp_path))
+    job(spark, awkward_tables, str(tmp_path))
+    finished = stored_files()
+    assert_matches_sql(job(spark, awkward_tables, str(tmp_path)), spec_sql(name), awkward_tables)
+    assert stored_files() == finished
+
+
 def test_a_backfilled_job_carries_on_with_new_files(spark, awkward_tables, tmp_path):
     before = stream_line_dedup(spark, awkward_tables, str(tmp_path))
     new_line = entity_frame(spark, "transactionline", [{"transaction_nsid": 12345}])

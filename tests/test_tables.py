@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintViolation, RowCountMismatch
 from tallyhouse.session import small_frame
-from tallyhouse.sources.jdbc import JdbcTable
-from tallyhouse.warehouse import AppendResult, ConstrainedTable, VersionedTable
+from tallyhouse.sources.jdbc import AuditRow, JdbcTable
+from tallyhouse.warehouse import AppendResult, ConstrainedTable, StripedTable, VersionedTable
 from tallyhouse.warehouse.journal import Journal
-from tallyhouse.warehouse.keyed import id_stripes
+from tallyhouse.warehouse.striped import id_stripes
 from tests.comparing import in_order, rows_of
 
 SCHEMA = "k string, v int"
@@ -37,13 +37,20 @@ def test_a_journal_finds_its_last_number(spark, tmp_path):
         journal.add(number, {})
 
 
-def test_neighbouring_ids_share_a_stripe_and_scattered_ones_do_not_multiply_them(spark):
+def test_neighbouring_ids_share_a_stripe_and_scattered_ones_spread_over_all(spark):
     def stripes(ids) -> int:
         return spark.range(2000).select(ids.alias("n")).select(id_stripes("n")).distinct().count()
 
     assert stripes(F.col("id") + 5_000_000_000) == 1
     assert stripes(F.col("id") * 2**22) == 1024
-    assert stripes(F.xxhash64("id")) == 1
+    assert 800 < stripes(F.xxhash64("id")) <= 1024
+
+
+def test_a_table_keeps_the_stripe_width_that_it_was_written_with(spark, tmp_path):
+    StripedTable(spark, str(tmp_path), "id long", "id", stripe_bits=4).append(spark.range(64))
+    reopened = StripedTable(spark, str(tmp_path), "id long", "id")
+    reopened.append(spark.range(-1, 0))
+    assert (reopened.stripe_bits, len(reopened.partitions)) == (4, 5)
 
 
 def test_only_the_named_partitions_are_replaced(spark, table, frame):
@@ -110,6 +117,17 @@ def test_a_batch_with_any_violation_is_refused_whole(spark, tmp_path, frame):
     assert rows_of(target.table.read()) == [("a", 1), ("b", 1)]
 
 
+def test_the_rows_that_were_checked_are_those_published(spark, tmp_path, frame):
+    class Watched(ConstrainedTable):
+        def check(self, batch):
+            self.checked = batch.inputFiles()
+            return super().check(batch)
+
+    target = Watched(VersionedTable(spark, str(tmp_path), SCHEMA), ["k"])
+    target.append(frame(("a", 1)))
+    assert target.checked and target.checked == target.table.read().inputFiles()
+
+
 @pytest.fixture
 def database_table(spark):
     """An empty table in an embedded database, which only this process can see."""
@@ -157,3 +175,10 @@ def test_a_database_table_is_replaced_whole_or_not_at_all(spark, database_table,
     assert stored_ids() == [(0,), (1,)]
     catalog = spark.read.jdbc(database_table.url, "sys.systables").where("tabletype = 'T'")
     assert rows_of(catalog.select("tablename")) == [("BUDGET",)]
+
+
+def test_a_database_load_is_undone_if_its_audit_row_cannot_be_written(spark, database_table):
+    database_table.append(spark.range(1))
+    with pytest.raises(Exception, match="NOWHERE"):
+        database_table.replace(spark.range(5), AuditRow("nowhere", {"run_id": "a"}))
+    assert database_table.read(spark, "id").count() == 1

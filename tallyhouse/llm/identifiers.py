@@ -50,14 +50,14 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _digits(number: str) -> list[int]:
-    return [int(character) for character in number if character.isdigit()]
+    return [int(character) for character in number if character in string.digits]
 
 
 def _is_ip(address: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in address.split("."))
 
 
-def _is_card(number: str) -> bool:
+def is_card(number: str) -> bool:
     digits = _digits(number)[::-1]
     luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 14 <= len(digits) <= 19 and luhn % 10 == 0
@@ -67,4 +67,4 @@ def _is_phone(number: str) -> bool:
     return 10 <= len(_digits(number)) <= 15
 
 
-_NUMBERS = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+_NUMBERS = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))

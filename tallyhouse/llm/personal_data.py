@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import crf
-from tallyhouse.llm.identifiers import KINDS, Span, identifier_spans
+from tallyhouse.llm.identifiers import KINDS, Span, identifier_spans, is_card
 from tallyhouse.llm.workers import prepare_workers
 
 _TOKEN = re.compile(r"(?:Mrs?|Ms|Dr)\.|[(\[](?:at|dot)[)\]]|\w++(?:[-.@/]\w++)*+|\S")
@@ -181,6 +181,9 @@ def _in_batches(texts: Sequence[str]) -> Iterator[list[tuple[int, list[re.Match]
 @lru_cache(maxsize=2**15)
 def _attributes(token: str) -> tuple[str, ...]:
     """The word, its shape (``Xx-00``), the shape without repeats, and its mix and length."""
+    # The fixed form misses a card number that runs on into a neighbouring number.
+    if len(token) > 13 and token.replace("-", "").isdigit() and is_card(token):
+        return "word <card>", "shape <card>", "brief <card>", "mix <card>"
     shape = "".join(
         "0" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in token
     )

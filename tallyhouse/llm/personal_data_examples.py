@@ -10,12 +10,13 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm.identifiers import is_card
 from tallyhouse.session import small_frame
 
 SCHEMA = "text string, spans array<struct<kind string, start int, end int>>"
 
 # How each kind is written. «» enclose the personal part, (a|b) is a choice and ⟨⟩ are round
-# brackets. {3d} draws three times from alphabet d below; {word} and {Word} are made-up words.
+# brackets. {3d} draws three times from alphabet d below; {word}, {Word} and {card} are made up.
 FORMATS = {
     "name": (
         "(Mr.|Mrs.|Ms.|Dr.|Mr|Mrs|Herr|Frau|Madame|Monsieur|Señor|Señora) «{Word}(| {Word})»",
@@ -35,6 +36,7 @@ FORMATS = {
         "«{word}(|.{word}|{2d}|.{2d})@{word}(|{1d}.{word}).(com|org|net)»",
         "«{word}(|.{word}) ([at] {word} [dot]|⟨at⟩ {word} ⟨dot⟩) (com|org|net)»",
     ),
+    "card": ("(|card |{3d}-{4d} |{2d}.{3d}.{2d}.{3d} )«{card}»(| {2d}/{2d}| {3d}.{2d}.{3d}.{2d})",),
     "national_id": ("(|SSN |SSN: |social security number )«{3d}-{2d}-{4d}»",),
     "account": (
         "(|IBAN |IBAN: |account )«{2A}{2d}({18d}|{4A}{14d})»",
@@ -89,6 +91,9 @@ def starter_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
 
 def _fill(form: str, draw: random.Random) -> str:
     def value(field: re.Match) -> str:
+        if field[2] == "card":
+            stem = _fill("{15d}", draw)
+            return next(stem + digit for digit in string.digits if is_card(stem + digit))
         if not field[1]:
             return _word(draw).capitalize() if field[2] == "Word" else _word(draw)
         return "".join(draw.choices(_ALPHABETS[field[2]], k=int(field[1])))

@@ -44,7 +44,8 @@ _PARAGRAPH_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figc
 _MENU_TAGS = set("ul ol div section table".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 1.5
-_SIBLING_SHARE = 0.2
+# Beside a short article, even a notice would reach the share.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.7
 
 
@@ -207,4 +208,4 @@ def _belongs_with(
     style = best.attributes.get("class")
     if style and style == sibling.attributes.get("class"):
         return density[sibling] < _MENU_LINK_DENSITY
-    return scores.get(sibling, 0) >= _SIBLING_SHARE * scores[best]
+    return scores.get(sibling, 0) >= max(_SIBLING_SHARE * scores[best], _SIBLING_POINTS)

@@ -1,5 +1,7 @@
 """Checks that an auditor would run on the transactions."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallyhouse.operators.ordered import Next, SlicedWindow
 from tallyhouse.operators.relational import lookup, without_nulls
 from tallyhouse.plans.incremental.current import current_lines, live_transactions
 from tallyhouse.plans.io import open_tables
+from tallyhouse.session import materialize
 
 _DOCUMENT_NUMBER = r"\A[A-Za-z]+-\d{1,18}\z"
 _LINE_CONTENT = ("item_nsid", "quantity", "foreign_amount", "foreign_currency")
@@ -44,16 +47,30 @@ def transaction_number_gaps(spark: SparkSession, source: str) -> DataFrame:
 def alike_invoices(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """The invoices that share customer, date and lines with another one.
 
-    An invoice's lines are compared by their number and by two sums of 64-bit hashes. Sums do not
-    depend on order and add up across tasks, so no invoice's lines are ever gathered in one place.
+    Invoices are grouped by a sum of their lines' hashes. Sums do not depend on order and add up
+    across tasks, so no invoice's lines are ever gathered in one place. The few groups are then
+    confirmed line by line, and should a hash have misled, another one is tried.
     """
     invoices = without_nulls(transactions, "customer_nsid", "transaction_date").where(
         is_any_of("transaction_type", "Invoice")
     )
+    groupings = (materialize(_group_by_hash(invoices, lines, seed)) for seed in itertools.count())
+    return next(grouped for grouped in groupings if _have_equal_lines(grouped, lines))
+
+
+def _have_equal_lines(grouped: DataFrame, lines: DataFrame) -> bool:
+    """Whether all invoices of each group have each of its lines equally often."""
+    group = ["first_transaction_nsid", "group_size", *_LINE_CONTENT]
+    theirs = lookup(lines, grouped, ["transaction_nsid"], "inner")
+    repeats = theirs.groupBy("transaction_nsid", *group).agg(F.count("*").alias("times"))
+    return repeats.groupBy(*group, "times").count().where("count <> group_size").isEmpty()
+
+
+def _group_by_hash(invoices: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
     contents = lines.groupBy("transaction_nsid").agg(
-        F.count("*").alias("line_count"), _hash_sum(1).alias("sum_1"), _hash_sum(2).alias("sum_2")
+        F.count("*").alias("line_count"), _hash_sum(seed).alias("hash_sum")
     )
-    likeness = ["customer_nsid", "transaction_date", "line_count", "sum_1", "sum_2"]
+    likeness = ["customer_nsid", "transaction_date", "line_count", "hash_sum"]
     described = invoices.join(contents, "transaction_nsid").select("transaction_nsid", *likeness)
     groups = (
         described.groupBy(*likeness)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.marts.facts import revenue_lines
+from tallyhouse.plans.quality import transactions
 from tests.comparing import rows_of
 from tests.made_up import write_archive, write_tables
 
@@ -141,7 +142,11 @@ def test_transaction_number_gaps(run):
     assert rows_of(run("transaction_number_gaps", transaction=numbers)) == [("INV", 5, 7, 3)]
 
 
-def test_duplicate_invoices(run):
+@pytest.mark.parametrize("first_hash_collides", [False, True])
+def test_duplicate_invoices(run, monkeypatch, first_hash_collides):
+    if first_hash_collides:
+        hash_sum = transactions._hash_sum
+        monkeypatch.setattr(transactions, "_hash_sum", lambda seed: hash_sum(seed) * seed)
     items = {1: [7, 7, None], 2: [None, 7, 7], 3: [7, None, None], 4: [7, 7, None]}
     rows = [(nsid, *line) for nsid in items for line in enumerate(items[nsid])]
     lines = table(f"{LINE_KEY} item_nsid", *rows)

@@ -10,9 +10,9 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.batches import Words, bounds_of
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 128
-_TRAILING_MARKS = ".,;:!?"
+_TRAILING_MARKS = pa.array(list(".,;:!?"))
 # A tokenizer that heeds white space, or joins a mark to a word, encodes this differently by word.
 _PROBE = " It's  two\nlines,\n\n\tthe 2nd: naïve; (or) is it?! Yes... no. "
 
@@ -24,7 +24,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = pa.array([_PROBE])
         self._wordwise = self._by_word(probe) == self._by_text(probe)
 
@@ -41,37 +41,39 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        trimmed = pc.ascii_rtrim(words.distinct, _TRAILING_MARKS)
-        last = pc.utf8_slice_codeunits(trimmed, -1)
-        plain = pc.and_(pc.utf8_is_alpha(last), pc.utf8_is_lower(last))
-        marks = pc.extract_regex(words.distinct, f"(?P<marks>[{_TRAILING_MARKS}]*)$").field(0)
-        ids = pc.binary_join_element_wise(
-            self._look_up(pc.if_else(plain, trimmed, words.distinct)),
-            self._look_up(pc.if_else(plain, marks, "")),
-            b"",
-        )
+        # A mark after a letter is looked up apart, or each word would be remembered several times.
+        stem = pc.utf8_slice_codeunits(words.distinct, 0, -1)
+        letter, mark = (pc.utf8_slice_codeunits(part, -1) for part in (stem, words.distinct))
+        is_letter = pc.and_(pc.utf8_is_alpha(letter), pc.utf8_is_lower(letter))
+        apart = pc.and_(is_letter, pc.is_in(mark, _TRAILING_MARKS))
+        parts = [pc.if_else(apart, stem, words.distinct), pc.if_else(apart, mark, "")]
+        found = self._look_up(pa.concat_arrays(parts))
+        ids = pc.binary_join_element_wise(found[: len(stem)], found[len(stem) :], b"")
         in_order = pa.ListArray.from_arrays(words.bounds, ids.take(words.ids))
         return pc.binary_join(in_order, b"").to_pylist()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, found in zip(places, self._ask([distinct[p] for p in places]), strict=True):
-                ids[place] = found
-                if len(self._known) < _REMEMBERED_WORDS:
-                    self._known[distinct[place]] = found
-        return pa.array(ids, pa.binary()).take(encoded.indices)
+        # The batch has fewer words than the memory, so it is the batch that is hashed.
+        in_batch = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        asked = (self._ask(new.slice(start, _WORDS_PER_CALL).to_pylist()) for start in calls)
+        ids = pa.concat_arrays([self._ids, *asked])
+        if len(ids) <= _REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places).take(encoded.indices)
 
-    def _ask(self, words: list[str]) -> list[bytes]:
+    def _ask(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = bounds_of(lengths * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        bounds = bounds_of(lengths * ID_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 @lru_cache(maxsize=1)

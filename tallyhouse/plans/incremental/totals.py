@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_label, month_start
 from tallyhouse.functions.money import total
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
-from tallyhouse.operators.relational import lookup, union_all
+from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.salting import hot_keys_among, salted_lookup
 from tallyhouse.plans.incremental.current import only_live
 from tallyhouse.plans.incremental.merges import LineStore, TransactionStore
 from tallyhouse.plans.io import open_tables, output_folder
@@ -71,10 +72,18 @@ class MonthlyTotals:
 
     def _move(self, ids: DataFrame) -> None:
         """Add what these transactions contribute now, and take off what they did before."""
+        headers, lines = self._stores
         reach = {store: store.layers.footprint(ids) for store in self._stores}
-        now = (store.read_ids(ids, reach[store]) for store in self._stores)
-        before = (s.read_ids(ids, reach[s], version) for s, version in self._reflected().items())
-        both = _contributions(*now, sign=1).union(_contributions(*before, sign=-1))
+        sizes = lines.layers.read_within(reach[lines]).groupBy(ID).count()
+        (huge,) = hot_keys_among(sizes.join(ids, ID, "left_semi"), ID, "count")
+        join = partial(salted_lookup, hot=huge, spread_by="transaction_line_nsid")
+
+        def joined(versions: dict[KeyedTable, Version]) -> DataFrame:
+            live = only_live(headers.read_ids(ids, reach[headers], versions.get(headers)))
+            theirs = lines.read_ids(ids, reach[lines], versions.get(lines), join)
+            return join(theirs, live, ID, "inner")
+
+        both = _contributions(joined({}), 1).union(_contributions(joined(self._reflected()), -1))
         movements = materialize(_add_up(both))
         months = self.table.rows_per_partition(movements)
         self.table.overwrite(
@@ -96,9 +105,8 @@ def monthly_totals_refresh(
     return totals.table.read()
 
 
-def _contributions(headers: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
-    live = only_live(headers).withColumn("month_start", month_start("transaction_date"))
-    return lookup(lines, live, [ID], "inner").select(
+def _contributions(lines: DataFrame, sign: int) -> DataFrame:
+    return lines.withColumn("month_start", month_start("transaction_date")).select(
         *_GROUP,
         F.lit(sign).alias("line_count"),
         (F.col("foreign_amount") * sign).alias("foreign_total"),

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.warehouse.striped import STRIPE_BITS, Footprint, StripedTable
@@ -57,14 +56,20 @@ class KeyedTable:
         return self._combined(self.layers.current, self.layers.partitions, lambda rows: rows)
 
     def read_ids(
-        self, ids: DataFrame, footprint: Footprint, version: Version | None = None
+        self,
+        ids: DataFrame,
+        footprint: Footprint,
+        version: Version | None = None,
+        join: Callable[..., DataFrame] = DataFrame.join,
     ) -> DataFrame:
-        """One row per key with one of ``ids``. Only files within their ``footprint`` are read."""
+        """One row per key with one of ``ids``. Only files within their ``footprint`` are read.
+
+        ``join(rows, ids, column, how)`` may be given to spread out ids with very many rows.
+        """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            # Later steps would reuse a shuffle by the plain id, which keeps a hot id unsplit.
-            ours, theirs = (F.bitwise_not(side[self.layers.id_column]) for side in (rows, ids))
-            return rows.where(footprint.bounds).join(ids, ours == theirs, "left_semi")
+            found = join(rows.where(footprint.bounds), ids, self.layers.id_column, "left_semi")
+            return found.select(*rows.columns)
 
         return self._combined(version or self.layers.current, footprint.rows, wanted)
 

@@ -24,6 +24,12 @@ UNITS = tuple(
     mph mg g kg gram kilogram ounce oz lb ton ml l liter litre gallon pint cup
     second minute hour day week month year""".split()
 )
+# Numbers as they are spelled out in English questions.
+NUMBER_WORDS = tuple(
+    """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million""".split()
+)
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}]"
 _NUMBER, _NAME, _UNIT = _SLOTS = (1, 2, 3)
 
@@ -42,6 +48,7 @@ class Matching:
     shortest_item: int = 5
     min_consistency: float = 0.75
     units: tuple[str, ...] = UNITS
+    number_words: tuple[str, ...] = NUMBER_WORDS
 
 
 def find_contamination(
@@ -114,12 +121,13 @@ def _matches(
 def _tokenize(texts: DataFrame, matching: Matching) -> DataFrame:
     """Replace ``text`` by its hashed tokens, as ``values`` and with slots as ``template``."""
     units = [F.xxhash64(F.lit(unit + ending)) for unit in matching.units for ending in ("", "s")]
+    numbers = [F.xxhash64(F.lit(word)) for word in matching.number_words]
 
     def canonical(token: Column, value: Column) -> Column:
         return (
             F.when(value.isin(units), _UNIT)
-            .when(token.between("a", "{"), value)
-            .when(token.between("0", ":"), _NUMBER)
+            .when(value.isin(numbers) | _begins_within(token, "0", "9"), _NUMBER)
+            .when(_begins_within(token, "a", "z"), value)
             .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), _NAME)
             .otherwise(value)
         )
@@ -132,6 +140,11 @@ def _tokenize(texts: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _begins_within(token: Column, first: str, last: str) -> Column:
+    """A comparison of bytes, which spares most tokens the regular expression."""
+    return (token >= first) & (token < chr(ord(last) + 1))
+
+
 def _windows(tokenized: DataFrame, matching: Matching) -> DataFrame:
     """One row for each ``start`` of ``width`` tokens, with their ``template_hash``."""
     last = F.size("template") - F.col("width")

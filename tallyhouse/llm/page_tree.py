@@ -49,8 +49,8 @@ class Block:
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     builder = _TreeBuilder()
-    # The parser refuses marked sections that it does not know; a browser takes them for comments.
-    builder.feed(re.sub(r"<!\[", "<!-[", html))
+    # The parser raises on unknown marked sections and endless references, where browsers do this.
+    builder.feed(re.sub("&#[0-9]{100,};?", "\ufffd", html.replace("<![", "<!-[")))
     builder.close()
     return builder.elements, builder.blocks
 

@@ -14,7 +14,7 @@ QUESTION = (
     "carries none. How far does {} walk in all?"
 )
 ORIGINAL = QUESTION.format("Alice", 3, "miles", "Bob", "Alice", 2, "Bob", "Alice")
-REWRITTEN = QUESTION.format("Élodie", "1,200.5", "km", "Dan", "Élodie", 7, "Dan", "Élodie")
+REWRITTEN = QUESTION.format("Élodie", "1,200.5", "km", "Dan", "Élodie", "seven", "Dan", "Élodie")
 SUMS = " + ".join(map(str, range(20, 36)))
 SHORT = "which river flows through both towns?"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SUMS), (3, SHORT), (4, None), (5, ""), (6, "to the")]

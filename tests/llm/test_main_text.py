@@ -47,6 +47,7 @@ PAGES = {
         "first",
     ),
     "only furniture": (f"<nav>Home</nav><ul>{LINKS}</ul><footer>{A}</footer>", ""),
+    "what the parser would refuse": (f"<![odd]><p>a&#{'9' * 5000};b", "a\ufffdb"),
     "no markup": ("just text", "just text"),
     "very deep and long": ("<div>" * 20_000 + f"<p><b>{A}" * 3000, " ".join([A] * 3000)),
 }
@@ -62,7 +63,7 @@ TAGS = "html head body p a h1 li td div svg select header article form main scri
 FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![x", "<!--", "&#", "<"]
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS, "t", "9" * 5000, "<a href class>"])).map("".join))
+@given(st.lists(st.sampled_from([*FRAGMENTS, "t", "<a href class>"])).map("".join))
 def test_no_markup_is_too_broken(html):
     assert (text := main_text(html)) == " ".join(text.split())
 

@@ -62,8 +62,9 @@ class MinHash:
             first = rivals[ranks.argmin(axis=1)]
         return first
 
-    def alike(self, common: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
-        return 100 * common >= self.percent * (size + other_sizes - common)
+    def alike(self, common, size, other_size):
+        """Whether sets of these sizes overlap enough; on numbers, arrays or Spark columns."""
+        return 100 * common >= self.percent * (size + other_size - common)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:

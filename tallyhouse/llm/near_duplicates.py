@@ -134,17 +134,16 @@ def _postings(sketches: DataFrame) -> DataFrame:
     return sketches.select("node", "n_shingles", F.posexplode("signature").alias(*_LIST))
 
 
+def _times_alone(postings: DataFrame, key: Column) -> DataFrame:
+    """For each ``node`` that has any, the number of keys under which it is ``alone``."""
+    lists = postings.groupBy(key).agg(F.count("*").alias("length"), F.min("node").alias("node"))
+    return lists.where(F.col("length") == 1).groupBy("node").agg(F.count("*").alias("alone"))
+
+
 def _sociable(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """The rows that have company in enough lists. Aggregates find them, so no list is gathered."""
-    lonely = (
-        _postings(sketches)
-        .groupBy(F.xxhash64(*_LIST))
-        .agg(F.count("*").alias("length"), F.min("node").alias("node"))
-        .where(F.col("length") == 1)
-        .groupBy("node")
-        .count()
-        .where(F.col("count") > minhash.coordinates - minhash.min_collisions)
-    )
+    spare = minhash.coordinates - minhash.min_collisions
+    lonely = _times_alone(_postings(sketches), F.xxhash64(*_LIST)).where(F.col("alone") > spare)
     return sketches.where(F.col("n_shingles") > 0).join(lonely, "node", "left_anti")
 
 
@@ -177,7 +176,7 @@ def _cell_members(prefixes: DataFrame) -> DataFrame:
     )
     return (
         lookup(prefixes, pivots, _LIST, "inner")
-        .groupBy("pivot", "node", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
+        .groupBy("pivot", "node", "n_shingles")
         .agg(F.collect_list("coordinate").alias("posted"))
     )
 
@@ -189,7 +188,7 @@ def _links(
 
     A large cell is cut into blocks, each with a copy of the pivot. Members that their block links
     to the pivot are *settled*: they are in one component, and need never meet each other. Only
-    the others are then tiled against the whole cell.
+    the others are then tiled against the whole cell, unless too much of them is unique to link.
     """
 
     def link(tiled: DataFrame) -> DataFrame:
@@ -198,7 +197,7 @@ def _links(
         return tiles.applyInArrow(lambda tile: _link_tile(tile, minhash), schema)
 
     def blocks(where: Column | None = None) -> Column:
-        return F.ceil(sum_or_zero("weight", where) / block_shingles)
+        return F.ceil(sum_or_zero(F.col("n_shingles") + _MEMBER_WEIGHT, where) / block_shingles)
 
     is_pivot = F.col("node") == F.col("pivot")
     sizes = materialize(members.groupBy("pivot").agg(blocks().alias("blocks")))
@@ -212,7 +211,7 @@ def _links(
         return within.select("node", "root")
 
     marked = materialize(
-        members.join(crowded, "pivot", "left_semi")
+        _linkable(members.join(crowded, "pivot", "left_semi"), texts, minhash)
         .join(within, ["pivot", "node"], "left")
         .withColumn("settled", F.coalesce("root", "node") == F.col("pivot"))
     )
@@ -226,6 +225,29 @@ def _links(
     return within.union(link(in_tiles)).select("node", "root")
 
 
+def _linkable(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Without members whose unique shingles, and the fewest that a partner has, rule out a link.
+
+    That spares pages which share a template, but little else, from being compared at all.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        sets = [minhash.shingles(text).view(np.int64) for text in batch.to_pylist()]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    unique = (
+        texts.join(members, "node", "left_semi")
+        .select("node", F.explode(shingles("text")).alias("shingle"))
+        .transform(_times_alone, F.col("shingle"))
+    )
+    counted = materialize(members.join(unique, "node", "left").fillna({"alone": 0}))
+    fewest = counted.groupBy("pivot").agg(F.min("alone").alias("fewest"))
+    common = F.col("n_shingles") - F.col("alone")
+    at_best = minhash.alike(common, F.col("n_shingles"), common + F.col("fewest"))
+    return lookup(counted, fewest, ["pivot"]).where(at_best)
+
+
 def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 

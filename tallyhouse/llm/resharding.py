@@ -186,29 +186,28 @@ def _assign_blocks(
 def _rewrite(
     rows: DataFrame, targets: dict[_Block, int], folder: str, file_bytes: int
 ) -> list[ShardFile]:
-    """Write each block to its shard. A large shard becomes many files, written by many tasks."""
+    """Write each block to its shard. A large shard becomes many files, each with its own task."""
     if not targets:
         return []
-    filled, routes = Counter(), []
+    filled, numbers, routes = Counter(), {}, []
     for block, shard in sorted(targets.items()):
-        routes.append((block.uri, block.number, f"{shard}-{filled[shard] // file_bytes:05}"))
+        number = numbers.setdefault((shard, filled[shard] // file_bytes), len(numbers))
+        routes.append((block.uri, block.number, number))
         filled[shard] += block.size
     spark = rows.sparkSession
     # The name must differ from those of the rows' own columns.
     part = f"part_{uuid.uuid4().hex[:8]}"
-    schema = f"uri string, number long, {part} string"
+    schema = f"uri string, number long, {part} int"
     routed = rows.join(_frame(spark, routes, schema), ["uri", "number"])
-    ordered = routed.repartition(part).sortWithinPartitions(part, "uri", "index")
+    ordered = routed.repartitionById(len(numbers), part).sortWithinPartitions(part, "uri", "index")
     ordered.select(part, "row.*").write.partitionBy(part).parquet(folder)
 
     reader = spark.read.schema(rows.schema["row"].dataType).option("recursiveFileLookup", True)
     files = Layout.of_table(reader.parquet(literal_path(folder))).files
     if sum(file.rows for file in files) != sum(block.rows for block in targets):
         raise OSError(f"{folder} does not hold the rows that were written to it.")
-    return [
-        file._replace(shard=int(file.uri.partition(f"{part}=")[2].partition("-")[0]))
-        for file in files
-    ]
+    shards = {f"{part}={number}": shard for (shard, _), number in numbers.items()}
+    return [file._replace(shard=shards[file.uri.split("/")[-2]]) for file in files]
 
 
 def _scan(

@@ -46,10 +46,15 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def balanced_shards(
     spark: SparkSession, source: str, shards: int = 40, output: str | None = None
 ) -> DataFrame:
-    """Reshard the table's files into shards of equal bytes, and list what the new files hold."""
+    """Reshard the table's files into shards of equal bytes, and list what the new files hold.
+
+    With ``output``, the new files and their manifest ``layout.json`` are kept there.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _RECORD_BYTES
     before = Layout.of_table(read_table(spark, source, "documents"))
     after, _ = reshard(spark, before, [1] * shards, size, output)
+    if output:
+        after.save(spark, f"{output}/layout.json")
     return after.read(spark).select(
         "doc_id",
         size.alias("size"),

@@ -7,6 +7,7 @@ stays readable and a failed run does no harm.
 """
 
 import heapq
+import json
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.flow import Network
 from tallyhouse.llm.rows import BROADCAST_ROWS
 from tallyhouse.session import scratch_folder, small_frame
-from tallyhouse.sources.files import literal_path
+from tallyhouse.sources.files import FileSystem, literal_path
 
 # The price of a byte that changes its shard, and of one that leaves its zone for that.
 _MOVE_COST, _FAR_MOVE_COST = 1, 4
@@ -60,8 +61,20 @@ class Layout:
         """A Parquet table as it lies: each file with rows is a shard, in the order of the names."""
         uri = table.metadataColumn("_metadata").file_path
         counts = sorted(table.groupBy(uri).count().collect())
+        if any(f"/{name}=" in path for path, _ in counts[:1] for name in table.columns):
+            raise ValueError("Columns that exist only as folder names would be lost.")
         return cls(table.schema, [ShardFile(shard, *row) for shard, row in enumerate(counts)])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Layout":
+        schema, files = json.loads(FileSystem(spark, path).first_line(path)).values()
+        return cls(StructType.fromJson(schema), [ShardFile(**file) for file in files])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON manifest, which appears whole or not at all."""
+        manifest = {"schema": self.schema.jsonValue(), "files": [f._asdict() for f in self.files]}
+        FileSystem(spark, path).create(path, json.dumps(manifest))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows with their ``shard`` and ``slot`` in it, which replace columns so named."""
         filled, starts = Counter(), []

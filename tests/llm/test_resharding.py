@@ -73,11 +73,18 @@ def test_files_that_lose_nothing_are_not_rewritten(spark, tmp_path):
     assert set(before.files) & set(after.files) == set(before.files[:2])
     assert [t for t in transfers if t.source != t.target] == [(2, 1, 100), (2, 3, 200)]
 
-    fewer, _ = reshard(spark, after, [3, 1], size())
+    after.save(spark, f"{tmp_path}/layout.json")
+    fewer, _ = reshard(spark, Layout.load(spark, f"{tmp_path}/layout.json"), [3, 1], size())
     assert Counter(row.shard for row in fewer.read(spark).collect()) == {0: 60, 1: 20}
     assert reshard(spark, fewer, [3, 1], size())[0] == fewer
 
 
+def test_a_partitioned_table_is_refused(spark, tmp_path):
+    spark.range(2).withColumn("day", F.lit(1)).write.partitionBy("day").parquet(f"{tmp_path}/t")
+    with pytest.raises(ValueError, match="would be lost"):
+        Layout.of_table(spark.read.parquet(f"{tmp_path}/t"))
+
+
 def test_an_empty_table(spark, tmp_path):
     after, transfers = reshard(spark, old_layout(spark, tmp_path / "old", []), [1, 1], size())
     assert (after.read(spark).collect(), transfers) == ([], [])

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -113,10 +114,12 @@ def backfill(
     history = History(raw, kind.entities, batches)
     waiting = prepared_once(spark, folder, lambda: history.write_batches(below=folder))
 
-    job = kind(spark, landing, folder, history.stripe_bits, **options)
+    open_job = partial(kind, spark, landing, folder, history.stripe_bits, **options)
+    job = open_job()
     for instalment in storage.entries(waiting):
         for entity in storage.entries(instalment.path):
             storage.make_folder(f"{landing}/{entity.name}")
             storage.rename(entity.path, f"{landing}/{entity.name}/backfill-{instalment.name}")
+        job = open_job()
         job.catch_up()
     return job.result()

@@ -6,7 +6,7 @@ and not on the number of pieces.
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,24 +29,32 @@ class Placement(NamedTuple):
 
 
 def plan_packing(
-    counts: Mapping[int, int], capacity: int, groups: int = 48, small_share: float = 0.125
+    counts: Mapping[int, int],
+    capacity: int,
+    groups: int = 48,
+    small_shares: Sequence[float] = (1 / 8, 1 / 4, 1 / 3),
 ) -> list[Placement]:
     """Place ``counts[length]`` pieces of each length into sequences numbered from 0.
 
-    Pieces longer than ``small_share`` of the capacity are large, unless they fill a sequence alone.
+    Pieces longer than a small share of the capacity are large, unless they fill a sequence alone.
     They are rounded up within ``groups`` groups of equal cardinality, and the best mix of
     configurations is found for these few sizes. Actual pieces then take the places in it, and all
-    that remain go to the fullest sequence with room, longest first.
+    that remain go to the fullest sequence with room, longest first. Each of ``small_shares`` is
+    tried, since more small pieces fill more gaps but leave less to the optimisation.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"Lengths must lie between 1 and {capacity}.")
-    large = {n: count for n, count in counts.items() if small_share * capacity < n < capacity}
-    packer = _Packer(counts, capacity)
-    for sizes, repeats in best_configurations(round_up(large, groups), capacity):
-        packer.substitute(sizes, repeats)
-    for length in sorted(counts, reverse=True):
-        packer.best_fit(length)
-    return packer.placements
+
+    def pack(small_share: float) -> _Packer:
+        large = {n: count for n, count in counts.items() if small_share * capacity < n < capacity}
+        packer = _Packer(counts, capacity)
+        for sizes, repeats in best_configurations(round_up(large, groups), capacity):
+            packer.substitute(sizes, repeats)
+        for length in sorted(counts, reverse=True):
+            packer.best_fit(length)
+        return packer
+
+    return min(map(pack, small_shares), key=lambda packer: packer.sequences).placements
 
 
 def round_up(counts: Mapping[int, int], groups: int) -> Counter:
@@ -118,7 +126,7 @@ class _Packer:
         self._left = Counter(counts)
         self._lengths = sorted(length for length in +self._left if length < capacity)
         self._runs: list[_Run] = []
-        self._opened = 0
+        self.sequences = 0
 
     def substitute(self, sizes: list[int], repeats: int) -> None:
         """Fill ``repeats`` sequences of a configuration with actual pieces."""
@@ -160,8 +168,8 @@ class _Packer:
                 insort(self._runs, _Run(room, first + used, count - used))
 
     def _open(self, count: int) -> _Run:
-        self._opened += count
-        return _Run(self._capacity, self._opened - count, count)
+        self.sequences += count
+        return _Run(self._capacity, self.sequences - count, count)
 
     def _place(self, run: _Run, length: int, abreast: int) -> _Run:
         rank, pieces = self._counts[length] - self._left[length], run.count * abreast

@@ -135,13 +135,20 @@ class Warehouse(RawTables):
         return self.publish(self.write_snapshot(run, entity, rows, source_name, keep_lineage))
 
     def write_snapshot(
-        self, run: Run, entity: str, rows: DataFrame, source_name: str, keep_lineage: bool = False
+        self,
+        run: Run,
+        entity: str,
+        rows: DataFrame,
+        source_name: str,
+        keep_lineage: bool = False,
+        check_fit: bool = True,
     ) -> Snapshot:
         """Write ``rows`` to a new folder and check that every one of them arrived there.
 
-        Columns bind by name, and one value that does not fit its declaration raises ``UnfitRows``.
-        The rows are stamped with this run's lineage, unless they come from another raw table and
-        ``keep_lineage``. Different tables may be written at the same time.
+        Columns bind by name, and one value that does not fit its declaration raises ``UnfitRows``;
+        only a caller that checks this itself may turn ``check_fit`` off. The rows are stamped with
+        this run's lineage, unless they come from another raw table and ``keep_lineage``.
+        Different tables may be written at the same time.
         """
         declared = self.model.entity(entity)
         start_time = self._clock()
@@ -149,7 +156,7 @@ class Warehouse(RawTables):
             rows = number_rows(rows, declared.identity, self.next_identity(declared))
         if not keep_lineage:
             rows = with_lineage(rows, run.run_id, start_time, source_name)
-        fit = FitCheck(rows, declared.fields)
+        fit = FitCheck(rows, declared.fields if check_fit else ())
         rows = bind_by_name(fit.rows, declared.raw_schema, raw_defaults(start_time))
 
         folder = f"{declared.raw_table}/{uuid.uuid4().hex}"

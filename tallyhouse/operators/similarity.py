@@ -49,7 +49,7 @@ def _candidates(probes: DataFrame, entries: DataFrame, crowd: int) -> Iterator[D
         busy = probes.groupBy("signature").count().where(F.col("count") > crowd // 10)
         crowded = materialize(sizes.where(F.col("divisible") > crowd).join(busy, "signature"))
         comparable = lookup(probes, crowded, ["signature"], "left_anti")
-        yield comparable.join(entries, "signature").select("probe_id", "entry_id")
+        yield comparable.join(entries.hint("merge"), "signature").select("probe_id", "entry_id")
         if crowded.isEmpty():
             return
         probes = lookup(probes, crowded, ["signature"], "left_semi")

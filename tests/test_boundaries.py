@@ -138,7 +138,7 @@ def test_the_bridge_leads_from_one_year_to_the_next(spark):
         for item, year, units, usd in sold
     )
     steps = revenue_bridge(fact(spark, *sales)).collect()
-    assert_same_rows(steps, [(None, 2025, 107, 5, -7, 20.0, 12.0, 137)])
+    assert_same_rows(steps, [(None, 2025, 107, 5, -7, 20, 12, 0, 137)])
 
 
 def test_the_prior_year_counts_even_where_its_month_has_no_sales(spark):

@@ -54,7 +54,8 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample_tables, job):
 
 def test_signatures_of_similar_strings_are_never_broadcast(spark):
     strings = spark.range(3).selectExpr("string(id)")
-    assert not re.search("BroadcastHashJoin.*Inner", plan(near_pairs(strings, strings), "simple"))
+    joins = re.findall(r"(\w+) \[signature.*Inner", plan(near_pairs(strings, strings), "simple"))
+    assert joins == ["SortMergeJoin"]
 
 
 @pytest.mark.parametrize("entity", ["transaction", "transactionline", "fx_avg_rate"])

@@ -22,8 +22,10 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         lists = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        encoded = lists.flatten().dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
+        encoded, bounds = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+        del lists
+        release_memory()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
     def text_numbers(self) -> np.ndarray:
         """For each entry of ``ids``, the text that it stands in."""
@@ -33,6 +35,11 @@ class Words(NamedTuple):
         return np.add.reduceat(per_distinct[self.ids], self.bounds[:-1])
 
 
+def release_memory() -> None:
+    """Arrow keeps what it has freed, where neither NumPy nor the executor's JVM can use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:
     """Where stretches of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -7,7 +7,7 @@ whole corpora, and a model is four sorted arrays that are searched by hash.
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -43,8 +43,12 @@ def letters(characters: np.ndarray) -> np.ndarray:
 
 def hash_rows(grams: np.ndarray) -> np.ndarray:
     """One 64-bit key per row of code points. Rows of different widths get different keys."""
-    keys = np.full(len(grams), _ODD)
-    for column in grams.T:
+    return _hash_columns(grams.T, len(grams))
+
+
+def _hash_columns(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:
+    keys = np.full(rows, _ODD)
+    for column in columns:
         keys += column
         keys *= _ODD
         keys ^= keys >> np.uint64(29)
@@ -56,16 +60,22 @@ def ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     characters, bounds = code_points(words)
     padded = np.concatenate([np.full(ORDER, SPACE, np.uint32), letters(characters)])
     predicted = (padded[ORDER:] != SPACE) | (padded[ORDER - 1 : -1] != SPACE)
-    columns = [padded[ORDER - back : len(padded) - back][predicted] for back in range(ORDER)]
-    for back in range(2, ORDER):
-        columns[back][columns[back - 1] == SPACE] = SPACE
-    grams = np.stack(columns[::-1]).T
-    encoded = pa.array(hash_rows(grams)).dictionary_encode()
+
+    def backwards(places: np.ndarray) -> Iterator[np.ndarray]:
+        """One column at a time, since all occurrences' n-grams at once would fill a worker."""
+        column = None
+        for back in range(ORDER):
+            earlier = padded[ORDER - back : len(padded) - back][places]
+            if back > 1:
+                earlier[column == SPACE] = SPACE
+            yield (column := earlier)
+
+    encoded = pa.array(_hash_columns(backwards(predicted), predicted.sum())).dictionary_encode()
     gram_ids = encoded.indices.to_numpy()
-    example = np.empty(len(encoded.dictionary), np.int64)
-    example[gram_ids] = np.arange(len(gram_ids))
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[gram_ids] = np.flatnonzero(predicted)
     word_ids = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))[predicted]
-    return grams[example], gram_ids, word_ids
+    return np.stack([*backwards(examples)][::-1], axis=1), gram_ids, word_ids
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import Words, bounds_of
+from tallyhouse.llm.batches import Words, bounds_of, release_memory
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_500_000
@@ -30,7 +30,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as ``ID_TYPE`` numbers end to end. A null text has none."""
-        return self._by_word(texts) if self._wordwise else self._by_text(texts)
+        encoded = self._by_word(texts) if self._wordwise else self._by_text(texts)
+        release_memory()
+        return encoded
 
     def _by_text(self, texts: pa.Array) -> list[bytes]:
         encodings = (

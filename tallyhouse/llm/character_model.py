@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, code_points
@@ -26,6 +26,9 @@ SPACE = ord(" ")
 # What is left for characters never seen is shared among this many.
 _ALPHABET = 2**12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+# Stands for the characters that a shortened context has lost. It is no letter, so no word holds it.
+_FORGOTTEN = "_"
+_FIRST_OF_CONTEXT = f"^({_FORGOTTEN}*+).(?=.)"
 
 
 @cache
@@ -96,9 +99,11 @@ class CharacterModel:
         for _ in range(ORDER):
             keys = hash_rows(grams)
             keys, first, merged = np.unique(keys, return_index=True, return_inverse=True)
-            levels.append((keys, grams[first], np.bincount(merged, weights)))
-            # A shorter gram counts once for each character seen before it.
-            grams, weights = grams[first, 1:], None
+            grams, seen = grams[first], np.bincount(merged, weights)
+            whole = grams[:, 0] != ord(_FORGOTTEN)
+            levels.append((keys[whole], grams[whole], seen[whole]))
+            # A shorter gram counts once per character seen before it, or in full if none is known.
+            grams, weights = grams[:, 1:], np.where(whole, 1, seen)
 
         known, contexts = [], []
         for keys, grams, seen in reversed(levels):
@@ -149,24 +154,35 @@ def _search(
 def count_ngrams(texts: DataFrame, max_ngrams: int) -> pa.Table:
     """Count all n-grams in ``text`` for each non-null string ``corpus``: (corpus, gram, count).
 
-    At most ``max_ngrams`` rows are returned, which bounds the models. If there are more, each
-    corpus gets an equal share for its most frequent, and its model backs off for the others.
+    ``max_ngrams`` bounds the rows, and so the models, yet no occurrence is left out. Beyond it,
+    corpora with more than an equal share count their rarest contexts under shorter ones (Siivola,
+    Hirsimäki and Virpioja, 2007), if need be until only their alphabets are left.
     """
     prepare_workers(texts.sparkSession)
-    counts = materialize(
-        texts.select("corpus", "text")
-        .mapInArrow(_count_batches, "corpus string, gram string, count long")
-        .groupBy("corpus", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
-    if counts.count() <= max_ngrams:
-        return counts.toArrow()
-    names = [row.corpus for row in counts.select("corpus").distinct().collect()]
-    ranked = counts.orderBy(F.desc("count"), "gram")
-    share = max_ngrams // len(names)
-    return pa.concat_tables(
-        ranked.where(F.col("corpus") == name).limit(share).toArrow() for name in names
-    )
+    schema = "corpus string, gram string, count long"
+    counts, rare_below = texts.select("corpus", "text").mapInArrow(_count_batches, schema), 2
+    while True:
+        counts = materialize(counts.groupBy("corpus", "gram").agg(F.sum("count").alias("count")))
+        if not (oversized := _oversized(counts, max_ngrams)):
+            return counts.toArrow()
+        counts, rare_below = _shorten_contexts(counts, oversized, rare_below), 3 * rare_below
+
+
+def _oversized(counts: DataFrame, max_ngrams: int) -> list[str]:
+    """The corpora that must shrink for all to fit, and still can."""
+    has_context = F.bool_or(F.col("gram").rlike(_FIRST_OF_CONTEXT))
+    sizes = counts.groupBy("corpus").agg(F.count("*"), has_context).collect()
+    if sum(rows for _, rows, _ in sizes) <= max_ngrams:
+        return []
+    return [name for name, rows, shrinks in sizes if shrinks and rows * len(sizes) > max_ngrams]
+
+
+def _shorten_contexts(counts: DataFrame, corpora: list[str], rare_below: int) -> DataFrame:
+    """Forget one more character of each rare context. A context has at most a row per letter."""
+    context = Window.partitionBy("corpus", F.substring("gram", 1, ORDER - 1))
+    rare = F.col("corpus").isin(corpora) & (F.sum("count").over(context) < rare_below)
+    shorter = F.regexp_replace("gram", _FIRST_OF_CONTEXT, f"$1{_FORGOTTEN}")
+    return counts.withColumn("gram", F.when(rare, shorter).otherwise(F.col("gram")))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

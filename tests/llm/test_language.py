@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tallyhouse.llm.character_model import ORDER, CharacterModel, count_ngrams
@@ -31,7 +32,27 @@ def test_ngrams_are_counted_within_words(spark):
     found = count_ngrams(texts, 99).to_pylist()
     counts = {row["gram"]: row["count"] for row in found if row["corpus"] == "a"}
     assert counts == counted_by_hand(["ça", "va", "ça", "va", "fois", "abracadabra"])
-    assert sorted(count_ngrams(texts, 4)["count"].to_pylist()) == [1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("max_ngrams", [1, 200])
+def test_a_bounded_model_still_counts_every_character(spark, max_ngrams):
+    text = f"{prose(300, 0)} 𐐨𐐩𐐪𐐫𐐬𐐭"
+    texts = small_frame(spark, [("large", text), ("small", "va")], "corpus string, text string")
+    found, full = count_ngrams(texts, max_ngrams), counted_by_hand(text.split())
+    assert len(found) <= max(max_ngrams, len(set(text)) + len("va ")) < len(full)
+
+    large, predicted = found.filter(pc.field("corpus") == "large"), Counter()
+    for row in large.to_pylist():
+        predicted[row["gram"][-1]] += row["count"]
+    assert predicted == Counter(f"{text} ")
+    if max_ngrams > 1:
+        assert set(found["gram"].to_pylist()) >= counted_by_hand(["va"]).keys()
+
+    model = CharacterModel.estimate(large)
+    alphabet = [*map(ord, "𐐨𐐩𐐪𐐫𐐬𐐭"), *range(1, 2**12 - 5)]
+    for context in {gram[:-1] for gram in list(full)[:20]}:
+        grams = np.array([[*map(ord, context), n] for n in alphabet], np.uint32)
+        assert np.exp2(-model.bits(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
 @pytest.mark.parametrize("context", ["    ", "  ka", "kaki", "zzka", "zzzz"])

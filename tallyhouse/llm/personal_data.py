@@ -3,9 +3,9 @@
 The tagger is a conditional random field that learns from a small labelled table. It adds what no
 form proves, such as names, addresses, local phone numbers and credentials.
 
-A span must lie near something that plain prose lacks: a digit, an at sign or a capital letter
-inside a sentence. All other tokens are fixed to the outside tag, so a text's chain falls apart into
-short passages, and only those are decoded.
+Personal data usually lies near something that plain prose lacks: a digit, an at sign or a capital
+letter inside a sentence. If every labelled span does, all other tokens are fixed to the outside
+tag, so a text's chain falls apart into short passages. Otherwise every token is decoded.
 """
 
 import re
@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import crf
@@ -31,6 +31,7 @@ _CONSPICUOUS = re.compile(
         (?: (?<=[^.!?\s]\ .)[^\WA-Z] | (?<=[MD][rs]\.\ .) | (?<=Mrs\.\ .) | [A-Z]{19} ) )\S*""",
     re.VERBOSE,
 )
+_ANY_WORD = re.compile(r"\S+")
 _CONTEXT_CHARACTERS = 40
 _TOKENS_AT_ONCE = 20_000
 # A word must be this frequent among the examples to be more than its shape.
@@ -40,15 +41,19 @@ _LENGTH_STEPS = (1, 2, 3, 4, 7, 12, 17, 24)
 
 @dataclass(frozen=True)
 class Tagger:
-    """Tag 0 is outside; tag 2k + 1 begins a span of ``kinds[k]``, and tag 2k + 2 continues it."""
+    """Tag 0 is outside; tag 2k + 1 begins a span of ``kinds[k]``, and tag 2k + 2 continues it.
+
+    Spans can lie only around the matches of ``places``.
+    """
 
     kinds: list[str]
     attribute_numbers: dict[str, int]
     model: crf.Crf
+    places: re.Pattern
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         found = [[] for _ in texts]
-        for passages in _in_batches(texts):
+        for passages in _in_batches(texts, self.places):
             tokens = [token for _, passage in passages for token in passage]
             lengths = np.array([len(passage) for _, passage in passages])
             owners = np.repeat([number for number, _ in passages], lengths)
@@ -81,7 +86,9 @@ def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> Tagger:
     before, after = np.indices((2 * len(kinds) + 1,) * 2)
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
     sequences = [(_numbered(t, numbers), _tags(t, spans, kinds)) for t, spans in labelled]
-    return Tagger(kinds, numbers, crf.fit(sequences, len(numbers) + 1, allowed))
+    stand_out = all(_stands_out(text, span) for text, spans in rows for span in spans or [])
+    model = crf.fit(sequences, len(numbers) + 1, allowed)
+    return Tagger(kinds, numbers, model, _CONSPICUOUS if stand_out else _ANY_WORD)
 
 
 def find_personal_data(
@@ -151,10 +158,17 @@ def _redact(text: str | None, spans: list[Span]) -> str | None:
     return "".join(parts) + text[done:] if spans else text
 
 
-def _passages(text: str) -> Iterator[list[re.Match]]:
-    """The tokens around conspicuous places, whole words only, with overlapping contexts joined."""
+def _stands_out(text: str, span: Row) -> bool:
+    """Whether all tokens of a labelled span lie near conspicuous places."""
+    near = {token.start() for passage in _passages(text, _CONSPICUOUS) for token in passage}
+    far = (token for token in _TOKEN.finditer(text) if token.start() not in near)
+    return not any(token.start() < span["end"] and token.end() > span["start"] for token in far)
+
+
+def _passages(text: str, places: re.Pattern) -> Iterator[list[re.Match]]:
+    """The tokens around these ``places``, whole words only, with overlapping contexts joined."""
     start = end = 0
-    for place in _CONSPICUOUS.finditer(text):
+    for place in places.finditer(text):
         wanted = place.start() - _CONTEXT_CHARACTERS
         if wanted > end:
             if end:
@@ -165,10 +179,12 @@ def _passages(text: str) -> Iterator[list[re.Match]]:
         yield list(_TOKEN.finditer(text, start, end))
 
 
-def _in_batches(texts: Sequence[str]) -> Iterator[list[tuple[int, list[re.Match]]]]:
+def _in_batches(
+    texts: Sequence[str], places: re.Pattern
+) -> Iterator[list[tuple[int, list[re.Match]]]]:
     batch, size = [], 0
     for number, text in enumerate(texts):
-        for passage in _passages(text):
+        for passage in _passages(text, places):
             batch.append((number, passage))
             size += len(passage)
             if size >= _TOKENS_AT_ONCE:

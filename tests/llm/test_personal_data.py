@@ -115,6 +115,22 @@ def test_spans_count_code_points_and_may_overlap(spark, tagger):
     assert redact_personal_data(documents(spark, rows[:1]), tagger).first().text == "😀 [EMAIL]"
 
 
+def test_a_kind_that_looks_like_plain_prose_is_found_anywhere(spark):
+    rows = []
+    for seed in range(300):
+        before = f"{prose(4, seed)} treated for "
+        span = {"kind": "illness", "start": len(before), "end": len(before) + len("gout")}
+        rows += [(f"{before}gout {prose(3, 300 + seed)}", [span]), (prose(9, seed), [])]
+    before = f"{prose(2000, 999)} treated for "
+    taught = train_tagger(small_frame(spark, rows, SCHEMA))
+    found = taught.spans([f"{before}gout {prose(9, 998)}", "", " "])
+    assert found == [[("illness", len(before), len(before) + len("gout"), True)], [], []]
+
+
+def test_the_starter_examples_need_no_decoding_of_plain_prose(tagger):
+    assert not tagger.places.search(prose(100, 0))
+
+
 def test_empty_tables_and_useless_examples(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).collect() == []
     odd = [(None, None), ("", []), ("a 1", None), ("b 2", [{"kind": None, "start": 0, "end": 1}])]

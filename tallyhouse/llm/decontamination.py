@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.rows import document_key, join_side
+from tallyhouse.llm.rows import broadcast_if_few, document_key, join_side
 from tallyhouse.operators.relational import lookup
+from tallyhouse.session import materialize
 
 # Units of money, proportion, length, mass, volume and time. Plurals in -s are implied.
 UNITS = tuple(
@@ -32,6 +33,8 @@ NUMBER_WORDS = tuple(
 )
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}]"
 _NUMBER, _NAME, _UNIT = _SLOTS = (1, 2, 3)
+# The Bloom filter has at most this many 64-bit words, of which a template sets four bits in one.
+_SIEVE_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ def _matches(
     documents: DataFrame, benchmark: DataFrame, matching: Matching, id_column: str, text_column: str
 ) -> DataFrame:
     """One row for each document ``key`` and each item that it holds."""
-    index = join_side(_index(benchmark, matching))
+    index = materialize(_index(benchmark, matching).hint("rebalance"))
     templates = join_side(index.select("template_hash", "specific").distinct())
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
 
@@ -111,13 +114,29 @@ def _matches(
         _tokenize(texts, matching).withColumn("width", F.explode(F.lit(widths))), matching
     )
     hits = (
-        windows.join(templates, "template_hash")
-        .select("key", "start", _window_of("values").alias("filled"), _match_hash())
-        .join(index, "match_hash")
+        _sieve(windows, index)
+        .select("key", "start", "template_hash", _window_values().alias("filled"))
+        .join(templates, "template_hash")
+        .select("key", "start", "filled", _match_hash(F.col("filled")))
+        .join(broadcast_if_few(index), "match_hash")
     )
     return _judge(hits, matching)
 
 
+def _sieve(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass a blocked Bloom filter of the items' templates, as all that match do.
+
+    The filter's size is bounded, so it is broadcast even if the benchmark cannot be. Then only the
+    windows that pass are shuffled, and not one row for every token of the corpus.
+    """
+    word = F.pmod(F.shiftright("template_hash", 24), F.lit(_SIEVE_WORDS))
+    bits = (f"shiftleft(1L, int(shiftright(template_hash, {low}) & 63))" for low in (0, 6, 12, 18))
+    mask = F.expr(" | ".join(bits))
+    sieve = index.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(sieve), passes).drop("word", "bits")
+
+
 def _tokenize(texts: DataFrame, matching: Matching) -> DataFrame:
     """Replace ``text`` by its hashed tokens, as ``values`` and with slots as ``template``."""
     units = [F.xxhash64(F.lit(unit + ending)) for unit in matching.units for ending in ("", "s")]
@@ -156,13 +175,14 @@ def _windows(tokenized: DataFrame, matching: Matching) -> DataFrame:
     return tokenized.withColumn("start", starts).withColumn("template_hash", F.xxhash64(*tokens))
 
 
-def _window_of(tokens: str) -> Column:
-    return F.slice(tokens, F.col("start") + 1, F.col("width"))
+def _window_values() -> Column:
+    """Cut these out before any shuffle, or each window would take its whole text along."""
+    return F.slice("values", F.col("start") + 1, F.col("width"))
 
 
-def _match_hash() -> Column:
+def _match_hash(values: Column) -> Column:
     """A window that is mostly slots would fit any table or headline, so its values must agree."""
-    literal = F.xxhash64(_window_of("values"))
+    literal = F.xxhash64(values)
     return F.when(F.col("specific"), F.col("template_hash")).otherwise(literal).alias("match_hash")
 
 
@@ -194,10 +214,10 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
             F.col("start").alias("item_start"),
             "width",
             "slots",
-            _window_of("values").alias("original"),
+            _window_values().alias("original"),
             "template_hash",
             "specific",
-            _match_hash(),
+            _match_hash(_window_values()),
         )
     )
 

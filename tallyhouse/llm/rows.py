@@ -26,7 +26,10 @@ def join_side(narrow_rows: DataFrame) -> DataFrame:
     Spark would find out their size only after it has begun to shuffle the texts on the other side
     of the join. Beyond ``BROADCAST_ROWS`` the join is an ordinary one, with the same result.
     """
-    stored = materialize(narrow_rows.hint("rebalance"))
+    return broadcast_if_few(materialize(narrow_rows.hint("rebalance")))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 

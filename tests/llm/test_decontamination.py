@@ -70,6 +70,20 @@ def test_only_contaminated_texts_go_even_under_a_shared_id(spark, items, monkeyp
     assert rows_of(kept.select("doc_id", "text")) == [(None, None), (1, "clean")]
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_no_text(
+    spark, items, found, settings, monkeypatch
+):
+    monkeypatch.setattr("tallyhouse.llm.rows.BROADCAST_ROWS", 0)
+    # So small a filter lets nearly every window through.
+    monkeypatch.setattr("tallyhouse.llm.decontamination._SIEVE_WORDS", 1)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = find_contamination(documents(spark, [*ROWS, ROWS[0], (None, ORIGINAL)]), items)
+        shuffled = " ".join(re.findall(r"\) Exchange\s+Input.*", plan(result)))
+        assert "filled#" in shuffled
+        assert not re.search(r"\b(text|values|template)#", shuffled)
+        assert sorted(map(str, result.collect())) == sorted(map(str, found))
+
+
 def test_empty_tables(spark, items):
     assert find_contamination(documents(spark, []), items).collect() == []
     unchecked = find_contamination(documents(spark, ROWS[:1]), items.limit(0))

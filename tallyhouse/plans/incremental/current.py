@@ -62,17 +62,32 @@ def current_lines(tables: RawTables) -> DataFrame:
     return latest_lines(tables.business(TRANSACTION_LINE.name))
 
 
-def join_headers(
-    tables: RawTables, lines: DataFrame, headers: DataFrame, how: str, huge: dict | None = None
+def huge_transactions(tables: RawTables) -> dict:
+    """The transactions with too many line rows for one task, each with its number of salts."""
+    return hot_values(tables.raw(TRANSACTION_LINE.name), "transaction_nsid")
+
+
+def join_headers(lines: DataFrame, headers: DataFrame, how: str, huge: dict) -> DataFrame:
+    """Join lines to their headers, spreading out the ``huge`` transactions."""
+    transaction, line = TRANSACTION_LINE.key
+    return salted_lookup(lines, headers, transaction, how, huge, spread_by=line)
+
+
+def current_lines_with(
+    tables: RawTables, headers: DataFrame, how: str, huge: dict | None = None
 ) -> DataFrame:
-    """Join lines of ``tables`` to their headers, spreading out the ``huge`` transactions.
+    """The current lines joined to their ``headers``. Pass ``huge_transactions`` if they are known.
 
-    Unless the caller knows these already, the lines' ids are counted to find them.
+    Where none is huge, one shuffle and one sort by transaction serve both to pick the current
+    versions and to join them. Otherwise versions are reduced before they are shuffled, and the
+    join is salted. The rows are the same either way.
     """
-    transaction, line = TRANSACTION_LINE.key
     if huge is None:
-        huge = hot_values(tables.raw(TRANSACTION_LINE.name), transaction)
-    return salted_lookup(lines, headers, transaction, how, huge, spread_by=line)
+        huge = huge_transactions(tables)
+    if huge:
+        return join_headers(current_lines(tables), headers, how, huge)
+    keyed = without_nulls(tables.business(TRANSACTION_LINE.name), *TRANSACTION_LINE.key)
+    return latest_lines(keyed.repartition(*TRANSACTION.key)).join(headers, [*TRANSACTION.key], how)
 
 
 def _latest(

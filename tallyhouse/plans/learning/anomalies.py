@@ -9,7 +9,7 @@ from tallyhouse.functions.calendar import month_start
 from tallyhouse.model.sales import TRANSACTION_LINE
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.relational import lookup
-from tallyhouse.plans.incremental.current import current_lines, join_headers, latest_versions
+from tallyhouse.plans.incremental.current import current_lines_with, latest_versions
 from tallyhouse.plans.io import open_tables
 from tallyhouse.plans.marts.dimensions import one_row_per_id
 from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
@@ -58,7 +58,7 @@ _QUARTILE_SPAN = 1.349
 def measure_lines(tables: RawTables) -> DataFrame:
     """Each current line's signals and the columns that define its peers; null where unknown."""
     headers = latest_versions(tables.business("transaction"))
-    lines = join_headers(tables, current_lines(tables), headers, "left")
+    lines = current_lines_with(tables, headers, "left")
     lines = lookup(lines, one_row_per_id(tables, "item"), ["item_nsid"])
     rates = monthly_rates(tables.staged("fx_avg_rate"))
     lines = with_usd_rate(lines, rates, "foreign_currency", month_start("transaction_date"))

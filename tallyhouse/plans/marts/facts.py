@@ -7,9 +7,9 @@ from tallyhouse.functions.calendar import month_label, month_start
 from tallyhouse.functions.money import convert
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.model.sales import TRANSACTION_LINE
-from tallyhouse.operators.relational import lookup, union_all, without_nulls
+from tallyhouse.operators.relational import lookup, sum_or_zero, union_all, without_nulls
 from tallyhouse.operators.salting import hot_keys_among
-from tallyhouse.plans.incremental.current import current_lines, join_headers, live_transactions
+from tallyhouse.plans.incremental.current import current_lines_with, live_transactions
 from tallyhouse.plans.io import open_tables, store
 from tallyhouse.plans.marts.dimensions import code_leads, items, one_row_per_id
 from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
@@ -52,9 +52,8 @@ def sales_lines(tables: RawTables, huge: dict | None = None) -> DataFrame:
     """
     customers = one_row_per_id(tables, "customer")
     headers = lookup(live_transactions(tables), customers, ["customer_nsid"])
-    lines = lookup(current_lines(tables), items(tables), ["item_nsid"])
-    joined = join_headers(tables, lines, with_subsidiary_rate(headers, tables), "inner", huge)
-    return with_amounts(joined).select(*SALES_COLUMNS)
+    lines = current_lines_with(tables, with_subsidiary_rate(headers, tables), "inner", huge)
+    return with_amounts(lookup(lines, items(tables), ["item_nsid"])).select(*SALES_COLUMNS)
 
 
 def with_subsidiary_rate(headers: DataFrame, tables: RawTables) -> DataFrame:
@@ -98,7 +97,7 @@ def budget_lines(tables: RawTables) -> DataFrame:
 
 def store_sales(tables: RawTables, output: str | None) -> VersionedTable:
     """Publish the sales fact, if it has exactly one row per live line as counted from the keys."""
-    by_month, (live_lines, huge) = month_label("transaction_date"), _line_census(tables)
+    by_month, (live_lines, huge) = month_label("transaction_date"), line_census(tables)
     return store(sales_lines(tables, huge), output, "sales_fact", by_month, live_lines)
 
 
@@ -112,18 +111,20 @@ def budget_fact(spark: SparkSession, source: str, output: str | None = None) ->
     return store(budget_lines(open_tables(spark, source)), output, "budget_fact").read()
 
 
-def _line_census(tables: RawTables) -> tuple[int, dict]:
+def line_census(tables: RawTables) -> tuple[int, dict]:
     """The number of rows that the fact must have, and the huge transactions, from ids alone."""
     key, lines = TRANSACTION_LINE.key, tables.raw(TRANSACTION_LINE.name)
     mentions = {
-        "line": without_nulls(lines, *key).select(*key).distinct(),
-        "header": tables.raw("transaction"),
-        "notice": tables.raw("deleted_records"),
+        "line": (without_nulls(lines, *key).groupBy(*key).count(), F.col("count")),
+        "header": (tables.raw("transaction"), F.lit(1)),
+        "notice": (tables.raw("deleted_records"), F.lit(1)),
     }
     stacked = union_all(
-        rows.select("transaction_nsid", F.lit(1).alias(kind)) for kind, rows in mentions.items()
+        rows.select("transaction_nsid", n.alias(kind)) for kind, (rows, n) in mentions.items()
+    )
+    counts = stacked.groupBy("transaction_nsid").agg(
+        *(F.count(kind).alias(kind) for kind in mentions), sum_or_zero("line").alias("versions")
     )
-    counts = stacked.groupBy("transaction_nsid").agg(*(F.count(k).alias(k) for k in mentions))
     live = F.when((F.col("header") > 0) & (F.col("notice") == 0), F.col("line"))
-    huge, live_lines = hot_keys_among(counts, "transaction_nsid", "line", live)
+    huge, live_lines = hot_keys_among(counts, "transaction_nsid", "versions", live)
     return live_lines, huge

@@ -26,7 +26,7 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = open_tables(spark, source)
     headers = with_subsidiary_rate(current.transaction_states(tables), tables)
-    lines = current.join_headers(tables, current.current_lines(tables), headers, "left")
+    lines = current.current_lines_with(tables, headers, "left")
     outcome = (
         F.when(F.col("is_deleted"), "deleted")
         .when(F.isnull("is_deleted"), "no_header")
@@ -84,7 +84,8 @@ def month_close_restatement(spark: SparkSession, source: str, days_to_close: int
         .where(as_of.between(F.col("since"), F.least("through", "last_seen")))
         .drop("since", "through")
     )
-    joined = current.join_headers(tables, lines, with_subsidiary_rate(views, tables), "inner")
+    huge = current.huge_transactions(tables)
+    joined = current.join_headers(lines, with_subsidiary_rate(views, tables), "inner", huge)
     seen = with_amounts(joined.where(as_of.between(F.col("since"), F.col("through"))))
     month = month_start("transaction_date").alias("month_start")
     per_line = (

@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.plans.incremental.current import huge_transactions
+from tallyhouse.plans.io import open_tables
+from tallyhouse.plans.marts.facts import line_census
 from tests.made_up import write_tables
 
 LINES = 60_000
@@ -95,3 +98,12 @@ def test_no_task_reads_half_of_a_hot_key(spark, settings, skewed_tables, tmp_pat
     stages = shuffled_rows_by_stage(tmp_path / "log").values()
     assert max(map(sum, stages)) >= LINES / 3
     assert max(map(max, stages)) < LINES / 6
+
+
+def test_many_versions_of_one_line_make_its_transaction_huge(spark, tmp_path):
+    ids = [*range(200), *[7] * 100]
+    lines = [{"transaction_nsid": n, "transaction_line_nsid": 1} for n in ids]
+    headers = [{"transaction_nsid": n} for n in range(150)]
+    tables = open_tables(spark, write_tables(tmp_path, transaction=headers, transactionline=lines))
+    assert huge_transactions(tables) == {7: 6}
+    assert line_census(tables) == (150, {7: 6})

@@ -9,8 +9,10 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.model import SALES
 from tallyhouse.operators.records import typed_records
 from tallyhouse.operators.similarity import near_pairs
+from tallyhouse.plans.incremental.current import current_lines_with
+from tallyhouse.plans.io import open_tables
 from tallyhouse.sources.archive import Archive
-from tests.comparing import plan
+from tests.comparing import plan, rows_of
 
 JOBS = all_jobs()
 
@@ -47,6 +49,16 @@ def test_a_report_reads_only_the_dimensions_it_uses(spark, sample_tables):
     assert not re.search("raw_item|raw_customer", text)
 
 
+def test_lines_meet_their_headers_in_one_shuffle_and_one_sort(spark, awkward_tables, as_if_large):
+    tables = open_tables(spark, awkward_tables)
+    headers = tables.raw("transaction").select("transaction_nsid").distinct()
+    plain, salted = (current_lines_with(tables, headers, "inner", huge) for huge in ({}, {1: 3}))
+    steps = plan(plain, "simple")
+    # The other shuffle and sort are those of the headers.
+    assert (steps.count("Exchange "), steps.count("Sort [")) == (2, 2)
+    assert rows_of(plain.select(salted.columns)) == rows_of(salted)
+
+
 @pytest.mark.parametrize("job", ["top_customers", "audit_sample"])
 def test_leaders_are_picked_before_the_shuffle(spark, sample_tables, job):
     assert re.search("WindowGroupLimit.*Partial", plan(JOBS[job](spark, sample_tables), "simple"))

@@ -4,7 +4,8 @@ A batch of sequences lies end to end in one array. The recursions take one step
 once, so nothing is padded and one long sequence costs only its own length.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -13,6 +14,7 @@ from tallyhouse.llm.batches import bounds_of, ranges
 # A token's tag depends on the attributes of the tokens at these distances.
 REACH = (-3, -2, -1, 0, 1, 2)
 FORBIDDEN = -1e4
+_ROUNDING = 0.01
 
 
 class Sequences:
@@ -23,10 +25,8 @@ class Sequences:
 
     def __init__(self, attributes: np.ndarray, lengths: np.ndarray):
         bounds = bounds_of(lengths)
-        self.firsts, self.lasts = bounds[:-1], bounds[1:] - 1
+        self.lengths, self.firsts, self.lasts = lengths, bounds[:-1], bounds[1:] - 1
         position, length = ranges(0 * lengths, lengths), np.repeat(lengths, lengths)
-        by_position = np.argsort(position, kind="stable")
-        self.later_steps = np.split(by_position, np.bincount(position).cumsum())[1:-1]
         self.features = np.concatenate(
             [
                 np.roll(attributes.T, -distance, axis=1)
@@ -37,6 +37,16 @@ class Sequences:
             ]
         )
 
+    @cached_property
+    def later_steps(self) -> list[np.ndarray]:
+        return _later_steps(self.lengths)
+
+
+def _later_steps(lengths: np.ndarray) -> list[np.ndarray]:
+    """The second tokens of all sequences, then the third ones, and so on."""
+    position = ranges(0 * lengths, lengths)
+    return np.split(np.argsort(position, kind="stable"), np.bincount(position).cumsum())[1:-1]
+
 
 @dataclass(frozen=True)
 class Crf:
@@ -48,19 +58,52 @@ class Crf:
     openings: np.ndarray
 
     def emissions(self, batch: Sequences) -> np.ndarray:
-        scores = sum((self.weights[features] for features in batch.features), self.bias)
+        scores = np.tile(self.bias, (batch.features.shape[1], 1))
+        for features in batch.features:
+            scores += self.weights.take(features, axis=0)
         scores[batch.firsts] += self.openings
         return scores
 
+    def combined(self, rows: np.ndarray) -> "Crf":
+        """The same model for tokens whose one attribute n + 1 stands for all in ``rows[n]``."""
+        by_attribute = self.weights.reshape(-1, len(REACH), len(self.bias))
+        weights = by_attribute[np.pad(rows, ((1, 0), (0, 0)))].sum(axis=1)
+        return replace(self, weights=weights.reshape(-1, len(self.bias)))
+
     def decode(self, batch: Sequences) -> np.ndarray:
-        """Each token's tag in the best tagging of its sequence, by Viterbi. Lower tags win ties."""
-        best = self.emissions(batch)
-        for step in batch.later_steps:
+        """Each token's tag in the best tagging of its sequence, by Viterbi. Lower tags win ties.
+
+        Tokens whose scores prove tag 0 cut a sequence into stretches that are decoded apart.
+        """
+        scores = self.emissions(batch)
+        decoded, places = np.zeros(len(scores), np.int64), self._undecided(scores)
+        opens, closes = np.isin(places, batch.firsts), np.isin(places, batch.lasts)
+        begins = opens | (np.diff(places, prepend=-2) > 1)
+        steps = _later_steps(np.diff(np.flatnonzero(begins), append=len(places)))
+        best = scores[places]
+        best[begins & ~opens] += self.transitions[0]
+        best[np.roll(begins, -1) & ~closes] += self.transitions[:, 0]
+        for step in steps:
             best[step] += (best[step - 1, :, None] + self.transitions).max(axis=1)
         tags = best.argmax(axis=1)
-        for step in reversed(batch.later_steps):
+        for step in reversed(steps):
             tags[step - 1] = (best[step - 1] + self.transitions.T[tags[step]]).argmax(axis=1)
-        return tags
+        decoded[places] = tags
+        return decoded
+
+    def _undecided(self, scores: np.ndarray) -> np.ndarray:
+        """The tokens that can have a tag other than 0 in a best tagging.
+
+        A run of such tags scores no less than tag 0 in its place. So a token has tag 0 if every
+        run through it loses, even with the best tag and the best transition at each step.
+        """
+        moves = np.maximum(self.transitions - self.transitions[0, 0], 0)
+        gains = np.full(len(scores), FORBIDDEN, scores.dtype)
+        for tag in range(1, len(moves)):
+            np.maximum(gains, scores[:, tag] + moves[:, tag].max(), out=gains)
+        totals = np.concatenate([[0], np.cumsum(gains - scores[:, 0], dtype=np.float64)])
+        most = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        return np.flatnonzero(most + moves[:, 0].max() >= -_ROUNDING)
 
     def expectations(self, batch: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """Each token's chance of each tag, and the expected number of each transition."""

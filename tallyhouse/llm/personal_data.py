@@ -2,70 +2,72 @@
 
 The tagger is a conditional random field that learns from a small labelled table. It adds what no
 form proves, such as names, addresses, local phone numbers and credentials.
-
-Personal data usually lies near something that plain prose lacks: a digit, an at sign or a capital
-letter inside a sentence. If every labelled span does, all other tokens are fixed to the outside
-tag, so a text's chain falls apart into short passages. Otherwise every token is decoded.
+It scores every token, and finds the best tagging of the whole text.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import crf
+from tallyhouse.llm.batches import Words, bounds_of, code_points, ranges
 from tallyhouse.llm.identifiers import KINDS, Span, identifier_spans, is_card
 from tallyhouse.llm.workers import prepare_workers
 
 _TOKEN = re.compile(r"(?:Mrs?|Ms|Dr)\.|[(\[](?:at|dot)[)\]]|\w++(?:[-.@/]\w++)*+|\S")
-_SPACE = re.compile(r"\s|\Z")
-_CONSPICUOUS = re.compile(
-    r"""[0-9@=(\[A-ZÀ-ÖØ-Þ]
-    (?: (?<=[0-9@=]) | (?<=[(\[])at[)\]] | (?<![(\[])
-        (?: (?<=[^.!?\s]\ .)[^\WA-Z] | (?<=[MD][rs]\.\ .) | (?<=Mrs\.\ .) | [A-Z]{19} ) )\S*""",
-    re.VERBOSE,
-)
-_ANY_WORD = re.compile(r"\S+")
-_CONTEXT_CHARACTERS = 40
+_TOKEN_OR_SPACE = re.compile(f" |{_TOKEN.pattern}")
 _TOKENS_AT_ONCE = 20_000
 # A word must be this frequent among the examples to be more than its shape.
 _MIN_WORD_COUNT = 4
 _LENGTH_STEPS = (1, 2, 3, 4, 7, 12, 17, 24)
+# Of a long token only the beginning can recur, as in the prefix of a key.
+_LONG_TOKEN, _PREFIX = 16, 4
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """Tag 0 is outside; tag 2k + 1 begins a span of ``kinds[k]``, and tag 2k + 2 continues it.
-
-    Spans can lie only around the matches of ``places``.
-    """
+    """Tag 0 is outside; tag 2k + 1 begins a span of ``kinds[k]``, and tag 2k + 2 continues it."""
 
     kinds: list[str]
     attribute_numbers: dict[str, int]
     model: crf.Crf
-    places: re.Pattern
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         found = [[] for _ in texts]
-        for passages in _in_batches(texts, self.places):
-            tokens = [token for _, passage in passages for token in passage]
-            lengths = np.array([len(passage) for _, passage in passages])
-            owners = np.repeat([number for number, _ in passages], lengths)
-            attributes = _numbered(tokens, self.attribute_numbers)
-            tags = self.model.decode(crf.Sequences(attributes, lengths))
-            for place in np.flatnonzero(tags):
-                kind, continues = divmod(tags[place] - 1, 2)
-                spans = found[owners[place]]
-                start = spans.pop().start if continues else tokens[place].start()
-                spans.append(Span(self.kinds[kind], start, tokens[place].end(), learned=True))
+        words = Words.of(pa.array(texts, pa.string()))
+        tokens, per_word = _tokens(words.distinct)
+        if not len(tokens):
+            return found
+        rows, row_ids = _attribute_rows(tokens, self.attribute_numbers)
+        model, firsts = self.model.combined(rows), bounds_of(per_word)
+        lengths = words.sum_by_text(per_word)
+        for batch in _in_batches(lengths):
+            ids = words.ids[words.bounds[batch[0]] : words.bounds[batch[-1] + 1]]
+            attributes = row_ids[ranges(firsts[ids], per_word[ids]), None] + 1
+            sequences = crf.Sequences(attributes, lengths[batch])
+            decoded = np.split(model.decode(sequences), sequences.firsts[1:])
+            for number, tags in zip(batch, decoded, strict=True):
+                if tags.any():
+                    found[number] = self._tagged_spans(texts[number], tags)
         return found
 
+    def _tagged_spans(self, text: str, tags: np.ndarray) -> list[Span]:
+        spans = []
+        for token, tag in zip(_TOKEN.finditer(text), tags.tolist(), strict=True):
+            if tag:
+                kind, continues = divmod(tag - 1, 2)
+                start = spans.pop().start if continues else token.start()
+                spans.append(Span(self.kinds[kind], start, token.end(), learned=True))
+        return spans
+
 
 def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> Tagger:
     """Learn from at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end).
@@ -86,9 +88,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 10_000) -> Tagger:
     before, after = np.indices((2 * len(kinds) + 1,) * 2)
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
     sequences = [(_numbered(t, numbers), _tags(t, spans, kinds)) for t, spans in labelled]
-    stand_out = all(_stands_out(text, span) for text, spans in rows for span in spans or [])
-    model = crf.fit(sequences, len(numbers) + 1, allowed)
-    return Tagger(kinds, numbers, model, _CONSPICUOUS if stand_out else _ANY_WORD)
+    return Tagger(kinds, numbers, crf.fit(sequences, len(numbers) + 1, allowed))
 
 
 def find_personal_data(
@@ -158,57 +158,40 @@ def _redact(text: str | None, spans: list[Span]) -> str | None:
     return "".join(parts) + text[done:] if spans else text
 
 
-def _stands_out(text: str, span: Row) -> bool:
-    """Whether all tokens of a labelled span lie near conspicuous places."""
-    near = {token.start() for passage in _passages(text, _CONSPICUOUS) for token in passage}
-    far = (token for token in _TOKEN.finditer(text) if token.start() not in near)
-    return not any(token.start() < span["end"] and token.end() > span["start"] for token in far)
-
-
-def _passages(text: str, places: re.Pattern) -> Iterator[list[re.Match]]:
-    """The tokens around these ``places``, whole words only, with overlapping contexts joined."""
-    start = end = 0
-    for place in places.finditer(text):
-        wanted = place.start() - _CONTEXT_CHARACTERS
-        if wanted > end:
-            if end:
-                yield list(_TOKEN.finditer(text, start, end))
-            start = max(end, text.rfind(" ", end, wanted), text.rfind("\n", end, wanted))
-        end = _SPACE.search(text, max(end, place.end() + _CONTEXT_CHARACTERS)).start()
-    if end:
-        yield list(_TOKEN.finditer(text, start, end))
-
-
-def _in_batches(
-    texts: Sequence[str], places: re.Pattern
-) -> Iterator[list[tuple[int, list[re.Match]]]]:
-    batch, size = [], 0
-    for number, text in enumerate(texts):
-        for passage in _passages(text, places):
-            batch.append((number, passage))
-            size += len(passage)
-            if size >= _TOKENS_AT_ONCE:
-                yield batch
-                batch, size = [], 0
-    if batch:
-        yield batch
+def _tokens(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all words end to end, and how many each word has."""
+    joined = " ".join([*words.to_numpy(zero_copy_only=False), ""])
+    found = pa.array(_TOKEN_OR_SPACE.findall(joined), pa.string())
+    ends = pc.equal(found, " ").to_numpy(zero_copy_only=False)
+    return found.filter(~ends), np.diff(np.flatnonzero(ends), prepend=-1) - 1
+
+
+def _in_batches(lengths: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the texts that have tokens. No text is cut, so a long one fills its batch."""
+    numbers = np.flatnonzero(lengths)
+    batches = bounds_of(lengths)[numbers] // _TOKENS_AT_ONCE
+    return np.split(numbers, np.flatnonzero(np.diff(batches)) + 1)
 
 
-@lru_cache(maxsize=2**15)
 def _attributes(token: str) -> tuple[str, ...]:
     """The word, its shape (``Xx-00``), the shape without repeats, and its mix and length."""
     # The fixed form misses a card number that runs on into a neighbouring number.
     if len(token) > 13 and token.replace("-", "").isdigit() and is_card(token):
         return "word <card>", "shape <card>", "brief <card>", "mix <card>"
-    shape = "".join(
-        "0" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in token
-    )
+    word = token.lower() if len(token) < _LONG_TOKEN else token[:_PREFIX]
+    return f"word {word}", *_shape_attributes("".join(map(_shape, token)))
+
+
+def _shape(c: str) -> str:
+    return "0" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c
+
+
+@lru_cache(maxsize=2**15)
+def _shape_attributes(shape: str) -> tuple[str, ...]:
     brief = re.sub(r"(.)\1+", r"\1", shape)
     mix = "".join(sorted(set(brief)))
-    length = sum(len(token) > step for step in _LENGTH_STEPS)
-    # Of a long token only the beginning can recur, as in the prefix of a key.
-    word = token.lower() if len(token) < 16 else token[:4]
-    return f"word {word}", f"shape {shape[:14]}", f"brief {brief[:8]}", f"mix {mix} {length}"
+    length = sum(len(shape) > step for step in _LENGTH_STEPS)
+    return f"shape {shape[:14]}", f"brief {brief[:8]}", f"mix {mix} {length}"
 
 
 def _numbered(tokens: list[re.Match], numbers: dict[str, int]) -> np.ndarray:
@@ -216,6 +199,37 @@ def _numbered(tokens: list[re.Match], numbers: dict[str, int]) -> np.ndarray:
     return np.array(flat, np.int32).reshape(len(tokens), -1)
 
 
+def _attribute_rows(tokens: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of attribute numbers, and each token's row.
+
+    Tokens of one shape share a row, unless they are known words or could be card numbers.
+    """
+
+    def spelled(characters: np.ndarray) -> str:
+        return characters.tobytes().decode("utf-32-le")
+
+    def apart(joined: str) -> pa.Array:
+        return pc.split_pattern(pa.array([joined]), " ").flatten()[:-1]
+
+    characters, bounds = code_points(tokens)
+    table, lengths = np.zeros(characters.max() + 1, np.uint32), np.diff(bounds) - 1
+    table[characters] = 1
+    table[table > 0] = [ord(_shape(chr(character))) for character in np.flatnonzero(table)]
+    shapes, lowered = apart(spelled(table[characters])), apart(spelled(characters).lower())
+    words = pc.if_else(lengths < _LONG_TOKEN, lowered, pc.utf8_slice_codeunits(tokens, 0, _PREFIX))
+    known = [name.removeprefix("word ") for name in numbers if name.startswith("word ")]
+    special = pc.or_(
+        pc.is_in(words, pa.array(known, pa.string())),
+        pc.and_(pa.array(lengths > 13), pc.starts_with(shapes, "0")),
+    )
+    keys = pc.binary_join_element_wise(shapes, pc.if_else(special, tokens, ""), " ")
+    row_ids = keys.dictionary_encode().indices.to_numpy()
+    examples = np.empty(row_ids.max() + 1, np.int64)
+    examples[row_ids] = np.arange(len(tokens))
+    named = map(_attributes, tokens.take(examples).to_pylist())
+    return np.array([[numbers.get(name, 0) for name in row] for row in named]), row_ids
+
+
 def _tags(tokens: list[re.Match], spans: list, kinds: list[str]) -> np.ndarray:
     tags = np.zeros(len(tokens), np.int64)
     starts, ends = np.array([token.span() for token in tokens]).T

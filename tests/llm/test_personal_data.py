@@ -68,6 +68,20 @@ def test_decoding_and_expectations_equal_a_sum_over_all_taggings():
     assert pairs == pytest.approx(0)
 
 
+@pytest.mark.parametrize("head_start", [2, 5, 8])
+def test_tokens_proven_to_be_outside_change_no_best_tagging(head_start):
+    draw, lengths = np.random.default_rng(head_start), np.array([6, 1, 3] * 100)
+    shapes = [(4 * len(crf.REACH), 3), (3, 3), 3]
+    model = crf.Crf(np.array([head_start, 0.0, 0.0]), *(draw.normal(size=s) for s in shapes))
+    batch = crf.Sequences(draw.integers(4, size=(lengths.sum(), 2)), lengths)
+    emissions, decoded = model.emissions(batch), model.decode(batch)
+    for first, length in zip(batch.firsts, lengths, strict=True):
+        paths, places = np.array(list(product(range(3), repeat=length))), first + np.arange(length)
+        moves = model.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        best = (emissions[places, paths].sum(1) + moves).argmax()
+        assert list(decoded[places]) == list(paths[best])
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     return train_tagger(starter_examples(spark))
@@ -127,8 +141,14 @@ def test_a_kind_that_looks_like_plain_prose_is_found_anywhere(spark):
     assert found == [[("illness", len(before), len(before) + len("gout"), True)], [], []]
 
 
-def test_the_starter_examples_need_no_decoding_of_plain_prose(tagger):
-    assert not tagger.places.search(prose(100, 0))
+@pytest.mark.parametrize(
+    ("lead", "name"),
+    [("my name is ", "Łukasz Żak"), ("signed by ", "Иван Петров"), ("so. Dr.\n", "Varnek")],
+)
+def test_names_are_found_in_any_script_and_after_any_white_space(tagger, lead, name):
+    before = f"{prose(200, 0)} {lead}"
+    found = tagger.spans([f"{before}{name} {prose(200, 1)}", prose(100, 0)])
+    assert found == [[("name", len(before), len(before) + len(name), True)], []]
 
 
 def test_empty_tables_and_useless_examples(spark, tagger):

@@ -3,18 +3,25 @@
 Text is read as lower-case words of letters and marks; anything else ends a word. A model predicts
 each letter, and the end, from the letters before it in the same word. Spark counts the n-grams of
 whole corpora, and a model is four sorted arrays that are searched by hash.
+
+No n-gram is given up for size. A model is cut into shards by the character before the predicted
+one, which an n-gram shares with all that it backs off to except the single letter. Executors
+estimate the shards, and workers map them from a file, so no process holds a whole model.
 """
 
 import sys
 import unicodedata
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, code_points
@@ -26,9 +33,12 @@ SPACE = ord(" ")
 # What is left for characters never seen is shared among this many.
 _ALPHABET = 2**12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-# Stands for the characters that a shortened context has lost. It is no letter, so no word holds it.
-_FORGOTTEN = "_"
-_FIRST_OF_CONTEXT = f"^({_FORGOTTEN}*+).(?=.)"
+_PIECE_BYTES = 2**16
+# In place of the fold that a model leaves out, if it counts them all.
+NO_FOLD = -1
+
+# The n-grams of one width: their sorted keys, their code points, and their counts.
+_Level = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @cache
@@ -93,25 +103,21 @@ class CharacterModel:
     @classmethod
     def estimate(cls, counts: pa.Table) -> "CharacterModel":
         """From rows of ``gram`` and ``count``, in which a gram may repeat."""
-        grams = np.array(counts["gram"].to_pylist(), f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        weights = counts["count"].to_numpy()
-        levels = []
-        for _ in range(ORDER):
-            keys = hash_rows(grams)
-            keys, first, merged = np.unique(keys, return_index=True, return_inverse=True)
-            grams, seen = grams[first], np.bincount(merged, weights)
-            whole = grams[:, 0] != ord(_FORGOTTEN)
-            levels.append((keys[whole], grams[whole], seen[whole]))
-            # A shorter gram counts once per character seen before it, or in full if none is known.
-            grams, weights = grams[:, 1:], np.where(whole, 1, seen)
+        levels = _levels(_grams_of(counts), counts["count"].to_numpy())
+        return cls.of_shard(levels, _tallies(levels))
 
+    @classmethod
+    def of_shard(cls, levels: list[_Level], tallies: np.ndarray) -> "CharacterModel":
+        """From a shard's own ``levels`` and the ``tallies`` summed over all shards."""
+        _, alphabet, uses = tallies[tallies[:, 0] == 1].T
         known, contexts = [], []
-        for keys, grams, seen in reversed(levels):
-            lower = 1 / _ALPHABET
+        for keys, grams, seen in [_merged(alphabet.astype(np.uint32)[:, None], uses), *levels[1:]]:
+            lower, once, twice = 1 / _ALPHABET, (seen == 1).sum(), (seen == 2).sum()
             if known:
                 lower_keys, lower_chances = known[-1]
                 lower = lower_chances[np.searchsorted(lower_keys, hash_rows(grams[:, 1:]))]
-            once, twice = (seen == 1).sum(), (seen == 2).sum()
+                rare = dict(tallies[tallies[:, 0] == grams.shape[1], 1:])
+                once, twice = rare[1], rare[2]
             discount = np.clip(once / max(once + 2 * twice, 1), 0.5, 0.95)
             context_keys, context = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
             total = np.bincount(context, seen)
@@ -134,6 +140,71 @@ class CharacterModel:
         return total
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """A model in a file of Spark's, with each shard's offset and numbers of grams and contexts.
+
+    A shard holds its keys once, and then their bits for each ``fold`` that may be left out.
+    """
+
+    file_name: str
+    fold: int
+    n_shards: int
+    shards: dict[int, tuple[int, int, int]]
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of each row's last character after the others."""
+        total, numbers = np.zeros(len(grams)), grams[:, -2] % self.n_shards
+        for number in np.flatnonzero(np.bincount(numbers)):
+            rows = np.flatnonzero(numbers == number)
+            total[rows] = self._shard(number).bits(grams.take(rows, axis=0))
+        return total
+
+    def _shard(self, number: int) -> CharacterModel:
+        # An empty shard would know only the single letters, and every other one knows those too.
+        offset, n_grams, n_contexts = self.shards.get(number) or min(self.shards.values())
+        size, path = n_grams + n_contexts, SparkFiles.get(self.file_name)
+        keys = np.asarray(np.memmap(path, np.uint64, "r", offset, size))
+        offset += _bits_offset(size, self.fold)
+        bits = np.asarray(np.memmap(path, np.float32, "r", offset, size))
+        return CharacterModel(keys[:n_grams], bits[:n_grams], keys[n_grams:], bits[n_grams:])
+
+
+Model = CharacterModel | StoredModel
+
+
+def _bits_offset(n_keys: int, fold: int) -> int:
+    return n_keys * (8 + 4 * (fold - NO_FOLD))
+
+
+def _grams_of(counts: pa.Table) -> np.ndarray:
+    return counts["gram"].to_numpy().astype(f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+
+
+def _merged(grams: np.ndarray, weights: np.ndarray | None = None) -> _Level:
+    keys, first, merged = np.unique(hash_rows(grams), return_index=True, return_inverse=True)
+    return keys, grams[first], np.bincount(merged, weights)
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray) -> list[_Level]:
+    """From single letters up. A shorter gram counts once per character seen before it."""
+    levels = [_merged(grams, counts)]
+    while len(levels) < ORDER:
+        levels.insert(0, _merged(levels[0][1][:, 1:]))
+    return levels
+
+
+def _tallies(levels: list[_Level]) -> np.ndarray:
+    """All that shards must know of each other, in rows whose last numbers add up across shards.
+
+    A row is (1, letter, its count), or (width, 1 or 2, how many grams have that count).
+    """
+    (_, alphabet, uses), *longer = levels
+    rows = [(1, letter, count) for letter, count in zip(alphabet[:, 0], uses, strict=True)]
+    rows += [(grams.shape[1], n, (seen == n).sum()) for _, grams, seen in longer for n in (1, 2)]
+    return np.array(rows, np.int64)
+
+
 def _sorted_bits(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, chances = map(np.concatenate, zip(*levels, strict=True))
     order = np.argsort(keys)
@@ -143,55 +214,136 @@ def _sorted_bits(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
 def _search(
     keys: np.ndarray, values: np.ndarray, grams: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``grams`` are among the sorted ``keys``, and the values of those."""
+    """Which of ``grams`` are among the sorted ``keys``, and their values. NaN means absent."""
     wanted = hash_rows(grams)
-    places = np.searchsorted(keys, wanted)
+    # In sorted order, one search reads the pages that the last one has just read.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
     found = places < len(keys)
     found[found] = keys[places[found]] == wanted[found]
+    found[found] = ~np.isnan(values[places[found]])
     return found, values[places[found]]
 
 
-def count_ngrams(texts: DataFrame, max_ngrams: int) -> pa.Table:
-    """Count all n-grams in ``text`` for each non-null string ``corpus``: (corpus, gram, count).
+def count_ngrams(texts: DataFrame, folds: int = 1) -> DataFrame:
+    """Count all n-grams in ``text`` for each non-null string ``corpus``: (corpus, gram, counts).
 
-    ``max_ngrams`` bounds the rows, and so the models, yet no occurrence is left out. Beyond it,
-    corpora with more than an equal share count their rarest contexts under shorter ones (Siivola,
-    Hirsimäki and Virpioja, 2007), if need be until only their alphabets are left.
+    There is one count for each of the ``folds`` that ``fold_of`` deals the texts into.
     """
     prepare_workers(texts.sparkSession)
-    schema = "corpus string, gram string, count long"
-    counts, rare_below = texts.select("corpus", "text").mapInArrow(_count_batches, schema), 2
-    while True:
-        counts = materialize(counts.groupBy("corpus", "gram").agg(F.sum("count").alias("count")))
-        if not (oversized := _oversized(counts, max_ngrams)):
-            return counts.toArrow()
-        counts, rare_below = _shorten_contexts(counts, oversized, rare_below), 3 * rare_below
-
+    names = [f"count_{fold}" for fold in range(folds)]
+    schema = ", ".join(["corpus string", "gram string", *(f"{name} long" for name in names)])
+    return (
+        texts.select("corpus", "text", fold_of("text", folds).alias("fold"))
+        .mapInArrow(partial(_count_batches, names), schema)
+        .groupBy("corpus", "gram")
+        .agg(F.array(*map(F.sum, names)).alias("counts"))
+    )
 
-def _oversized(counts: DataFrame, max_ngrams: int) -> list[str]:
-    """The corpora that must shrink for all to fit, and still can."""
-    has_context = F.bool_or(F.col("gram").rlike(_FIRST_OF_CONTEXT))
-    sizes = counts.groupBy("corpus").agg(F.count("*"), has_context).collect()
-    if sum(rows for _, rows, _ in sizes) <= max_ngrams:
-        return []
-    return [name for name, rows, shrinks in sizes if shrinks and rows * len(sizes) > max_ngrams]
 
+def fold_of(text_column: str, folds: int) -> Column:
+    """A text's fold, chosen by hash so that copies stay together."""
+    return F.pmod(F.xxhash64(text_column), F.lit(folds))
 
-def _shorten_contexts(counts: DataFrame, corpora: list[str], rare_below: int) -> DataFrame:
-    """Forget one more character of each rare context. A context has at most a row per letter."""
-    context = Window.partitionBy("corpus", F.substring("gram", 1, ORDER - 1))
-    rare = F.col("corpus").isin(corpora) & (F.sum("count").over(context) < rare_below)
-    shorter = F.regexp_replace("gram", _FIRST_OF_CONTEXT, f"$1{_FORGOTTEN}")
-    return counts.withColumn("gram", F.when(rare, shorter).otherwise(F.col("gram")))
 
+def learn_models(
+    texts: DataFrame, shard_ngrams: int, folds: int = 1
+) -> dict[str, dict[int, StoredModel]]:
+    """For each ``corpus`` with a letter, its models by the fold of ``text`` that they leave out.
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    That of all texts is under ``NO_FOLD``. A fold that holds the whole corpus has no model. Shards
+    average at most ``shard_ngrams`` n-grams, which has no bearing on any cost.
+    """
+    counts = materialize(count_ngrams(texts, folds))
+    sizes = dict(counts.groupBy("corpus").agg(F.ceil(F.count("*") / shard_ngrams)).collect())
+    if not sizes:
+        return {}
+    n_shards = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
+    shard = F.ascii(F.substring("gram", ORDER - 1, 1)) % n_shards[F.col("corpus")]
+    shards = counts.withColumn("shard", shard).groupBy("corpus", "shard")
+
+    tallies = (
+        shards.applyInArrow(_tally, "corpus string, fold long, width long, value long, count long")
+        .groupBy("corpus", "fold", "width", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+    shared = texts.sparkSession.sparkContext.broadcast(tallies.toArrow())
+    schema = "corpus string, fold long, shard long, grams long, contexts long, at long, data binary"
+    pieces = shards.applyInArrow(lambda counts: _estimate(counts, shared.value), schema)
+    return _store(materialize(pieces), sizes, folds)
+
+
+def _levels_by_fold(counts: pa.Table) -> Iterator[tuple[int, list[_Level]]]:
+    grams = _grams_of(counts)
+    by_fold = pc.list_flatten(counts["counts"]).to_numpy().reshape(len(grams), -1)
+    total = by_fold.sum(axis=1)
+    for fold, left_out in [(NO_FOLD, 0), *enumerate(by_fold.T)]:
+        if (rest := total - left_out).any():
+            yield fold, _levels(grams[rest > 0], rest[rest > 0])
+
+
+def _tally(counts: pa.Table) -> pa.Table:
+    corpus = counts["corpus"][0].as_py()
+    rows = [
+        {"corpus": corpus, "fold": fold, "width": width, "value": value, "count": count}
+        for fold, levels in _levels_by_fold(counts)
+        for width, value, count in _tallies(levels).tolist()
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def _estimate(counts: pa.Table, tallies: pa.Table) -> pa.Table:
+    """One shard of a corpus's models, laid out for ``StoredModel``, in small pieces."""
+    corpus, shard, rows = counts["corpus"][0].as_py(), counts["shard"][0].as_py(), []
+    for fold, levels in _levels_by_fold(counts):
+        own = tallies.filter((pc.field("corpus") == corpus) & (pc.field("fold") == fold))
+        own = np.column_stack([own[name].to_numpy() for name in ("width", "value", "count")])
+        model = CharacterModel.of_shard(levels, own)
+        if fold == NO_FOLD:
+            grams, contexts = model.gram_keys, model.context_keys
+        bits = np.full(len(grams) + len(contexts), np.nan, np.float32)
+        bits[np.searchsorted(grams, model.gram_keys)] = model.gram_bits
+        bits[len(grams) + np.searchsorted(contexts, model.context_keys)] = model.backoff_bits
+        start, data = _bits_offset(len(bits), fold), bits.tobytes()
+        if fold == NO_FOLD:
+            start, data = 0, b"".join([grams, contexts, data])
+        head = {"corpus": corpus, "fold": fold, "shard": shard}
+        head |= {"grams": len(grams), "contexts": len(contexts)}
+        for at in range(0, len(data), _PIECE_BYTES):
+            rows.append(head | {"at": start + at, "data": data[at : at + _PIECE_BYTES]})
+    return pa.Table.from_pylist(rows)
+
+
+def _store(
+    pieces: DataFrame, n_shards: dict[str, int], folds: int
+) -> dict[str, dict[int, StoredModel]]:
+    """Stream the pieces into a file that Spark sends to each executor and removes when it stops."""
+    name = f"character-models-{uuid.uuid4().hex}"
+    models, offsets, end = defaultdict(dict), {}, 0
+    with open(path := SparkFiles.get(name), "xb") as file:
+        for corpus, fold, shard, n_grams, n_contexts, at, data in pieces.toLocalIterator():
+            if (corpus, shard) not in offsets:
+                offsets[corpus, shard] = end
+                end += _bits_offset(n_grams + n_contexts, folds)
+                end += -end % 8
+            model = models[corpus].setdefault(fold, StoredModel(name, fold, n_shards[corpus], {}))
+            model.shards[shard] = offsets[corpus, shard], n_grams, n_contexts
+            file.seek(offsets[corpus, shard] + at)
+            file.write(data)
+    pieces.sparkSession.sparkContext.addFile(path)
+    return dict(sorted(models.items()))
+
+
+def _count_batches(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for corpus in batch["corpus"].unique():
-            words = Words.of(batch["text"].filter(pc.equal(batch["corpus"], corpus)))
+        for corpus in batch["corpus"].unique().drop_null():
+            rows = batch.filter(pc.equal(batch["corpus"], corpus))
+            words = Words.of(rows["text"])
             grams, gram_ids, word_ids = ngrams(words.distinct)
-            counts = np.bincount(gram_ids, np.bincount(words.ids)[word_ids]).astype(np.int64)
             spelled = pa.array(np.ascontiguousarray(grams).view(f"U{ORDER}").ravel(), pa.string())
-            yield pa.record_batch(
-                {"corpus": pa.repeat(corpus, len(counts)), "gram": spelled, "count": counts}
-            )
+            columns = {"corpus": pa.repeat(corpus, len(grams)), "gram": spelled}
+            folds = np.repeat(rows["fold"].to_numpy(), np.diff(words.bounds))
+            for fold, name in enumerate(names):
+                uses = np.bincount(words.ids[folds == fold], minlength=len(words.distinct))
+                columns[name] = np.bincount(gram_ids, uses[word_ids]).astype(np.int64)
+            yield pa.record_batch(columns)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import Words, code_points, ranges
-from tallyhouse.llm.character_model import ORDER, SPACE, CharacterModel, hash_rows, letters
+from tallyhouse.llm.character_model import ORDER, SPACE, Model, hash_rows, letters
 
 # Characters that are written for letters, with the letters that they may stand for.
 LOOKALIKES = {
@@ -47,7 +47,7 @@ for _written, _meant in LOOKALIKES.items():
     _READINGS[ord(_written), : len(_meant)] = list(map(ord, _meant))
 
 
-def restore(texts: pa.Array, model: CharacterModel) -> Words:
+def restore(texts: pa.Array, model: Model) -> Words:
     """The most likely meaning of each text, in lower-case letters and spaces.
 
     An entry of ``distinct`` may hold several words or none.
@@ -139,7 +139,7 @@ def _channel(
 
 
 def viterbi(
-    readings: np.ndarray, prices: np.ndarray, starts: np.ndarray, model: CharacterModel
+    readings: np.ndarray, prices: np.ndarray, starts: np.ndarray, model: Model
 ) -> np.ndarray:
     """The reading of each position on the cheapest path through its lattice.
 

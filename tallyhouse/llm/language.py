@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, struct_of
-from tallyhouse.llm.character_model import CharacterModel, count_ngrams, ngrams
+from tallyhouse.llm.character_model import NO_FOLD, Model, fold_of, learn_models, ngrams
 from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize
 
@@ -31,7 +31,7 @@ _TEMPERATURES = 2.0 ** np.arange(3, -4, -1)
 class LanguageModels:
     """The models by language, each one's ``usual_bits`` per character, and their calibration."""
 
-    models: dict[str, CharacterModel]
+    models: dict[str, Model]
     usual_bits: dict[str, float]
     tolerance: float
     temperature: float
@@ -64,26 +64,27 @@ def train_language_models(
     text_column: str = "text",
     language_column: str = "lang",
     false_rejections: float = 0.001,
-    max_ngrams: int = 2_000_000,
+    shard_ngrams: int = 200_000,
 ) -> LanguageModels:
     """Learn from all rows that have a language and a letter; repeated rows count each time.
 
     A tenth of the texts, chosen by hash so that copies stay together, is scored by models of the
     rest, and the tolerance is set to reject at most the share ``false_rejections`` of those that
     are identified as labelled. The final models count all texts. A language with no text in that
-    tenth rejects nothing. ``max_ngrams`` bounds the size of all models together.
+    tenth rejects nothing. ``shard_ngrams`` sets the work of one task and changes no result.
     """
     texts = documents.select(
         documents[language_column].cast("string").alias("language"),
         documents[text_column].cast("string").alias("text"),
     ).where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-    reserved = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ON_ONE_IN)) == 0
-    corpus = F.concat(F.when(reserved, "-").otherwise("+"), "language")
-    counts = count_ngrams(texts.withColumn("corpus", corpus), max_ngrams)
+    corpora = texts.withColumnRenamed("language", "corpus")
+    learned = learn_models(corpora, shard_ngrams, _CALIBRATE_ON_ONE_IN)
+    final = {name: by_fold[NO_FOLD] for name, by_fold in learned.items()}
 
-    trial = _estimate(counts.filter(pc.starts_with(counts["corpus"], "+")))
+    trial = {name: by_fold[0] for name, by_fold in learned.items() if 0 in by_fold}
+    reserved = fold_of("text", _CALIBRATE_ON_ONE_IN) == 0
     unseen = texts.where(reserved & F.col("language").isin(list(trial)))
-    return LanguageModels(_estimate(counts), *_calibrate(trial, unseen, false_rejections))
+    return LanguageModels(final, *_calibrate(trial, unseen, false_rejections))
 
 
 def identify_languages(
@@ -123,17 +124,7 @@ def _verdict(spark: SparkSession, text: Column, models: LanguageModels) -> Colum
     return judge(text.cast("string"))
 
 
-def _estimate(counts: pa.Table) -> dict[str, CharacterModel]:
-    language = pc.utf8_slice_codeunits(counts["corpus"], 1)
-    return {
-        name: CharacterModel.estimate(counts.filter(pc.equal(language, name)))
-        for name in sorted(language.unique().to_pylist())
-    }
-
-
-def _cross_entropies(
-    models: dict[str, CharacterModel], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
+def _cross_entropies(models: dict[str, Model], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character for each text and model, and each text's number of characters."""
     words = Words.of(texts)
     grams, gram_ids, word_ids = ngrams(words.distinct)
@@ -158,7 +149,7 @@ def _chances(entropies: np.ndarray, lengths: np.ndarray, temperature: float) ->
 
 
 def _calibrate(
-    models: dict[str, CharacterModel], unseen: DataFrame, false_rejections: float
+    models: dict[str, Model], unseen: DataFrame, false_rejections: float
 ) -> tuple[dict[str, float], float, float]:
     """Each language's median cost, the tolerance above it, and the temperature of least loss."""
     shared = unseen.sparkSession.sparkContext.broadcast(models)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, bounds_of, ranges, struct_of
-from tallyhouse.llm.character_model import CharacterModel, count_ngrams
+from tallyhouse.llm.character_model import NO_FOLD, CharacterModel, Model, learn_models
 from tallyhouse.llm.deobfuscation import as_texts, restore
 from tallyhouse.llm.rows import join_side, label_sample
 from tallyhouse.llm.workers import prepare_workers
@@ -34,7 +34,7 @@ _DOUBTED_TEXTS, _PRIOR_CLEAN_TEXTS = 0.5, 0.25
 class ToxicityModel:
     """Each stem's chances at its first and second use, and the ``base_rate`` without any."""
 
-    spelling: CharacterModel
+    spelling: Model
     weights: dict[str, tuple[float, float]]
     base_rate: float
 
@@ -46,13 +46,16 @@ class ToxicityModel:
 
 
 def learn_spelling(
-    documents: DataFrame, text_column: str = "text", max_ngrams: int = 1_000_000
-) -> CharacterModel:
+    documents: DataFrame, text_column: str = "text", shard_ngrams: int = 1_000_000
+) -> Model:
     """A character model counted from all texts. It needs no labels."""
     texts = documents.select(
         F.lit("all").alias("corpus"), documents[text_column].cast("string").alias("text")
     )
-    return CharacterModel.estimate(count_ngrams(texts, max_ngrams))
+    if models := learn_models(texts, shard_ngrams):
+        return models["all"][NO_FOLD]
+    nothing = pa.schema({"gram": pa.string(), "count": pa.int64()}).empty_table()
+    return CharacterModel.estimate(nothing)
 
 
 def train_toxicity_model(

@@ -4,10 +4,17 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 
-from tallyhouse.llm.character_model import ORDER, CharacterModel, count_ngrams
+from tallyhouse.llm.character_model import (
+    NO_FOLD,
+    ORDER,
+    CharacterModel,
+    count_ngrams,
+    fold_of,
+    learn_models,
+    ngrams,
+)
 from tallyhouse.llm.language import drop_unidentified, identify_languages, train_language_models
 from tallyhouse.session import small_frame
 from tests.comparing import rows_of
@@ -29,26 +36,26 @@ def model_of(words: list[str]) -> CharacterModel:
 def test_ngrams_are_counted_within_words(spark):
     rows = [("a", "Ça va,\nça-VA 42 fois?"), ("a", None), ("a", "abracadabra"), ("b", "va")]
     texts = small_frame(spark, rows, "corpus string, text string")
-    found = count_ngrams(texts, 99).to_pylist()
-    counts = {row["gram"]: row["count"] for row in found if row["corpus"] == "a"}
+    found = count_ngrams(texts).collect()
+    counts = {row["gram"]: sum(row["counts"]) for row in found if row["corpus"] == "a"}
     assert counts == counted_by_hand(["ça", "va", "ça", "va", "fois", "abracadabra"])
 
 
-@pytest.mark.parametrize("max_ngrams", [1, 200])
-def test_a_bounded_model_still_counts_every_character(spark, max_ngrams):
-    text = f"{prose(300, 0)} 𐐨𐐩𐐪𐐫𐐬𐐭"
-    texts = small_frame(spark, [("large", text), ("small", "va")], "corpus string, text string")
-    found, full = count_ngrams(texts, max_ngrams), counted_by_hand(text.split())
-    assert len(found) <= max(max_ngrams, len(set(text)) + len("va ")) < len(full)
+@pytest.mark.parametrize("shard_ngrams", [1, 200, 10**6])
+def test_a_model_is_exact_however_small_its_shards(spark, shard_ngrams):
+    rows = [("large", f"{prose(30, seed)} 𐐨𐐩𐐪𐐫𐐬𐐭") for seed in range(10)] + [("small", "va")]
+    texts = small_frame(spark, rows, "corpus string, text string")
+    learned = learn_models(texts, shard_ngrams, folds=3)
+    assert {name: len(by_fold) for name, by_fold in learned.items()} == {"large": 4, "small": 3}
 
-    large, predicted = found.filter(pc.field("corpus") == "large"), Counter()
-    for row in large.to_pylist():
-        predicted[row["gram"][-1]] += row["count"]
-    assert predicted == Counter(f"{text} ")
-    if max_ngrams > 1:
-        assert set(found["gram"].to_pylist()) >= counted_by_hand(["va"]).keys()
+    dealt = texts.withColumn("fold", fold_of("text", 3)).collect()
+    probes, _, _ = ngrams(pa.array(f"{prose(300, 99)} {FOREIGN} va 𐐨𐐩𐐪𐐫𐐬𐐭".split()))
+    for name, by_fold in learned.items():
+        for left_out, model in by_fold.items():
+            rest = " ".join(r.text for r in dealt if r.corpus == name and r.fold != left_out)
+            assert list(model.bits(probes)) == list(model_of(rest.split()).bits(probes))
 
-    model = CharacterModel.estimate(large)
+    model, full = learned["large"][NO_FOLD], counted_by_hand(rows[0][1].split())
     alphabet = [*map(ord, "𐐨𐐩𐐪𐐫𐐬𐐭"), *range(1, 2**12 - 5)]
     for context in {gram[:-1] for gram in list(full)[:20]}:
         grams = np.array([[*map(ord, context), n] for n in alphabet], np.uint32)

@@ -19,7 +19,7 @@ from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.session import materialize
 
 UNDETERMINED = "und"
-_CALIBRATE_ON_ONE_IN = 10
+_FOLDS = 10
 # The cost per character scatters by chance in texts shorter than this, and by topic in longer ones.
 _STEADY_LENGTH = 200
 # With few texts to calibrate on, their greatest excess in bits says too little.
@@ -43,7 +43,7 @@ class LanguageModels:
             return _verdicts(UNDETERMINED, nothing, nothing, ~lettered, nothing > 0)
         entropies, lengths = _cross_entropies(self.models, texts)
         best, least = entropies.argmin(axis=1), entropies.min(axis=1)
-        usual = np.array([self.usual_bits.get(name, np.inf) for name in self.models])
+        usual = np.array([self.usual_bits[name] for name in self.models])
         strange = least - usual[best] > self.tolerance * _scatter(lengths)
         score = _chances(entropies, lengths, self.temperature).max(axis=1)
         names = np.array(list(self.models))[best]
@@ -68,23 +68,26 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from all rows that have a language and a letter; repeated rows count each time.
 
-    A tenth of the texts, chosen by hash so that copies stay together, is scored by models of the
-    rest, and the tolerance is set to reject at most the share ``false_rejections`` of those that
-    are identified as labelled. The final models count all texts. A language with no text in that
-    tenth rejects nothing. ``shard_ngrams`` sets the work of one task and changes no result.
+    The texts are dealt into ten folds by hash, and each is scored by models of the other nine. The
+    tolerance is set to reject at most the share ``false_rejections`` of those that are identified
+    as labelled. The final models count all texts. A language whose texts all share one fold gets
+    the usual cost of the others together, or that of its own texts if it is higher or the only one.
+    ``shard_ngrams`` sets the work of one task and changes no result.
     """
     texts = documents.select(
         documents[language_column].cast("string").alias("language"),
         documents[text_column].cast("string").alias("text"),
     ).where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-    corpora = texts.withColumnRenamed("language", "corpus")
-    learned = learn_models(corpora, shard_ngrams, _CALIBRATE_ON_ONE_IN)
-    final = {name: by_fold[NO_FOLD] for name, by_fold in learned.items()}
-
-    trial = {name: by_fold[0] for name, by_fold in learned.items() if 0 in by_fold}
-    reserved = fold_of("text", _CALIBRATE_ON_ONE_IN) == 0
-    unseen = texts.where(reserved & F.col("language").isin(list(trial)))
-    return LanguageModels(final, *_calibrate(trial, unseen, false_rejections))
+    learned = learn_models(texts.withColumnRenamed("language", "corpus"), shard_ngrams, _FOLDS)
+    if not learned:
+        return LanguageModels({}, {}, _LEAST_TOLERANCE, 1.0)
+    final, *by_fold = (
+        {name: models.get(fold, models[NO_FOLD]) for name, models in learned.items()}
+        for fold in (NO_FOLD, *range(_FOLDS))
+    )
+    known = texts.where(F.col("language").isin(list(final)))
+    untried = [name for name, models in learned.items() if not models.keys() >= {*range(_FOLDS)}]
+    return LanguageModels(final, *_calibrate(by_fold, known, untried, false_rejections))
 
 
 def identify_languages(
@@ -149,15 +152,23 @@ def _chances(entropies: np.ndarray, lengths: np.ndarray, temperature: float) ->
 
 
 def _calibrate(
-    models: dict[str, Model], unseen: DataFrame, false_rejections: float
+    by_fold: list[dict[str, Model]], texts: DataFrame, untried: list[str], false_rejections: float
 ) -> tuple[dict[str, float], float, float]:
-    """Each language's median cost, the tolerance above it, and the temperature of least loss."""
-    shared = unseen.sparkSession.sparkContext.broadcast(models)
+    """Each language's median cost, the tolerance above it, and the temperature of least loss.
+
+    The models of ``untried`` languages have seen the texts that they score, so these costs are only
+    a lower limit for their own language.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(by_fold)
 
     @F.arrow_udf("is_right boolean, bits double, length long, losses array<double>")
-    def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        entropies, lengths = _cross_entropies(shared.value, texts)
-        own = np.arange(len(texts)), pc.index_in(languages, pa.array(list(shared.value))).to_numpy()
+    def measure(texts: pa.Array, languages: pa.Array, folds: pa.Array) -> pa.Array:
+        names, folds = pa.array(list(shared.value[0])), folds.to_numpy()
+        entropies, lengths = np.empty((len(texts), len(names))), np.empty(len(texts), np.int64)
+        for fold in np.unique(folds):
+            rows = np.flatnonzero(folds == fold)
+            entropies[rows], lengths[rows] = _cross_entropies(shared.value[fold], texts.take(rows))
+        own = np.arange(len(texts)), pc.index_in(languages, names).to_numpy()
         chances = np.column_stack([_chances(entropies, lengths, t)[own] for t in _TEMPERATURES])
         return struct_of(
             is_right=pa.array(entropies[own] == entropies.min(axis=1)),
@@ -166,11 +177,16 @@ def _calibrate(
             losses=pa.array(list(-np.log2(chances + 1e-6))),
         )
 
-    trials = unseen.select("language", measure("text", "language").alias("trial"))
-    trials = materialize(trials.select("language", "trial.*"))
-    usual = dict(trials.groupBy("language").agg(F.percentile_approx("bits", 0.5)).collect())
-    if not usual:
+    trial = measure("text", "language", fold_of("text", _FOLDS)).alias("trial")
+    trials = materialize(texts.select("language", trial).select("language", "trial.*"))
+    median = F.percentile_approx("bits", 0.5)
+    usual = dict(trials.groupBy("language").agg(median).collect())
+    if len(untried) == len(usual):
         return usual, _LEAST_TOLERANCE, 1.0
+    if untried:
+        trials = trials.where(~F.col("language").isin(untried))
+        pooled = trials.agg(median).first()[0]
+        usual |= {name: max(usual[name], pooled) for name in untried}
     usual_bits = F.create_map(*(F.lit(part) for entry in usual.items() for part in entry))
     excess = (F.col("bits") - usual_bits[F.col("language")]) / _scatter(F.col("length"))
     tolerance, *losses = trials.agg(

@@ -103,6 +103,26 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, models)
     assert (kept.columns, rows_of(kept.select("doc_id", "text"))) == (rows.columns, [clean] * 2)
 
 
+@pytest.mark.parametrize("common_texts", [0, 30])
+def test_a_language_with_one_text_does_not_switch_rejection_off(spark, common_texts):
+    stray = "het weer was die avond veel slechter dan iemand had verwacht"
+    rows = [(n, prose(60, n, name), name) for n in range(common_texts) for name in SYLLABLES]
+    models = train_language_models(documents(spark, [*rows, (0, stray, "stray")], ", lang string"))
+    probes = [FOREIGN, "漢字" * 40, "qwfp zxcv jkjk " * 20, stray]
+    assert models.judge(pa.array(probes)).field("rejected").to_pylist() == [True] * 3 + [False]
+    assert all(np.isfinite(models.usual_bits[name]) for name in models.models)
+
+
+def test_every_text_is_scored_by_the_models_of_the_other_folds(spark):
+    rows = documents(spark, [(n, prose(20, n), "north") for n in range(15)], ", lang string")
+    dealt, costs = rows.select("text", fold_of("text", 10)).collect(), []
+    for text, own in dealt:
+        model = model_of(" ".join(other for other, fold in dealt if fold != own).split())
+        grams, occurrences, _ = ngrams(pa.array(text.split()))
+        costs.append(model.bits(grams)[occurrences].mean())
+    assert train_language_models(rows).usual_bits == {"north": pytest.approx(np.median(costs))}
+
+
 def test_the_first_language_by_name_wins_a_tie(spark):
     rows = documents(spark, [(1, "same", "b"), (2, "same", "a")], ", lang string")
     found = identify_languages(rows, train_language_models(rows))

@@ -31,7 +31,12 @@ NUMBER_WORDS = tuple(
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million""".split()
 )
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}]"
+# Chinese and Japanese put no spaces between words, so each Han or kana character is a token.
+_UNSPACED = r"々぀-ヿ㐀-鿿豈-﫿ｦ-ﾟ\x{20000}-\x{323AF}"
+_TOKEN = (
+    rf"(?:[a-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|\p{{L}}\p{{M}}*+"
+    r"|[0-9]++(?:[.,][0-9]++)*+|[%°\p{Sc}]"
+)
 _NUMBER, _NAME, _UNIT = _SLOTS = (1, 2, 3)
 # The Bloom filter has at most this many 64-bit words, of which a template sets four bits in one.
 _SIEVE_WORDS = 2**21
@@ -113,14 +118,34 @@ def _matches(
     windows = _windows(
         _tokenize(texts, matching).withColumn("width", F.explode(F.lit(widths))), matching
     )
+    candidates = materialize(
+        _sieve(windows, index).select(
+            "key", "start", "template_hash", _window_values().alias("filled")
+        )
+    )
     hits = (
-        _sieve(windows, index)
-        .select("key", "start", "template_hash", _window_values().alias("filled"))
-        .join(templates, "template_hash")
+        candidates.join(templates, "template_hash")
         .select("key", "start", "filled", _match_hash(F.col("filled")))
         .join(broadcast_if_few(index), "match_hash")
     )
-    return _judge(hits, matching)
+    # Alignments are judged without the extension too, since it may reach beyond what was copied.
+    extended = _extend(hits.where("specific"), candidates, index)
+    both = hits.withColumn("extended", F.explode(F.lit([False, True])))
+    return _judge(both.select(*extended.columns).union(extended), matching)
+
+
+def _extend(anchors: DataFrame, candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows of mostly slots that fit by template in the alignment of one of ``anchors``."""
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    return (
+        anchors.select("key", "item", "spelling", offset)
+        .distinct()
+        .join(broadcast_if_few(index.where(~F.col("specific"))), ["item", "spelling"])
+        .withColumn("start", F.col("offset") + F.col("item_start"))
+        .join(candidates, ["key", "start", "template_hash"])
+        .withColumn("extended", F.lit(True))
+        .drop("offset")
+    )
 
 
 def _sieve(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -236,7 +261,7 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
 
     item_start, pairs = F.col("item_start"), F.col("pairs")
     alignments = hits.groupBy(
-        "key", "item", "item_tokens", "spelling", F.col("start") - item_start
+        "key", "item", "item_tokens", "spelling", "extended", F.col("start") - item_start
     ).agg(
         union(F.sequence(item_start, item_start + F.col("width") - 1)).alias("covered"),
         union(F.transform("slots", pairing)).alias("pairs"),

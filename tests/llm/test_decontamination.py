@@ -84,6 +84,28 @@ def test_a_benchmark_too_large_to_broadcast_shuffles_no_text(
         assert sorted(map(str, result.collect())) == sorted(map(str, found))
 
 
+def test_short_items_match_with_other_parameters_and_without_spaces(spark):
+    items = [
+        (1, "Alice runs 3 miles in 20 minutes. How fast does Alice run?"),
+        (2, "小明有3个苹果，还剩几个？"),
+        (3, "日本で一番高い山は何ですか"),
+        (4, f"{prose(13, 0)} 1 2 3 4 5 6 7 8 9 10 11 12"),
+    ]
+    cases = [
+        ("Bob runs 5 km in 30 minutes. How fast does Bob run?", [1]),
+        ("Bob runs 5 km in 30 minutes. How nice for him.", []),
+        ("Bob swims 5 km in 30 minutes. How fast does Bob run?", []),
+        ("请问小明有7个苹果，还剩几个呢", [2]),
+        ("小明有7个朋友", []),
+        ("では日本で一番高い山は何ですか。", [3]),
+        (f"{prose(13, 0)} 1 2 3 4 5 0 0 0 0 0 0 0", [4]),
+    ]
+    rows = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(rows, small_frame(spark, items, "item_id long, text string"))
+    matched = [[match.item_id for match in row.matches] for row in sorted(found.collect())]
+    assert matched == [expected for _, expected in cases]
+
+
 def test_empty_tables(spark, items):
     assert find_contamination(documents(spark, []), items).collect() == []
     unchecked = find_contamination(documents(spark, ROWS[:1]), items.limit(0))

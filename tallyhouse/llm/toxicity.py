@@ -65,7 +65,6 @@ def train_toxicity_model(
     text_column: str = "text",
     label_column: str = "toxic",
     max_examples: int = 30_000,
-    max_stems: int = 2_000,
 ) -> ToxicityModel:
     """Learn the spelling from all documents, and the stems from at most ``max_examples`` of them.
 
@@ -85,7 +84,7 @@ def train_toxicity_model(
     )
     labelled = texts.join(sample, "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     examples = materialize(labelled.select("label", restored("text").alias("text")).distinct())
-    stems = _telling_stems(examples, max_stems)
+    stems = _telling_stems(examples)
     weights, base_rate = _fit_noisy_or(_cue_patterns(examples, stems), 2 * len(stems))
     by_stem = zip(stems, weights.reshape(-1, 2).tolist(), strict=True)
     kept = {stem: tuple(chances) for stem, chances in by_stem if any(chances)}
@@ -147,8 +146,8 @@ def _cues(
     return uses >> 32, uses & 0xFFFFFFFF, known
 
 
-def _telling_stems(examples: DataFrame, limit: int) -> list[str]:
-    """The stems with the best evidence of being commoner in toxic texts, longest first."""
+def _telling_stems(examples: DataFrame) -> list[str]:
+    """All stems with enough evidence of being commoner in toxic texts, longest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,8 +171,8 @@ def _telling_stems(examples: DataFrame, limit: int) -> list[str]:
         .withColumn("evidence", surprise(toxic, share) + surprise(clean, 1 - share))
         .where((toxic * (1 - share) > 2 * clean * share) & (F.col("evidence") >= _MIN_EVIDENCE))
     )
-    best = telling.orderBy(F.desc("evidence"), "stem").limit(limit).collect()
-    return sorted((row.stem for row in best), key=lambda stem: (-len(stem.strip()), stem))
+    stems = telling.select("stem").toArrow()["stem"].to_pylist()
+    return sorted(stems, key=lambda stem: (-len(stem.strip()), stem))
 
 
 def _cue_patterns(examples: DataFrame, stems: list[str]) -> pa.Table:

@@ -76,6 +76,18 @@ def test_unseen_and_disguised_insults_are_caught_in_texts_of_any_length(spark, m
     assert all(0 < score <= 1 for _, score, _ in scored.collect())
 
 
+def test_each_of_many_insults_is_learned(spark):
+    beginnings = list(product("bdfgj", "aeiou", "pvwxz", "aeiou"))
+    insults = ["".join(letters) + "belgard" for letters in beginnings]
+    rows = [(n, f"{prose(3, n)} {insult}") for n, insult in enumerate(insults * 6)]
+    toxic = len(rows)
+    rows += [(n, prose(20, n)) for n in range(toxic, 2 * toxic)]
+    labels = small_frame(spark, [(n, int(n < toxic)) for n, _ in rows], "doc_id long, toxic int")
+    model = train_toxicity_model(documents(spark, rows), labels)
+    scores = model.scores(restore(pa.array([*insults, prose(20, -1)]), model.spelling))
+    assert list(scores >= 0.5) == [True] * len(insults) + [False]
+
+
 def test_the_restored_text_can_be_shown(spark, model):
     scored = score_toxicity(documents(spark, [(None, "L0SER!")]), model, with_restored_text=True)
     assert rows_of(scored.drop("score")) == [(None, 1, "loser")]

@@ -26,7 +26,8 @@ def with_quarantine_reason(tables: RawTables, entity: str) -> DataFrame:
     for n, key in enumerate(_foreign_keys(tables, entity)):
         is_bad = F.col(f"_bad_{n}")
         verdicts = _parent_verdicts(tables, key).toDF(key.column, f"_bad_{n}")
-        rows = lookup(rows, verdicts, [key.column])
+        # A task holds its share of the narrow verdicts, and the wide rows stream past unsorted.
+        rows = lookup(rows, verdicts.hint("shuffle_hash"), [key.column])
         reason = reason.when(F.isnotnull(key.column) & is_bad.isNull(), f"missing_{key.parent}")
         reason = reason.when(is_bad, f"bad_{key.parent}")
     return rows.select(*columns, reason.alias("reason"))

@@ -58,6 +58,16 @@ def shuffled_rows_by_stage(folder: Path) -> dict[int, list[int]]:
     return stages
 
 
+def logged_plans(folder: Path) -> list[str]:
+    """The plan with which each query ended."""
+    plans = {}
+    for line in (folder / "events").read_text().splitlines():
+        if '"physicalPlanDescription"' in line:
+            event = json.loads(line)
+            plans[event["executionId"]] = event["physicalPlanDescription"]
+    return list(plans.values())
+
+
 @pytest.fixture(scope="module")
 def skewed_tables(spark, tmp_path_factory) -> str:
     """One transaction holds a third of the lines, and one item another third."""

@@ -1,5 +1,6 @@
 """Ranking transaction lines by how far they lie from their peers."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,39 +9,48 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.model.sales import TRANSACTION_LINE
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.relational import lookup
+from tallyhouse.operators.relational import any_of, lookup, without_nulls
 from tallyhouse.plans.incremental.current import current_lines_with, latest_versions
 from tallyhouse.plans.io import open_tables
 from tallyhouse.plans.marts.dimensions import one_row_per_id
 from tallyhouse.plans.marts.rates import monthly_rates, with_usd_rate
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.tables import RawTables
 
 
 class Signal(NamedTuple):
-    """A measure of a line, judged among the first of its ``peer_groups`` that is large enough.
+    """A line's ``measure`` in SQL, judged among the first large enough of its ``peer_groups``.
 
     Failing all of them, it is judged among all lines. Differences below ``least_spread`` are never
     remarkable, even where all peers are equal.
     """
 
     name: str
+    measure: str
     peer_groups: tuple[tuple[str, ...], ...]
     least_spread: float
 
 
 _ITEM, _CATEGORY, _CURRENCY = ("item_nsid",), ("item_category_nsid",), ("foreign_currency",)
+_LOG_QUANTITY, _LOG_AMOUNT = "ln(abs(quantity))", "ln(abs(foreign_amount))"
+_LOG_USD = f"{_LOG_AMOUNT} + ln(usd_rate)"
 
 # All measures are logarithms, so a spread of 0.1 is about ten per cent.
-SIGNALS = (
-    Signal("quantity", (_ITEM, _CATEGORY), 0.5),
-    Signal("price", (_ITEM, _CATEGORY), 0.1),
-    Signal("rate", (("bu_nsid", *_CURRENCY), _CURRENCY), 0.05),
-    Signal("customer", (("customer_nsid",),), 0.5),
-    Signal("timing", (("transaction_type",),), 1.0),
-)
+_QUANTITY = Signal("quantity", _LOG_QUANTITY, (_ITEM, _CATEGORY), 0.5)
+_PRICE = Signal("price", f"{_LOG_USD} - {_LOG_QUANTITY}", (_ITEM, _CATEGORY), 0.1)
+_RATE = Signal("rate", "ln(bu_rate)", (("bu_nsid", *_CURRENCY), _CURRENCY), 0.05)
+_CUSTOMER = Signal("customer", _LOG_USD, (("customer_nsid",),), 0.5)
+_TIMING = Signal("timing", "signum(delay) * log1p(abs(delay))", (("transaction_type",),), 1.0)
+SIGNALS = (_QUANTITY, _PRICE, _RATE, _CUSTOMER, _TIMING)
 # Stands in for the price in USD where a line's currency has no rate.
-_LOCAL_PRICE = Signal("local_price", (_ITEM + _CURRENCY, _CATEGORY + _CURRENCY, _CURRENCY), 0.1)
+_LOCAL_PRICE = Signal(
+    "local_price",
+    f"{_LOG_AMOUNT} - {_LOG_QUANTITY}",
+    (_ITEM + _CURRENCY, _CATEGORY + _CURRENCY, _CURRENCY),
+    0.1,
+)
+_MEASURED = (*SIGNALS, _LOCAL_PRICE)
+_DISTANCES = [f"{signal.name}_z" for signal in SIGNALS]
 
 # Values that have no logarithm or contradict each other. Such lines rank above all others.
 IMPOSSIBLE = {
@@ -56,66 +66,106 @@ _QUARTILE_SPAN = 1.349
 
 
 def measure_lines(tables: RawTables) -> DataFrame:
-    """Each current line's signals and the columns that define its peers; null where unknown."""
+    """What each current line's signals and peers follow from; null where unknown.
+
+    Logarithms are taken only where they are used, because the plain values compress far better.
+    """
     headers = latest_versions(tables.business("transaction"))
     lines = current_lines_with(tables, headers, "left")
-    lines = lookup(lines, one_row_per_id(tables, "item"), ["item_nsid"])
-    rates = monthly_rates(tables.staged("fx_avg_rate"))
+    rates = materialize(monthly_rates(tables.staged("fx_avg_rate")))
     lines = with_usd_rate(lines, rates, "foreign_currency", month_start("transaction_date"))
-
-    log_quantity = F.log(F.abs("quantity"))
-    log_amount = F.log(F.abs("foreign_amount"))
-    log_usd = log_amount + F.log("usd_rate")
-    delay = F.datediff("transaction_line_last_modified_date", "transaction_date")
     return lines.select(
-        *TRANSACTION_LINE.key,
-        *dict.fromkeys(name for s in SIGNALS for group in s.peer_groups for name in group),
-        log_quantity.alias("quantity"),
-        (log_usd - log_quantity).alias("price"),
-        (log_amount - log_quantity).alias("local_price"),
-        F.log("bu_rate").alias("rate"),
-        log_usd.alias("customer"),
-        (F.signum(delay) * F.log1p(F.abs(delay))).alias("timing"),
+        *("customer_nsid", "bu_nsid", "transaction_type", "foreign_currency"),
+        *("bu_rate", "usd_rate", *TRANSACTION_LINE.key, "item_nsid", "quantity", "foreign_amount"),
+        F.datediff("transaction_line_last_modified_date", "transaction_date").alias("delay"),
         F.coalesce(*(F.when(F.expr(sql), name) for name, sql in IMPOSSIBLE.items())).alias("flaw"),
     )
 
 
-def score_lines(measures: DataFrame) -> DataFrame:
+def score_lines(measures: DataFrame, items: DataFrame) -> DataFrame:
     """Per line, each signal's distance from its peers' median, and their Euclidean length.
 
     Distances are in standard deviations as estimated from the quartiles, which the anomalies
-    themselves hardly move. Only a signal that is unknown counts as normal.
+    themselves hardly move. Only a signal that is unknown counts as normal. ``items`` has one row
+    per item, with its category.
     """
-    signals, compared = (*SIGNALS, _LOCAL_PRICE), measures
-    for group in dict.fromkeys(group for signal in signals for group in signal.peer_groups):
-        norms = (
-            F.when(F.count(s.name) >= _LEAST_PEERS, _quartiles(s)).alias(_norm(s, group))
-            for s in signals
-            if group in s.peer_groups
-        )
-        compared = lookup(compared, measures.groupBy(*group).agg(*norms), group)
-    overall = dict(zip(signals, measures.agg(*map(_quartiles, signals)).first(), strict=True))
+    categories = items.select(*_ITEM, *_CATEGORY)
+    norms = _learn_norms(measures, categories)
+    overall = dict(zip(_MEASURED, measures.agg(*map(_quartiles, _MEASURED)).first(), strict=True))
+
+    def compare(lines: DataFrame, *signals: Signal) -> DataFrame:
+        for group in _peer_groups(signals):
+            names = [_norm(signal, group) for signal in signals if group in signal.peer_groups]
+            if not set(names) <= set(lines.columns):
+                lines = lookup(lines, norms[group].select(*group, *names), group)
+        return lines.withColumns({f"{s.name}_z": _distance(s, overall[s]) for s in signals})
+
+    # Customers and items can be too many to broadcast. Quartiles become distances before the
+    # lines are shuffled by either, so that no shuffle carries them once per line.
+    compared = compare(compare(measures, _RATE, _TIMING), _CUSTOMER)
+    compared = _with_item_norms(compared, categories, norms)
+    compared = compare(compared, _QUANTITY, _PRICE, _LOCAL_PRICE)
 
-    distances = {f"{signal.name}_z": _distance(signal, overall[signal]) for signal in signals}
-    distances["price_z"] = F.coalesce(distances["price_z"], distances.pop("local_price_z"))
     strongest = F.greatest(*(F.struct(F.abs(f"{s.name}_z"), F.lit(s.name)) for s in SIGNALS))
-    length = F.sqrt(sum(F.col(name) ** 2 for name in distances))
-    scored = compared.withColumns(distances).fillna(0.0, list(distances))
-    return scored.select(
-        *TRANSACTION_LINE.key,
-        "item_nsid",
-        "customer_nsid",
-        *distances,
-        (length + F.isnotnull("flaw").cast("int") * _IMPOSSIBLE_SCORE).alias("anomaly_score"),
-        F.coalesce("flaw", F.when(strongest["col1"] > 0, strongest["col2"])).alias("main_reason"),
+    reason = F.coalesce("flaw", F.when(strongest["col1"] > 0, strongest["col2"]))
+    ids = [*TRANSACTION_LINE.key, "item_nsid", "customer_nsid"]
+    return (
+        compared.withColumn("price_z", F.coalesce("price_z", "local_price_z"))
+        .fillna(0.0, _DISTANCES)
+        .withColumn("main_reason", reason)
+        .select(*ids, *_DISTANCES, _score().alias("anomaly_score"), "main_reason")
     )
 
 
 def line_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """All current lines with an ``anomaly_rank`` from 1 for the oddest, and what makes it odd."""
-    scored = materialize(score_lines(materialize(measure_lines(open_tables(spark, source)))))
-    oddest_first = scored.orderBy(F.desc("anomaly_score"), *TRANSACTION_LINE.key)
-    return number_rows(oddest_first, "anomaly_rank")
+    tables = open_tables(spark, source)
+    scored = score_lines(materialize(measure_lines(tables)), one_row_per_id(tables, "item"))
+    # The score follows from the other columns, so it is neither shuffled nor stored.
+    oddest_first = scored.drop("anomaly_score").orderBy(_score().desc(), *TRANSACTION_LINE.key)
+    ranked = number_rows(oddest_first, "anomaly_rank").withColumn("anomaly_score", _score())
+    return ranked.select(*scored.columns, "anomaly_rank")
+
+
+def _learn_norms(measures: DataFrame, categories: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """The quartiles for each kind of peer group, stored so that Spark knows which to broadcast."""
+    priced = measures.select(*_ITEM, *_CURRENCY, "usd_rate", "quantity", "foreign_amount")
+    priced = materialize(lookup(priced, categories, _ITEM))
+
+    def learn(group: tuple[str, ...]) -> DataFrame:
+        lines = priced if group[0] in _ITEM + _CATEGORY else measures
+        norms = {
+            _norm(s, group): F.when(F.count(F.expr(s.measure)) >= _LEAST_PEERS, _quartiles(s))
+            for s in _MEASURED
+            if group in s.peer_groups
+        }
+        peers = without_nulls(lines, *group).groupBy(*group)
+        learned = peers.agg(*(norm.alias(name) for name, norm in norms.items()))
+        return materialize(learned.where(any_of(map(F.isnotnull, norms))))
+
+    groups = _peer_groups(_MEASURED)
+    tables = side_by_side(measures.sparkSession, *(partial(learn, group) for group in groups))
+    return dict(zip(groups, tables, strict=True))
+
+
+def _with_item_norms(
+    lines: DataFrame, categories: DataFrame, norms: dict[tuple[str, ...], DataFrame]
+) -> DataFrame:
+    """Add the item's category, its norms and its norm in the line's currency, in one join."""
+    local = _norm(_LOCAL_PRICE, _ITEM + _CURRENCY)
+    by_currency = F.map_from_entries(F.collect_list(F.struct(*_CURRENCY, local))).alias(local)
+    local_norms = norms[_ITEM + _CURRENCY].groupBy(*_ITEM).agg(by_currency)
+    items = categories.join(norms[_ITEM], [*_ITEM], "full").join(local_norms, [*_ITEM], "full")
+    return lookup(lines, items, _ITEM).withColumn(local, F.col(local)[F.col(*_CURRENCY)])
+
+
+def _score() -> Column:
+    length = F.sqrt(sum(F.col(name) ** 2 for name in _DISTANCES))
+    return length + F.when(F.col("main_reason").isin(*IMPOSSIBLE), _IMPOSSIBLE_SCORE).otherwise(0.0)
+
+
+def _peer_groups(signals: tuple[Signal, ...]) -> list[tuple[str, ...]]:
+    return list(dict.fromkeys(group for signal in signals for group in signal.peer_groups))
 
 
 def _norm(signal: Signal, group: tuple[str, ...]) -> str:
@@ -123,11 +173,11 @@ def _norm(signal: Signal, group: tuple[str, ...]) -> str:
 
 
 def _quartiles(signal: Signal) -> Column:
-    return F.percentile_approx(signal.name, [0.25, 0.5, 0.75], accuracy=200)
+    return F.percentile_approx(F.expr(signal.measure), [0.25, 0.5, 0.75], accuracy=200)
 
 
 def _distance(signal: Signal, overall: list[float] | None) -> Column:
     norms = (_norm(signal, group) for group in signal.peer_groups)
     quartiles = F.coalesce(*norms, F.lit(overall))
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(signal.least_spread))
-    return (F.col(signal.name) - quartiles[1]) / spread
+    return (F.expr(signal.measure) - quartiles[1]) / spread

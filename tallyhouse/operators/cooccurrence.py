@@ -5,24 +5,39 @@ hopeless. But a pair found in ``n`` baskets is still found in one after each of
 its ``n - 1`` largest baskets aside (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). So the
 largest baskets never form pairs. They are only asked about pairs that other baskets brought up.
 Large baskets with the same items, such as standing orders, are paired up once, with a weight.
+
+Most pairs meet only once or twice. Each item therefore carries its ``slack``, the most that baskets
+set aside can add to a pair of it, and pairs that cannot reach ``n`` go as soon as they are counted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import lookup, sum_or_zero
+from tallyhouse.operators.relational import lookup, sum_or_zero, without_nulls
 from tallyhouse.session import materialize
 
+_MEMBERS_PER_TASK = 500_000
+
+
+def frequent_items(members: DataFrame, least_baskets: int) -> DataFrame:
+    """Each ``item`` that is in at least ``least_baskets``, with their ``count``."""
+    return members.groupBy("item").count().where(F.col("count") >= least_baskets)
+
 
 def frequent_pairs(members: DataFrame, least_baskets: int, chunk_size: int = 64) -> DataFrame:
     """Each ``item_a < item_b`` that share at least ``least_baskets``, with ``pair_baskets``.
 
-    ``members`` holds distinct rows of ``basket`` and ``item``. ``chunk_size`` affects only speed:
-    baskets up to that size are always paired up, and larger ones are handled in such chunks.
+    ``members`` holds distinct rows of ``basket`` and ``item``, and is read several times.
+    ``chunk_size`` affects only speed: baskets up to that size are always paired up, and larger
+    ones are handled in such chunks.
     """
-    baskets = _weighted_baskets(members, chunk_size)
-    sized = materialize(lookup(members, baskets, ["basket"], "inner"))
-    in_large = sized.where(F.col("size") > chunk_size)
+    frequent = materialize(frequent_items(members, least_baskets).select("item"))
+    large = materialize(members.groupBy("basket").count().where(F.col("count") > chunk_size))
+    in_large = lookup(members, large, ["basket"], "left_semi")
+    in_large = materialize(lookup(in_large, frequent, ["item"], "left_semi"))
+    in_large = materialize(lookup(in_large, _weighted_baskets(in_large), ["basket"], "inner"))
+    in_small = lookup(without_nulls(members, "basket"), large, ["basket"], "left_anti")
+    in_small = in_small.withColumns({"size": F.lit(chunk_size), "weight": F.lit(1)})
 
     spare = least_baskets - 1
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
@@ -31,20 +46,26 @@ def frequent_pairs(members: DataFrame, least_baskets: int, chunk_size: int = 64)
         .where(F.col("rank") <= least_baskets)
         .withColumn("is_aside", F.sum("weight").over(largest_first) <= spare)
     )
-    paired = sized.join(largest.where("is_aside"), ["basket", "item"], "left_anti")
-    return _add_set_aside(_count_pairs(paired, chunk_size), largest, in_large, least_baskets)
+    slacks = largest.groupBy("item").agg(F.least(F.sum("weight"), F.lit(spare)).alias("slack"))
+    items = frequent.join(slacks, "item", "left").fillna(0, ["slack"])
+    kept = in_large.join(largest.where("is_aside"), ["basket", "item"], "left_anti")
+    paired = lookup(in_small.unionByName(kept), items.hint("shuffle_hash"), ["item"], "inner")
+
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    pairs = _count_pairs(paired, chunk_size, max(cores, members.count() // _MEMBERS_PER_TASK))
+    candidates = pairs.where(F.col("counted") + F.col("slack") >= least_baskets).drop("slack")
+    return _add_set_aside(candidates, largest, in_large, least_baskets)
 
 
-def _weighted_baskets(members: DataFrame, chunk_size: int) -> DataFrame:
-    """Each basket's ``size`` and ``weight``. Of equal large baskets, the first stands for all."""
+def _weighted_baskets(members: DataFrame) -> DataFrame:
+    """Each basket's ``size`` and ``weight``. Of equal baskets, the first stands for all."""
     sizes = materialize(
         members.groupBy("basket")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("item")).alias("contents"))
         .where(F.col("size") > 1)
     )
-    large = sizes.where(F.col("size") > chunk_size)
-    firsts = large.groupBy("size", "contents").agg(F.min("basket").alias("first"))
-    alike = lookup(large, firsts, ["size", "contents"]).where(F.col("basket") != F.col("first"))
+    firsts = sizes.groupBy("size", "contents").agg(F.min("basket").alias("first"))
+    alike = lookup(sizes, firsts, ["size", "contents"]).where(F.col("basket") != F.col("first"))
     in_first = members.select(F.col("basket").alias("first"), "item")
     in_alike = lookup(members, alike, ["basket"], "inner")
     twins = materialize(
@@ -58,7 +79,7 @@ def _weighted_baskets(members: DataFrame, chunk_size: int) -> DataFrame:
     return kept.select("basket", "size", F.coalesce("weight", F.lit(1)).alias("weight"))
 
 
-def _count_pairs(sized: DataFrame, chunk_size: int) -> DataFrame:
+def _count_pairs(sized: DataFrame, chunk_size: int, tasks: int) -> DataFrame:
     """Count pairs in tiles of two chunks of a basket, so that no task gets a whole basket."""
     chunks = F.ceil(F.col("size") / chunk_size).cast("int")
     own, other, item = F.col("own"), F.col("other"), F.col("item")
@@ -68,16 +89,20 @@ def _count_pairs(sized: DataFrame, chunk_size: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
     )
     low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
-    tiles = copies.groupBy("basket", "weight", low, high).agg(
-        F.collect_list(F.when(own <= other, item)).alias("lows"),
-        F.collect_list(F.when(own >= other, item)).alias("highs"),
+    # Adaptive execution would size these tasks by the members they read, not the pairs they make.
+    tiles = (
+        copies.select("basket", "weight", low, high, "item", "slack", "own")
+        .repartition(tasks, "basket", "low", "high")
+        .groupBy("basket", "weight", "low", "high")
+        .agg(F.collect_list(F.struct("item", "slack", "own")).alias("members"))
     )
+    x, y = F.col("x"), F.col("y")
     return (
-        tiles.withColumn("x", F.explode("lows"))
-        .withColumn("y", F.explode("highs"))
-        .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
-        .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-        .agg(F.sum("weight").alias("counted"))
+        tiles.withColumn("x", F.explode("members"))
+        .withColumn("y", F.explode("members"))
+        .where((x.item < y.item) & ((F.col("low") == F.col("high")) | (x.own != y.own)))
+        .groupBy(x.item.alias("item_a"), y.item.alias("item_b"))
+        .agg(F.sum("weight").alias("counted"), F.min(F.least(x.slack, y.slack)).alias("slack"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total
-from tallyhouse.operators.cooccurrence import frequent_pairs
+from tallyhouse.operators.cooccurrence import frequent_items, frequent_pairs
 from tallyhouse.operators.ordered import RunningSum, SlicedWindow, Total
 from tallyhouse.operators.relational import lookup, without_nulls
 from tallyhouse.plans.io import open_tables
@@ -128,8 +128,8 @@ def item_associations(lines: DataFrame, least_baskets: int = 10) -> DataFrame:
         .select(F.col("transaction_nsid").alias("basket"), F.col("item_nsid").alias("item"))
         .distinct()
     )
-    frequent = members.groupBy("item").count().where(F.col("count") >= least_baskets)
-    pairs = frequent_pairs(lookup(members, frequent, ["item"], "left_semi"), least_baskets)
+    frequent = frequent_items(members, least_baskets)
+    pairs = frequent_pairs(members, least_baskets)
     pairs = lookup(pairs, frequent.toDF("item_a", "a_baskets"), ["item_a"])
     pairs = lookup(pairs, frequent.toDF("item_b", "b_baskets"), ["item_b"])
 

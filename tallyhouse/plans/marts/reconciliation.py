month_close_restatement: shuffle the lines once

Symptom: The restatement shuffled about five times as many bytes as its tables hold.
Evidence: On 0.06 GB it wrote and read 284 MB of shuffle. 226 MB were the lines, moved four times: to pick versions, to date them, to join headers and to match closed with current.
Fix: One shuffle and sort by transaction now serves the first three. Each version carries its line's last price, so matching needs no grouping. Only huge transactions are still reduced first and salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 553 -> 408 s, shuffle 3.08 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 419 -> 353 MB; at 6 GB of input CPU 1906 -> 1438 s, shuffle 19.06 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 521 -> 400 s, shuffle 2.95 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 386 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_number, month_start
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.text import is_any_of
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
 from tallyhouse.operators.relational import any_null, union_all, without_nulls
@@ -16,6 +16,8 @@ from tallyhouse.plans.marts.facts import REVENUE_TYPES, with_amounts, with_subsi
 
 # Month numbers before and after all others.
 _ALWAYS, _TODAY = 0, 2**31 - 1
+# What a line itself brings to its amount in USD.
+_PRICE = ("foreign_amount", "bu_rate")
 
 
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -59,7 +61,8 @@ def month_close_restatement(spark: SparkSession, source: str, days_to_close: int
     """Each month's USD revenue per subsidiary as known at its close, and what has moved it since.
 
     A month closes ``days_to_close`` after its end. The fact is not rebuilt for every close: each
-    version of a header or line is given the range of closes at which it was the current one.
+    version of a header or line is given the range of closes at which it was the current one. It
+    also knows what has become of it, so closed and current lines need no shuffle to be matched.
     """
     tables = open_tables(spark, source)
 
@@ -69,43 +72,75 @@ def month_close_restatement(spark: SparkSession, source: str, days_to_close: int
 
     lines = tables.business(TRANSACTION_LINE.name)
     lines = lines.withColumn("since", first_close("transaction_line_last_modified_date"))
-    lines = _until_replaced(current.latest_lines(lines, within=["since"]), TRANSACTION_LINE.key)
     headers = tables.business(TRANSACTION.name)
     headers = headers.withColumn("since", first_close("transaction_last_modified_date"))
-    headers = _until_replaced(current.latest_versions(headers, within=["since"]), TRANSACTION.key)
+    headers = with_subsidiary_rate(current.latest_versions(headers, within=["since"]), tables)
     notices = tables.raw(DELETED_RECORDS.name).groupBy("transaction_nsid")
     last_seen = notices.agg((F.min(first_close("deleted_date")) - 1).alias("last_seen"))
 
-    as_of = F.col("as_of")
-    views = (
-        headers.join(last_seen, "transaction_nsid", "left")
-        .where(is_any_of("transaction_type", *REVENUE_TYPES))
-        .withColumn("as_of", F.explode(F.array(month_number("transaction_date"), F.lit(_TODAY))))
-        .where(as_of.between(F.col("since"), F.least("through", "last_seen")))
-        .drop("since", "through")
-    )
     huge = current.huge_transactions(tables)
-    joined = current.join_headers(lines, with_subsidiary_rate(views, tables), "inner", huge)
-    seen = with_amounts(joined.where(as_of.between(F.col("since"), F.col("through"))))
-    month = month_start("transaction_date").alias("month_start")
-    per_line = (
-        without_nulls(seen, "amount_usd")
-        .groupBy(month, "bu_nsid", *TRANSACTION_LINE.key)
-        .agg(
-            F.max(F.when(as_of < _TODAY, F.col("amount_usd"))).alias("closed"),
-            F.max(F.when(as_of == _TODAY, F.col("amount_usd"))).alias("now"),
-        )
-    )
-    closed, now = F.col("closed"), F.col("now")
-    return per_line.groupBy("month_start", "bu_nsid").agg(
+    joined = _line_versions_with(lines, _revenue_headers(headers, last_seen), huge)
+    at_close = F.col("at_close") & F.col("month").between(F.col("since"), F.col("through"))
+    today = F.col("today") & (F.col("through") == _TODAY)
+    seen = without_nulls(with_amounts(joined.where(at_close | today)), "amount_usd")
+    last_price = {name: F.col(f"last_{name}") for name in _PRICE}
+    repriced = with_amounts(seen.withColumns({"seen_usd": F.col("amount_usd"), **last_price}))
+
+    # A closed line's amount, and its amount now if it is still in the same month and subsidiary.
+    closed, now = F.when(at_close, F.col("seen_usd")), F.when(F.col("stays"), F.col("amount_usd"))
+    current_usd = total(F.when(today, F.col("seen_usd")))
+    return repriced.groupBy(month_start("transaction_date").alias("month_start"), "bu_nsid").agg(
         total(closed).alias("closed_usd"),
-        total(F.when(closed.isNull(), now)).alias("added_usd"),
+        or_zero(current_usd - total(F.when(closed.isNotNull(), now))).alias("added_usd"),
         total(F.when(now.isNull(), closed)).alias("removed_usd"),
         total(now - closed).alias("changed_usd"),
-        total(now).alias("current_usd"),
+        current_usd.alias("current_usd"),
+    )
+
+
+def _revenue_headers(headers: DataFrame, last_seen: DataFrame) -> DataFrame:
+    """The header versions that are revenue ``at_close`` of their ``month``, or ``today``.
+
+    A version ``stays`` if its transaction is revenue of the same month and subsidiary today.
+    """
+    transaction = Window.partitionBy(*TRANSACTION.key)
+    headers = headers.withColumn("is_revenue", is_any_of("transaction_type", *REVENUE_TYPES))
+    # A notice has no ``since`` and sorts first, so the sort of the versions also serves to join it.
+    history = union_all([headers, last_seen])
+    noticed = history.withColumn("last_seen", F.min("last_seen").over(transaction.orderBy("since")))
+    versions = _until_replaced(without_nulls(noticed, "since"), TRANSACTION.key)
+
+    month, until = month_number("transaction_date"), F.least("through", "last_seen")
+    sides = {"at_close": month.between(F.col("since"), until), "today": until == _TODAY}
+    place = F.struct("month", "bu_nsid")
+    return (
+        versions.withColumns({"month": month, **sides})
+        .where(F.col("is_revenue") & (F.col("at_close") | F.col("today")))
+        .withColumn("stays", place == F.max(F.when(F.col("today"), place)).over(transaction))
+        .drop("since", "through")
     )
 
 
+def _line_versions_with(lines: DataFrame, headers: DataFrame, huge: dict) -> DataFrame:
+    """Each line's version of each month, with the price of its last one, joined to ``headers``.
+
+    One shuffle and one sort by transaction serve all of this. Only the lines of the ``huge``
+    transactions take more: they are reduced before they are shuffled, and their join is salted.
+    """
+    line = Window.partitionBy(*TRANSACTION_LINE.key).orderBy("since")
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_price = {f"last_{name}": F.last(name).over(whole_line) for name in _PRICE}
+
+    def versions(rows: DataFrame) -> DataFrame:
+        monthly = current.latest_lines(rows, within=["since"]).withColumns(last_price)
+        return _until_replaced(monthly, TRANSACTION_LINE.key)
+
+    is_huge = F.col("transaction_nsid").isin(list(huge))
+    ordinary = versions(lines.where(~is_huge).repartition(*TRANSACTION.key))
+    salted = current.join_headers(versions(lines.where(is_huge)), headers, "inner", huge)
+    return ordinary.join(headers, [*TRANSACTION.key]).unionByName(salted)
+
+
 def _until_replaced(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the last close ``through`` which each holds. A key has at most one version per month."""
     replaced = F.lead("since").over(Window.partitionBy(*key).orderBy("since"))

@@ -13,7 +13,8 @@ from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.batches import DEFAULT_BATCHES, ID, History
 from tallyhouse.warehouse import KeyedTable, VersionedTable
-from tallyhouse.warehouse.striped import STRIPE_BITS
+from tallyhouse.warehouse.striped import NULL_STRIPE, STRIPE_BITS
+from tallyhouse.warehouse.versioned import Version
 
 
 class TransactionStore:
@@ -28,14 +29,23 @@ class TransactionStore:
         location = f"{folder}/transactions"
         self.table = KeyedTable(spark, location, schema, ID, current.latest_headers, stripe_bits)
 
-    def merge(self, batch_name: str, headers: DataFrame, notices: DataFrame) -> None:
-        """Apply a batch of raw header versions and deletion notices. Replaying it is harmless."""
+    def merge(
+        self,
+        batch_name: str,
+        headers: DataFrame,
+        notices: DataFrame,
+        counts: dict[str, int] | None = None,
+    ) -> None:
+        """Apply a batch of raw header versions and deletion notices. Replaying it is harmless.
+
+        Pass the ``counts`` of its rows by partition if known, those without key in ``NULL_STRIPE``.
+        """
         changes = current.header_changes(stage(headers, TRANSACTION), notices)
         side_by_side(
             headers.sparkSession,
-            lambda: self.table.merge(changes),
-            lambda: set_null_keys_aside(headers, TRANSACTION, self._folder, batch_name),
-            lambda: set_null_keys_aside(notices, DELETED_RECORDS, self._folder, batch_name),
+            lambda: self.table.merge(changes, _keyed(counts)),
+            lambda: set_null_keys_aside(headers, TRANSACTION, self._folder, batch_name, counts),
+            lambda: set_null_keys_aside(notices, DELETED_RECORDS, self._folder, batch_name, counts),
         )
 
     def read(self) -> DataFrame:
@@ -50,27 +60,44 @@ class LineStore:
         location, schema = f"{folder}/lines", TRANSACTION_LINE.schema
         self.table = KeyedTable(spark, location, schema, ID, current.latest_lines, stripe_bits)
 
-    def merge(self, batch_name: str, lines: DataFrame) -> None:
-        """Apply a batch of raw line versions. Replaying it is harmless."""
+    def merge(
+        self, batch_name: str, lines: DataFrame, counts: dict[str, int] | None = None
+    ) -> None:
+        """Apply a batch of raw line versions. Replaying it is harmless.
+
+        Pass the ``counts`` of its rows by partition if known, those without key in ``NULL_STRIPE``.
+        """
         staged = stage(lines.select(*TRANSACTION_LINE.columns), TRANSACTION_LINE)
         changes = without_nulls(staged, *TRANSACTION_LINE.key)
         side_by_side(
             lines.sparkSession,
-            lambda: self.table.merge(changes),
-            lambda: set_null_keys_aside(lines, TRANSACTION_LINE, self._folder, batch_name),
+            lambda: self.table.merge(changes, _keyed(counts)),
+            lambda: set_null_keys_aside(lines, TRANSACTION_LINE, self._folder, batch_name, counts),
         )
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def set_null_keys_aside(rows: DataFrame, entity: Entity, folder: str, batch_name: str) -> None:
-    """Keep a batch's rows without a key in ``<entity>_null_keys``, in a partition of their own."""
+def set_null_keys_aside(
+    rows: DataFrame,
+    entity: Entity,
+    folder: str,
+    batch_name: str,
+    counts: dict[str, int] | None = None,
+) -> None:
+    """Keep a batch's rows without a key in ``<entity>_null_keys``, in a partition of their own.
+
+    If its ``counts`` show that there are none, that partition is emptied without reading the batch.
+    """
     keyless = rows_with_null_key(rows, entity.key)
     keyless = keyless.select(*entity.columns, F.lit(batch_name).alias("batch_name"))
     location = f"{folder}/{entity.name}_null_keys"
     quarantine = VersionedTable(rows.sparkSession, location, keyless.schema, F.col("batch_name"))
-    quarantine.overwrite(keyless.hint("rebalance"), [batch_name])
+    if counts is None or NULL_STRIPE in counts:
+        quarantine.overwrite(keyless.hint("rebalance"), [batch_name])
+    else:
+        quarantine.commit(Version(), replacing=[batch_name])
 
 
 def transaction_merge(
@@ -93,3 +120,7 @@ def transactionline_upsert(
     for number in range(batches):
         lines.merge(f"backfill-{number}", *history.batch(number))
     return lines.read()
+
+
+def _keyed(counts: dict[str, int] | None) -> dict[str, int] | None:
+    return counts and {name: rows for name, rows in counts.items() if name != NULL_STRIPE}

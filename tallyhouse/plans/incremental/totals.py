@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_label, month_start
 from tallyhouse.functions.money import total
 from tallyhouse.model.sales import DELETED_RECORDS, TRANSACTION, TRANSACTION_LINE
-from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.relational import any_null, union_all
 from tallyhouse.operators.salting import hot_keys_among, salted_lookup
 from tallyhouse.plans.incremental.current import only_live
 from tallyhouse.plans.incremental.merges import LineStore, TransactionStore
@@ -16,7 +16,7 @@ from tallyhouse.plans.io import open_tables, output_folder
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.batches import DEFAULT_BATCHES, ID, History
 from tallyhouse.warehouse import KeyedTable, VersionedTable
-from tallyhouse.warehouse.striped import STRIPE_BITS
+from tallyhouse.warehouse.striped import STRIPE_BITS, Footprint
 from tallyhouse.warehouse.versioned import Version
 
 _GROUP = ("month_start", "bu_nsid", "transaction_type", "foreign_currency")
@@ -45,37 +45,52 @@ class MonthlyTotals:
     def merge(
         self, batch_name: str, headers: DataFrame, notices: DataFrame, lines: DataFrame
     ) -> None:
-        """Apply a batch of raw rows to both stores, and then its transactions to the totals."""
+        """Apply a batch of raw rows to both stores, and then its transactions to the totals.
+
+        The batch is counted once, and the stores and the totals all plan their work from that.
+        """
         self.refresh()
-        ids = union_all(rows.select(ID) for rows in (headers, notices, lines)).distinct()
-        changed, *_ = side_by_side(
+        changed = materialize(_rows_per_id(headers.select(ID).union(notices.select(ID)), lines))
+        reach = self._reach(changed)
+        header_counts = reach[self.transactions.table].sums["headers"]
+        line_counts = reach[self.lines.table].sums["lines"]
+        side_by_side(
             lines.sparkSession,
-            partial(materialize, ids),
-            partial(self.transactions.merge, batch_name, headers, notices),
-            partial(self.lines.merge, batch_name, lines),
+            partial(self.transactions.merge, batch_name, headers, notices, header_counts),
+            partial(self.lines.merge, batch_name, lines, line_counts),
         )
-        self._move(changed)
+        self._move(changed, reach)
 
     def refresh(self) -> None:
         """Catch up with stores that changed without the totals, as a crash in ``merge`` leaves."""
-        behind = [
-            store.layers.read(store.layers.current.partitions_changed_since(version)).select(ID)
-            for store, version in self._reflected().items()
-            if version.number != store.layers.current.number
-        ]
-        if behind:
-            self._move(materialize(union_all(behind).distinct()))
+        reflected = self._reflected().items()
+        if any(version.number != store.layers.current.number for store, version in reflected):
+            headers, lines = (
+                store.layers.read(store.layers.current.partitions_changed_since(version))
+                for store, version in reflected
+            )
+            changed = materialize(_rows_per_id(headers, lines))
+            self._move(changed, self._reach(changed))
 
     def _reflected(self) -> dict[KeyedTable, Version]:
         noted = zip(self._stores, self.table.current.notes.get("versions", [0, 0]), strict=True)
         return {store: store.layers.version(number) for store, number in noted}
 
-    def _move(self, ids: DataFrame) -> None:
+    def _reach(self, changed: DataFrame) -> dict[KeyedTable, Footprint]:
+        """The footprint of ``_rows_per_id`` in each store. Stores striped alike share one."""
+        layouts = {store.layers.stripe_bits: store.layers for store in self._stores}
+        found = {bits: t.footprint(changed, "headers", "lines") for bits, t in layouts.items()}
+        return {store: found[store.layers.stripe_bits] for store in self._stores}
+
+    def _move(self, changed: DataFrame, reach: dict[KeyedTable, Footprint]) -> None:
         """Add what these transactions contribute now, and take off what they did before."""
         headers, lines = self._stores
-        reach = {store: store.layers.footprint(ids) for store in self._stores}
-        sizes = lines.layers.read_within(reach[lines]).groupBy(ID).count()
-        (huge,) = hot_keys_among(sizes.join(ids, ID, "left_semi"), ID, "count")
+        ids, before = changed.select(ID), self._reflected()
+        # A transaction has at most the lines that it had before and those that have changed.
+        had = lines.layers.read_within(reach[lines], before[lines]).groupBy(ID).count()
+        sizes = changed.join(had, ID, "left")
+        sizes = sizes.withColumn("lines", F.col("lines") + F.zeroifnull("count"))
+        huge, earlier_lines = hot_keys_among(sizes, ID, "lines", F.col("count"))
         join = partial(salted_lookup, hot=huge, spread_by="transaction_line_nsid")
 
         def joined(versions: dict[KeyedTable, Version]) -> DataFrame:
@@ -83,8 +98,10 @@ class MonthlyTotals:
             theirs = lines.read_ids(ids, reach[lines], versions.get(lines), join)
             return join(theirs, live, ID, "inner")
 
-        both = _contributions(joined({}), 1).union(_contributions(joined(self._reflected()), -1))
-        movements = materialize(_add_up(both))
+        figures = _contributions(joined({}), 1)
+        if earlier_lines:
+            figures = figures.union(_contributions(joined(before), -1))
+        movements = materialize(_add_up(figures))
         months = self.table.rows_per_partition(movements)
         self.table.overwrite(
             _add_up(self.table.read(months).unionByName(movements)),
@@ -105,6 +122,17 @@ def monthly_totals_refresh(
     return totals.table.read()
 
 
+def _rows_per_id(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each transaction's number of ``headers`` and ``lines``. Rows without a key count for null."""
+    id_if_keyed = F.when(~any_null(TRANSACTION_LINE.key), F.col(ID))
+    mentions = [
+        headers.select(ID, F.lit(1).alias("header")),
+        lines.select(id_if_keyed.alias(ID), F.lit(1).alias("line")),
+    ]
+    by_id = union_all(mentions).groupBy(ID)
+    return by_id.agg(F.count("header").alias("headers"), F.count("line").alias("lines"))
+
+
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
     return lines.withColumn("month_start", month_start("transaction_date")).select(
         *_GROUP,

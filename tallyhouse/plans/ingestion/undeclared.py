@@ -2,10 +2,11 @@
 
 import re
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from tallyhouse.functions.delimited import field_text, split_fields
 from tallyhouse.functions.inference import INFERABLE_TYPES, inferred_type
@@ -23,6 +24,19 @@ _DESCRIPTION_SCHEMA = """
     min_time timestamp_ntz, max_time timestamp_ntz
 """
 _TYPE_NAMES = {data_type: name for name, data_type in INFERABLE_TYPES.items()}
+# A folder with more files is surveyed in several jobs, so that no plan grows with their number.
+_FILES_PER_SURVEY = 32
+
+
+class _Survey(NamedTuple):
+    """A file's records, and what a pass over all of them has shown. ``types`` are by slot."""
+
+    name: str
+    header: tuple[str | None, ...]
+    records: DataFrame
+    types: dict[int | None, DataType]
+    whole_rows: int
+    has_ragged: bool
 
 
 def load_undeclared_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -33,7 +47,10 @@ def load_undeclared_folder(spark: SparkSession, folder: str, output: str) -> Dat
     """
     delivered = deliveries.list_files(spark, folder).values()
     files = [file for file in delivered if file.name.lower().endswith(".csv") and file.size]
-    described = side_by_side(spark, *(partial(_load_file, spark, file, output) for file in files))
+    described = []
+    for first in range(0, len(files), _FILES_PER_SURVEY):
+        surveys = _survey(spark, files[first : first + _FILES_PER_SURVEY])
+        described += side_by_side(spark, *(partial(_load_file, file, output) for file in surveys))
     return small_frame(spark, [row for rows in described for row in rows], _DESCRIPTION_SCHEMA)
 
 
@@ -53,35 +70,57 @@ def undeclared_folder_load(
     return union_all([nothing, *described])
 
 
-def _load_file(spark: SparkSession, file: DeliveredFile, output: str) -> list[tuple]:
-    header = deliveries.read_column_names(spark, file)
-    records = deliveries.read_records(spark, file).select(
-        "line_text", split_fields(F.col("line_text")).alias("fields")
-    )
-    is_whole = F.size("fields") == len(header)
+def _survey(spark: SparkSession, files: list[DeliveredFile]) -> list[_Survey]:
+    """Infer the types and count the records of all ``files`` in one job."""
+    headers = [deliveries.read_column_names(spark, file) for file in files]
+    records = [deliveries.read_records(spark, file).select("line_text") for file in files]
+    lines = union_all(
+        rows.withColumns({"file_no": F.lit(n), "width": F.lit(len(headers[n]))})
+        for n, rows in enumerate(records)
+    ).withColumn("fields", split_fields(F.col("line_text")))
     # A record that is not whole gives one cell without a slot.
-    cells = F.posexplode_outer(F.when(is_whole, F.col("fields"))).alias("slot", "cell")
-    by_slot = records.select(cells).groupBy("slot")
+    whole = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    cells = lines.select("file_no", F.posexplode_outer(whole).alias("slot", "cell"))
+    by_slot = cells.groupBy("file_no", "slot")
     found = by_slot.agg(inferred_type(field_text(F.col("cell"))), F.count("*")).collect()
-    types = {slot: INFERABLE_TYPES[name] for slot, name, _ in found}
-    counts = {slot: count for slot, _, count in found}
 
+    types, counts = [{} for _ in files], [{} for _ in files]
+    for n, slot, name, count in found:
+        types[n][slot], counts[n][slot] = INFERABLE_TYPES[name], count
+    return [
+        _Survey(file.name, headers[n], records[n], types[n], counts[n].get(0, 0), None in counts[n])
+        for n, file in enumerate(files)
+    ]
+
+
+def _load_file(file: _Survey, output: str) -> list[tuple]:
+    records = file.records.withColumn("fields", split_fields(F.col("line_text")))
+    is_whole = F.size("fields") == len(file.header)
     values = (
-        parse(field_text(F.get("fields", slot)), types.get(slot, StringType())).alias(name)
-        for slot, name in enumerate(_usable_names(header))
+        parse(field_text(F.get("fields", slot)), file.types.get(slot, StringType())).alias(name)
+        for slot, name in enumerate(_usable_names(file.header))
     )
+    read_back = []
+
+    def count_and_describe(written: DataFrame) -> int:
+        read_back.extend(written.agg(F.count("*"), *map(_figures, written.schema)).first())
+        return read_back[0]
+
     folder = f"{output}/{file.name}"
     typed = records.where(is_whole).select(*values)
-    stored = store(typed, folder, "records", expected_rows=counts.get(0, 0)).read()
-    ragged = records.where(~is_whole & F.lit(None in counts))
+    stored = store(
+        typed, folder, "records", expected_rows=file.whole_rows, count_rows=count_and_describe
+    )
+    ragged = records.where(~is_whole & F.lit(file.has_ragged))
     ragged = ragged.select(F.lit(file.name).alias("file_name"), "line_text")
-    rejected = store(ragged, folder, "rejected").read().count()
+    set_aside = store(ragged, folder, "rejected")
+    rejected = set_aside.read().count() if file.has_ragged else 0
 
-    rows, *figures = stored.agg(F.count("*"), *map(_figures, stored.schema)).first()
+    rows, *figures = read_back
     stored_types = [_TYPE_NAMES[field.dataType] for field in stored.schema]
     return [
         (file.name, slot + 1, name, stored_types[slot], rows, rejected, *figures[slot])
-        for slot, name in enumerate(header)
+        for slot, name in enumerate(file.header)
     ]
 
 

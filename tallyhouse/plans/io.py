@@ -1,5 +1,7 @@
 """How jobs find their input and keep their output."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.model import SALES, Model
@@ -25,9 +27,10 @@ def store(
     name: str,
     partition_by: Column | None = None,
     expected_rows: int | None = None,
+    count_rows: Callable[[DataFrame], int] = DataFrame.count,
 ) -> VersionedTable:
     """Replace the table ``<output>/<name>`` by ``rows``, all or nothing."""
     location = f"{output_folder(rows.sparkSession, output)}/{name}"
     table = VersionedTable(rows.sparkSession, location, rows.schema, partition_by)
-    table.overwrite(rows, expected_rows=expected_rows)
+    table.overwrite(rows, expected_rows=expected_rows, count_rows=count_rows)
     return table

@@ -33,9 +33,10 @@ class KeyedTable:
         self.layers = StripedTable(spark, location, schema, id_column, stripe_bits)
         self._combine = combine
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply ``changes``, all or nothing."""
-        arriving = self.layers.rows_per_partition(changes)
+    def merge(self, changes: DataFrame, arriving: dict[str, int] | None = None) -> None:
+        """Apply ``changes``, all or nothing. Pass their ``rows_per_partition`` if it is known."""
+        if arriving is None:
+            arriving = self.layers.rows_per_partition(changes)
         # By partition: the changes merged up to its last rewrite, and those waiting since.
         tallies = dict(self.layers.current.notes.get("tallies", {}))
         due = []

@@ -11,6 +11,7 @@ from tallyhouse.warehouse.versioned import Version, VersionedTable
 
 STRIPE_BITS = 22
 STRIPE_PARTITIONS = 1024
+NULL_STRIPE = "none"
 # More ranges than this are merged into one for the scan, which could no longer use them all.
 _PUSHED_RANGES = 32
 
@@ -22,14 +23,18 @@ def id_stripes(column: str, bits: int = STRIPE_BITS) -> Column:
     would spread them over all. Any 64-bit id has its place, and nulls have one of their own.
     """
     stripe = F.pmod(F.shiftright(column, bits), F.lit(STRIPE_PARTITIONS))
-    return F.coalesce(stripe.cast("string"), F.lit("none"))
+    return F.coalesce(stripe.cast("string"), F.lit(NULL_STRIPE))
 
 
 class Footprint(NamedTuple):
-    """A batch's number of ``rows`` in each partition, and a condition that all of its ids meet."""
+    """A batch's number of ``rows`` in each partition, and a condition that all of its ids meet.
+
+    ``sums`` has, for each column that was summed, its total in the partitions where that is not 0.
+    """
 
     rows: dict[str, int]
     bounds: Column
+    sums: dict[str, dict[str, int]]
 
 
 class StripedTable(VersionedTable):
@@ -54,17 +59,19 @@ class StripedTable(VersionedTable):
         self._partition_by = id_stripes(id_column, self.stripe_bits)
         self._sort_by = [id_column]
 
-    def footprint(self, batch: DataFrame) -> Footprint:
+    def footprint(self, batch: DataFrame, *summed: str) -> Footprint:
         ids = F.col(self.id_column)
         by_partition = batch.groupBy(self._partition_by)
-        found = by_partition.agg(F.count("*"), F.min(ids), F.max(ids)).collect()
-        ranges = [(low, high) for _, _, low, high in found if low is not None]
+        totals = (F.sum(column).alias(column) for column in summed)
+        found = by_partition.agg(F.count("*"), F.min(ids), F.max(ids), *totals).collect()
+        ranges = [(low, high) for _, _, low, high, *_ in found if low is not None]
         nulls = [ids.isNull()] if len(ranges) < len(found) else []
         if len(ranges) > _PUSHED_RANGES:
             ranges = [(min(map(min, ranges)), max(map(max, ranges)))]
         bounds = any_of([*nulls, *(ids.between(low, high) for low, high in ranges)])
-        return Footprint({name: rows for name, rows, *_ in found}, bounds)
+        sums = {column: {row[0]: row[column] for row in found if row[column]} for column in summed}
+        return Footprint({name: rows for name, rows, *_ in found}, bounds, sums)
 
-    def read_within(self, footprint: Footprint) -> DataFrame:
+    def read_within(self, footprint: Footprint, version: Version | None = None) -> DataFrame:
         """At least the rows that share an id with the batch. The bounds reach the file scan."""
-        return self.read(footprint.rows).where(footprint.bounds)
+        return self.read(footprint.rows, version).where(footprint.bounds)
